@@ -8,7 +8,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 LETTER_RUN = r"\p{L}+"
-LINE_BREAK = r"\r\n|\r|\n"
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
@@ -46,3 +45,8 @@ def decode_utf8(content: Column) -> Column:
     text = F.make_valid_utf8(content.cast("string"))
     has_mark = content.cast("string").startswith(BYTE_ORDER_MARK)
     return F.when(has_mark, F.substr(text, F.lit(2))).otherwise(text)
+
+
+def split_lines(text: Column | str) -> Column:
+    """The lines of ``text``, which end at LF, CRLF or CR. A final line break adds no line."""
+    return F.regexp_extract_all(text, F.lit(r"(?!\z)([^\r\n]*+)(?:\r\n?|\n|\z)"), 1)

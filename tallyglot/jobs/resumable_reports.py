@@ -19,7 +19,7 @@ from tallyglot.operators import ranking
 from tallyglot.operators.counting import RARE_BELOW, count_words, sum_counts
 from tallyglot.operators.ranking import TOP_WORDS
 from tallyglot.runtime import filesystem
-from tallyglot.sources import reports
+from tallyglot.sources import folders, reports
 from tallyglot.sources.folders import FILE, scan_corpus, scan_stop_lists
 from tallyglot.sources.tables import write_table
 
@@ -98,6 +98,8 @@ class ReportRun:
         return self.spark.read.parquet(filesystem.literal_path(path))
 
     def _check_settings(self) -> None:
+        folders.require_folder(self.spark, self.corpus.books_dir)
+        folders.require_stop_lists(self.spark, self.corpus.stop_lists_dir, self.corpus.languages)
         settings = json.dumps({**asdict(self.corpus), "k": self.k, "below": self.below})
         path = f"{self.output_dir}/_settings.json"
         if not filesystem.exists(self.spark, path):

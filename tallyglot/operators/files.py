@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyglot.functions import paths
-from tallyglot.functions.text import LINE_BREAK, decode_utf8, has_letter, words
+from tallyglot.functions.text import decode_utf8, has_letter, split_lines, words
 
 BOOK_EXTENSION = "txt"
 LISTING_EXTENSION = "ini"
@@ -75,7 +75,7 @@ def reconcile_listings(files: DataFrame, languages: Sequence[str]) -> DataFrame:
     line = F.col("line")
     named = (
         folder_texts(files, languages, LISTING_EXTENSION)
-        .select("lang", F.explode(F.split("text", LINE_BREAK)).alias("line"))
+        .select("lang", F.explode(split_lines("text")).alias("line"))
         .where(line.contains(LISTING_MARK))
         .select("lang", F.substring_index(line, LISTING_MARK, 1).alias("file_name"))
     )

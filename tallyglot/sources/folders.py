@@ -7,10 +7,11 @@ CR, a leading byte-order mark is dropped, and invalid bytes become U+FFFD.
 from collections.abc import Sequence
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyglot.functions import paths
+from tallyglot.functions.text import decode_utf8, split_lines
 from tallyglot.operators.files import BOOK_EXTENSION, select_documents
 from tallyglot.runtime.filesystem import PLAIN_LOCAL_FILES, absolute_uri, exists, literal_path
 
@@ -30,6 +31,8 @@ FILE = ("lang", "file_name")
 
 # Listing recursively keeps Spark from taking a sub-folder named like ``a=b`` for a partition.
 _CORPUS_OPTIONS = {**PLAIN_LOCAL_FILES, "recursiveFileLookup": "true"}
+# Spark's text reader would try to decompress files with these extensions.
+_CODEC_EXTENSION = r"(?i)\.(?:bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
 
 
 def scan_corpus(
@@ -46,32 +49,31 @@ def scan_corpus(
     require_folder(spark, root)
     folders = [f"{root}/{lang}" for lang in dict.fromkeys(languages)]
     present = [literal_path(folder) for folder in folders if exists(spark, folder)]
-    lines = spark.read.format("text").options(**_CORPUS_OPTIONS).load(present)
-    return select_documents(_label_lines(lines, root), languages, extension)
+
+    def read(source: str, text: Column) -> DataFrame:
+        return _label_lines(spark.read.load(present, source, **_CORPUS_OPTIONS), root, text)
+
+    lines = read("text", F.make_valid_utf8("value"))
+    if extension != BOOK_EXTENSION:
+        misleading = F.col("file_name").rlike(_CODEC_EXTENSION)
+        verbatim = read("binaryFile", F.explode(split_lines(decode_utf8(F.col("content")))))
+        lines = lines.where(~misleading).unionByName(verbatim.where(misleading))
+    return select_documents(lines, languages, extension)
 
 
 def watch_corpus(
-    spark: SparkSession,
-    root: str,
-    languages: Sequence[str] = DEFAULT_LANGUAGES,
-    extension: str | None = BOOK_EXTENSION,
+    spark: SparkSession, root: str, languages: Sequence[str] = DEFAULT_LANGUAGES
 ) -> DataFrame:
-    """``scan_corpus`` as a stream. Each file is read once, so it has to appear complete."""
-    lines = spark.readStream.format("text").options(**_CORPUS_OPTIONS).load(literal_path(root))
-    return select_documents(_label_lines(lines, root), languages, extension)
+    """The books' lines as a stream. Each file is read once, so it has to appear complete."""
+    files = spark.readStream.load(literal_path(root), "text", **_CORPUS_OPTIONS)
+    return select_documents(_label_lines(files, root, F.make_valid_utf8("value")), languages)
 
 
 def scan_stop_lists(
     spark: SparkSession, root: str, languages: Sequence[str] = DEFAULT_LANGUAGES
 ) -> DataFrame:
-    """``lang, word`` for each line of the languages' lists, lower-cased and untrimmed.
-
-    A missing list is an error: ranking without it would silently report function words.
-    """
-    files = [f"{root}/{lang}.txt" for lang in dict.fromkeys(languages)]
-    missing = [file for file in files if not exists(spark, file)]
-    if missing:
-        raise FileNotFoundError(f"missing stop lists: {', '.join(missing)}")
+    """``lang, word`` for each line of the languages' lists, lower-cased and untrimmed."""
+    files = require_stop_lists(spark, root, languages)
     reader = spark.read.format("text").options(**PLAIN_LOCAL_FILES)
     name = paths.unquote(F.col("_metadata.file_name"))
     return reader.load([literal_path(file) for file in files]).select(
@@ -80,19 +82,29 @@ def scan_stop_lists(
     )
 
 
+def require_stop_lists(spark: SparkSession, root: str, languages: Sequence[str]) -> list[str]:
+    """The paths of the lists. A missing one fails, as its function words would top the ranking."""
+    files = [f"{root}/{lang}.txt" for lang in dict.fromkeys(languages)]
+    missing = [file for file in files if not exists(spark, file)]
+    if missing:
+        raise FileNotFoundError(f"missing stop lists: {', '.join(missing)}")
+    return files
+
+
 def require_folder(spark: SparkSession, root: str) -> None:
     """Fail if the corpus is missing altogether, which points to a wrong path."""
     if not exists(spark, root):
         raise FileNotFoundError(f"no corpus folder at {root}")
 
 
-def _label_lines(lines: DataFrame, root: str) -> DataFrame:
-    root_path = urlsplit(absolute_uri(lines.sparkSession, root)).path
+def _label_lines(files: DataFrame, root: str, text: Column) -> DataFrame:
+    """Keep the files exactly two levels below ``root``, and name each line's origin."""
+    root_path = urlsplit(absolute_uri(files.sparkSession, root)).path
     depth = root_path.rstrip("/").count("/") + 2
     uri = F.col("_metadata.file_path")
-    return lines.where(uri.rlike(rf"\A[^/]++(?://[^/]*+)?(?:/[^/]++){{{depth}}}\z")).select(
+    return files.where(uri.rlike(rf"\A[^/]++(?://[^/]*+)?(?:/[^/]++){{{depth}}}\z")).select(
         paths.unquote(paths.folder_name(uri)).alias("lang"),
         paths.unquote(F.col("_metadata.file_name")).alias("file_name"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.make_valid_utf8("value").alias("text"),
+        text.alias("text"),
     )
