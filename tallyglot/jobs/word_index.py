@@ -22,7 +22,7 @@ def write_word_index(lines: DataFrame, stop_words: DataFrame, path: str) -> None
     page = floor_div(F.col("line_no"), LINES_PER_PAGE).alias("page")
     postings = (
         split_words(lines)
-        .groupBy("lang", "word", "book_id", page)
+        .groupBy("word", "lang", "book_id", page)
         .agg(F.count("*").alias("n"), F.sort_array(F.collect_set("line_no")).alias("line_nos"))
     )
     content = remove_stop_words(postings, stop_words)

@@ -1,9 +1,10 @@
 """Naming a book's likely author: the one whose word counts have the highest cosine with the book's.
 
-Every author uses the common words, so a join on words would pair each book with each author. The
-common words are instead compared as small dense matrices, block against block. They carry most of
-a vector's length, which bounds what all other words can add to a cosine. Only the authors who could
-still win under that bound are then scored on every word, so the answer is exact.
+Every author uses the common words, so a join on words would pair each book with each author.
+Vectors are instead condensed to a fixed width and compared as dense matrices, block against block.
+Common words keep a column each, which gives a lower bound of a cosine. All other words share
+columns that hold the length of their part of the vector, which gives an upper bound. Only the
+authors who can still win are then scored on every word, so the answer is exact.
 """
 
 import numpy as np
@@ -14,14 +15,15 @@ from pyspark.sql import functions as F
 from tallyglot.functions.arithmetic import ceil_div, or_zero
 from tallyglot.operators.authors import AUTHOR
 from tallyglot.operators.counting import sum_counts
-from tallyglot.operators.joins import attach
+from tallyglot.operators.joins import attach, finest_first
 from tallyglot.operators.library import BOOK
 from tallyglot.operators.ordering import top_rows
 from tallyglot.operators.ranking import top_words
 from tallyglot.runtime.scratch import materialize
 
 COMMON_WORDS = 1000
-VECTORS_PER_BLOCK = 2048
+SHARED_COLUMNS_PER_COMMON_WORD = 7
+VECTORS_PER_BLOCK = 1024
 
 
 def without_bylines(lines: DataFrame) -> DataFrame:
@@ -65,9 +67,9 @@ def predict(
     """
     common = top_words(sum_counts(model, ["lang"]), ["lang"], common_words)
     slots = materialize(common.select("lang", "word", F.col("pos").alias("slot")))
-    author_heads = _dense_parts(model, AUTHOR, slots)
-    book_heads = _dense_parts(book_counts, BOOK, slots)
-    contenders = _contenders(book_heads, author_heads, common_words, block_size)
+    authors = _condense(model, AUTHOR, slots, common_words)
+    books = _condense(book_counts, BOOK, slots, common_words)
+    contenders = _contenders(books, authors, common_words, block_size)
 
     shortlists = contenders.groupBy("book_id").agg(F.collect_list("author").alias("authors"))
     uncommon = attach(book_counts, slots, ["lang", "word"], how="left_anti")
@@ -100,37 +102,37 @@ def accuracy(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _dense_parts(counts: DataFrame, owner: tuple[str, str], slots: DataFrame) -> DataFrame:
-    """Per owner, its counts of the common words, its vector's ``norm``, and that of the rest."""
-    is_common, square = F.col("slot").isNotNull(), F.col("n") ** 2
-    parts = (
+def _condense(
+    counts: DataFrame, owner: tuple[str, str], slots: DataFrame, common: int
+) -> DataFrame:
+    """Per owner, the ``norm`` of its vector and the ``lengths`` of the parts in its ``slots``."""
+    shared = common + F.pmod(F.xxhash64("word"), F.lit(common * SHARED_COLUMNS_PER_COMMON_WORD))
+    cell = F.struct("slot", F.sqrt("square").alias("length"))
+    vectors = (
         attach(counts, slots, ["lang", "word"], how="left")
-        .groupBy(*owner)
-        .agg(
-            F.collect_list(F.when(is_common, F.struct("slot", "n"))).alias("cells"),
-            F.sqrt(F.sum(square)).alias("norm"),
-            F.sqrt(F.sum(F.when(is_common, 0).otherwise(square))).alias("rest_norm"),
-        )
+        .groupBy(*owner, F.coalesce("slot", shared).alias("slot"))
+        .agg(F.sum(F.col("n") ** 2).alias("square"))
+        .groupBy(*finest_first(owner))
+        .agg(F.collect_list(cell).alias("cells"), F.sqrt(F.sum("square")).alias("norm"))
     )
-    cells = {"slots": F.col("cells.slot"), "counts": F.col("cells.n")}
-    return materialize(parts.withColumns(cells).drop("cells"))
+    cells = {"slots": F.col("cells.slot"), "lengths": F.col("cells.length")}
+    return materialize(vectors.withColumns(cells).drop("cells"))
 
 
-def _contenders(books: DataFrame, authors: DataFrame, width: int, block_size: int) -> DataFrame:
+def _contenders(books: DataFrame, authors: DataFrame, common: int, block_size: int) -> DataFrame:
     """The authors who may be closest to each book, with the ``dot`` product over common words."""
 
     def screen(book_block: pd.DataFrame, author_block: pd.DataFrame) -> pd.DataFrame:
-        def matrix(block: pd.DataFrame) -> np.ndarray:
-            dense = np.zeros((len(block), width))
-            for row, slots, counts in zip(dense, block["slots"], block["counts"]):
-                row[slots] = counts
-            return dense
+        def matrices(block: pd.DataFrame) -> list[np.ndarray]:
+            dense = np.zeros((len(block), common * (1 + SHARED_COLUMNS_PER_COMMON_WORD)))
+            for row, slots, lengths in zip(dense, block["slots"], block["lengths"]):
+                row[slots] = lengths
+            return np.hsplit(dense, [common])
 
         author_block = author_block.sort_values("author")
         norms = author_block["norm"].to_numpy()
-        dots = matrix(book_block) @ matrix(author_block).T
-        low = dots / norms
-        high = (dots + np.outer(book_block["rest_norm"], author_block["rest_norm"])) / norms
+        dots, at_most = (a @ b.T for a, b in zip(matrices(book_block), matrices(author_block)))
+        low, high = dots / norms, (dots + at_most) / norms
         keep = high > low.max(axis=1, keepdims=True, initial=0)
         if keep.size:
             keep[np.arange(len(keep)), low.argmax(axis=1)] = True

@@ -1,9 +1,11 @@
 """Topics of each language's books, by latent Dirichlet allocation."""
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import LDA
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
@@ -21,7 +23,11 @@ from tallyglot.runtime.scratch import materialize
 # Column 0 takes the words of most books, and the next columns share out the rare words.
 RARE_WORD_COLUMNS = 255
 _FIRST_OWN_COLUMN = 1 + RARE_WORD_COLUMNS
-BOOKS_PER_ITERATION = 50_000
+# An iteration learns from about this many books, or from more so that all are seen three times.
+BOOKS_PER_ITERATION = 1024
+PASSES = 3
+# Each task returns a whole matrix per iteration, so it should have enough books to pay for that.
+BOOKS_PER_TASK = 256
 CONCURRENT_LANGUAGES = 8
 
 
@@ -52,6 +58,7 @@ def learn_topics(
     the ``own_columns`` commonest words that occur in several books, but in no more than
     ``max_book_share`` of them, get a column each. All other words still count, in shared columns.
     """
+    spark = book_counts.sparkSession
     spread = materialize(word_spread(book_counts))
     widespread = F.col("n_books") > F.greatest(max_book_share * F.col("lang_books"), F.lit(3))
     recurring = F.col("n_books") >= F.least(F.lit(3), F.ceil(F.col("lang_books") / 10))
@@ -74,7 +81,7 @@ def learn_topics(
         books = rows.where(F.col("lang") == language.lang).select(
             "lang", "book_id", _sparse_vector(width).alias("features")
         )
-        rate = min(1.0, max(BOOKS_PER_ITERATION / language.books, 3 / iterations))
+        rate = min(1.0, max(BOOKS_PER_ITERATION / language.books, PASSES / iterations))
         model = LDA(
             k=k,
             maxIter=iterations,
@@ -82,7 +89,7 @@ def learn_topics(
             learningOffset=1.0,
             optimizeDocConcentration=False,
             seed=seed,
-        ).fit(books)
+        ).fit(books.repartition(math.ceil(rate * language.books / BOOKS_PER_TASK), "book_id"))
         terms = F.inline(F.arrays_zip("termIndices", "termWeights")).alias("word_no", "weight")
         weights = model.describeTopics(leading_words + _FIRST_OWN_COLUMN).select(
             F.lit(language.lang).alias("lang"), F.col("topic").alias("topic_no"), terms
@@ -94,10 +101,14 @@ def learn_topics(
         F.count("*").alias("books"), F.max(F.array_max("word_nos")).alias("last_column")
     )
     with ThreadPoolExecutor(CONCURRENT_LANGUAGES) as pool:
-        fitted = list(pool.map(fit, languages.orderBy(F.desc("books")).collect()))
+        fits = [
+            pool.submit(inheritable_thread_target(spark)(fit), language)
+            for language in languages.orderBy(F.desc("books")).collect()
+        ]
+    fitted = [future.result() for future in fits]
 
     def stack(parts: list[DataFrame], schema: str) -> DataFrame:
-        nothing = book_counts.sparkSession.read.schema(schema).parquet()
+        nothing = spark.read.schema(schema).parquet()
         return reduce(DataFrame.unionByName, parts, nothing)
 
     weights = stack(

@@ -17,7 +17,9 @@ RARE_BELOW = 10
 
 def tokenize(texts: DataFrame) -> DataFrame:
     """Replace ``text`` by one row per ``token``, in its original case."""
-    return texts.withColumn("token", F.explode(tokens("text"))).drop("text")
+    # Blank lines are common, and this filter drops them at the scan, before any join.
+    written = texts.where(F.col("text") != "")
+    return written.withColumn("token", F.explode(tokens("text"))).drop("text")
 
 
 def normalize_case(token_rows: DataFrame) -> DataFrame:

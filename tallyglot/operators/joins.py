@@ -10,6 +10,15 @@ from tallyglot.runtime.scratch import materialize
 SALTS = 16
 
 
+def finest_first(keys: Sequence[str]) -> list[str]:
+    """Turn keys such as ``lang, word`` around for an operation that sorts by them.
+
+    Spark compares rows by a prefix of the first key and looks at the rest only on a tie, so a
+    leading key with few values makes every comparison a slow one.
+    """
+    return list(reversed(keys))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's size estimate: close for a stored table, far too high for the result of a join."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
@@ -27,12 +36,13 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose ``keys`` occur in ``wanted``."""
-    return rows.join(broadcast_if_small(wanted.select(*keys)), list(keys), "left_semi")
+    found = rows.join(broadcast_if_small(wanted.select(*keys)), finest_first(keys), "left_semi")
+    return found.select(*rows.columns)
 
 
 def not_matching(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose ``keys`` do not occur in ``unwanted``."""
-    others = rows.join(broadcast_if_small(unwanted.select(*keys)), list(keys), "left_anti")
+    others = rows.join(broadcast_if_small(unwanted.select(*keys)), finest_first(keys), "left_anti")
     return others.select(*rows.columns)
 
 
@@ -54,10 +64,11 @@ def attach(
     this join nor a later grouping that includes ``keys`` gathers a whole key in one task.
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
+    keys = finest_first(keys)
     if fits_broadcast(lookup) or fits_broadcast(lookup := materialize(lookup)):
-        return facts.join(F.broadcast(lookup), list(keys), how)
+        return facts.join(F.broadcast(lookup), keys, how)
     if not spread_by:
-        return facts.join(lookup, list(keys), how)
+        return facts.join(lookup, keys, how)
     salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)).cast("int"))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

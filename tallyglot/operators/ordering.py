@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyglot.functions.arithmetic import floor_div, or_zero
-from tallyglot.operators.joins import attach
+from tallyglot.operators.joins import attach, finest_first
 from tallyglot.runtime.scratch import materialize
 
 BLOCK_ROWS = 8192
@@ -30,7 +30,7 @@ def top_rows(
         return number_rows(rows, keys, order).where(F.col("pos") < k)
     if not keys:
         rows = rows.orderBy(*order).limit(k)
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    place = F.row_number().over(Window.partitionBy(*finest_first(keys)).orderBy(*order))
     leading = rows.withColumn("pos", place).where(F.col("pos") <= k)
     return leading.withColumn("pos", (F.col("pos") - 1).cast("long"))
 
@@ -77,13 +77,14 @@ def running_sums(
     ``position`` is an integer column that is unique within a group and may have gaps; neither it
     nor the keys may be null. No task orders more than ``block_rows`` rows of one group together.
     """
-    block = [*keys, "_block"]
-    # With this filter spelled out, both uses of ``partial`` below share a single shuffle.
+    block = [*finest_first(keys), "_block"]
+    # With the filter and the shuffle spelled out, both uses of ``partial`` share that shuffle.
     complete = reduce(and_, (F.col(name).isNotNull() for name in (*keys, position)))
     in_block = Window.partitionBy(*block).orderBy(position)
     partial = (
         rows.where(complete)
         .withColumn("_block", or_zero(floor_div(F.col(position), block_rows)))
+        .repartition(*block)
         .withColumns({name: F.sum(value).over(in_block) for name, value in sums.items()})
     )
     earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)

@@ -89,7 +89,7 @@ def top_words_over_time(
     that leads at some time also led when it last grew. Only the ``k`` leaders among the words that
     grew in a period are therefore carried forward, instead of the whole vocabulary.
     """
-    so_far = Window.partitionBy("lang", "word").orderBy(period)
+    so_far = Window.partitionBy("word", "lang").orderBy(period)
     grown = period_counts.withColumn("n", F.sum("n").over(so_far))
     leaders = top_words(grown, ["lang", period], k).withColumnRenamed(period, "since")
     standing = (

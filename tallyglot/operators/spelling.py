@@ -76,10 +76,10 @@ def _links_to_commoner_words(vocabulary: DataFrame) -> DataFrame:
         .select("lang", "id", "gap", stem.alias("stem"))
     )
     short_stem = F.when(F.length("stem") > LONG_WORD, F.sha2("stem", 256)).otherwise(F.col("stem"))
-    same_stem = Window.partitionBy("lang", "stem")
+    same_stem = Window.partitionBy("stem", "lang")
     shorter = F.min(F.when(gap == _NO_GAP, F.col("id"))).over(same_stem)
     longer = F.min(F.when(gap != _NO_GAP, F.col("id"))).over(same_stem)
-    replaced = F.min("id").over(Window.partitionBy("lang", "stem", "gap"))
+    replaced = F.min("id").over(Window.partitionBy("stem", "lang", "gap"))
     others = F.array(replaced, F.when(gap == _NO_GAP, longer).otherwise(shorter))
     return (
         stems.withColumn("stem", short_stem)

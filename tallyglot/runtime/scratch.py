@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,7 @@ from tallyglot.runtime.filesystem import OwnedFolder, literal_path
 
 _application_folders: dict[tuple[str, str], OwnedFolder] = {}
 _scope_folder: ContextVar[OwnedFolder | None] = ContextVar("scope_folder", default=None)
+_materialized: WeakSet[DataFrame] = WeakSet()
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -63,7 +65,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a scan of that table."""
+    if rows in _materialized:
+        return rows
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(literal_path(path))
+    table = spark.read.schema(rows.schema).parquet(literal_path(path))
+    _materialized.add(table)
+    return table
