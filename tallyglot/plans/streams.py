@@ -6,7 +6,6 @@ The rows arrive unchanged, in several deliveries, and the job stops and resumes
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyglot.jobs.stored_counts import TOTALS
@@ -26,7 +25,7 @@ def stream_folder_counts(
     data = Dataset(spark, data_dir, output_dir)
     watched, path = f"{data.output}/watched", f"{data.output}/folder_counts"
     for files in deliveries(data.table("corpus_files"), "modified_at"):
-        unpack_files(files.withColumn("modified_at", F.current_timestamp()), watched)
+        unpack_files(files, watched)
         track_folder_counts(spark, watched, path, data.languages).awaitTermination()
     return Store(spark, path).read(TOTALS)
 

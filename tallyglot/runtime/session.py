@@ -39,7 +39,21 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str | int]) ->
                 spark.conf.unset(key)
 
 
+def derived_session(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
+    """A copy of the session with ``settings`` on top, for work that outlasts the current call."""
+    derived = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if derived.conf.get(key, None) != value:
+            derived.conf.set(key, value)
+    return derived
+
+
 def task_count(spark: SparkSession) -> int:
     """Number of tasks for work whose cost does not show in the size of its input."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
+def batched_listing(spark: SparkSession) -> dict[str, int]:
+    """Settings that list many paths in few tasks. By default Spark starts one task per path."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": task_count(spark)}

@@ -14,6 +14,7 @@ from tallyglot.functions import paths
 from tallyglot.functions.text import decode_utf8, split_lines
 from tallyglot.operators.files import BOOK_EXTENSION, select_documents
 from tallyglot.runtime.filesystem import PLAIN_LOCAL_FILES, absolute_uri, exists, literal_path
+from tallyglot.runtime.session import batched_listing, derived_session
 
 # The language folders that are read unless others are named.
 DEFAULT_LANGUAGES = (
@@ -65,7 +66,9 @@ def watch_corpus(
     spark: SparkSession, root: str, languages: Sequence[str] = DEFAULT_LANGUAGES
 ) -> DataFrame:
     """The books' lines as a stream. Each file is read once, so it has to appear complete."""
-    files = spark.readStream.load(literal_path(root), "text", **_CORPUS_OPTIONS)
+    reader = derived_session(spark, batched_listing(spark)).readStream
+    # Spark would otherwise pass over a book that arrives with an old modification time.
+    files = reader.load(literal_path(root), "text", maxFileAge="100000d", **_CORPUS_OPTIONS)
     return select_documents(_label_lines(files, root, F.make_valid_utf8("value")), languages)
 
 

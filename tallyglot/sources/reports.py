@@ -15,7 +15,7 @@ from tallyglot.functions.report_lines import frequency_line, ranked_line
 from tallyglot.operators.ordering import number_runs
 from tallyglot.operators.ranking import by_frequency
 from tallyglot.runtime.filesystem import PLAIN_LOCAL_FILES, exists, list_names, literal_path
-from tallyglot.runtime.session import session_settings, task_count
+from tallyglot.runtime.session import batched_listing, session_settings, task_count
 from tallyglot.sources.outputs import replacing_writer, restore_empty_keys
 
 
@@ -64,9 +64,7 @@ def read_report(spark: SparkSession, path: str, key_schema: str = "") -> DataFra
         no_keys = {key: F.lit(None).cast(schema[key].dataType) for key in keys}
         stored = spark.read.text([]).withColumns(no_keys)
     else:
-        # By default Spark would start one listing task for every single report folder.
-        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": task_count(spark)}
-        with session_settings(spark, listing):
+        with session_settings(spark, batched_listing(spark)):
             stored = spark.read.options(**PLAIN_LOCAL_FILES).schema(schema).text(literal_path(path))
     return restore_empty_keys(stored, keys).select(*keys, F.col("value").alias("line"))
 

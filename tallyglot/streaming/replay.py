@@ -7,11 +7,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyglot.operators.joins import estimated_bytes
 from tallyglot.runtime.filesystem import literal_path
 from tallyglot.runtime.scratch import scratch_path
+from tallyglot.runtime.session import derived_session
 
 DELIVERIES = 3
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_MIN_BYTES_PER_PARTITION = 512 << 10
+
 
 def deliveries(rows: DataFrame, arrival: str, count: int = DELIVERIES) -> Iterator[DataFrame]:
     """Split all rows into ``count`` consecutive spans of ``arrival``, a time or serial number."""
@@ -36,10 +41,16 @@ def replay(
     Every job ends after each delivery and resumes from its checkpoint for the next one, just as
     it would under a scheduler.
     """
-    spark = rows.sparkSession
+    spark = derived_session(rows.sparkSession, {_PARTITIONS: _state_partitions(rows)})
     inbox = scratch_path(spark, "inbox")
     for delivery in deliveries(rows, arrival, count):
         delivery.write.mode("append").parquet(inbox)
         stream = spark.readStream.schema(rows.schema).parquet(literal_path(inbox))
         for query in [start(stream) for start in jobs]:
             query.awaitTermination()
+
+
+def _state_partitions(rows: DataFrame) -> int:
+    """Fewer partitions for a small table: unlike a batch job, a stream cannot merge them itself."""
+    configured = int(rows.sparkSession.conf.get(_PARTITIONS))
+    return min(configured, 2 + estimated_bytes(rows) // _MIN_BYTES_PER_PARTITION)

@@ -30,7 +30,8 @@ def merge_into_store(
     ``interval`` such as ``"1 minute"`` the query keeps running. Without one it takes what has
     arrived and ends, and the next start resumes from there.
     """
-    store = Store(stream.sparkSession, path)
+    spark = stream.sparkSession
+    store = Store(spark, path)
 
     def merge_once(batch: DataFrame, batch_id: int) -> None:
         if batch_id < store.batch_id:
@@ -44,5 +45,5 @@ def merge_into_store(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(merge_once)
-    with session_settings(stream.sparkSession, _STATE_ON_DISK):
+    with session_settings(spark, _STATE_ON_DISK):
         return writer.option("checkpointLocation", f"{path}/_checkpoint").start()

@@ -223,9 +223,10 @@ def test_refresh_recovers_from_a_stop_before_the_reports_were_written(root, monk
     assert report_lines(root / "out/frequency/lang=English/file_name=new.txt") == ["new : 1"]
 
 
-def test_watching_counts_each_file_once(spark, root):
+def test_watching_counts_each_file_once_however_old(spark, root):
     run(root, "watch")
     write_files(root, {"books/English/late.txt": "cat cat", "books/Dutch/first.txt": "kat"})
+    os.utime(root / "books/Dutch/first.txt", (1_000, 1_000))
     run(root, "watch")
     run(root, "watch")
     totals = Store(spark, f"{root}/out").read(TOTALS).where("word IN ('cat', 'kat', 'nested')")
