@@ -1 +1 @@
-"""Column expressions: the word rule, file names, report lines, dates and integer arithmetic."""
+"""Column expressions: the word rule, file names, report lines, dates and arithmetic."""

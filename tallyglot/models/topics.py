@@ -1,42 +1,33 @@
-"""Topics of each language's books, by latent Dirichlet allocation."""
+"""Topics of each language's books, by non-negative matrix factorization.
 
-import math
-from concurrent.futures import ThreadPoolExecutor
+The book-by-word matrix of a language is approximated as books-by-topics times topics-by-words, by
+alternating least squares with negative values set to zero (Berry et al., 2007). All languages are
+fitted in the same Spark jobs, and both factors stay distributed tables with a ``loadings`` array
+per book or word. Only a k-by-k matrix per language is inverted locally.
+"""
+
+from collections import defaultdict
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark import inheritable_thread_target
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame, Row
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tallyglot.operators.books import sparse_rows
+from tallyglot.functions.vectors import array_sum, dot, weighted_sum
 from tallyglot.operators.joins import attach
+from tallyglot.operators.library import BOOK
 from tallyglot.operators.ordering import top_rows
-from tallyglot.operators.ranking import rank_words
 from tallyglot.operators.vocabulary import word_spread
 from tallyglot.runtime.scratch import materialize
-
-# Column 0 takes the words of most books, and the next columns share out the rare words.
-RARE_WORD_COLUMNS = 255
-_FIRST_OWN_COLUMN = 1 + RARE_WORD_COLUMNS
-# An iteration learns from about this many books, or from more so that all are seen three times.
-BOOKS_PER_ITERATION = 1024
-PASSES = 3
-# Each task returns a whole matrix per iteration, so it should have enough books to pay for that.
-BOOKS_PER_TASK = 256
-CONCURRENT_LANGUAGES = 8
+from tallyglot.runtime.session import local_table
 
 
 @dataclass(frozen=True)
 class Topics:
     """The outcome of ``learn_topics``.
 
-    ``words`` is ``lang, topic_no, pos, word, weight``, each topic's leading words. ``mixes`` is
-    ``lang, book_id, topic_no, share``, and a book's shares add up to 1.
+    ``words`` is ``lang, topic_no, pos, word, weight``, each topic's leading words with their share
+    of the topic. ``mixes`` is ``lang, book_id, topic_no, share``, and a book's shares add up to 1.
     """
 
     words: DataFrame
@@ -44,100 +35,85 @@ class Topics:
 
 
 def learn_topics(
-    book_counts: DataFrame,
-    k: int = 8,
-    leading_words: int = 10,
-    iterations: int = 20,
-    own_columns: int = 50_000,
-    max_book_share: float = 0.75,
-    seed: int = 0,
+    book_counts: DataFrame, k: int = 8, leading_words: int = 10, iterations: int = 8, seed: int = 0
 ) -> Topics:
-    """Fit ``k`` topics per language to stored counts from which stop words have been removed.
+    """Fit up to ``k`` topics per language to stored counts without stop words.
 
-    Spark's online LDA holds one matrix of topics by columns in memory, so its width is bounded:
-    the ``own_columns`` commonest words that occur in several books, but in no more than
-    ``max_book_share`` of them, get a column each. All other words still count, in shared columns.
+    A topic that explains nothing is left out, and a book that resembles no topic gets an even mix.
     """
-    spark = book_counts.sparkSession
-    spread = materialize(word_spread(book_counts))
-    widespread = F.col("n_books") > F.greatest(max_book_share * F.col("lang_books"), F.lit(3))
-    recurring = F.col("n_books") >= F.least(F.lit(3), F.ceil(F.col("lang_books") / 10))
-    ranked = rank_words(spread.where(recurring & ~widespread).select("lang", "word", "n"), ["lang"])
-    named = ranked.where(F.col("pos") < own_columns).select(
-        "lang", "word", (F.col("pos") + _FIRST_OWN_COLUMN).alias("word_no")
-    )
-    background = spread.where(widespread).select("lang", "word", F.lit(0).alias("word_no"))
-    columns = materialize(named.unionByName(background))
-    shared_column = 1 + F.pmod(F.xxhash64("word"), F.lit(RARE_WORD_COLUMNS))
-    cells = (
-        attach(book_counts, columns, ["lang", "word"], how="left")
-        .groupBy("lang", "book_id", F.coalesce("word_no", shared_column).alias("word_no"))
-        .agg(F.sum("n").alias("n"))
-    )
-    rows = materialize(sparse_rows(cells).sortWithinPartitions("lang", "book_id"))
-
-    def fit(language: Row) -> tuple[DataFrame, DataFrame]:
-        width = language.last_column + 1
-        books = rows.where(F.col("lang") == language.lang).select(
-            "lang", "book_id", _sparse_vector(width).alias("features")
-        )
-        rate = min(1.0, max(BOOKS_PER_ITERATION / language.books, PASSES / iterations))
-        model = LDA(
-            k=k,
-            maxIter=iterations,
-            subsamplingRate=rate,
-            learningOffset=1.0,
-            optimizeDocConcentration=False,
-            seed=seed,
-        ).fit(books.repartition(math.ceil(rate * language.books / BOOKS_PER_TASK), "book_id"))
-        terms = F.inline(F.arrays_zip("termIndices", "termWeights")).alias("word_no", "weight")
-        weights = model.describeTopics(leading_words + _FIRST_OWN_COLUMN).select(
-            F.lit(language.lang).alias("lang"), F.col("topic").alias("topic_no"), terms
-        )
-        shares = F.posexplode(vector_to_array("topicDistribution")).alias("topic_no", "share")
-        return weights, model.transform(books).select("lang", "book_id", shares)
-
-    languages = rows.groupBy("lang").agg(
-        F.count("*").alias("books"), F.max(F.array_max("word_nos")).alias("last_column")
-    )
-    with ThreadPoolExecutor(CONCURRENT_LANGUAGES) as pool:
-        fits = [
-            pool.submit(inheritable_thread_target(spark)(fit), language)
-            for language in languages.orderBy(F.desc("books")).collect()
-        ]
-    fitted = [future.result() for future in fits]
-
-    def stack(parts: list[DataFrame], schema: str) -> DataFrame:
-        nothing = spark.read.schema(schema).parquet()
-        return reduce(DataFrame.unionByName, parts, nothing)
-
-    weights = stack(
-        [part for part, _ in fitted], "lang string, topic_no int, word_no int, weight double"
-    )
-    mixes = stack(
-        [part for _, part in fitted], "lang string, book_id bigint, topic_no int, share double"
-    )
-    spelled = weights.join(columns.where(F.col("word_no") > 0), ["lang", "word_no"])
-    heaviest = [F.desc("weight"), F.asc("word")]
-    words = top_rows(spelled, ["lang", "topic_no"], heaviest, leading_words)
-    return Topics(words.select("lang", "topic_no", "pos", "word", "weight"), mixes)
+    cells = _weighted_cells(book_counts)
+    books = book_counts.select(*BOOK).distinct()
+    draws = [F.xxhash64("book_id", F.lit(seed), F.lit(no)) / 2.0**64 + 0.5 for no in range(k)]
+    books = by_book = materialize(books.withColumn("loadings", F.array(*draws)))
+    for _ in range(max(iterations, 1)):
+        with_books = attach(cells, by_book.drop("lang"), ["book_id"], spread_by=["word"])
+        by_word = _least_squares(with_books, by_book, "word", k)
+        by_book = _least_squares(attach(cells, by_word, ["lang", "word"]), by_word, "book_id", k)
+
+    loadings = by_word.select("lang", "word", F.posexplode("loadings").alias("topic_no", "loading"))
+    heaviest = [F.desc("loading"), F.asc("word")]
+    leading = top_rows(loadings.where("loading > 0"), ["lang", "topic_no"], heaviest, leading_words)
+    masses = by_word.groupBy("lang").agg(weighted_sum("loadings", F.lit(1.0), k).alias("masses"))
+    weight = (F.col("loading") / F.col("masses")[F.col("topic_no")]).alias("weight")
+    words = attach(leading, masses, ["lang"]).select("lang", "topic_no", "pos", "word", weight)
+    every_book = books.drop("loadings").join(by_book.drop("lang"), "book_id", "left")
+    return Topics(words, _mixes(attach(every_book, masses, ["lang"], spread_by=["book_id"])))
 
 
 def label_mixes(topics: Topics) -> DataFrame:
-    """Each book's ``share`` of each topic, beside that topic's ``leading_words``."""
+    """Each book's ``share`` of each of its topics, beside that topic's ``leading_words``."""
     in_order = F.sort_array(F.collect_list(F.struct("pos", "word")))["word"]
     labels = topics.words.groupBy("lang", "topic_no").agg(in_order.alias("leading_words"))
-    labeled = attach(topics.mixes, labels, ["lang", "topic_no"], spread_by=["book_id"], how="left")
+    labeled = attach(topics.mixes, labels, ["lang", "topic_no"], spread_by=["book_id"])
     return labeled.select("book_id", "lang", "topic_no", "share", "leading_words")
 
 
-def _sparse_vector(width: int) -> Column:
-    """``word_nos`` and ``counts`` as an ML vector. JSON is the one way there without Python."""
-    fields = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(width).alias("size"),
-        F.col("word_nos").alias("indices"),
-        F.col("counts").alias("values"),
+def _weighted_cells(book_counts: DataFrame) -> DataFrame:
+    """Damped counts times inverse book frequency, scaled so that a long book weighs no more.
+
+    A word says something about topics only if it recurs in three books, or fewer in a language
+    with few books.
+    """
+    recurring = F.col("n_books") >= F.least(F.lit(3), F.col("lang_books") / 10)
+    idf = F.log((F.col("lang_books") + 1) / F.col("n_books")).alias("idf")
+    words = word_spread(book_counts).where(recurring).select("lang", "word", idf)
+    value = (F.log1p("n") * F.col("idf")).alias("value")
+    cells = materialize(attach(book_counts, words, ["lang", "word"]).select(*BOOK, "word", value))
+    norms = cells.groupBy("book_id").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("norm"))
+    scaled = attach(cells, norms, ["book_id"], spread_by=["word"])
+    return materialize(scaled.select(*BOOK, "word", F.expr("value / norm AS value")))
+
+
+def _least_squares(cells: DataFrame, fixed: DataFrame, key: str, k: int) -> DataFrame:
+    """The best ``loadings`` per ``key``, given ``cells`` joined with the ``fixed`` factor."""
+    products = cells.groupBy("lang", key).agg(weighted_sum("loadings", "value", k).alias("product"))
+
+    def loading(inverse_row: Column) -> Column:
+        return F.greatest(dot(inverse_row, "product"), F.lit(0.0))
+
+    solvable = attach(products, _inverse_grams(fixed, k), ["lang"], spread_by=[key])
+    loadings = F.transform("inverse", loading).alias("loadings")
+    return materialize(solvable.select("lang", key, loadings))
+
+
+def _inverse_grams(factor: DataFrame, k: int) -> DataFrame:
+    rows = (
+        factor.select("lang", "loadings", F.posexplode("loadings").alias("no", "loading"))
+        .groupBy("lang", "no")
+        .agg(weighted_sum("loadings", "loading", k))
+    )
+    grams = defaultdict(lambda: np.zeros((k, k)))
+    for lang, no, products in rows.collect():
+        grams[lang][no] = products
+    inverses = [(lang, np.linalg.pinv(gram, rcond=1e-10).tolist()) for lang, gram in grams.items()]
+    return local_table(factor.sparkSession, "lang string, inverse array<array<double>>", inverses)
+
+
+def _mixes(books: DataFrame) -> DataFrame:
+    explained = F.zip_with("loadings", "masses", lambda loading, mass: loading * mass)
+    evenly = F.transform("masses", lambda mass: F.signum(mass))
+    parts = F.when(array_sum(explained) > 0, explained).otherwise(evenly)
+    topics = books.withColumn("whole", array_sum(parts)).select(
+        *BOOK, "whole", F.posexplode(parts).alias("topic_no", "part")
     )
-    as_json = F.to_json(F.struct(fields.alias("vector")))
-    return F.from_json(as_json, StructType().add("vector", VectorUDT()))["vector"]
+    return topics.where("part > 0").select(*BOOK, "topic_no", F.expr("part / whole AS share"))

@@ -1,10 +1,13 @@
-"""Creating a Spark session and adjusting one for a moment."""
+"""Creating and adjusting Spark sessions, and handing them small tables of settings."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from threading import RLock
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 _settings_lock = RLock()
 
@@ -57,3 +60,10 @@ def task_count(spark: SparkSession) -> int:
 def batched_listing(spark: SparkSession) -> dict[str, int]:
     """Settings that list many paths in few tasks. By default Spark starts one task per path."""
     return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": task_count(spark)}
+
+
+def local_table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A DataFrame of a few rows. Passed through Arrow, it has a known size and needs no worker."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(arrow_schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema))
