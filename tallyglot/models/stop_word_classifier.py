@@ -11,12 +11,15 @@ from tallyglot.operators.joins import attach
 from tallyglot.operators.stop_lists import mark_stop_words
 from tallyglot.operators.vocabulary import word_spread
 from tallyglot.runtime.scratch import materialize
+from tallyglot.runtime.session import local_table
 from tallyglot.sources.tables import read_result, write_table
 
 FEATURES = ("log_rate", "book_share", "length")
 TERMS = ("intercept", *FEATURES)
 MAX_PASSES = 100
 
+_MODEL_SCHEMA = ", ".join(f"{term} double" for term in TERMS)
+
 
 def word_features(
     book_counts: DataFrame, stop_words: DataFrame, min_count: int = RARE_BELOW
@@ -72,14 +75,13 @@ class StopWordModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "StopWordModel":
         """Read a model that ``save`` wrote."""
-        row = read_result(spark, path, ", ".join(f"{term} double" for term in TERMS)).first()
+        row = read_result(spark, path, _MODEL_SCHEMA).first()
         return cls(None if row.intercept is None else tuple(row))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the coefficients as a table of one row."""
         values = self.coefficients or [None] * len(TERMS)
-        columns = [F.lit(value).cast("double").alias(term) for term, value in zip(TERMS, values)]
-        write_table(spark.range(1, numPartitions=1).select(*columns), path)
+        write_table(local_table(spark, _MODEL_SCHEMA, [values]), path)
 
     def score(self, features: DataFrame) -> DataFrame:
         """``lang, word, is_stop`` with the ``probability`` of being a stop word."""

@@ -26,9 +26,8 @@ def author_keywords(
     signed = author_counts.where(F.col("author").isNotNull())
     word_totals = sum_counts(author_counts, ["lang"]).withColumnRenamed("n", "word_total")
     languages = author_counts.groupBy("lang").agg(F.sum("n").alias("lang_tokens"))
-    rows = attach(signed, word_totals, ["lang", "word"])
-    rows = attach(rows, measure(signed, AUTHOR), AUTHOR, spread_by=["word"])
-    rows = attach(rows, languages, ["lang"], spread_by=["word"])
+    sizes = attach(measure(signed, AUTHOR), languages, ["lang"], spread_by=["author"])
+    rows = attach(attach(signed, sizes, AUTHOR, spread_by=["word"]), word_totals, ["lang", "word"])
 
     n, tokens = F.col("n"), F.col("tokens")
     n_rest, rest_tokens = F.col("word_total") - n, F.col("lang_tokens") - tokens

@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyglot.runtime.scratch import materialize
+from tallyglot.runtime.session import task_count
 
-SALTS = 16
+# Any key beyond this many holds under a thousandth of the rows.
+MAX_HOT_KEYS = 1000
 
 
 def finest_first(keys: Sequence[str]) -> list[str]:
@@ -60,17 +62,22 @@ def attach(
     really is too large, both sides are shuffled, and adaptive execution splits oversized tasks.
 
     Pass ``spread_by`` when one key can hold much of ``facts``, as a language, an author or a book
-    can. It names columns that vary within a key; their hash salts the shuffle, so that neither
-    this join nor a later grouping that includes ``keys`` gathers a whole key in one task.
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    can. It names columns that vary within a key. A pass over the key columns then finds the hot
+    keys, and their rows are salted over all tasks, so that neither this join nor a later grouping
+    gathers one in a single task. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     keys = finest_first(keys)
     if fits_broadcast(lookup) or fits_broadcast(lookup := materialize(lookup)):
         return facts.join(F.broadcast(lookup), keys, how)
-    if not spread_by:
+
+    tasks = task_count(facts.sparkSession)
+    key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
+    hot = _heavy_values(facts, key_hash, 1 / (2 * tasks)) if spread_by else []
+    if not hot:
         return facts.join(lookup, keys, how)
-    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)).cast("int"))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salts = F.when(key_hash.isin(hot), tasks).otherwise(1).cast("long")
+    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -80,3 +87,10 @@ def both_ways(pairs: DataFrame, first: str, second: str) -> DataFrame:
     backward = F.struct(F.col(second).alias(first), F.col(first).alias(second))
     others = [column for column in pairs.columns if column not in (first, second)]
     return pairs.select(*others, F.inline(F.array(forward, backward)))
+
+
+def _heavy_values(rows: DataFrame, value: Column, min_share: float) -> list[int]:
+    """The commonest values that hold over ``min_share`` of the rows, from a fixed-size sketch."""
+    sketch = F.expr(f"approx_top_k(value, {MAX_HOT_KEYS})")
+    total, commonest = rows.select(value.alias("value")).agg(F.count("*"), sketch).first()
+    return [item for item, count in commonest if count > min_share * total]

@@ -11,16 +11,13 @@ from pyspark.sql import functions as F
 
 from tallyglot.operators.joins import broadcast_if_small, not_matching
 from tallyglot.operators.ordering import top_rows
+from tallyglot.runtime.session import local_table
 
 
 def stop_words_from(spark: SparkSession, lists: Mapping[str, Iterable[str]]) -> DataFrame:
     """Stop words from Python lists, given by language."""
-    entries = [[lang, entry] for lang, listed in lists.items() for entry in listed]
-    pairs = spark.range(1, numPartitions=1).select(
-        F.explode(F.lit(entries).cast("array<array<string>>")).alias("pair")
-    )
-    pair = F.col("pair")
-    return normalize_entries(pairs.select(pair[0].alias("lang"), pair[1].alias("entry")))
+    entries = [(lang, entry) for lang, listed in lists.items() for entry in listed]
+    return normalize_entries(local_table(spark, "lang string, entry string", entries))
 
 
 def normalize_entries(entries: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyglot.runtime.filesystem import absolute_uri, make_folder
+from tallyglot.runtime.session import local_table
 
 # A path with an empty part, a "." or a ".." does not name a file of its own below the root.
 _ESCAPING_PATH = r"(?:\A|/)\.{0,2}(?:/|\z)"
@@ -107,8 +108,7 @@ def _write_pieces(pieces: DataFrame, root: str) -> None:
 
 
 def _language_rows(spark: SparkSession, languages: Sequence[str]) -> DataFrame:
-    names = F.lit(list(dict.fromkeys(languages))).cast("array<string>")
-    return spark.range(1, numPartitions=1).select(F.explode(names).alias("lang"))
+    return local_table(spark, "lang string", [(lang,) for lang in dict.fromkeys(languages)])
 
 
 def _arrow_uri(spark: SparkSession, path: str) -> str:

@@ -20,6 +20,7 @@ from tallyglot.operators.joins import broadcast_if_small
 from tallyglot.runtime import filesystem
 from tallyglot.runtime.filesystem import OwnedFolder, literal_path
 from tallyglot.runtime.scratch import scratch_scope
+from tallyglot.runtime.session import local_table
 
 # A table with more layers than this is rewritten as one.
 MAX_LAYERS = 32
@@ -59,7 +60,7 @@ class Snapshot:
         """The rows of ``table``, which is empty until it is first written."""
         folders = self.folders(table.name)
         if not folders:
-            return self.spark.read.schema(table.schema).parquet()
+            return local_table(self.spark, table.schema, [])
         rows = self._scan(table, folders).where("_live").alias("rows")
         if table.keys and len(folders) > 1:
             later = self._scan(table, folders[1:]).where("_replaces").select(*table.keys, "layer")

@@ -4,9 +4,6 @@ import math
 from datetime import UTC, datetime
 
 import duckdb
-import pyarrow as pa
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from tallyglot.sources.tables import SCHEMAS
 
@@ -17,12 +14,6 @@ BOOK_COUNTS = "lang string, book_id bigint, word string, n bigint"
 _DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER"}
 
 
-def frame(spark, schema, rows):
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    records = [dict(zip(arrow_schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema))
-
-
 def rows_of(result):
     """The rows as sorted tuples, with timestamps in UTC."""
     return _sorted(result.collect(), lambda moment: moment.astimezone(UTC))

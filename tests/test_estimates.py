@@ -13,8 +13,9 @@ from tallyglot.operators.similarity import nearest_neighbors
 from tallyglot.operators.stop_lists import stop_words_from
 from tallyglot.plans import estimates
 from tallyglot.plans.dataset import Dataset
+from tallyglot.runtime.session import local_table
 from tests.support import plain
-from tests.support.frames import frame, rows_of
+from tests.support.frames import rows_of
 
 VECTORS = "lang string, item bigint, feature bigint, weight double"
 
@@ -136,11 +137,11 @@ def test_the_search_widens_until_it_is_good_enough(spark):
     chance = random.Random(2)
     vectors = {item: {no: 0.2 + chance.random() for no in range(3)} for item in range(30)}
     entries = [("x", item, *entry) for item, vector in vectors.items() for entry in vector.items()]
-    found = nearest_neighbors(frame(spark, VECTORS, entries), k=2, min_quality=1.0, leaders=2)
+    found = nearest_neighbors(local_table(spark, VECTORS, entries), k=2, min_quality=1.0, leaders=2)
     assert_good_neighbors(rows_of(found.select("item", "other", "cosine")), vectors, 2, 1 - 1e-8)
 
 
 def test_each_of_many_identical_items_gets_its_neighbors(shuffling_spark):
     entries = [("x", item, feature, 1.0) for item in range(3000) for feature in range(3)]
-    found = nearest_neighbors(frame(shuffling_spark, VECTORS, entries), k=2)
+    found = nearest_neighbors(local_table(shuffling_spark, VECTORS, entries), k=2)
     assert found.agg(F.count("*"), F.min("cosine")).first() == (6000, pytest.approx(1))

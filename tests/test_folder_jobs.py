@@ -9,10 +9,11 @@ from tallyglot.jobs import refresh_reports
 from tallyglot.jobs.folder_reports import Corpus, combine_corpus
 from tallyglot.jobs.resumable_reports import KINDS, ReportRun
 from tallyglot.jobs.stored_counts import TOTALS
+from tallyglot.runtime.session import local_table
 from tallyglot.sources import reports
 from tallyglot.sources.folders import scan_corpus, scan_stop_lists
 from tallyglot.sources.store import Store
-from tests.support.frames import frame, report_lines, rows_of, write_files
+from tests.support.frames import report_lines, rows_of, write_files
 
 LANGUAGES = ["English", "German", "French", "Ukrainian", "Spanish", "Italian", "Dutch"]
 FILES = {
@@ -116,7 +117,7 @@ def test_pooled_job_removes_the_stop_words_of_all_languages(root):
 
 def test_combined_text_keeps_lines_that_begin_with_a_byte_order_mark(spark, tmp_path):
     lines = [("\N{BYTE ORDER MARK}a",), ("\N{BYTE ORDER MARK}b",)]
-    texts = frame(spark, "text string", lines).repartition(1)
+    texts = local_table(spark, "text string", lines).repartition(1)
     assert rows_of(combine_corpus(texts, str(tmp_path))) == lines
 
 
@@ -234,7 +235,7 @@ def test_watching_counts_each_file_once_however_old(spark, root):
 
 
 def test_table_command_ranks_any_table_of_texts(spark, root, tmp_path):
-    texts = frame(spark, "tongue string, body string", [("German", "die Katze"), (None, "x")])
+    texts = local_table(spark, "tongue string, body string", [("German", "die Katze"), (None, "x")])
     texts.write.parquet(f"{tmp_path}/texts")
     columns = ["--lang-column", "tongue", "--text-column", "body", "--languages", "German"]
     paths = ["--texts", f"{tmp_path}/texts", "--stop-lists", f"{root}/stop"]

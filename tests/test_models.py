@@ -13,8 +13,9 @@ from tallyglot.models.topics import learn_topics
 from tallyglot.models.zipf import fit_zipf_exponents
 from tallyglot.operators.stop_lists import stop_words_from
 from tallyglot.plans import models
+from tallyglot.runtime.session import local_table
 from tests.support import plain
-from tests.support.frames import BOOK_COUNTS, LINES, frame, rows_of
+from tests.support.frames import BOOK_COUNTS, LINES, rows_of
 
 THEMES = [[theme + ending for ending in "abcdefgh"] for theme in ("sea", "farm", "war")]
 
@@ -95,8 +96,8 @@ def test_attribution_is_exact_with_few_common_words_and_many_blocks(shuffling_sp
         [("x", key, word, n) for key, vector in vectors.items() for word, n in vector.items()]
         for vectors in (authors, books)
     )
-    model = frame(shuffling_spark, "lang string, author string, word string, n bigint", model)
-    counts = frame(shuffling_spark, BOOK_COUNTS, counts)
+    model = local_table(shuffling_spark, "lang string, author string, word string, n bigint", model)
+    counts = local_table(shuffling_spark, BOOK_COUNTS, counts)
     predicted = attribution.predict(model, counts, common_words=4, block_size=3)
     assert_closest_authors(dict(rows_of(predicted)), books, authors)
 
@@ -145,7 +146,7 @@ def test_stop_word_model_is_at_the_minimum_of_its_loss(spark, data_dir, library,
 
 
 def test_stop_word_model_without_examples_predicts_nothing(spark, tmp_path):
-    counts = frame(spark, BOOK_COUNTS, [("en", 1, "the", 10), ("la", 2, "et", 10)])
+    counts = local_table(spark, BOOK_COUNTS, [("en", 1, "the", 10), ("la", 2, "et", 10)])
     features = word_features(counts, stop_words_from(spark, {"en": ["the"]}))
     StopWordModel.fit(features).save(spark, str(tmp_path))
     scores = StopWordModel.load(spark, str(tmp_path)).score(features)
@@ -159,7 +160,7 @@ def test_topics_recover_planted_themes(spark):
         for book_id in range(90)
         for word, n in Counter(chance.choices([*THEMES[book_id % 3], "common"], k=80)).items()
     ]
-    topics = learn_topics(frame(spark, BOOK_COUNTS, rows), k=3, leading_words=8)
+    topics = learn_topics(local_table(spark, BOOK_COUNTS, rows), k=3, leading_words=8)
     leading = defaultdict(set)
     for row in topics.words.collect():
         leading[row.topic_no].add(row.word)
@@ -189,7 +190,7 @@ def test_words_of_one_theme_are_each_others_neighbors(spark):
         for book_id in range(30)
     ]
     stop_words = stop_words_from(spark, {"x": ["the"]})
-    vectors = word_vectors.learn_word_vectors(frame(spark, LINES, lines), stop_words)
+    vectors = word_vectors.learn_word_vectors(local_table(spark, LINES, lines), stop_words)
     neighbors = word_vectors.similar_words(vectors, k=3).collect()
     assert len(neighbors) == 3 * sum(map(len, THEMES))
     assert all(row.word[:-1] == row.neighbor[:-1] for row in neighbors)

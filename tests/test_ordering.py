@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tallyglot.operators.ordering import running_sums
 from tallyglot.operators.ranking import rank_words, sort_by_frequency, top_words
-from tests.support.frames import TOTALS, frame, rows_of
+from tallyglot.runtime.session import local_table
+from tests.support.frames import TOTALS, rows_of
 
 _chance = random.Random(3)
 COUNTS = [
@@ -25,31 +26,31 @@ def ranked(counts):
 
 
 def test_ranks_have_no_gaps_across_tasks(shuffling_spark):
-    result = rank_words(frame(shuffling_spark, TOTALS, COUNTS), ["lang"])
+    result = rank_words(local_table(shuffling_spark, TOTALS, COUNTS), ["lang"])
     assert set(rows_of(result)) == ranked(COUNTS)
 
 
 def test_ranks_without_keys_cover_the_whole_table(shuffling_spark):
     counts = [("all", word, n) for _, word, n in COUNTS]
-    assert set(rows_of(rank_words(frame(shuffling_spark, TOTALS, counts)))) == ranked(counts)
+    assert set(rows_of(rank_words(local_table(shuffling_spark, TOTALS, counts)))) == ranked(counts)
 
 
 @pytest.mark.parametrize("k", [0, 3, 1500])
 def test_top_words_cut_ties_by_code_point(shuffling_spark, k):
-    top = top_words(frame(shuffling_spark, TOTALS, COUNTS), ["lang"], k)
+    top = top_words(local_table(shuffling_spark, TOTALS, COUNTS), ["lang"], k)
     expected = {row for row in ranked(COUNTS) if row[3] < k}
     assert set(rows_of(top.select("lang", "word", "n", "pos"))) == expected
 
 
 def test_sorted_counts_arrive_in_report_order(shuffling_spark):
-    result = sort_by_frequency(frame(shuffling_spark, TOTALS, COUNTS)).collect()
+    result = sort_by_frequency(local_table(shuffling_spark, TOTALS, COUNTS)).collect()
     assert result == sorted(COUNTS, key=lambda row: (-row[2], row[1]))
 
 
 def test_running_sums_carry_over_blocks_and_gaps(shuffling_spark):
     places = sorted(random.Random(5).sample(range(-200, 400), 150))
     rows = [(key, place, abs(place) % 4) for key in "ab" for place in places]
-    values = frame(shuffling_spark, "key string, place bigint, value bigint", rows)
+    values = local_table(shuffling_spark, "key string, place bigint, value bigint", rows)
     summed = running_sums(values, ["key"], "place", {"total": F.col("value")}, block_rows=7)
     totals = list(accumulate(abs(place) % 4 for place in places)) * 2
     assert rows_of(summed) == [(*row, total) for row, total in zip(rows, totals)]

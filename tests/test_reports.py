@@ -5,10 +5,11 @@ from datetime import UTC, datetime
 import pytest
 
 from tallyglot.jobs.batch_reports import merge_batch_reports, write_batch_reports
+from tallyglot.runtime.session import local_table
 from tallyglot.sources.file_trees import list_language_folders, unpack_files
 from tallyglot.sources.reports import read_numbered_report, write_frequency_report
 from tests.support import plain
-from tests.support.frames import TOTALS, frame, report_lines, rows_of, write_files
+from tests.support.frames import TOTALS, report_lines, rows_of, write_files
 
 COUNTS = {f"word{no}": no % 17 + 1 for no in range(3000)}
 LINES = [f"{word} : {n}" for word, n in plain.by_frequency(COUNTS)]
@@ -18,7 +19,7 @@ LANGUAGES = ["", "007", "a/b=c%20", "en"]
 @pytest.mark.parametrize("single_file", [False, True])
 def test_reports_keep_their_order_over_parts_and_splits(shuffling_spark, tmp_path, single_file):
     rows = [(lang, word, n) for lang in LANGUAGES for word, n in COUNTS.items()]
-    counts = frame(shuffling_spark, TOTALS, rows)
+    counts = local_table(shuffling_spark, TOTALS, rows)
     write_frequency_report(counts, str(tmp_path), ["lang"], single_file=single_file)
     assert (len(list(tmp_path.rglob("part-*"))) == len(LANGUAGES)) == single_file
     assert all(report_lines(folder) == LINES for folder in tmp_path.glob("lang=*"))
@@ -31,8 +32,8 @@ def test_reports_keep_their_order_over_parts_and_splits(shuffling_spark, tmp_pat
 
 def test_batches_written_at_different_times_merge(spark, tmp_path):
     schema, path = "batch int, lang string, text string", str(tmp_path)
-    write_batch_reports(frame(spark, schema, [(2022, "en", "a a b")]), path)
-    write_batch_reports(frame(spark, schema, [(2023, "en", "a a")]), path, keep_others=True)
+    write_batch_reports(local_table(spark, schema, [(2022, "en", "a a b")]), path)
+    write_batch_reports(local_table(spark, schema, [(2023, "en", "a a")]), path, keep_others=True)
     assert rows_of(merge_batch_reports(spark, path)) == [("en", "a", 4, 2), ("en", "b", 1, 1)]
 
 
@@ -47,7 +48,7 @@ def test_unpacking_keeps_bytes_and_times_and_stays_inside_its_folder(spark, tmp_
     moment = datetime(2023, 5, 6, 7, 8, 9, 123456, tzinfo=UTC)
     contents = {"en/a.gz": b"\xff\x00", "en/empty": b"", "en/null": None, "../escape": b"x"}
     rows = [(path, moment, content) for path, content in contents.items()]
-    files = frame(spark, "file_path string, modified_at timestamp, raw_bytes binary", rows)
+    files = local_table(spark, "file_path string, modified_at timestamp, raw_bytes binary", rows)
     unpack_files(files, f"{tmp_path}/tree")
 
     written = {path.name: path.read_bytes() for path in tmp_path.rglob("*") if path.is_file()}

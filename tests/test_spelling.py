@@ -8,8 +8,9 @@ import pytest
 from tallyglot.operators import graphs, spelling
 from tallyglot.operators.stop_lists import stop_words_from
 from tallyglot.plans import spelling as queries
+from tallyglot.runtime.session import local_table
 from tests.support import plain
-from tests.support.frames import TOTALS, frame, rows_of
+from tests.support.frames import TOTALS, rows_of
 
 
 def neighbors_in(vocabulary):
@@ -80,7 +81,7 @@ def test_no_edit_is_missed_at_any_length(shuffling_spark):
             rest = word[place + chance.randint(0, 1) :]
             word = word[:place] + chance.choice(["", *letters]) + rest
         counts.pop("", None)
-    totals = frame(shuffling_spark, TOTALS, [("x", word, n) for word, n in counts.items()])
+    totals = local_table(shuffling_spark, TOTALS, [("x", word, n) for word, n in counts.items()])
 
     corrections = spelling.rare_word_corrections(totals, stop_words_from(shuffling_spark, {}))
     assert rows_of(corrections) == sorted(expected_corrections("x", counts, set()))
@@ -90,7 +91,7 @@ def test_no_edit_is_missed_at_any_length(shuffling_spark):
 def test_components_emerge_although_no_task_sees_a_whole_one(spark):
     chain = [(node, node + 1) for node in range(2000)]
     star = [(2**62, leaf) for leaf in range(3000, 4000)]
-    edges = frame(spark, "a bigint, b bigint", [*chain, *star, (-7, -9), (-9, -7)])
+    edges = local_table(spark, "a bigint, b bigint", [*chain, *star, (-7, -9), (-9, -7)])
     expected = [
         (-9, -9),
         (-7, -9),
@@ -107,7 +108,7 @@ def test_components_emerge_although_no_task_sees_a_whole_one(spark):
 def test_a_hub_spread_over_pages_passes_on_its_whole_score(spark, monkeypatch):
     monkeypatch.setattr(graphs, "NEIGHBORS_PER_PAGE", 4)
     rows = [("x", "hub", f"leaf{no}", 1) for no in range(40)]
-    links = frame(spark, "lang string, word string, other string, weight bigint", rows)
+    links = local_table(spark, "lang string, word string, other string, weight bigint", rows)
     hub = leaf = 1.0
     for _ in range(3):
         hub, leaf = 0.15 + 0.85 * 40 * leaf, 0.15 + 0.85 * hub / 40

@@ -10,27 +10,28 @@ from pyspark.sql import functions as F
 from tallyglot.jobs import stored_counts
 from tallyglot.jobs.stored_counts import StoredCounts
 from tallyglot.runtime.scratch import materialize, scratch_path, scratch_scope
+from tallyglot.runtime.session import local_table
 from tallyglot.sources import store as store_module
 from tallyglot.sources.store import Store, Table, Update
 from tallyglot.sources.tables import SCHEMAS
-from tests.support.frames import LINES, frame, rows_of
+from tests.support.frames import LINES, rows_of
 
 PAIRS = Table("pairs", "key string, value bigint", keys=("key",))
 
 
 def pairs(spark, *rows):
-    return frame(spark, PAIRS.schema, rows)
+    return local_table(spark, PAIRS.schema, rows)
 
 
 def change(spark, change_id, day, text):
     row = (change_id, 1, datetime(2025, 1, day, tzinfo=UTC), text is None, "en", text)
-    return frame(spark, SCHEMAS["book_changes"], [row])
+    return local_table(spark, SCHEMAS["book_changes"], [row])
 
 
 @pytest.fixture
 def library(spark, tmp_path):
     counts = StoredCounts(spark, str(tmp_path))
-    counts.initialize(frame(spark, LINES, [("en", 1, 1, "old both"), ("en", 2, 1, "both")]))
+    counts.initialize(local_table(spark, LINES, [("en", 1, 1, "old both"), ("en", 2, 1, "both")]))
     return counts
 
 
@@ -77,7 +78,7 @@ def test_repeated_and_outdated_changes_do_nothing(spark, library):
     version = library.store.version
     library.apply(change(spark, 1, 20, "new both both"))
     library.apply(change(spark, 2, 10, None))
-    library.initialize(frame(spark, LINES, []))
+    library.initialize(local_table(spark, LINES, []))
 
     assert library.store.version == version
     assert rows_of(library.totals()) == [("en", "both", 3, 2), ("en", "new", 1, 1)]

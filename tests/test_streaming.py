@@ -7,10 +7,11 @@ from pyspark.errors import StreamingQueryException
 
 from tallyglot.operators.stop_lists import stop_words_from
 from tallyglot.runtime import filesystem
+from tallyglot.runtime.session import local_table
 from tallyglot.sources.store import Store
 from tallyglot.sources.tables import SCHEMAS
 from tallyglot.streaming import feed_counts, trends, uploads
-from tests.support.frames import frame, rows_of
+from tests.support.frames import rows_of
 
 HOUR, DAY = 60, 24 * 60
 
@@ -30,7 +31,7 @@ class Feed:
         self.spark, self.inbox, self.path = spark, f"{folder}/inbox", f"{folder}/store"
 
     def deliver(self, *lines):
-        rows = frame(self.spark, SCHEMAS["line_feed"], lines)
+        rows = local_table(self.spark, SCHEMAS["line_feed"], lines)
         rows.coalesce(1).write.mode("append").parquet(self.inbox)
         return self.spark.readStream.schema(rows.schema).parquet(self.inbox)
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tallyglot.functions import arithmetic, calendar, paths, report_lines, text
 from tallyglot.operators.counting import count_words, split_words, sum_counts, union_counts
-from tests.support.frames import frame, rows_of
+from tallyglot.runtime.session import local_table
+from tests.support.frames import rows_of
 
 WORD_CASES = {
     "": [],
@@ -28,7 +29,7 @@ WORD_CASES = {
 
 
 def evaluate(spark, kind, values, expression):
-    rows = frame(spark, f"value {kind}", [(value,) for value in values])
+    rows = local_table(spark, f"value {kind}", [(value,) for value in values])
     return dict(rows_of(rows.select("value", expression(F.col("value")))))
 
 
@@ -37,7 +38,7 @@ def test_words_are_letter_runs_in_lower_case(spark):
 
 
 def test_word_rows_agree_with_word_arrays(spark):
-    texts = frame(spark, "key string, text string", [(t, t) for t in [*WORD_CASES, None]])
+    texts = local_table(spark, "key string, text string", [(t, t) for t in [*WORD_CASES, None]])
     expected = [(key, word) for key, words in WORD_CASES.items() for word in words]
     assert rows_of(split_words(texts)) == sorted(expected)
 
@@ -45,7 +46,7 @@ def test_word_rows_agree_with_word_arrays(spark):
 def test_counts_of_batches_add_up_to_the_count_of_the_whole(spark):
     schema = "lang string, text string"
     first, second = [("en", "a b a"), ("de", "a")], [("en", "a b a"), ("en", "c")]
-    batches = [count_words(frame(spark, schema, rows), ["lang"]) for rows in (first, second)]
+    batches = [count_words(local_table(spark, schema, rows), ["lang"]) for rows in (first, second)]
     assert rows_of(sum_counts(union_counts(*batches))) == [("a", 5), ("b", 2), ("c", 1)]
 
 
@@ -92,7 +93,8 @@ def test_integer_division_is_exact_for_huge_and_negative_numbers(spark):
 
 
 def test_calendar_fields_ignore_the_session_time_zone(shuffling_spark):
-    moments = frame(shuffling_spark, "at timestamp", [(datetime(2023, 12, 31, 23, tzinfo=UTC),)])
+    last_hour = datetime(2023, 12, 31, 23, tzinfo=UTC)
+    moments = local_table(shuffling_spark, "at timestamp", [(last_hour,)])
     fields = [calendar.utc_date, calendar.utc_year, calendar.utc_quarter_start]
     assert rows_of(moments.select(*(field("at") for field in fields))) == [
         (date(2023, 12, 31), 2023, date(2023, 10, 1))
@@ -100,8 +102,8 @@ def test_calendar_fields_ignore_the_session_time_zone(shuffling_spark):
 
 
 def test_report_lines_can_be_read_back(spark):
-    dotted = "İz".lower()
-    ranked = frame(spark, "pos bigint, word string, n bigint", [(0, "cat", 3), (1, dotted, 2**40)])
+    entries = [(0, "cat", 3), (1, "İz".lower(), 2**40)]
+    ranked = local_table(spark, "pos bigint, word string, n bigint", entries)
     frequency, rank = report_lines.frequency_line(), report_lines.ranked_line()
     assert rows_of(ranked.select(frequency, rank))[0] == ("cat : 3", "#0: cat (3)")
     counts = rows_of(ranked.drop("pos"))
@@ -111,6 +113,6 @@ def test_report_lines_can_be_read_back(spark):
 
 @pytest.mark.parametrize("line", ["", "cat: 3", "cat : -3", "cat : 3 ", "two words : 3", " : 3"])
 def test_a_malformed_frequency_line_fails(spark, line):
-    lines = frame(spark, "line string", [(line,)])
+    lines = local_table(spark, "line string", [(line,)])
     with pytest.raises(Exception, match="report line is not"):
         lines.select(*report_lines.parse_frequency_line(F.col("line"))).collect()
