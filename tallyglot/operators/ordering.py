@@ -61,7 +61,8 @@ def number_runs(rows: DataFrame, keys: Sequence[str], run: Column) -> DataFrame:
     runs = marked.groupBy("_run").agg(F.min("_row").alias("first"), F.count("*").alias("size"))
     group = Window.partitionBy(*(f"_run.{key}" for key in keys)).orderBy("_run.place")
     shift = F.sum("size").over(group) - F.col("size") - F.col("first")
-    shifted = attach(marked, runs.select("_run", shift.alias("_shift")), ["_run"])
+    shifts = runs.select("_run", shift.alias("_shift"))
+    shifted = attach(marked, shifts, ["_run"], spread_by=["_row"])
     return shifted.select(*rows.columns, (F.col("_row") + F.col("_shift")).alias("pos"))
 
 

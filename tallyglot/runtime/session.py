@@ -44,10 +44,10 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str | int]) ->
 
 def derived_session(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
     """A copy of the session with ``settings`` on top, for work that outlasts the current call."""
-    derived = spark.newSession()
-    for key, value in {**spark.conf.getAll, **settings}.items():
-        if derived.conf.get(key, None) != value:
-            derived.conf.set(key, value)
+    with _settings_lock:
+        derived = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in settings.items():
+        derived.conf.set(key, value)
     return derived
 
 

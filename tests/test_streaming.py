@@ -78,6 +78,13 @@ def test_a_running_query_rejects_each_line_without_a_language_once(feed):
     assert rows_of(feed.table(feed_counts.REJECTED_LINES).select("line_id")) == [(1,), (3,)]
 
 
+def test_stream_state_is_kept_on_disk_without_changing_the_session(feed):
+    query = feed_counts.track_word_counts(feed.deliver(line(1, "a")), feed.path)
+    query.awaitTermination()
+    assert "rocksdbSstFileSize" in query.lastProgress.stateOperators[0].customMetrics
+    assert feed.spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_a_word_that_enters_the_top_late_brings_its_full_count(feed):
     stop_words = stop_words_from(feed.spark, {"en": ["The"]})
 
