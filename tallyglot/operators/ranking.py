@@ -56,6 +56,29 @@ def top_words_of_texts(texts: DataFrame, stop_words: DataFrame, k: int = TOP_WOR
     return top_content_words(totals, stop_words, k)
 
 
+def robust_top_words(
+    book_counts: DataFrame, stop_words: DataFrame, k: int = TOP_WORDS
+) -> DataFrame:
+    """Top words when each word's ``main_book_id``, the book that uses it most, is set aside.
+
+    One long book can lift its hero's name into a language's top list. The order here is by
+    ``n_elsewhere``, the occurrences in all other books, which rules that out.
+    """
+    main_use = F.min(F.struct(-F.col("n"), "book_id"))
+    spread = (
+        remove_stop_words(book_counts, stop_words)
+        .groupBy("word", "lang")
+        .agg(
+            F.sum("n").alias("n"),
+            (F.sum("n") - F.max("n")).alias("n_elsewhere"),
+            main_use["book_id"].alias("main_book_id"),
+        )
+        .where("n_elsewhere > 0")
+    )
+    top = top_rows(spread, ["lang"], [F.desc("n_elsewhere"), F.asc("word")], k)
+    return top.select("lang", "pos", "word", "n", "n_elsewhere", "main_book_id")
+
+
 def rank_pooled_vocabulary(totals: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Rank all words that are on no stop list, with the language each mostly comes from."""
     pooled = (

@@ -1,13 +1,14 @@
 """Holding stop lists against the texts: what they remove, what they lack and where they clash."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyglot.functions.arithmetic import or_zero, sum_where
+from tallyglot.functions.arithmetic import floor_div, or_zero, sum_where
 from tallyglot.functions.text import is_token
 from tallyglot.operators.counting import split_words
 from tallyglot.operators.joins import attach, matching
-from tallyglot.operators.library import BOOK
 from tallyglot.operators.stop_lists import pool_stop_words, remove_stop_words
 from tallyglot.operators.vocabulary import word_spread
 
@@ -50,19 +51,37 @@ def pooled_stop_losses(totals: DataFrame, stop_words: DataFrame) -> DataFrame:
 
 
 def misfiled_books(lines: DataFrame, stop_words: DataFrame, min_share: float = 0.25) -> DataFrame:
-    """Books where a foreign list hits more tokens than their own, and at least ``min_share``.
+    """Books where a foreign list hits more tokens than their own, and at least ``min_share``."""
+    return _better_fits(lines, stop_words, ["book_id"], min_share)
 
-    Tokens are tallied by the lists they are on, so only a few rows per book are shuffled.
-    """
+
+def foreign_passages(
+    lines: DataFrame,
+    stop_words: DataFrame,
+    passage_lines: int = 10,
+    min_tokens: int = 20,
+    min_share: float = 0.25,
+) -> DataFrame:
+    """Like ``misfiled_books``, for the ``passage_lines`` line numbers from ``first_line_no`` on."""
+    start = floor_div(F.col("line_no"), passage_lines) * passage_lines
+    passages = lines.withColumn("first_line_no", start)
+    fits = _better_fits(passages, stop_words, ["book_id", "first_line_no"], min_share)
+    return fits.where(F.col("tokens") >= min_tokens)
+
+
+def _better_fits(
+    lines: DataFrame, stop_words: DataFrame, unit: Sequence[str], min_share: float
+) -> DataFrame:
+    """Tokens are tallied by the lists they are on, so few rows per ``unit`` are shuffled."""
     memberships = pool_stop_words(stop_words).select("word", "langs")
     looked_up = attach(split_words(lines), memberships, ["word"], spread_by=["line_no"], how="left")
     # A token on several lists gives a row for each, of which only the first counts as a token.
     hits = (
-        looked_up.select(*BOOK, F.posexplode_outer("langs").alias("nth", "list"))
-        .groupBy(*BOOK, "list")
+        looked_up.select(*unit, "lang", F.posexplode_outer("langs").alias("nth", "list"))
+        .groupBy(*unit, "lang", "list")
         .agg(F.count("list").alias("hits"), F.count_if(or_zero("nth") == 0).alias("tokens"))
     )
-    fits = hits.groupBy("book_id", "lang").agg(
+    fits = hits.groupBy(*unit, "lang").agg(
         F.sum("tokens").alias("tokens"),
         sum_where(F.col("list") == F.col("lang"), "hits").alias("own_hits"),
         F.min(F.struct(-F.col("hits"), "list"))["list"].alias("best_lang"),

@@ -9,7 +9,7 @@ from tallyglot.functions.arithmetic import ceil_div, or_zero, sum_where
 from tallyglot.operators.counting import measure, sum_counts, sum_over_books
 from tallyglot.operators.joins import attach
 from tallyglot.operators.library import BOOK
-from tallyglot.operators.ordering import number_rows, running_sums
+from tallyglot.operators.ordering import number_rows, running_sums, top_rows
 from tallyglot.runtime.scratch import materialize
 
 
@@ -104,6 +104,56 @@ def vocabulary_growth(book_counts: DataFrame, books: DataFrame) -> DataFrame:
     return grown.select("book_id", "lang", "new_words", *sums)
 
 
+def forecast_vocabulary(growth: DataFrame, factor: float = 10) -> DataFrame:
+    """Fit Heaps' law to ``vocabulary_growth``, and extend it to ``factor`` times today's text.
+
+    The law says that the vocabulary grows as the tokens to the power of ``growth_exponent``. The
+    estimates are null for a language with only one book that has words.
+    """
+    curve = growth.where("tokens_so_far > 0").select("lang", "tokens_so_far", "words_so_far")
+    exponent = F.regr_slope(F.log("words_so_far"), F.log("tokens_so_far"))
+    return (
+        curve.distinct()
+        .groupBy("lang")
+        .agg(
+            F.max("tokens_so_far").alias("tokens"),
+            F.max("words_so_far").alias("distinct_words"),
+            exponent.alias("growth_exponent"),
+            (F.max("words_so_far") * factor**exponent).alias("expected_words"),
+        )
+    )
+
+
+def vocabulary_drift(old_totals: DataFrame, new_totals: DataFrame, k: int = 20) -> DataFrame:
+    """How far word use differs between two collections, and the ``k`` words most to blame.
+
+    ``divergence`` is a language's Jensen-Shannon divergence, from 0 for equal use to 1 for no
+    common word. It is the sum of all words' ``contribution``. A language must be in both.
+    """
+    old = old_totals.withColumnRenamed("n", "n_old")
+    new = new_totals.withColumnRenamed("n", "n_new")
+    both = materialize(
+        old.unionByName(new, allowMissingColumns=True)
+        .groupBy("lang", "word")
+        .agg(or_zero(F.sum("n_old")).alias("n_old"), or_zero(F.sum("n_new")).alias("n_new"))
+    )
+    sizes = (
+        both.groupBy("lang")
+        .agg(F.sum("n_old").alias("old_tokens"), F.sum("n_new").alias("new_tokens"))
+        .where("old_tokens > 0 AND new_tokens > 0")
+    )
+    rates = [F.expr("n_old / old_tokens"), F.expr("n_new / new_tokens")]
+    halves = [F.when(p > 0, p / 2 * F.log2(2 * p / sum(rates))).otherwise(0) for p in rates]
+    scored = attach(both, sizes, ["lang"], spread_by=["word"]).select(
+        *both.columns, sum(halves).alias("contribution")
+    )
+    divergences = scored.groupBy("lang").agg(F.sum("contribution").alias("divergence"))
+    top = top_rows(scored, ["lang"], [F.round("contribution", 12).desc(), F.asc("word")], k)
+    return top.join(divergences, "lang").select(
+        "lang", "pos", "word", "n_old", "n_new", "contribution", "divergence"
+    )
+
+
 def word_dispersion(book_counts: DataFrame) -> DataFrame:
     """Each word's ``unevenness`` over the books: Gries's deviation of proportions, from 0 to 1.
 

@@ -61,6 +61,24 @@ SELECT pos, word, n FROM {sql.ranked("pooled")} WHERE pos < 10
 """
 
 
+def robust_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's top ten when every word loses the one book that uses it most."""
+    data = Dataset(spark, data_dir)
+    return ranking.robust_top_words(data.book_counts(), data.stop_words())
+
+
+ROBUST_TOP_WORDS_SQL = f"""{sql.LIBRARY},
+spread AS (
+    SELECT lang, word, sum(n)::BIGINT AS n, (sum(n) FILTER (pos > 0))::BIGINT AS n_elsewhere,
+        any_value(book_id) FILTER (pos = 0) AS main_book_id
+    FROM {sql.ranked("book_content", "lang, word", "n DESC, book_id")}
+    GROUP BY lang, word HAVING count(*) > 1
+)
+SELECT lang, pos, word, n, n_elsewhere, main_book_id
+FROM {sql.ranked("spread", "lang", "n_elsewhere DESC, word")} WHERE pos < 10
+"""
+
+
 def top_words_by_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent non-stop words of every book."""
     data = Dataset(spark, data_dir)

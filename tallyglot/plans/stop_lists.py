@@ -107,3 +107,26 @@ SELECT book_id, lang, size AS tokens,
 FROM hits JOIN (SELECT book_id, lang, count(*) AS size FROM tokens GROUP BY ALL) USING (book_id)
 GROUP BY book_id, lang, size HAVING best_hits > own_hits AND 4 * best_hits >= size
 """
+
+
+def foreign_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of ten lines in another language, whose function words would count as content."""
+    data = Dataset(spark, data_dir)
+    return stop_list_checks.foreign_passages(data.lines(), data.stop_words())
+
+
+FOREIGN_PASSAGES_SQL = f"""{sql.LIBRARY},
+stretched AS (
+    SELECT *, count(*) OVER (PARTITION BY book_id, first_line_no) AS size
+    FROM (SELECT *, line_no - (line_no % 10 + 10) % 10 AS first_line_no FROM tokens)
+),
+hits AS (
+    SELECT book_id, first_line_no, stretched.lang, size, stops.lang AS listed_by, count(*) AS hits
+    FROM stretched JOIN stops USING (word) GROUP BY ALL
+)
+SELECT book_id, first_line_no, lang, size AS tokens,
+    coalesce(max(hits) FILTER (listed_by = lang), 0) AS own_hits,
+    first(listed_by ORDER BY hits DESC, listed_by) AS best_lang, max(hits) AS best_hits
+FROM hits GROUP BY book_id, first_line_no, lang, size
+HAVING size >= 20 AND best_hits > own_hits AND 4 * best_hits >= size
+"""

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyglot.operators import vocabulary
+from tallyglot.operators.counting import count_words
 from tallyglot.plans import sql
 from tallyglot.plans.dataset import Dataset
+from tallyglot.streaming.feed_counts import countable_lines
 
 
 def frequency_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +59,52 @@ WINDOW so_far AS (PARTITION BY lang ORDER BY added_at, book_id)
 """
 
 
+def vocabulary_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How large each language's vocabulary will be at ten times the text, going by its growth."""
+    return vocabulary.forecast_vocabulary(vocabulary_growth(spark, data_dir))
+
+
+VOCABULARY_FORECAST_SQL = f"""
+SELECT lang, max(tokens_so_far) AS tokens, max(words_so_far) AS distinct_words,
+    if(count(*) > 1, regr_slope(ln(words_so_far), ln(tokens_so_far)), NULL) AS growth_exponent,
+    distinct_words * pow(10, growth_exponent) AS expected_words
+FROM (SELECT DISTINCT lang, tokens_so_far, words_so_far FROM ({VOCABULARY_GROWTH_SQL}))
+WHERE tokens_so_far > 0 GROUP BY lang
+"""
+
+
+def feed_vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the feed's word use is from the library's, and the twenty words that differ most."""
+    data = Dataset(spark, data_dir)
+    on_feed = count_words(countable_lines(data.table("line_feed")), ["lang"])
+    drift = vocabulary.vocabulary_drift(data.totals(), on_feed)
+    return drift.withColumnsRenamed({"n_old": "n_library", "n_new": "n_feed"})
+
+
+FEED_VOCABULARY_DRIFT_SQL = f"""
+WITH counts AS (
+    SELECT lang, word, coalesce(shelved.n, 0) AS n_library, coalesce(fed.n, 0) AS n_feed
+    FROM ({sql.LIBRARY} SELECT * FROM totals) shelved
+    FULL JOIN ({sql.FEED} SELECT * FROM totals) fed USING (lang, word)
+),
+rates AS (
+    SELECT *, n_library / sum(n_library) OVER own AS p, n_feed / sum(n_feed) OVER own AS q
+    FROM counts WINDOW own AS (PARTITION BY lang)
+    QUALIFY sum(n_library) OVER own > 0 AND sum(n_feed) OVER own > 0
+),
+scored AS (
+    SELECT *, sum(contribution) OVER (PARTITION BY lang) AS divergence
+    FROM (
+        SELECT *, if(p > 0, p / 2 * log2(2 * p / (p + q)), 0)
+            + if(q > 0, q / 2 * log2(2 * q / (p + q)), 0) AS contribution
+        FROM rates
+    )
+)
+SELECT lang, pos, word, n_library, n_feed, contribution, divergence
+FROM {sql.ranked("scored", "lang", "round(contribution, 12) DESC, word")} WHERE pos < 20
+"""
+
+
 def word_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell evenly used words from those that owe their frequency to a few books."""
     return vocabulary.word_dispersion(Dataset(spark, data_dir).stored_book_counts())

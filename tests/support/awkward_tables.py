@@ -167,7 +167,7 @@ def _library(chance, prose):
         (0, -(2**62), "first walkinq"),
         (-5, 1, "each word once"),
         (32, 1, "1 2 3"),
-        (33, 1, "der die das Katze"),
+        (33, -1, "der die das Katze " * 5),
         (34, 1, "echo Echo ECHO"),
         (35, 1, "tick tock " * 500),
         (99, 1, "orphan line without a book"),
