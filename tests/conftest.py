@@ -1,12 +1,16 @@
 """Sessions and data folders shared by all tests."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from tallyglot.plans.catalog import all_queries
 from tallyglot.runtime.session import build_session
+from tests.support import plain
 from tests.support.awkward_tables import write_awkward_tables, write_tables
+from tests.support.queries import SESSIONS, run_query
 
 
 @pytest.fixture(scope="session")
@@ -50,3 +54,29 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module")
+def started_runs(request, tmp_path_factory):
+    """Run the queries of a module's tests side by side; one alone leaves most cores idle."""
+    queries, fixture = all_queries(), request.getfixturevalue
+    pool, futures = ThreadPoolExecutor(5), {}
+    for item in request.session.items:
+        if item.module is request.module and "run" in item.fixturenames:
+            name, tables = case = item.callspec.params["run"]
+            inputs = (fixture(SESSIONS[tables]), fixture(f"{tables}_dir"))
+            output = tmp_path_factory.mktemp("output")
+            futures[case] = pool.submit(run_query, queries[name], *inputs, output)
+    yield futures
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def run(request, started_runs):
+    """The finished run that the test asked for with ``@with_run``."""
+    return started_runs[request.param].result()
+
+
+@pytest.fixture
+def library(run):
+    return plain.library(run.data_dir)

@@ -1,21 +1,34 @@
-"""Running many queries side by side, since each alone leaves most cores idle on small tables."""
+"""Running a ready-made query on the test tables."""
 
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+import inspect
+from dataclasses import dataclass
+from itertools import product
+from pathlib import Path
+
+import pytest
+from pyspark.sql.types import StructType
 
 from tests.support.frames import rows_of
 
+# Each set of tables, and the session fixture that it is queried with.
+SESSIONS = {"sample": "spark", "awkward": "shuffling_spark", "empty": "spark"}
+
+
+@dataclass(frozen=True)
+class Run:
+    name: str
+    data_dir: str
+    output: Path
+    schema: StructType
+    rows: list[tuple]
+
 
-@contextmanager
-def running(cases):
-    """Start ``(query, spark, data_dir)`` cases; give a future of ``(schema, rows)`` for each."""
+def with_run(*names, on=tuple(SESSIONS)):
+    """Give the test a ``run`` of each named query on each set of tables."""
+    return pytest.mark.parametrize("run", list(product(names, on)), indirect=True, ids="-".join)
 
-    def run(query, spark, data_dir):
-        result = query(spark, data_dir)
-        return result.schema, rows_of(result)
 
-    pool = ThreadPoolExecutor(5)
-    try:
-        yield {key: pool.submit(run, *case) for key, case in cases.items()}
-    finally:
-        pool.shutdown(cancel_futures=True)
+def run_query(query, spark, data_dir, output):
+    writes_files = "output_dir" in inspect.signature(query).parameters
+    result = query(spark, data_dir, str(output)) if writes_files else query(spark, data_dir)
+    return Run(query.__name__, data_dir, output, result.schema, rows_of(result))

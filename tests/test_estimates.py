@@ -16,20 +16,11 @@ from tallyglot.plans.dataset import Dataset
 from tallyglot.runtime.session import local_table
 from tests.support import plain
 from tests.support.frames import rows_of
+from tests.support.queries import with_run
 
 VECTORS = "lang string, item bigint, feature bigint, weight double"
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
-@pytest.fixture
-def library(data_dir):
-    return plain.library(data_dir)
-
-
 def assert_frequent_words(reported, counts):
     tokens = sum(counts.values())
     assert {word for word, n in counts.items() if 1000 * n >= tokens} <= set(reported)
@@ -49,23 +40,23 @@ def assert_good_neighbors(found, vectors, k, quality):
     assert sum(cosine for *_, cosine in found) >= quality * np.sort(cosines)[:, -k:].sum()
 
 
-def test_vocabulary_sizes_are_within_five_percent(spark, data_dir, library):
+@with_run("approx_vocabulary_size")
+def test_vocabulary_sizes_are_within_five_percent(run, library):
     scopes = defaultdict(set)
     for lang, books in library.book_counts.items():
         for book_id, counts in books.items():
             year = library.books[book_id]["added_at"].year
             for scope in [(lang, year), (lang, None), (None, None)]:
                 scopes[scope].update(counts)
-    rows = rows_of(estimates.approx_vocabulary_size(spark, data_dir))
     sizes = {scope: len(words) for scope, words in scopes.items()}
-    assert {row[:2]: row[2] for row in rows} == pytest.approx(sizes, rel=0.05, abs=2)
+    assert {row[:2]: row[2] for row in run.rows} == pytest.approx(sizes, rel=0.05, abs=2)
 
 
-def test_frequent_words_are_all_reported(spark, data_dir, library):
-    rows = rows_of(estimates.approx_frequent_words(spark, data_dir))
-    assert {lang for lang, *_ in rows} == set(library.totals)
+@with_run("approx_frequent_words")
+def test_frequent_words_are_all_reported(run, library):
+    assert {lang for lang, *_ in run.rows} == set(library.totals)
     for lang, counts in library.totals.items():
-        reported = {word: estimate for owner, word, estimate in rows if owner == lang}
+        reported = {word: estimate for owner, word, estimate in run.rows if owner == lang}
         assert_frequent_words(reported, library.content(lang, counts))
 
 
@@ -79,23 +70,23 @@ def test_frequent_words_survive_a_flood_of_distinct_words(spark):
     assert_frequent_words({word: estimate for _, word, estimate in rows}, counts)
 
 
-def test_word_lookups_are_never_too_low_and_rarely_too_high(spark, data_dir, library):
-    rows = rows_of(estimates.approx_word_lookup(spark, data_dir))
+@with_run("approx_word_lookup")
+def test_word_lookups_are_never_too_low_and_rarely_too_high(run, library):
     asked = [(lang, word) for lang, words in library.stop_words.items() for word in words]
-    assert [row[:2] for row in rows] == sorted(asked)
+    assert [row[:2] for row in run.rows] == sorted(asked)
     too_high = 0
     tokens = {lang: counts.total() for lang, counts in library.totals.items()}
-    for lang, word, estimate in rows:
+    for lang, word, estimate in run.rows:
         excess = estimate - library.totals.get(lang, Counter())[word]
         assert 0 <= excess <= tokens.get(lang, 0)
         too_high += excess > tokens.get(lang, 0) / 10_000
-    assert too_high <= len(rows) / 100
+    assert too_high <= len(run.rows) / 100
 
 
-def test_book_size_quantiles_are_within_one_percent_in_rank(spark, data_dir, library):
-    rows = rows_of(estimates.approx_book_size_quantiles(spark, data_dir))
-    assert len(rows) == len(library.book_counts) * 2 * 6
-    for lang, measure, pct, estimate in rows:
+@with_run("approx_book_size_quantiles")
+def test_book_size_quantiles_are_within_one_percent_in_rank(run, library):
+    assert len(run.rows) == len(library.book_counts) * 2 * 6
+    for lang, measure, pct, estimate in run.rows:
         size = Counter.total if measure == "tokens" else len
         values = np.array([size(counts) for counts in library.book_counts[lang].values()])
         assert estimate in values
@@ -121,8 +112,8 @@ def test_sampled_counts_are_close_and_independent_of_row_order(spark, sample_dir
     assert np.mean(close) >= 0.99
 
 
-def test_similar_books_come_close_to_the_true_best(spark, data_dir, library):
-    rows = rows_of(estimates.approx_similar_books(spark, data_dir))
+@with_run("approx_similar_books")
+def test_similar_books_come_close_to_the_true_best(run, library):
     for lang, books in library.book_counts.items():
         holders = Counter(word for counts in books.values() for word in counts)
         idf = {word: math.log(len(books) / n) for word, n in holders.items()}
@@ -130,7 +121,7 @@ def test_similar_books_come_close_to_the_true_best(spark, data_dir, library):
             book_id: {word: n * idf[word] for word, n in library.content(lang, counts).items()}
             for book_id, counts in books.items()
         }
-        assert_good_neighbors([row for row in rows if row[0] in books], vectors, 5, 0.9)
+        assert_good_neighbors([row for row in run.rows if row[0] in books], vectors, 5, 0.9)
 
 
 def test_the_search_widens_until_it_is_good_enough(spark):

@@ -5,31 +5,20 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tallyglot.models import attribution, word_vectors
 from tallyglot.models.stop_word_classifier import StopWordModel, word_features
 from tallyglot.models.topics import learn_topics
 from tallyglot.models.zipf import fit_zipf_exponents
 from tallyglot.operators.stop_lists import stop_words_from
-from tallyglot.plans import models
 from tallyglot.runtime.session import local_table
 from tests.support import plain
 from tests.support.frames import BOOK_COUNTS, LINES, rows_of
+from tests.support.queries import with_run
 
 THEMES = [[theme + ending for ending in "abcdefgh"] for theme in ("sea", "farm", "war")]
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
-@pytest.fixture
-def library(data_dir):
-    return plain.library(data_dir)
-
-
 def likelihood_slope(counts, exponent):
     counts = np.sort(counts)[::-1]
     log_ranks = np.log(np.arange(1, len(counts) + 1))
@@ -44,8 +33,9 @@ def assert_closest_authors(predicted, books, authors):
         assert row[list(authors).index(predicted[book_id])] == pytest.approx(row.max())
 
 
-def test_zipf_exponent_maximizes_the_likelihood(spark, data_dir, library):
-    fits = {lang: fit for lang, *fit in rows_of(models.zipf_exponent(spark, data_dir))}
+@with_run("zipf_exponent")
+def test_zipf_exponent_maximizes_the_likelihood(run, library):
+    fits = {lang: fit for lang, *fit in run.rows}
     assert set(fits) == {lang for lang, counts in library.totals.items() if len(counts) > 1}
     for lang, (distinct_words, tokens, exponent) in fits.items():
         counts = list(library.totals[lang].values())
@@ -61,8 +51,9 @@ def test_zipf_exponent_stays_exact_for_a_large_vocabulary(spark):
     assert likelihood_slope(counts, exponent) == pytest.approx(0, abs=1e-9)
 
 
-def test_attribution_names_the_closest_training_author(spark, data_dir, library, tmp_path):
-    rows = rows_of(models.author_attribution(spark, data_dir, str(tmp_path)))
+@with_run("author_attribution")
+def test_attribution_names_the_closest_training_author(spark, run, library):
+    rows = run.rows
     predicted = {book_id: guess for book_id, _, _, guess in rows}
     catalog = library.books
     bylines = {book_id: (book["author"], book["title"]) for book_id, book in catalog.items()}
@@ -80,7 +71,7 @@ def test_attribution_names_the_closest_training_author(spark, data_dir, library,
             assert_closest_authors(predicted, {key: books[key] for key in unknown}, authors)
     assert [row[:3] for row in rows] == sorted(asked)
 
-    accuracy = spark.read.parquet(f"{tmp_path}/accuracy").collect()
+    accuracy = spark.read.parquet(f"{run.output}/accuracy").collect()
     assert sum(row.correct for row in accuracy) == sum(row[2] == row[3] for row in rows)
 
 
@@ -102,14 +93,15 @@ def test_attribution_is_exact_with_few_common_words_and_many_blocks(shuffling_sp
     assert_closest_authors(dict(rows_of(predicted)), books, authors)
 
 
-def test_clusters_report_true_distances_and_beat_their_seeds(spark, data_dir, library, tmp_path):
+@with_run("book_clusters")
+def test_clusters_report_true_distances_and_beat_their_seeds(spark, run, library):
     def squared_distances(matrix, labels):
         means = np.array([matrix[labels == label].mean(axis=0) for label in labels])
         return ((matrix - means) ** 2).sum(axis=1)
 
-    rows = {row[0]: row for row in rows_of(models.book_clusters(spark, data_dir, str(tmp_path)))}
+    rows = {row[0]: row for row in run.rows}
     sizes = Counter(row[1:3] for row in rows.values())
-    stored_sizes = rows_of(spark.read.parquet(f"{tmp_path}/cluster_sizes"))
+    stored_sizes = rows_of(spark.read.parquet(f"{run.output}/cluster_sizes"))
     assert {row[:2]: row[2] for row in stored_sizes} == sizes
     for lang, books in library.book_counts.items():
         vectors = {key: found for key in books if (found := library.content(lang, books[key]))}
@@ -123,10 +115,10 @@ def test_clusters_report_true_distances_and_beat_their_seeds(spark, data_dir, li
     assert not rows
 
 
-@pytest.mark.parametrize("data_dir", ["sample_dir", "awkward_dir"], indirect=True)
-def test_stop_word_model_is_at_the_minimum_of_its_loss(spark, data_dir, library, tmp_path):
-    rows = rows_of(models.stop_word_model(spark, data_dir, str(tmp_path)))
-    weights = np.array(StopWordModel.load(spark, f"{tmp_path}/stop_word_model").coefficients)
+@with_run("stop_word_model", on=["sample", "awkward"])
+def test_stop_word_model_is_at_the_minimum_of_its_loss(spark, run, library):
+    rows = run.rows
+    weights = np.array(StopWordModel.load(spark, f"{run.output}/stop_word_model").coefficients)
 
     keys, features = [], []
     for lang, counts in sorted(library.totals.items()):
@@ -169,10 +161,10 @@ def test_topics_recover_planted_themes(spark):
     assert all(leading[row.topic_no] == set(THEMES[row.book_id % 3]) for row in dominant)
 
 
-@pytest.mark.parametrize("data_dir", ["awkward_dir", "empty_dir"], indirect=True)
-def test_every_book_with_content_gets_a_whole_mix_of_topics(spark, data_dir, library):
+@with_run("book_topics", on=["awkward", "empty"])
+def test_every_book_with_content_gets_a_whole_mix_of_topics(run, library):
     shares = defaultdict(float)
-    for book_id, lang, _, share, leading_words in rows_of(models.book_topics(spark, data_dir)):
+    for book_id, lang, _, share, leading_words in run.rows:
         shares[book_id] += share
         assert leading_words and not library.stop_words[lang] & set(leading_words)
     assert shares == {
@@ -196,13 +188,12 @@ def test_words_of_one_theme_are_each_others_neighbors(spark):
     assert all(row.word[:-1] == row.neighbor[:-1] for row in neighbors)
 
 
-def test_word_neighbors_have_the_cosines_of_the_stored_vectors(spark, awkward_dir, tmp_path):
-    neighbors = models.word_neighbors(spark, awkward_dir, str(tmp_path))
-    english = F.col("lang") == "English"
+@with_run("word_neighbors", on=["sample"])
+def test_word_neighbors_have_the_cosines_of_the_stored_vectors(spark, run):
     vectors = defaultdict(dict)
-    for row in spark.read.parquet(f"{tmp_path}/word_vectors").where(english).collect():
-        vectors[row.word][row.context] = row.weight
+    for row in spark.read.parquet(f"{run.output}/word_vectors").collect():
+        vectors[row.lang, row.word][row.context] = row.weight
     unit = dict(zip(vectors, plain.unit_matrix(list(vectors.values()))))
-    rows = neighbors.where(english).collect()
-    assert rows
-    assert all(row.cosine == pytest.approx(unit[row.word] @ unit[row.neighbor]) for row in rows)
+    assert run.rows
+    for lang, word, _, neighbor, cosine in run.rows:
+        assert cosine == pytest.approx(unit[lang, word] @ unit[lang, neighbor])

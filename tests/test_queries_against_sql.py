@@ -2,11 +2,9 @@
 
 import inspect
 
-import pytest
-
 from tallyglot.plans.catalog import all_queries
 from tests.support.frames import assert_matches_sql
-from tests.support.queries import running
+from tests.support.queries import with_run
 
 QUERIES = all_queries()
 STATEMENTS = {
@@ -15,29 +13,8 @@ STATEMENTS = {
     if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
 }
 
-# The session fixture that each data folder is queried with.
-SESSIONS = {"sample_dir": "spark", "awkward_dir": "shuffling_spark", "empty_dir": "spark"}
-
-
-@pytest.fixture(scope="module")
-def results(request):
-    fixture = request.getfixturevalue
-    selected = [
-        (item.callspec.params["name"], item.callspec.params["tables"])
-        for item in request.session.items
-        if item.module is request.module
-    ]
-    cases = {
-        (name, tables): (QUERIES[name], fixture(SESSIONS[tables]), fixture(tables))
-        for name, tables in selected
-    }
-    with running(cases) as futures:
-        yield futures
-
 
-@pytest.mark.parametrize("name", STATEMENTS)
-@pytest.mark.parametrize("tables", SESSIONS)
-def test_query_matches_its_sql(name, tables, results, request):
-    schema, rows = results.pop((name, tables)).result()
-    assert rows or tables == "empty_dir"
-    assert_matches_sql(schema, rows, STATEMENTS[name], request.getfixturevalue(tables))
+@with_run(*STATEMENTS)
+def test_query_matches_its_sql(run, empty_dir):
+    assert run.rows or run.data_dir == empty_dir
+    assert_matches_sql(run.schema, run.rows, STATEMENTS[run.name], run.data_dir)

@@ -7,10 +7,10 @@ import pytest
 
 from tallyglot.operators import graphs, spelling
 from tallyglot.operators.stop_lists import stop_words_from
-from tallyglot.plans import spelling as queries
-from tallyglot.runtime.session import local_table
+from tallyglot.runtime.session import derived_session, local_table
 from tests.support import plain
 from tests.support.frames import TOTALS, rows_of
+from tests.support.queries import with_run
 
 
 def neighbors_in(vocabulary):
@@ -59,16 +59,20 @@ def expected_families(lang, counts):
             yield from ((lang, word, n, *summary) for word, n in family.items())
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_spelling_queries_match_exhaustive_search(spark, tables, request):
-    data_dir = request.getfixturevalue(tables)
-    library = plain.library(data_dir)
-    corrections, families = [], []
-    for lang, counts in library.totals.items():
-        corrections += expected_corrections(lang, counts, library.stop_words[lang])
-        families += expected_families(lang, counts)
-    assert rows_of(queries.rare_word_corrections(spark, data_dir)) == sorted(corrections)
-    assert rows_of(queries.spelling_families(spark, data_dir)) == sorted(families)
+@with_run("rare_word_corrections")
+def test_corrections_match_exhaustive_search(run, library):
+    assert run.rows == sorted(
+        row
+        for lang, counts in library.totals.items()
+        for row in expected_corrections(lang, counts, library.stop_words[lang])
+    )
+
+
+@with_run("spelling_families")
+def test_families_match_exhaustive_search(run, library):
+    assert run.rows == sorted(
+        row for lang, counts in library.totals.items() for row in expected_families(lang, counts)
+    )
 
 
 def test_no_edit_is_missed_at_any_length(shuffling_spark):
@@ -91,18 +95,15 @@ def test_no_edit_is_missed_at_any_length(shuffling_spark):
 def test_components_emerge_although_no_task_sees_a_whole_one(spark):
     chain = [(node, node + 1) for node in range(2000)]
     star = [(2**62, leaf) for leaf in range(3000, 4000)]
-    edges = local_table(spark, "a bigint, b bigint", [*chain, *star, (-7, -9), (-9, -7)])
+    session = derived_session(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 50})
+    edges = local_table(session, "a bigint, b bigint", [*chain, *star, (-7, -9), (-9, -7)])
     expected = [
         (-9, -9),
         (-7, -9),
         *((node, 0) for node in range(2001)),
         *((node, 3000) for node in [*range(3000, 4000), 2**62]),
     ]
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
-    try:
-        assert rows_of(graphs.connected_components(edges, chunk_edges=200)) == expected
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert rows_of(graphs.connected_components(edges, chunk_edges=200)) == expected
 
 
 def test_a_hub_spread_over_pages_passes_on_its_whole_score(spark, monkeypatch):
