@@ -1,4 +1,4 @@
-"""Short dense vectors, held as arrays of doubles."""
+"""Vector arithmetic, on short arrays of doubles and on groups of rows."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +14,11 @@ def dot(one: Column | str, other: Column | str) -> Column:
     return array_sum(F.zip_with(one, other, lambda left, right: left * right))
 
 
+def norm(value: str) -> Column:
+    """Aggregate: the Euclidean length of the vector that has one element per row."""
+    return F.sqrt(F.sum(F.col(value) ** 2))
+
+
 def weighted_sum(vector: str, weight: Column | str, size: int) -> Column:
     """Aggregate: the element-wise sum of the vectors, each multiplied by its row's ``weight``."""
     factor = F.col(weight) if isinstance(weight, str) else weight

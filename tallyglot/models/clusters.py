@@ -6,15 +6,19 @@ they stay a distributed table, ``lang, word, means``, with one array element per
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyglot.functions.arithmetic import sum_where
+from tallyglot.functions.vectors import norm, weighted_sum
 from tallyglot.operators.joins import attach
 from tallyglot.operators.library import BOOK
 from tallyglot.operators.ordering import top_rows
 from tallyglot.runtime.scratch import materialize
 
+# Squared distances that differ by less than this differ only by floating-point error.
+_NOISE = 1e-12
+
 
 @dataclass(frozen=True)
 class Clustering:
@@ -34,21 +38,20 @@ def cluster_books(
 ) -> Clustering:
     """Cluster the books of stored counts by their count vectors, scaled to length 1.
 
-    Each language starts from its ``k`` longest books, whose frequencies are the least noisy, so
-    there is no random element. Iteration ends when reassigning the books would lower their summed
-    squared distance by less than the share ``tolerance``.
+    Each language starts from its ``k`` longest books, whose frequencies are the least noisy. The
+    clusters are numbered by the ids of those books and a tie goes to the lowest number, so there is
+    no random element. Iteration ends when reassigning the books would lower their summed squared
+    distance by less than the share ``tolerance``.
     """
-    books = materialize(
-        book_counts.groupBy(*BOOK).agg(
-            F.sum("n").alias("tokens"), F.sqrt(F.sum(F.col("n") ** 2)).alias("norm")
-        )
-    )
+    books = book_counts.groupBy(*BOOK).agg(F.sum("n").alias("tokens"), norm("n").alias("norm"))
     seeds = top_rows(books, ["lang"], [F.desc("tokens"), F.asc("book_id")], k)
-    members = seeds.withColumn("cluster_no", F.col("pos").cast("int"))
+    by_id = Window.partitionBy("lang").orderBy("book_id")
+    members = materialize(seeds.withColumn("cluster_no", F.row_number().over(by_id) - 1))
     distances = _squared_distances(book_counts, _means(book_counts, members, k), k)
 
     closest = F.array_min("distances")
-    nearest = (F.array_position("distances", closest) - 1).cast("int").alias("cluster_no")
+    is_closest = F.transform("distances", lambda distance: distance <= closest + _NOISE)
+    nearest = (F.array_position(is_closest, True) - 1).cast("int").alias("cluster_no")
     own = F.col("distances")[F.col("cluster_no")]
     for _ in range(max(max_iterations, 1)):
         members = distances.select(*BOOK, "norm", nearest)
@@ -88,20 +91,16 @@ def _means(book_counts: DataFrame, members: DataFrame, k: int) -> DataFrame:
 def _squared_distances(book_counts: DataFrame, means: DataFrame, k: int) -> DataFrame:
     """Each book's ``norm`` and squared ``distances`` to the means, null for an empty cluster."""
 
-    def per_cluster(factor: Column | None) -> Column:
-        weights = [F.col("means")[no] for no in range(k)]
-        return F.array(*(F.sum(w * (w if factor is None else factor)) for w in weights))
-
     def squared_distance(dot: Column, length: Column) -> Column:
         value = 1 - 2 * F.coalesce(dot, F.lit(0.0)) / F.col("norm") + length
-        # What is left below this bound is rounding noise, as for a book that is its own cluster.
-        return F.when(length > 0, F.when(value > 1e-12, value).otherwise(0.0))
+        return F.when(length > 0, F.when(value > _NOISE, value).otherwise(0.0))
 
-    lengths = means.groupBy("lang").agg(per_cluster(None).alias("lengths"))
+    squares = [F.sum(F.col("means")[no] ** 2) for no in range(k)]
+    lengths = means.groupBy("lang").agg(F.array(*squares).alias("lengths"))
     dots = (
         attach(book_counts, means, ["lang", "word"], how="left")
         .groupBy(*BOOK)
-        .agg(F.sqrt(F.sum(F.col("n") ** 2)).alias("norm"), per_cluster(F.col("n")).alias("dots"))
+        .agg(norm("n").alias("norm"), weighted_sum("means", "n", k).alias("dots"))
     )
     distances = F.zip_with("dots", "lengths", squared_distance).alias("distances")
     measured = attach(dots, lengths, ["lang"], spread_by=["book_id"])

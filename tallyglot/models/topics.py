@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyglot.functions.vectors import array_sum, dot, weighted_sum
+from tallyglot.functions.vectors import array_sum, dot, norm, weighted_sum
 from tallyglot.operators.joins import attach
 from tallyglot.operators.library import BOOK
 from tallyglot.operators.ordering import top_rows
@@ -79,7 +79,7 @@ def _weighted_cells(book_counts: DataFrame) -> DataFrame:
     words = word_spread(book_counts).where(recurring).select("lang", "word", idf)
     value = (F.log1p("n") * F.col("idf")).alias("value")
     cells = materialize(attach(book_counts, words, ["lang", "word"]).select(*BOOK, "word", value))
-    norms = cells.groupBy("book_id").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("norm"))
+    norms = cells.groupBy("book_id").agg(norm("value").alias("norm"))
     scaled = attach(cells, norms, ["book_id"], spread_by=["word"])
     return materialize(scaled.select(*BOOK, "word", F.expr("value / norm AS value")))
 

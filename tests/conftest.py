@@ -63,10 +63,10 @@ def started_runs(request, tmp_path_factory):
     pool, futures = ThreadPoolExecutor(5), {}
     for item in request.session.items:
         if item.module is request.module and "run" in item.fixturenames:
-            name, tables = case = item.callspec.params["run"]
+            name, tables = item.callspec.params["run"]
             inputs = (fixture(SESSIONS[tables]), fixture(f"{tables}_dir"))
             output = tmp_path_factory.mktemp("output")
-            futures[case] = pool.submit(run_query, queries[name], *inputs, output)
+            futures[item.nodeid] = pool.submit(run_query, queries[name], *inputs, output)
     yield futures
     pool.shutdown(cancel_futures=True)
 
@@ -74,7 +74,7 @@ def started_runs(request, tmp_path_factory):
 @pytest.fixture
 def run(request, started_runs):
     """The finished run that the test asked for with ``@with_run``."""
-    return started_runs[request.param].result()
+    return started_runs.pop(request.node.nodeid).result()
 
 
 @pytest.fixture

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from tallyglot.models import attribution, word_vectors
+from tallyglot.models.clusters import cluster_books
 from tallyglot.models.stop_word_classifier import StopWordModel, word_features
 from tallyglot.models.topics import learn_topics
 from tallyglot.models.zipf import fit_zipf_exponents
@@ -110,11 +111,19 @@ def test_clusters_report_true_distances_and_beat_their_seeds(spark, run, library
         _, _, labels, distances = map(np.array, zip(*map(rows.pop, longest_first)))
         assert set(labels) <= set(range(8))
         assert distances == pytest.approx(np.sqrt(squared_distances(matrix, labels)), abs=1e-9)
-        around_seeds = (matrix @ matrix[:8].T).argmax(axis=1)
+        seeds_by_id = matrix[np.argsort(longest_first[:8])]
+        around_seeds = (matrix @ seeds_by_id.T).argmax(axis=1)
         assert (distances**2).sum() <= squared_distances(matrix, around_seeds).sum() + 1e-9
     assert not rows
 
 
+def test_a_book_equally_far_from_all_seeds_joins_the_one_with_the_lowest_id(spark):
+    rows = [("x", seed, f"{seed}/{no}", no) for seed in range(1, 5) for no in range(1, 7 * seed)]
+    counts = local_table(spark, BOOK_COUNTS, [*rows, ("x", 9, "unshared", 1)])
+    clusters = cluster_books(counts, k=4).books.select("book_id", "cluster_no")
+    assert rows_of(clusters) == [(1, 0), (2, 1), (3, 2), (4, 3), (9, 0)]
+
+
 @with_run("stop_word_model", on=["sample", "awkward"])
 def test_stop_word_model_is_at_the_minimum_of_its_loss(spark, run, library):
     rows = run.rows
