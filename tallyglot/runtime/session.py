@@ -1,5 +1,8 @@
 """Creating and adjusting Spark sessions, and handing them small tables of settings."""
 
+import os
+import re
+import sys
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from threading import RLock
@@ -21,11 +24,10 @@ def build_session(
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .config(map=dict(settings or {}))
     )
     if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+        builder = builder.master(master).config(map=_single_machine_settings(master))
+    return builder.config(map=dict(settings or {})).getOrCreate()
 
 
 @contextmanager
@@ -67,3 +69,18 @@ def local_table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> D
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
     records = [dict(zip(arrow_schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema))
+
+
+def _single_machine_settings(master: str) -> dict[str, str]:
+    """Defaults that suit a ``local`` master better than Spark's, which are made for clusters."""
+    local = re.fullmatch(r"local(?:\[(?:(\d+)|\*).*\])?", master)
+    if not local:
+        return {}
+    # Hadoop starts a process for every local file that it creates, and vfork makes that cheap.
+    cheap_processes = " -Djdk.lang.Process.launchMechanism=vfork" if sys.platform == "linux" else ""
+    return {
+        "spark.sql.shuffle.partitions": local[1] or str(os.cpu_count()),
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC{cheap_processes}",
+    }
