@@ -61,7 +61,8 @@ def stream_book_changes(
     data = Dataset(spark, data_dir, output_dir)
     path = f"{data.output}/totals_store"
     StoredCounts(spark, path).initialize(data.lines())
-    replay(data.table("book_changes"), "change_id", lambda rows: track_book_changes(rows, path))
+    changes, inbox = data.table("book_changes"), f"{data.output}/changes_inbox"
+    replay(changes, "change_id", inbox, lambda stream: track_book_changes(stream, path))
     return StoredCounts(spark, path).totals()
 
 

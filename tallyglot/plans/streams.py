@@ -161,4 +161,4 @@ FROM sessions LEFT JOIN all_tokens USING (line_id, upload_id) GROUP BY upload_id
 
 
 def _replay_feed(data: Dataset, *jobs: Callable[[DataFrame], StreamingQuery]) -> None:
-    replay(data.table("line_feed"), "received_at", *jobs)
+    replay(data.table("line_feed"), "received_at", f"{data.output}/feed_inbox", *jobs)

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyglot.operators.joins import estimated_bytes
 from tallyglot.runtime.filesystem import literal_path
-from tallyglot.runtime.scratch import scratch_path
 from tallyglot.runtime.session import derived_session
 
 DELIVERIES = 3
@@ -33,16 +32,16 @@ def deliveries(rows: DataFrame, arrival: str, count: int = DELIVERIES) -> Iterat
 def replay(
     rows: DataFrame,
     arrival: str,
+    inbox: str,
     *jobs: Callable[[DataFrame], StreamingQuery],
     count: int = DELIVERIES,
 ) -> None:
-    """Deliver ``rows`` to a watched folder span by span, and run the ``jobs`` on each delivery.
+    """Deliver ``rows`` to the folder ``inbox`` span by span, and run the ``jobs`` on each delivery.
 
     Every job ends after each delivery and resumes from its checkpoint for the next one, just as
-    it would under a scheduler.
+    it would under a scheduler. A checkpoint is tied to its inbox, so keep the two together.
     """
     spark = derived_session(rows.sparkSession, {_PARTITIONS: _state_partitions(rows)})
-    inbox = scratch_path(spark, "inbox")
     for delivery in deliveries(rows, arrival, count):
         delivery.write.mode("append").parquet(inbox)
         stream = spark.readStream.schema(rows.schema).parquet(literal_path(inbox))

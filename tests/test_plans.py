@@ -103,3 +103,4 @@ def test_a_salted_join_equals_a_plain_one(wide_spark, how):
     salted = attach(facts, lookup, ["key"], spread_by=["id"], how=how)
     assert rows_of(salted) == rows_of(facts.join(lookup, "key", how))
     assert "_salt" in final_plan(salted)
+    assert attach(facts.where("id < 0"), lookup, ["key"], spread_by=["id"], how=how).isEmpty()

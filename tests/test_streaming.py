@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyglot.operators.stop_lists import stop_words_from
+from tallyglot.plans.streams import stream_word_counts
 from tallyglot.runtime import filesystem
 from tallyglot.runtime.session import local_table
 from tallyglot.sources.store import Store
@@ -66,6 +67,11 @@ def test_a_batch_counts_once_whenever_the_crash_comes(feed, monkeypatch, publish
     assert rows_of(feed.table(feed_counts.WORD_COUNTS)) == [("en", "a", 3), ("en", "b", 1)]
 
 
+def test_replaying_a_feed_again_into_the_same_folder_changes_nothing(spark, awkward_dir, tmp_path):
+    first = rows_of(stream_word_counts(spark, awkward_dir, str(tmp_path)))
+    assert rows_of(stream_word_counts(spark, awkward_dir, str(tmp_path))) == first
+
+
 def test_a_running_query_rejects_each_line_without_a_language_once(feed):
     stream = feed.deliver(line(1, "a", lang=None), line(2, "b"))
     query = feed_counts.track_lines_without_language(stream, feed.path, interval="0 seconds")
