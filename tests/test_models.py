@@ -198,11 +198,13 @@ def test_words_of_one_theme_are_each_others_neighbors(spark):
 
 
 @with_run("word_neighbors", on=["sample"])
-def test_word_neighbors_have_the_cosines_of_the_stored_vectors(spark, run):
+def test_frequent_words_get_neighbors_by_their_stored_vectors(spark, run, library):
     vectors = defaultdict(dict)
     for row in spark.read.parquet(f"{run.output}/word_vectors").collect():
         vectors[row.lang, row.word][row.context] = row.weight
     unit = dict(zip(vectors, plain.unit_matrix(list(vectors.values()))))
-    assert run.rows
+    content = [library.content(lang, counts) for lang, counts in library.totals.items()]
+    frequent = sum(n >= 20 for counts in content for n in counts.values())
+    assert len({row[:2] for row in run.rows}) >= 0.95 * frequent
     for lang, word, _, neighbor, cosine in run.rows:
         assert cosine == pytest.approx(unit[lang, word] @ unit[lang, neighbor])
