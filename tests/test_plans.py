@@ -104,3 +104,14 @@ def test_a_salted_join_equals_a_plain_one(wide_spark, how):
     assert rows_of(salted) == rows_of(facts.join(lookup, "key", how))
     assert "_salt" in final_plan(salted)
     assert attach(facts.where("id < 0"), lookup, ["key"], spread_by=["id"], how=how).isEmpty()
+
+
+def test_an_unsalted_join_has_the_shape_that_adaptive_execution_can_split(wide_spark):
+    small_tasks = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+    }
+    rows = derived_session(wide_spark, small_tasks).range(300_000, numPartitions=TASKS)
+    facts = rows.selectExpr("if(id % 2 = 0, 0, id) AS key", "id")
+    joined = attach(facts, facts.groupBy("key").count(), ["key"])
+    assert "skew=true" in final_plan(joined)
