@@ -29,6 +29,11 @@ def absolute_uri(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toUri().toASCIIString()
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The URI under which tasks reach ``path`` through Arrow's file systems."""
+    return re.sub(r"\As3[an]:", "s3:", absolute_uri(spark, path))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     filesystem, location = _resolve(spark, path)

@@ -7,11 +7,11 @@ lineage, and has a known size on which Spark can base its choice of join.
 import atexit
 import shutil
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from weakref import WeakSet
+from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +19,7 @@ from tallyglot.runtime.filesystem import OwnedFolder, literal_path
 
 _application_folders: dict[tuple[str, str], OwnedFolder] = {}
 _scope_folder: ContextVar[OwnedFolder | None] = ContextVar("scope_folder", default=None)
-_materialized: WeakSet[DataFrame] = WeakSet()
+_materialized: WeakKeyDictionary[DataFrame, OwnedFolder] = WeakKeyDictionary()
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -27,12 +27,16 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    return _single_process_root()
+
+
+@cache
+def _single_process_root() -> str:
     own_folder = tempfile.mkdtemp(prefix="tallyglot-")
     atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
-    context.setCheckpointDir(own_folder)
-    return context.getCheckpointDir()
+    return f"file:{own_folder}"
 
 
 def _application_folder(spark: SparkSession) -> OwnedFolder:
@@ -45,10 +49,14 @@ def _application_folder(spark: SparkSession) -> OwnedFolder:
     return _application_folders[key]
 
 
+def _scratch_folder(spark: SparkSession, purpose: str) -> OwnedFolder:
+    parent = _scope_folder.get() or _application_folder(spark)
+    return OwnedFolder(spark, parent.path, purpose)
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path that lasts until the enclosing ``scratch_scope`` or the application ends."""
-    parent = _scope_folder.get() or _application_folder(spark)
-    return f"{parent.path}/{purpose}-{uuid.uuid4().hex[:16]}"
+    return _scratch_folder(spark, purpose).path
 
 
 @contextmanager
@@ -68,8 +76,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     if rows in _materialized:
         return rows
     spark = rows.sparkSession
-    path = scratch_path(spark, "table")
-    rows.write.parquet(path)
-    table = spark.read.schema(rows.schema).parquet(literal_path(path))
-    _materialized.add(table)
+    folder = _scratch_folder(spark, "table")
+    rows.write.parquet(folder.path)
+    table = spark.read.schema(rows.schema).parquet(literal_path(folder.path))
+    _materialized[table] = folder
     return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free tables that ``materialize`` returned, once nothing is going to read them any more."""
+    for table in tables:
+        _materialized.pop(table).delete()

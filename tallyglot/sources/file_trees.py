@@ -7,7 +7,6 @@ value, and the package need not be installed on the executors.
 
 import itertools
 import os
-import re
 import uuid
 from collections.abc import Sequence
 
@@ -16,7 +15,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyglot.runtime.filesystem import absolute_uri, make_folder
+from tallyglot.runtime.filesystem import arrow_uri, make_folder
 from tallyglot.runtime.session import local_table
 
 # A path with an empty part, a "." or a ".." does not name a file of its own below the root.
@@ -51,7 +50,7 @@ def unpack_stop_lists(entries: DataFrame, languages: Sequence[str], root: str) -
 
 def list_language_folders(spark: SparkSession, root: str, languages: Sequence[str]) -> DataFrame:
     """``lang, file_name, size_bytes, modified_at`` of every file directly in a language folder."""
-    uri = _arrow_uri(spark, root)
+    uri = arrow_uri(spark, root)
 
     def list_folders(batches):
         filesystem, base = fs.FileSystem.from_uri(uri)
@@ -83,7 +82,7 @@ def _write_pieces(pieces: DataFrame, root: str) -> None:
     watches the folder never sees half a file. Local files keep their modification time.
     """
     make_folder(pieces.sparkSession, root)
-    uri = _arrow_uri(pieces.sparkSession, root)
+    uri = arrow_uri(pieces.sparkSession, root)
 
     def write(batches):
         filesystem, base = fs.FileSystem.from_uri(uri)
@@ -109,7 +108,3 @@ def _write_pieces(pieces: DataFrame, root: str) -> None:
 
 def _language_rows(spark: SparkSession, languages: Sequence[str]) -> DataFrame:
     return local_table(spark, "lang string", [(lang,) for lang in dict.fromkeys(languages)])
-
-
-def _arrow_uri(spark: SparkSession, path: str) -> str:
-    return re.sub(r"\As3[an]:", "s3:", absolute_uri(spark, path))
