@@ -84,21 +84,25 @@ def remove_contamination(
     benchmark: DataFrame,
     limits: MatchLimits = MatchLimits(),
     max_hit_share: float = 0.5,
+    length_column: str | None = None,
 ) -> DataFrame:
     """``documents`` with every matching span cut out of ``text``.
 
     A document goes altogether if matches cover more than ``max_hit_share`` of its words, or if the
     two sides of a cut join into a new match. Rows without a match, null and empty texts among them,
-    are returned as they are.
+    are returned as they are. ``length_column`` names a column to set to a cut text's new length.
     """
     first, second = unused_name(documents, "scan"), unused_name(documents, "rescan")
     scan = F.col(first)
     scanned = _scan(documents, F.col("text"), first, benchmark, limits)
     worth_keeping = scanned.where(_hit_words(scan) <= max_hit_share * scan.n_words)
+    updates = {"text": scan.match.rest}
+    if length_column in documents.columns:
+        updates[length_column] = F.length(scan.match.rest)
     return (
         _scan(worth_keeping, scan.match.rest, second, benchmark, limits)
         .where(F.col(second).match.isNull())
-        .withColumn("text", F.coalesce(scan.match.rest, "text"))
+        .withColumns({name: F.coalesce(value, name) for name, value in updates.items()})
         .drop(first, second)
     )
 

@@ -6,9 +6,14 @@ from pyspark.sql import functions as F
 from tallyglot.llm.columns import WORD_PATTERN
 from tallyglot.llm.decontamination import find_contamination
 from tallyglot.llm.exact_search import quantize, top_inner_products
+from tallyglot.llm.html_extraction import extract_articles
 from tallyglot.llm.license_templates import LICENSE_NAMES
 from tallyglot.llm.licenses import scan_licenses
+from tallyglot.llm.lm_scoring import fit_masked_model, score_documents
+from tallyglot.llm.near_duplicates import near_duplicate_classes
+from tallyglot.llm.packing import pack_documents
 from tallyglot.llm.tables import read_table
+from tallyglot.llm.toxicity import fit_toxicity, is_held_out, score_toxicity
 
 _WORDS_SQL = f"""regexp_extract_all(
     translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
@@ -60,6 +65,42 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2048 tokens, with its checksum."""
+    packed = pack_documents(read_table(spark, data_dir, "documents"))
+    return packed.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and offending spans, learnt without a held-out fifth of the labels."""
+    documents = read_table(spark, data_dir, "documents")
+    model = fit_toxicity(documents, read_table(spark, data_dir, "labels").where(~is_held_out()))
+    return score_toxicity(documents, model).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "spans",
+    )
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and number of links, at a five-word Jaccard similarity of 0.8."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def article_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page, read through a wrapper learnt from its host's pages."""
+    articles = extract_articles(read_table(spark, data_dir, "pages"))
+    return articles.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def pseudo_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's pseudo-log-likelihood under a masked model of the whole corpus."""
+    documents = read_table(spark, data_dir, "documents")
+    return score_documents(documents, fit_masked_model(documents))
+
+
 NEAREST_VECTORS_SQL = """
 WITH vectors AS (
     SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
