@@ -62,7 +62,7 @@ def join_regions(sets: DataFrame, percent: int, capacity: int = REGION_CAPACITY)
         if plans.where("split").isEmpty():
             break
         visit = F.when(F.col("cell") != F.col("home"), F.lit(1 << level)).otherwise(0)
-        members = _by_region(cells, plans.where("split"), "left_semi").withColumns(
+        members = _by_region(cells.where("present"), plans.where("split"), "left_semi").withColumns(
             {"region": F.xxhash64("region", "cell"), "apart": F.col("apart").bitwiseOR(visit)}
         )
 
@@ -97,13 +97,13 @@ def _with_pivot_distances(members: DataFrame) -> DataFrame:
 
 
 def _cells(measured: DataFrame, percent: int) -> DataFrame:
-    """Each member in its ``home`` cell and in every later ``cell`` whose window holds it."""
+    """A row per member and ``cell``. It is ``present`` at ``home`` and in later cells' windows."""
     nearest = F.array_min("distances")
     in_window = F.col("distance") - nearest <= region_join.window_width(percent)
     return (
         measured.withColumn("home", F.array_position("distances", nearest) - 1)
         .select("*", F.posexplode("distances").alias("cell", "distance"))
-        .where(in_window & (F.col("cell") >= F.col("home")))
+        .withColumn("present", in_window & (F.col("cell") >= F.col("home")))
     )
 
 
@@ -121,10 +121,11 @@ def _plan_splits(cells: DataFrame, percent: int, may_split: bool) -> DataFrame:
         sum_where(in_core, "copies").alias("copies"),
         F.min(F.when(in_core, F.col("node"))).alias("root"),
     )
+    share = sum_where(F.col("present"), "weight") / F.max("load")
     useful = F.sum(F.col("share") ** 2) <= USEFUL_SPLIT
     return (
         cells.groupBy("region", "cell")
-        .agg((F.sum("weight") / F.max("load")).alias("share"), core.alias("core"))
+        .agg(share.alias("share"), core.alias("core"))
         .groupBy("region")
         .agg((useful & F.lit(may_split)).alias("split"), F.max("core").alias("core"))
     )
