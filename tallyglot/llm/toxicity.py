@@ -32,10 +32,13 @@ class SampleBounds:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The tagger, and the logistic weights that turn its evidence into a document's score."""
+    """The tagger, and the logistic weights that turn its evidence into a document's score.
+
+    Until those are fitted, a text is clean unless it has a confident span.
+    """
 
     tagger: ChainModel
-    calibration: tuple[float, ...]
+    calibration: tuple[float, ...] = (0.0, -5.0, 6.0, 0.0)
 
 
 def is_held_out(folds: int = 5) -> Column:
@@ -153,8 +156,7 @@ def _calibrate(rows: list, class_sizes: dict[bool, int], penalty: float = 0.1) -
     weight = np.zeros(len(rows))
     for kind, size in class_sizes.items():
         weight[toxic == kind] = size / sum(class_sizes.values()) / np.mean(toxic == kind)
-    # Before seeing any data: a text is clean unless it has a confident span.
-    prior = np.array([0.0, -5.0, 6.0, 0.0])
+    prior = np.array(ToxicityModel.calibration)
 
     def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
         logits, shift = evidence @ weights, weights - prior
