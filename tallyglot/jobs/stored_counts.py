@@ -14,13 +14,19 @@ from tallyglot.runtime.scratch import materialize
 from tallyglot.sources.store import Store, Table, Update
 
 BOOK_COUNTS = Table(
-    "book_counts", "book_id bigint, word string, lang string, n bigint", keys=("book_id",)
+    "book_counts",
+    "book_id bigint, word string, lang string, n bigint",
+    keys=("book_id",),
+    cluster_by=("book_id",),
 )
 TOTALS = Table(
     "totals", "lang string, word string, n bigint, n_books bigint", keys=("lang", "word")
 )
 APPLIED = Table(
-    "applied", "book_id bigint, changed_at timestamp, change_id bigint", keys=("book_id",)
+    "applied",
+    "book_id bigint, changed_at timestamp, change_id bigint",
+    keys=("book_id",),
+    cluster_by=("book_id",),
 )
 MOVES = Table("moves", f"{TOTALS.schema}, n_before bigint, n_books_before bigint")
 
@@ -41,7 +47,7 @@ class StoredCounts:
         if self.store.version:
             return
         with self.store.update() as update:
-            update.replace(BOOK_COUNTS, count_words(lines, BOOK))
+            update.replace(BOOK_COUNTS, materialize(count_words(lines, BOOK)))
             if with_totals:
                 update.replace(TOTALS, sum_over_books(update.read(BOOK_COUNTS), ["lang"]))
 
@@ -69,19 +75,19 @@ class StoredCounts:
 
 def merge_changes(update: Update, changes: DataFrame) -> None:
     """Write the effect of those ``changes`` that are newer than what the store has seen."""
-    latest = top_rows(changes, ["book_id"], [F.desc("changed_at"), F.desc("change_id")], 1)
+    newest_first = [F.desc("changed_at"), F.desc("change_id")]
+    latest = materialize(top_rows(changes, ["book_id"], newest_first, 1))
     stamp = F.struct("changed_at", "change_id")
-    seen = update.read(APPLIED).select("book_id", stamp.alias("seen"))
+    seen = update.read(APPLIED, near=latest).select("book_id", stamp.alias("seen"))
     newer = F.col("seen").isNull() | (stamp > F.col("seen"))
     effective = materialize(latest.join(seen, "book_id", "left").where(newer))
     if effective.isEmpty():
         return
 
     changed_books = effective.select("book_id")
-    gained = count_words(effective.where(~F.col("removed")), BOOK)
+    gained = materialize(count_words(effective.where(~F.col("removed")), BOOK))
     if update.folders(TOTALS.name):
-        gained = materialize(gained)
-        stored = update.read(BOOK_COUNTS)
+        stored = update.read(BOOK_COUNTS, near=changed_books)
         lost = attach(stored, changed_books, ["book_id"], spread_by=["word"], how="left_semi")
         _move_totals(update, gained, lost)
     update.replace_groups(BOOK_COUNTS, changed_books, gained)

@@ -29,6 +29,7 @@ DEFAULT_LANGUAGES = (
 )
 
 FILE = ("lang", "file_name")
+FILES_PER_BATCH = 10_000
 
 # Listing recursively keeps Spark from taking a sub-folder named like ``a=b`` for a partition.
 _CORPUS_OPTIONS = {**PLAIN_LOCAL_FILES, "recursiveFileLookup": "true"}
@@ -63,12 +64,19 @@ def scan_corpus(
 
 
 def watch_corpus(
-    spark: SparkSession, root: str, languages: Sequence[str] = DEFAULT_LANGUAGES
+    spark: SparkSession,
+    root: str,
+    languages: Sequence[str] = DEFAULT_LANGUAGES,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """The books' lines as a stream. Each file is read once, so it has to appear complete."""
+    """The books' lines as a stream. Each file is read once, so it has to appear complete.
+
+    A backlog is worked through in batches of ``files_per_batch``.
+    """
     reader = derived_session(spark, batched_listing(spark)).readStream
     # Spark would otherwise pass over a book that arrives with an old modification time.
-    files = reader.load(literal_path(root), "text", maxFileAge="100000d", **_CORPUS_OPTIONS)
+    reader = reader.options(maxFileAge="100000d", maxFilesPerTrigger=files_per_batch)
+    files = reader.load(literal_path(root), "text", **_CORPUS_OPTIONS)
     return select_documents(_label_lines(files, root, F.make_valid_utf8("value")), languages)
 
 

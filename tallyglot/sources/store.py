@@ -4,15 +4,18 @@ Plain Parquet has no ``MERGE``. Each update is therefore written as a new *layer
 only the changed rows, and a read lets later layers replace the keys of earlier ones. A small
 manifest, published last, names the layers that count. A job that stops midway leaves the previous
 manifest in force, and readers never see half of an update. A store has one writer at a time.
+
+Layers are merged with others of their own tier, and only in the partitions that an update touched.
+A row is thus rewritten a logarithmic number of times, and a table's starting content never.
 """
 
 import json
-from collections import deque
+from collections import defaultdict, deque
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,20 +25,28 @@ from tallyglot.runtime.filesystem import OwnedFolder, literal_path
 from tallyglot.runtime.scratch import scratch_scope
 from tallyglot.runtime.session import local_table
 
-# A table with more layers than this is rewritten as one.
-MAX_LAYERS = 32
+# This many layers of one tier are merged into one layer of the next.
+LAYERS_PER_MERGE = 8
 # Superseded layers stay for this many further updates, so that running reads can finish.
 RETAINED_VERSIONS = 8
+# A clustered table is sorted by a hash with this many values, which bounds the filter of a read.
+SHELVES = 1 << 16
+_BASE_TIER = 99
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table of a store. Rows are replaced by ``keys``; a table without keys can only grow."""
+    """A table of a store. Rows are replaced by ``keys``; a table without keys can only grow.
+
+    ``partition_by`` names a date column that gets folders, and ``cluster_by`` columns whose rows are
+    kept together within the files. In a table with keys, both have to be among them.
+    """
 
     name: str
     schema: str
     keys: tuple[str, ...] = ()
-    partition_by: tuple[str, ...] = ()
+    partition_by: str | None = None
+    cluster_by: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -56,23 +67,38 @@ class Snapshot:
         """The layer folders of a table or report, oldest first; none if it was never written."""
         return [f"{self.path}/{name}/{layer}" for layer in self.layers.get(name, [])]
 
-    def read(self, table: Table) -> DataFrame:
-        """The rows of ``table``, which is empty until it is first written."""
-        folders = self.folders(table.name)
-        if not folders:
+    def read(self, table: Table, near: DataFrame | None = None) -> DataFrame:
+        """The rows of ``table``, which is empty until it is first written.
+
+        With ``near``, it skips most rows whose partition or cluster does not occur in that table.
+        """
+        layers, wanted = self.layers.get(table.name, []), F.lit(True)
+        if layers and near is not None and table.partition_by:
+            days = _distinct(near, F.col(table.partition_by).cast("string"))
+            layers = [layer for layer in layers if _partition_of(layer) in days]
+        if layers and near is not None and table.cluster_by:
+            shelves = _distinct(near, _shelf(table).cast("string")) or {"NULL"}
+            wanted = F.expr(f"_shelf IN ({', '.join(shelves)})")
+        if not layers:
             return local_table(self.spark, table.schema, [])
-        rows = self._scan(table, folders).where("_live").alias("rows")
-        if table.keys and len(folders) > 1:
-            later = self._scan(table, folders[1:]).where("_replaces").select(*table.keys, "layer")
-            superseded = [F.col(f"rows.{key}") == F.col(f"later.{key}") for key in table.keys]
-            superseded.append(F.col("rows.layer") < F.col("later.layer"))
-            rows = rows.join(broadcast_if_small(later).alias("later"), superseded, "left_anti")
-        return rows.select(*table.columns)
+        return self._latest(table, layers, wanted).where("_live").select(*table.columns)
+
+    def _latest(self, table: Table, layers: list[str], wanted: Column) -> DataFrame:
+        """The rows and deletions in ``layers`` whose keys no later one of them replaces."""
 
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        schema = f"{table.schema}, _live boolean, _replaces boolean, layer string"
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{table.name}")
-        return reader.parquet(*map(literal_path, folders))
+        def scan(names: list[str]) -> DataFrame:
+            schema = f"{table.schema}, _live boolean, _replaces boolean, _shelf int, layer string"
+            root = f"{self.path}/{table.name}"
+            folders = [literal_path(f"{root}/{name}") for name in names]
+            return self.spark.read.schema(schema).option("basePath", root).parquet(*folders)
+
+        rows = scan(layers).where(wanted).alias("rows")
+        if not table.keys or len(layers) == 1:
+            return rows
+        later = scan(layers[1:]).where(wanted & F.col("_replaces")).select(*table.keys, "layer")
+        superseded = [F.col(f"rows.{key}") == F.col(f"later.{key}") for key in table.keys]
+        superseded.append(F.col("rows.layer") < F.col("later.layer"))
+        return rows.join(broadcast_if_small(later).alias("later"), superseded, "left_anti")
 
 
 class Update(Snapshot):
@@ -89,7 +115,7 @@ class Update(Snapshot):
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
         self.layers[table.name] = []
-        self.append(table, rows)
+        self._write(table, _flagged(table, rows, live=True, replaces=False), _BASE_TIER)
 
     def upsert(self, table: Table, rows: DataFrame, keep_if: Column | bool = True) -> None:
         """Insert or replace one row per key. A row that fails ``keep_if`` deletes its key."""
@@ -105,22 +131,28 @@ class Update(Snapshot):
 
     def replace_folder(self, name: str) -> str:
         """A path for files that are to take the place of those published as ``name``."""
-        self.layers[name] = []
-        return self._add_layer(name)
-
-    def _add_layer(self, name: str) -> str:
-        prefix = f"layer={self.version:010d}.{len(self.written):03d}"
-        folder = OwnedFolder(self.spark, f"{self.path}/{name}", prefix)
-        self.written.append(folder)
-        self.layers[name] = [*self.layers.get(name, []), folder.name]
+        folder = self._new_layer(name, _BASE_TIER)
+        self.layers[name] = [folder.name]
         return folder.path
 
-    def _write(self, table: Table, flagged: DataFrame) -> None:
+    def _new_layer(self, name: str, tier: int) -> OwnedFolder:
+        prefix = f"layer={self.version:010d}.{len(self.written):03d}.tier{tier}"
+        self.written.append(OwnedFolder(self.spark, f"{self.path}/{name}", prefix))
+        return self.written[-1]
+
+    def _write(self, table: Table, flagged: DataFrame, tier: int = 0) -> None:
+        folder = self._new_layer(table.name, tier)
+        _arranged_writer(table, flagged).parquet(folder.path)
+        added = [folder.name]
         if table.partition_by:
-            flagged = flagged.hint("rebalance", *table.partition_by)
-        flagged.write.partitionBy(*table.partition_by).parquet(self._add_layer(table.name))
-        if len(self.layers[table.name]) > MAX_LAYERS:
-            self.replace(table, self.read(table))
+            names = filesystem.list_names(self.spark, folder.path)
+            added = [f"{folder.name}/{name}" for name in names if "=" in name]
+        layers = self.layers[table.name] = [*self.layers.get(table.name, []), *added]
+
+        if due := _due_for_merge(layers, tier):
+            self.layers[table.name] = sorted(set(layers) - set(due))
+            merged = self._latest(table, due, F.lit(True))
+            self._write(table, merged.select(*table.columns, "_live", "_replaces"), tier + 1)
 
 
 class Store(Snapshot):
@@ -147,6 +179,20 @@ class Store(Snapshot):
             self._publish(update, self.batch_id if batch_id is None else batch_id)
             self._delete_own_superseded_layers(update)
 
+    def unused_folders(self) -> list[str]:
+        """The layer folders that the last published version does not read.
+
+        A ``Store`` deletes only layers that it wrote itself. These are left by earlier runs or kept
+        for running reads, and their owner may delete them while no job uses the store.
+        """
+        in_use = _layer_folders(self.layers)
+        return [
+            f"{self.path}/{name}/{layer}"
+            for name in self.layers
+            for layer in filesystem.list_names(self.spark, f"{self.path}/{name}")
+            if layer.startswith("layer=") and layer not in in_use
+        ]
+
     def _publish(self, update: Update, batch_id: int) -> None:
         manifest = {"version": update.version, "batch_id": batch_id, "layers": update.layers}
         target = f"{self.path}/_versions/{update.version:010d}.json"
@@ -154,7 +200,7 @@ class Store(Snapshot):
         self.version, self.batch_id, self.layers = update.version, batch_id, update.layers
 
     def _delete_own_superseded_layers(self, update: Update) -> None:
-        self._recent_layers.append({name for names in self.layers.values() for name in names})
+        self._recent_layers.append(_layer_folders(self.layers))
         in_use = set().union(*self._recent_layers)
         own = self._own_folders + update.written
         self._own_folders = [folder for folder in own if folder.name in in_use]
@@ -163,6 +209,44 @@ class Store(Snapshot):
                 folder.delete()
 
 
+def _layer_folders(layers: dict[str, list[str]]) -> set[str]:
+    return {layer.partition("/")[0] for names in layers.values() for layer in names}
+
+
+def _partition_of(layer: str) -> str:
+    return layer.partition("/")[2].partition("=")[2]
+
+
+def _due_for_merge(layers: list[str], tier: int) -> list[str]:
+    """The layers of ``tier`` in the partitions that have enough of them; those are the newest."""
+    by_partition = defaultdict(list)
+    for layer in layers:
+        if f".tier{tier}-" in layer:
+            by_partition[_partition_of(layer)].append(layer)
+    full = (group for group in by_partition.values() if len(group) >= LAYERS_PER_MERGE)
+    return sorted(layer for group in full for layer in group)
+
+
+def _shelf(table: Table) -> Column:
+    types = StructType.fromDDL(table.schema)
+    cluster = F.xxhash64(*(F.col(name).cast(types[name].dataType) for name in table.cluster_by))
+    return F.pmod(cluster, F.lit(SHELVES)).cast("int")
+
+
+def _distinct(rows: DataFrame, value: Column) -> set[str]:
+    return {row[0] for row in rows.select(value).distinct().collect()}
+
+
+def _arranged_writer(table: Table, rows: DataFrame) -> DataFrameWriter:
+    if table.cluster_by:
+        order = ["_shelf", *table.columns]
+        rows = rows.withColumn("_shelf", _shelf(table))
+        rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    elif table.partition_by:
+        rows = rows.hint("rebalance", table.partition_by)
+    return rows.write.partitionBy(table.partition_by or [])
+
+
 def _flagged(table: Table, rows: DataFrame, live: Column | bool, replaces: bool) -> DataFrame:
     flags = [F.lit(live).alias("_live"), F.lit(replaces).alias("_replaces")]
     return rows.select(*table.columns, *flags)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyglot.jobs.stored_counts import TOTALS, add_to_totals, merge_changes
 from tallyglot.operators.counting import count_words, sum_over_books
 from tallyglot.runtime.scratch import materialize
-from tallyglot.sources.folders import DEFAULT_LANGUAGES, FILE, watch_corpus
+from tallyglot.sources.folders import DEFAULT_LANGUAGES, FILE, FILES_PER_BATCH, watch_corpus
 from tallyglot.sources.store import Update
 from tallyglot.streaming.sinks import merge_into_store
 
@@ -19,6 +19,7 @@ def track_folder_counts(
     path: str,
     languages: Sequence[str] = DEFAULT_LANGUAGES,
     interval: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Maintain ``TOTALS`` in the store at ``path`` as books arrive in the language folders."""
 
@@ -27,7 +28,8 @@ def track_folder_counts(
         added = materialize(sum_over_books(count_words(lines, FILE), ["lang"]))
         update.upsert(TOTALS, add_to_totals(update.read(TOTALS), added, TOTALS.keys))
 
-    return merge_into_store(watch_corpus(spark, books_dir, languages), path, merge, interval)
+    lines = watch_corpus(spark, books_dir, languages, files_per_batch)
+    return merge_into_store(lines, path, merge, interval)
 
 
 def track_book_changes(

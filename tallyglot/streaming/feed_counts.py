@@ -17,8 +17,9 @@ from tallyglot.functions.report_lines import parse_ranked_line
 from tallyglot.jobs.stored_counts import add_to_totals
 from tallyglot.operators.counting import count_words, split_words
 from tallyglot.operators.joins import matching, not_matching
-from tallyglot.operators.ranking import TOP_WORDS, top_content_words, top_words
+from tallyglot.operators.ranking import TOP_WORDS, top_content_words
 from tallyglot.runtime.scratch import materialize
+from tallyglot.runtime.session import local_table
 from tallyglot.sources import reports
 from tallyglot.sources.store import Store, Table, Update
 from tallyglot.sources.tables import SCHEMAS
@@ -31,10 +32,11 @@ DAILY_COUNTS = Table(
     "daily_counts",
     f"utc_day date, {WORD_COUNTS.schema}",
     keys=("utc_day", *WORD),
-    partition_by=("utc_day",),
+    partition_by="utc_day",
 )
 REJECTED_LINES = Table("rejected_lines", f"{SCHEMAS['line_feed']}, reason string")
 TOP_REPORT = "ranked"
+TOP_SETTINGS = Table("ranked_with", "k bigint, stop_lists bigint")
 
 
 def each_line_once(feed: DataFrame) -> DataFrame:
@@ -78,18 +80,24 @@ def track_top_words(
     """Publish each language's top ``k`` as a ranked file after every batch.
 
     Totals only grow, so the new leaders are among the previous ones and the words that the batch
-    changed. That holds as long as ``k`` and the stop lists stay the same for a given ``path``.
+    changed. After a start with another ``k`` or other stop lists, the first batch ranks all the
+    stored ``WORD_COUNTS`` anew.
     """
+    stop_words = materialize(stop_words.select(*WORD).distinct())
+    settings = (k, stop_words.agg(F.bit_xor(F.xxhash64(*WORD))).first()[0])
 
     def merge(update: Update, changed: DataFrame) -> None:
-        contenders = top_content_words(changed, stop_words, k).drop("pos")
-        for published in update.folders(TOP_REPORT):
-            lines = reports.read_report(update.spark, published, "lang string")
+        contenders = materialize(changed)
+        update.upsert(WORD_COUNTS, contenders)
+        if update.read(TOP_SETTINGS).first() == settings:
+            lines = reports.read_report(update.spark, *update.folders(TOP_REPORT), "lang string")
             leaders = lines.select("lang", *parse_ranked_line(F.col("line")))
-            contenders = contenders.unionByName(leaders)
-        current = contenders.groupBy(*WORD).agg(F.max("n").alias("n"))
+            contenders = contenders.union(leaders).groupBy(*WORD).agg(F.max("n").alias("n"))
+        else:
+            contenders = update.read(WORD_COUNTS)
+            update.replace(TOP_SETTINGS, local_table(update.spark, TOP_SETTINGS.schema, [settings]))
         folder = update.replace_folder(TOP_REPORT)
-        ranked = top_words(current, ["lang"], k)
+        ranked = top_content_words(contenders, stop_words, k)
         reports.write_ranked_report(ranked, folder, ["lang"], single_file=True)
 
     return merge_into_store(count_words(countable_lines(feed), ["lang"]), path, merge, interval)
@@ -100,26 +108,29 @@ def read_top_words(spark: SparkSession, path: str) -> DataFrame:
     published = Store(spark, path).folders(TOP_REPORT)
     if not published:
         raise FileNotFoundError(f"no report has been published in {path} yet")
-    return reports.read_numbered_report(spark, published[0], "lang string")
+    return reports.read_ranked_report(spark, published[0], "lang string")
 
 
 def track_new_words(
     feed: DataFrame, known_words: DataFrame, path: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Maintain ``NEW_WORDS``, the feed's words that the stored ``lang, word`` vocabulary lacks."""
+    """Maintain ``NEW_WORDS``, the feed's words that the stored ``lang, word`` vocabulary lacks.
 
-    def merge(update: Update, changed: DataFrame) -> None:
+    The stream's own state holds no words. Known ones are dropped from each batch, and the rest are
+    added to the stored table.
+    """
+    first_written_at = F.min("first_written_at").alias("first_written_at")
+
+    def merge(update: Update, lines: DataFrame) -> None:
+        uses = split_words(lines.withColumnRenamed("written_at", "first_written_at"))
+        seen = materialize(uses.groupBy(*WORD).agg(F.count("*").alias("n"), first_written_at))
         # The large vocabulary is cut down to the batch's words first, which needs no shuffle.
-        changed = materialize(changed)
-        familiar = materialize(matching(known_words.select(*WORD), changed, WORD))
-        update.upsert(NEW_WORDS, not_matching(changed, familiar, WORD))
-
-    sightings = (
-        split_words(countable_lines(feed))
-        .groupBy(*WORD)
-        .agg(F.count("*").alias("n"), F.min("written_at").alias("first_written_at"))
-    )
-    return merge_into_store(sightings, path, merge, interval)
+        familiar = materialize(matching(known_words.select(*WORD), seen, WORD))
+        earlier = matching(update.read(NEW_WORDS), seen, WORD)
+        both = not_matching(seen, familiar, WORD).unionByName(earlier)
+        update.upsert(NEW_WORDS, both.groupBy(*WORD).agg(F.sum("n").alias("n"), first_written_at))
+
+    return merge_into_store(countable_lines(feed), path, merge, interval)
 
 
 def track_daily_counts(
@@ -145,13 +156,7 @@ def track_daily_counts(
         update.append(REJECTED_LINES, lines.where("reason IS NOT NULL"))
         on_time = lines.where("reason IS NULL").withColumn("utc_day", utc_date("written_at"))
         added = materialize(count_words(on_time, ["utc_day", "lang"]))
-        stored = within_partitions(update.read(DAILY_COUNTS), added, "utc_day")
+        stored = update.read(DAILY_COUNTS, near=added)
         update.upsert(DAILY_COUNTS, add_to_totals(stored, added, DAILY_COUNTS.keys))
 
     return merge_into_store(each_line_once(feed), path, merge, interval)
-
-
-def within_partitions(stored: DataFrame, touched: DataFrame, day: str) -> DataFrame:
-    """Limit a table partitioned by ``day`` to the days in ``touched``, leaving others unread."""
-    days = [row[0] for row in touched.select(F.unix_date(day)).distinct().collect()]
-    return stored.where(F.unix_date(day).isin(days))

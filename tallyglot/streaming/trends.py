@@ -14,7 +14,7 @@ from tallyglot.operators.ordering import top_rows
 from tallyglot.operators.stop_lists import remove_stop_words
 from tallyglot.runtime.scratch import materialize
 from tallyglot.sources.store import Table, Update
-from tallyglot.streaming.feed_counts import countable_lines, within_partitions
+from tallyglot.streaming.feed_counts import countable_lines
 from tallyglot.streaming.sinks import merge_into_store
 
 # Windows last a day and start every six hours. A window has the number of its first slot.
@@ -24,7 +24,7 @@ SLOTS_PER_WINDOW = 4
 SLOT_COUNTS = Table(
     "slot_counts",
     "utc_day date, slot bigint, lang string, word string, n bigint",
-    partition_by=("utc_day",),
+    partition_by="utc_day",
 )
 TRENDS = Table(
     "trends",
@@ -57,7 +57,7 @@ def track_trending_words(
         window = F.col("window")
         compared = F.sequence(window - SLOTS_PER_WINDOW, window + SLOTS_PER_WINDOW - 1)
         days = affected.select(F.explode(F.transform(compared, _day_of)).alias("utc_day"))
-        counts = within_partitions(update.read(SLOT_COUNTS), days, "utc_day")
+        counts = update.read(SLOT_COUNTS, near=days)
 
         start = {"window_start": period_start(window, SLOT)}
         trends = _rising_words(counts, affected, k, min_count)

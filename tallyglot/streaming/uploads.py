@@ -18,19 +18,21 @@ from tallyglot.operators.counting import count_words, measure, sum_counts
 from tallyglot.operators.joins import attach, matching
 from tallyglot.runtime.scratch import materialize
 from tallyglot.sources.store import Table, Update
-from tallyglot.streaming.feed_counts import each_line_once, within_partitions
+from tallyglot.streaming.feed_counts import each_line_once
 from tallyglot.streaming.sinks import merge_into_store
 
 CELL = ("upload_id", "cell")
 SESSION = ("upload_id", "started_at")
 
 CELLS = Table(
-    "cells", "upload_id bigint, cell bigint, first_at timestamp, last_at timestamp, n_lines bigint"
+    "cells",
+    "upload_id bigint, cell bigint, first_at timestamp, last_at timestamp, n_lines bigint",
+    cluster_by=("upload_id",),
 )
 CELL_WORDS = Table(
     "cell_words",
     "utc_day date, upload_id bigint, cell bigint, word string, n bigint",
-    partition_by=("utc_day",),
+    partition_by="utc_day",
 )
 SESSIONS = Table(
     "sessions",
@@ -59,12 +61,13 @@ def track_upload_sessions(
             F.max("written_at").alias("last_at"),
             F.count("*").alias("n_lines"),
         )
-        known = matching(update.read(CELLS), lines.select("upload_id").distinct(), ["upload_id"])
+        active = lines.select("upload_id").distinct()
+        known = matching(update.read(CELLS, near=active), active, ["upload_id"])
         cells = materialize(_cells_of_changed_sessions(known, arrived, pause))
         update.append(CELLS, cells.where("is_new"))
         update.append(CELL_WORDS, count_words(lines, CELL).withColumns(day))
 
-        words = within_partitions(update.read(CELL_WORDS), cells.withColumns(day), "utc_day")
+        words = update.read(CELL_WORDS, near=cells.withColumns(day))
         # Any earlier session within a changed one began with the first line of one of its cells.
         superseded = cells.where("NOT is_new").withColumn("started_at", F.col("first_at"))
         update.replace_groups(SESSIONS, superseded, _summarize(cells, words))

@@ -1,6 +1,6 @@
 """Updatable tables, the stored counts built on them, and scratch space."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -57,20 +57,59 @@ def test_a_second_writer_cannot_publish_the_same_version(spark, tmp_path):
 
 
 def test_layers_are_compacted_and_a_run_deletes_only_its_own(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_LAYERS", 2)
+    monkeypatch.setattr(store_module, "LAYERS_PER_MERGE", 2)
     monkeypatch.setattr(store_module, "RETAINED_VERSIONS", 1)
     with Store(spark, str(tmp_path)).update() as update:
-        update.replace(PAIRS, pairs(spark, ("kept", 1)))
+        update.upsert(PAIRS, pairs(spark, ("kept", 1)))
     of_earlier_run = update.folders(PAIRS.name)
 
     store = Store(spark, str(tmp_path))
-    for value in range(4):
+    for value in range(1, 4):
         with store.update() as update:
             update.upsert(PAIRS, pairs(spark, ("moving", value)))
     assert rows_of(store.read(PAIRS)) == [("kept", 1), ("moving", 3)]
     on_disk = sorted(map(str, (tmp_path / PAIRS.name).iterdir()))
     assert on_disk == of_earlier_run + store.folders(PAIRS.name)
     assert len(on_disk) == 2
+    assert store.unused_folders() == of_earlier_run
+
+
+def test_merged_layers_still_hide_what_they_deleted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "LAYERS_PER_MERGE", 2)
+    store = Store(spark, str(tmp_path))
+    with store.update() as update:
+        update.replace(PAIRS, pairs(spark, ("a", 1), ("b", 1), ("c", 1)))
+        (start,) = update.folders(PAIRS.name)
+        update.upsert(PAIRS, pairs(spark, ("a", 0), ("b", 0)), keep_if=False)
+        update.replace_groups(PAIRS, pairs(spark, ("b", 0)), pairs(spark, ("b", 2), ("b", 3)))
+    assert store.folders(PAIRS.name)[:-1] == [start]
+    assert rows_of(store.read(PAIRS)) == [("b", 2), ("b", 3), ("c", 1)]
+
+
+def test_untouched_days_are_neither_read_nor_rewritten_over_many_restarts(spark, tmp_path):
+    days = Table("days", "day date, value bigint", keys=("day",), partition_by="day")
+    old, new = date(2025, 1, 1), date(2025, 1, 2)
+    for value in range(34):
+        rows = local_table(spark, days.schema, [(new if value else old, value)])
+        with Store(spark, str(tmp_path)).update() as update:
+            update.upsert(days, rows)
+
+    store = Store(spark, str(tmp_path))
+    assert rows_of(store.read(days)) == [(old, 0), (new, 33)]
+    assert len(list(tmp_path.rglob(f"day={old}"))) == 1
+    assert len(store.folders(days.name)) < store_module.LAYERS_PER_MERGE
+    assert not any(str(old) in file for file in store.read(days, near=rows).inputFiles())
+
+
+def test_reading_near_one_key_skips_the_rest_of_a_clustered_table(spark, tmp_path):
+    books = Table("books", "book bigint, value bigint", keys=("book",), cluster_by=("book",))
+    store = Store(spark, str(tmp_path))
+    with store.update() as update:
+        update.replace(books, spark.range(1_000_000).selectExpr("id % 5000 AS book", "id AS value"))
+    near = store.read(books, near=spark.sql("SELECT 7 AS book"))
+    assert sum(row.book == 7 for row in near.collect()) == 200
+    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 100_000
 
 
 def test_repeated_and_outdated_changes_do_nothing(spark, library):

@@ -1,10 +1,13 @@
 """Streaming jobs under repeats, late lines and crashes. All feed lines are made up."""
 
+from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyglot.jobs.stored_counts import StoredCounts
 from tallyglot.operators.stop_lists import stop_words_from
 from tallyglot.plans.streams import stream_word_counts
 from tallyglot.runtime import filesystem
@@ -12,7 +15,9 @@ from tallyglot.runtime.session import local_table
 from tallyglot.sources.store import Store
 from tallyglot.sources.tables import SCHEMAS
 from tallyglot.streaming import feed_counts, trends, uploads
-from tests.support.frames import rows_of
+from tallyglot.streaming.book_counts import track_book_changes
+from tallyglot.streaming.replay import replay
+from tests.support.frames import LINES, rows_of
 
 HOUR, DAY = 60, 24 * 60
 
@@ -40,6 +45,14 @@ class Feed:
         return Store(self.spark, self.path).read(table)
 
 
+@contextmanager
+def power_cut(monkeypatch):
+    """Fail the stream in the block after it has written a batch, but before it publishes it."""
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(filesystem, "publish_small_file", Mock(side_effect=RuntimeError("power cut")))
+        yield
+
+
 @pytest.fixture
 def feed(spark, tmp_path):
     session = spark.newSession()
@@ -67,6 +80,90 @@ def test_a_batch_counts_once_whenever_the_crash_comes(feed, monkeypatch, publish
     assert rows_of(feed.table(feed_counts.WORD_COUNTS)) == [("en", "a", 3), ("en", "b", 1)]
 
 
+def no_words(feed):
+    return stop_words_from(feed.sparkSession, {})
+
+
+@pytest.mark.parametrize(
+    ("track", "table", "expected"),
+    [
+        pytest.param(
+            lambda feed, path: feed_counts.track_top_words(feed, no_words(feed), path),
+            None,
+            [("en", 0, "#0: a (3)")],
+            id="top words",
+        ),
+        pytest.param(
+            lambda feed, path: feed_counts.track_new_words(feed, no_words(feed), path),
+            feed_counts.NEW_WORDS,
+            [("en", "a", 3, minute(1))],
+            id="new words",
+        ),
+        pytest.param(
+            feed_counts.track_daily_counts,
+            feed_counts.DAILY_COUNTS,
+            [(date(2025, 3, 1), "en", "a", 3)],
+            id="daily counts",
+        ),
+        pytest.param(
+            lambda feed, path: trends.track_trending_words(feed, no_words(feed), path),
+            trends.TRENDS,
+            [("en", minute(-hours * HOUR), 0, "a", 3, 0) for hours in (18, 12, 6, 0)],
+            id="trends",
+        ),
+        pytest.param(
+            uploads.track_upload_sessions,
+            uploads.SESSIONS,
+            [(1, minute(1), minute(3), 3, 3, 1)],
+            id="sessions",
+        ),
+    ],
+)
+def test_each_job_survives_a_crash_and_later_repeats(feed, monkeypatch, track, table, expected):
+    def run(*written):
+        track(feed.deliver(*(line(no, "a", no) for no in written)), feed.path).awaitTermination()
+
+    run(3)
+    with power_cut(monkeypatch):
+        run(2)
+    run(3, 2, 1)
+    result = feed.table(table) if table else feed_counts.read_top_words(feed.spark, feed.path)
+    assert rows_of(result) == expected
+
+
+def test_book_changes_survive_a_crash_and_later_repeats(feed, monkeypatch):
+    def run(*numbers):
+        rows = [(no, no % 2, minute(no), False, "en", "a " * no) for no in numbers]
+        changes = local_table(feed.spark, SCHEMAS["book_changes"], rows)
+        replay(changes, "change_id", feed.inbox, lambda s: track_book_changes(s, feed.path), count=1)
+
+    library = local_table(feed.spark, LINES, [("en", 1, 1, "old")])
+    StoredCounts(feed.spark, feed.path).initialize(library)
+    run(3)
+    with power_cut(monkeypatch):
+        run(2)
+    run(3, 2, 1)
+    assert rows_of(StoredCounts(feed.spark, feed.path).totals()) == [("en", "a", 5, 2)]
+
+
+def test_the_top_words_follow_changed_stop_lists(feed):
+    def report(line_id, text, listed):
+        stream, stop_words = feed.deliver(line(line_id, text)), stop_words_from(feed.spark, listed)
+        feed_counts.track_top_words(stream, stop_words, feed.path, k=1).awaitTermination()
+        return feed_counts.read_top_words(feed.spark, feed.path).first().line
+
+    assert report(1, "the the the cat cat", {}) == "#0: the (3)"
+    assert report(2, "dog", {"en": ["the"]}) == "#0: cat (2)"
+
+
+def test_the_state_of_the_new_words_job_holds_no_words(feed):
+    known = stop_words_from(feed.spark, {"en": ["a", "b"]})
+    query = feed_counts.track_new_words(feed.deliver(line(1, "a b c")), known, feed.path)
+    query.awaitTermination()
+    assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [1]
+    assert rows_of(feed.table(feed_counts.NEW_WORDS)) == [("en", "c", 1, minute(0))]
+
+
 def test_replaying_a_feed_again_into_the_same_folder_changes_nothing(spark, awkward_dir, tmp_path):
     first = rows_of(stream_word_counts(spark, awkward_dir, str(tmp_path)))
     assert rows_of(stream_word_counts(spark, awkward_dir, str(tmp_path))) == first
