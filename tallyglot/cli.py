@@ -28,6 +28,11 @@ _ARGUMENTS = {
     "--extension": {"help": "count only files with this extension, such as txt"},
     "--single-file": {"action": "store_true", "help": "write the frequency list as one file"},
     "--kinds": {"nargs": "+", "choices": KINDS, "default": KINDS},
+    "--afresh": {"action": "store_true", "help": "replace all reports instead of resuming"},
+    "--leave-empty": {
+        "action": "store_true",
+        "help": "empty the report of a removed book instead of rewriting the folder without it",
+    },
     "--interval": {"help": 'keep running and look for files this often, such as "1 minute"'},
     "--texts": {"required": True, "help": "Parquet table with a language and a text column"},
     "--lang-column": {"default": "lang"},
@@ -59,8 +64,8 @@ def _parser() -> ArgumentParser:
     add("top", _top, *folders, "--stop-lists", "--words")
     add("rare", _rare, *folders, "--stop-lists", "--below")
     add("pooled", _pooled, *folders, "--stop-lists", "--words", "--extension", "--single-file")
-    add("all", _all, *folders, "--stop-lists", "--words", "--below", "--kinds")
-    add("refresh", _refresh, *folders)
+    add("all", _all, *folders, "--stop-lists", "--words", "--below", "--kinds", "--afresh")
+    add("refresh", _refresh, *folders, "--leave-empty")
     add("watch", _watch, *folders, "--interval")
     add("table", _table, *table, "--stop-lists", "--words")
     add("query", _query, "name", "--data", "--output")
@@ -101,12 +106,13 @@ def _pooled(options: Namespace) -> None:
 def _all(options: Namespace) -> None:
     """Write every kind of report from one count, resuming an interrupted run."""
     run = ReportRun(_spark(options), _corpus(options), options.output, options.words, options.below)
-    run.write(options.kinds)
+    run.write(options.kinds, afresh=options.afresh)
 
 
 def _refresh(options: Namespace) -> None:
     """Update the per-book frequency files, reading only new and modified books."""
-    refresh_book_reports(_spark(options), options.books, options.output, options.languages)
+    folders = (options.books, options.output, options.languages)
+    refresh_book_reports(_spark(options), *folders, leave_empty=options.leave_empty)
 
 
 def _watch(options: Namespace) -> None:

@@ -3,25 +3,21 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A frequency line reads "cat : 3" and a ranked line "#0: cat (3)".
-FREQUENCY_FORMAT = "%s : %s"
-RANKED_FORMAT = "#%s: %s (%s)"
-
 _WORD = r"(\p{L}[\p{L}\p{M}]*)"
 _FREQUENCY_PATTERN = rf"\A{_WORD} : ([0-9]+)\z"
 _RANKED_PATTERN = rf"\A#[0-9]+: {_WORD} \(([0-9]+)\)\z"
 
 
 def frequency_line(word: Column | str = "word", n: Column | str = "n") -> Column:
-    """Render one line of a frequency report."""
-    return F.format_string(FREQUENCY_FORMAT, word, n)
+    """Render one line of a frequency report, such as ``cat : 3``."""
+    return F.concat(word, F.lit(" : "), n)
 
 
 def ranked_line(
     pos: Column | str = "pos", word: Column | str = "word", n: Column | str = "n"
 ) -> Column:
-    """Render one line of a ranked report."""
-    return F.format_string(RANKED_FORMAT, pos, word, n)
+    """Render one line of a ranked report, such as ``#0: cat (3)``."""
+    return F.concat(F.lit("#"), pos, F.lit(": "), word, F.lit(" ("), n, F.lit(")"))
 
 
 def parse_frequency_line(line: Column) -> list[Column]:
@@ -34,6 +30,11 @@ def parse_ranked_line(line: Column) -> list[Column]:
     return _parse(line, _RANKED_PATTERN, "#pos: word (count)")
 
 
+def parse_rank(line: Column) -> Column:
+    """The ``pos`` that a ranked line states."""
+    return F.regexp_extract(line, r"\A#([0-9]+): ", 1).cast("long").alias("pos")
+
+
 def _parse(line: Column, pattern: str, layout: str) -> list[Column]:
     failure = F.raise_error(F.concat(F.lit(f'report line is not "{layout}": '), line))
 

@@ -53,13 +53,13 @@ def language_report(
     with scratch_scope(spark):
         counts = materialize(count_words(lines, FILE))
         reports.write_frequency_report(counts, f"{output_dir}/{FREQUENCY}", FILE, single_file=True)
-        totals = sum_counts(counts, ["lang"])
+        totals, path = sum_counts(counts, ["lang"]), f"{output_dir}/{RANKED}"
         if mode == "top":
             ranked = ranking.top_content_words(totals, stop_words, k)
+            reports.write_ranked_report(ranked, path, ["lang"], single_file=True)
         else:
-            ranked = ranking.rare_content_words(totals, stop_words, below)
-        path = f"{output_dir}/{RANKED}"
-        reports.write_ranked_report(ranked, path, ["lang"], single_file=mode == "top")
+            rare = ranking.rare_content_words(totals, stop_words, below)
+            reports.write_ranking(rare, path, ["lang"])
 
 
 def corpus_report(

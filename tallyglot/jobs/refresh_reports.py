@@ -9,12 +9,12 @@ from tallyglot.functions.arithmetic import or_zero
 from tallyglot.jobs.folder_reports import FREQUENCY
 from tallyglot.operators.counting import count_words
 from tallyglot.operators.files import select_documents
-from tallyglot.operators.joins import attach, not_matching
+from tallyglot.operators.joins import not_matching
 from tallyglot.runtime import filesystem
 from tallyglot.runtime.scratch import materialize, scratch_scope
 from tallyglot.sources import reports
-from tallyglot.sources.file_trees import list_language_folders
-from tallyglot.sources.folders import DEFAULT_LANGUAGES, FILE, require_folder, scan_corpus
+from tallyglot.sources.file_trees import list_language_folders, read_listed_files
+from tallyglot.sources.folders import DEFAULT_LANGUAGES, FILE, require_folder
 from tallyglot.sources.store import Store, Table
 
 _FILE_SCHEMA = "lang string, file_name string"
@@ -22,10 +22,7 @@ FILE_RECORD = Table(
     "files",
     f"{_FILE_SCHEMA}, size_bytes bigint, modified_at timestamp, status string, changed boolean",
 )
-FILE_COUNTS = Table("counts", f"{_FILE_SCHEMA}, word string, n bigint", keys=FILE)
-
-# Up to this many changed files are picked by name. More are narrowed down by modification time.
-MAX_NAMED_FILES = 10_000
+FILE_COUNTS = Table("counts", f"{_FILE_SCHEMA}, word string, n bigint", keys=FILE, cluster_by=FILE)
 
 
 def refresh_book_reports(
@@ -33,44 +30,47 @@ def refresh_book_reports(
     books_dir: str,
     output_dir: str,
     languages: Sequence[str] = DEFAULT_LANGUAGES,
+    *,
+    leave_empty: bool = False,
 ) -> None:
-    """Bring ``<output_dir>/frequency`` up to date, reading only new and modified books.
+    """Bring ``<output_dir>/frequency`` up to date, opening only new and modified books.
 
     ``<output_dir>/state`` records the size, modification time and word counts of every reported
-    file. Usually only the reports of the books just read are written. When a report has to go, or
-    the previous run stopped while writing, the folder is written anew from the stored counts.
+    file. Usually only the reports of the books just read are written.
+
+    The job deletes no path that it finds in its data. When a report has to go, or the previous run
+    stopped while writing, the folder is therefore written anew from the stored counts. With
+    ``leave_empty``, a report that has to go becomes an empty file instead, and no other is touched.
     """
     require_folder(spark, books_dir)
-    store = Store(spark, f"{output_dir}/state")
+    store, path = Store(spark, f"{output_dir}/state"), f"{output_dir}/{FREQUENCY}"
     reports_intact = filesystem.exists(spark, _reported_mark(store))
-    earlier_counts = store.read(FILE_COUNTS)
     with scratch_scope(spark):
         listing = select_documents(list_language_folders(spark, books_dir, languages), languages)
         record = materialize(_compare(listing, store.read(FILE_RECORD)))
         changed = record.where("changed")
         unread = changed.where(F.col("status") != "dropped")
-        lines = _lines_of(unread, scan_corpus(spark, books_dir, languages))
-        fresh = materialize(count_words(lines, FILE))
+        fresh = materialize(count_words(read_listed_files(unread, books_dir), FILE))
+        wordless = not_matching(changed.select(*FILE), fresh.select(*FILE).distinct(), FILE)
+        reported = store.read(FILE_COUNTS, near=wordless).select(*FILE).distinct()
+        stale = materialize(wordless.join(reported, list(FILE), "left_semi"))
         with store.update() as update:
             update.replace(FILE_RECORD, record)
             update.replace_groups(FILE_COUNTS, changed, fresh)
 
-        wordless = not_matching(changed.select(*FILE), fresh.select(*FILE).distinct(), FILE)
-        stale = attach(earlier_counts, wordless, FILE, spread_by=["word"], how="left_semi")
-        add_only = reports_intact and stale.isEmpty()
-        reports.write_frequency_report(
-            fresh if add_only else store.read(FILE_COUNTS),
-            f"{output_dir}/{FREQUENCY}",
-            FILE,
-            single_file=True,
-            keep_others=add_only,
-        )
+        any_stale = not stale.isEmpty()
+        in_place = reports_intact and (leave_empty or not any_stale)
+        counts = fresh if in_place else store.read(FILE_COUNTS)
+        reports.write_frequency_report(counts, path, FILE, single_file=True, keep_others=in_place)
+        if in_place and any_stale:
+            reports.empty_book_reports(stale, path)
     filesystem.publish_small_file(spark, _reported_mark(store), "")
 
 
 def refresh_summary(spark: SparkSession, output_dir: str) -> DataFrame:
     """Whether the last refresh ``added``, ``kept`` or ``dropped`` each book, with its report."""
-    lines = reports.read_report(spark, f"{output_dir}/{FREQUENCY}", _FILE_SCHEMA)
+    path = f"{output_dir}/{FREQUENCY}"
+    lines = reports.read_report(spark, path, _FILE_SCHEMA)
     place = F.struct(reports.file_split(), F.monotonically_increasing_id())
     written = (
         lines.withColumn("place", place)
@@ -78,7 +78,7 @@ def refresh_summary(spark: SparkSession, output_dir: str) -> DataFrame:
         .agg(F.count("*").alias("n_lines"), F.min_by("line", "place").alias("first_line"))
     )
     record = Store(spark, f"{output_dir}/state").read(FILE_RECORD)
-    return record.join(written, list(FILE), "left").select(
+    return record.join(reports.with_full_names(written, path), list(FILE), "left").select(
         F.concat_ws("/", *FILE).alias("file_path"),
         "status",
         or_zero("n_lines").alias("n_lines"),
@@ -101,13 +101,3 @@ def _compare(listing: DataFrame, record: DataFrame) -> DataFrame:
     compared = listing.join(known, list(FILE), "full")
     changed = ~version.eqNullSafe(F.col("known"))
     return compared.withColumns({"status": status, "changed": changed}).drop("known")
-
-
-def _lines_of(files: DataFrame, corpus_lines: DataFrame) -> DataFrame:
-    path = F.concat_ws("/", *FILE)
-    named = [row[0] for row in files.select(path).take(MAX_NAMED_FILES + 1)]
-    if len(named) <= MAX_NAMED_FILES:
-        return corpus_lines.where(path.isin(named))
-    second = F.unix_seconds("modified_at")
-    recent = corpus_lines.where(second >= files.agg(F.min(second)).first()[0])
-    return attach(recent, files.select(*FILE), FILE, spread_by=["text"], how="left_semi")

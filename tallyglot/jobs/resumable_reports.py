@@ -2,13 +2,14 @@
 
 The books are counted once into a table, from which every report is derived. Each finished step is
 recorded. A later run into the same folder skips those steps and redoes any other, which replaces
-whatever an interrupted attempt left behind. To report on changed books, use a new output folder.
+whatever an interrupted attempt left behind. A run that starts afresh opens a new record, which
+voids all earlier ones, and so replaces every count and report.
 """
 
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
-from functools import cached_property, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,8 +45,12 @@ class ReportRun:
     k: int = TOP_WORDS
     below: int = RARE_BELOW
 
-    def write(self, kinds: Sequence[str] = KINDS) -> None:
-        """Write those of the given kinds that are not finished yet."""
+    def write(self, kinds: Sequence[str] = KINDS, *, afresh: bool = False) -> None:
+        """Write those of the given kinds that are not finished yet.
+
+        With ``afresh`` nothing counts as finished and the settings may differ. Any other kinds that
+        the folder holds are then written anew as well, so that no report is left stale.
+        """
         writers = {
             "book": self._write_book,
             "top": self._write_top,
@@ -53,8 +58,9 @@ class ReportRun:
             "corpus": self._write_corpus,
             "pooled": self._write_pooled,
         }
-        self._check_settings()
-        for kind in kinds:
+        self._open_record(afresh)
+        present = filesystem.list_names(self.spark, self.output_dir) if afresh else []
+        for kind in dict.fromkeys([*kinds, *(kind for kind in KINDS if kind in present)]):
             self._once(kind, writers[kind])
 
     def finished_kinds(self) -> list[str]:
@@ -66,25 +72,32 @@ class ReportRun:
         kinds = self.finished_kinds()
         if not kinds:
             raise FileNotFoundError(f"no finished report in {self.output_dir}")
-        lines = reduce(DataFrame.unionByName, map(self._read_lines, kinds))
-        return lines.groupBy("kind", "subject").agg(
-            F.count("*").alias("n_lines"),
-            F.sum("n").alias("total"),
-            F.min_by("word", "place").alias("first_word"),
+        return reduce(DataFrame.unionByName, map(self._summarize, kinds))
+
+    def _summarize(self, kind: str) -> DataFrame:
+        (key_schema, parse), path = _LAYOUTS[kind], f"{self.output_dir}/{kind}"
+        lines = reports.read_report(self.spark, path, key_schema)
+        keys = lines.columns[:-1]
+        place = F.struct(reports.file_split(), F.monotonically_increasing_id())
+        figures = (
+            lines.select(*keys, place.alias("place"), *parse(F.col("line")))
+            .groupBy(F.lit(kind).alias("kind"), *keys)
+            .agg(
+                F.count("*").alias("n_lines"),
+                F.sum("n").alias("total"),
+                F.min_by("word", "place").alias("first_word"),
+            )
         )
-
-    def _read_lines(self, kind: str) -> DataFrame:
-        key_schema, parse = _LAYOUTS[kind]
-        lines = reports.read_report(self.spark, f"{self.output_dir}/{kind}", key_schema)
-        return lines.select(
-            F.lit(kind).alias("kind"),
-            F.concat_ws("/", *lines.columns[:-1]).alias("subject"),
-            F.struct(reports.file_split(), F.monotonically_increasing_id()).alias("place"),
-            *parse(F.col("line")),
+        return reports.with_full_names(figures, path).select(
+            "kind", F.concat_ws("/", *keys).alias("subject"), "n_lines", "total", "first_word"
         )
 
+    def _latest_run(self) -> int:
+        names = filesystem.list_names(self.spark, f"{self.output_dir}/_runs")
+        return max((int(name[:-5]) for name in names if name.endswith(".json")), default=0)
+
     def _record(self, step: str) -> str:
-        return f"{self.output_dir}/_finished/{step}"
+        return f"{self.output_dir}/_runs/{self._latest_run()}/{step}"
 
     def _once(self, step: str, write: Callable[[str], object]) -> str:
         path = f"{self.output_dir}/{step}"
@@ -97,26 +110,28 @@ class ReportRun:
         path = self._once(step, lambda target: write_table(compute(), target))
         return self.spark.read.parquet(filesystem.literal_path(path))
 
-    def _check_settings(self) -> None:
+    def _open_record(self, afresh: bool) -> None:
         folders.require_folder(self.spark, self.corpus.books_dir)
         folders.require_stop_lists(self.spark, self.corpus.stop_lists_dir, self.corpus.languages)
         settings = json.dumps({**asdict(self.corpus), "k": self.k, "below": self.below})
-        path = f"{self.output_dir}/_settings.json"
-        if not filesystem.exists(self.spark, path):
-            filesystem.publish_small_file(self.spark, path, settings)
-        elif (earlier := filesystem.read_small_file(self.spark, path)) != settings:
+        runs, latest = f"{self.output_dir}/_runs", self._latest_run()
+        if afresh or not latest:
+            filesystem.publish_small_file(self.spark, f"{runs}/{latest + 1}.json", settings)
+            return
+        earlier = filesystem.read_small_file(self.spark, f"{runs}/{latest}.json")
+        if earlier != settings:
             raise ValueError(f"{self.output_dir} holds a run with other settings: {earlier}")
 
-    @cached_property
+    @property
     def _stop_words(self) -> DataFrame:
         return scan_stop_lists(self.spark, self.corpus.stop_lists_dir, self.corpus.languages)
 
-    @cached_property
+    @property
     def _book_counts(self) -> DataFrame:
         books = (self.spark, self.corpus.books_dir, self.corpus.languages)
         return self._stored("book_counts", lambda: count_words(scan_corpus(*books), FILE))
 
-    @cached_property
+    @property
     def _totals(self) -> DataFrame:
         return self._stored("totals", lambda: sum_counts(self._book_counts, ["lang"]))
 
@@ -128,8 +143,8 @@ class ReportRun:
         reports.write_ranked_report(ranked, path, ["lang"], single_file=True)
 
     def _write_rare(self, path: str) -> None:
-        ranked = ranking.rare_content_words(self._totals, self._stop_words, self.below)
-        reports.write_ranked_report(ranked, path, ["lang"])
+        rare = ranking.rare_content_words(self._totals, self._stop_words, self.below)
+        reports.write_ranking(rare, path, ["lang"])
 
     def _write_corpus(self, path: str) -> None:
         reports.write_frequency_report(sum_counts(self._totals), path)

@@ -4,15 +4,17 @@ A plain window would sort a whole language or book in a single task. The operato
 into bounded runs, work within each run, and then shift the runs by the size of those before them.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from operator import and_
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyglot.functions.arithmetic import floor_div, or_zero
-from tallyglot.operators.joins import attach, finest_first
+from tallyglot.operators.joins import attach, finest_first, fits_broadcast
 from tallyglot.runtime.scratch import materialize
 
 BLOCK_ROWS = 8192
@@ -41,8 +43,24 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     ``order`` has to tell any two rows of a group apart. A range shuffle then yields runs of about
     equal size, however the rows are distributed over groups and values.
     """
-    ranges = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    return number_runs(ranges, keys, F.spark_partition_id())
+    return number_runs(_sorted_ranges(rows, keys, order), keys, F.spark_partition_id())
+
+
+@contextmanager
+def numbered_in_order(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+) -> Iterator[DataFrame]:
+    """Like ``number_rows``, but within the block the partitions are in order too, ready to write."""
+    marked = _mark_runs(_sorted_ranges(rows, keys, order), keys, F.spark_partition_id())
+    marked.persist(StorageLevel.DISK_ONLY)
+    try:
+        shifts = materialize(_run_shifts(marked, keys))
+        numbered = _shifted(marked, shifts)
+        if not fits_broadcast(shifts):
+            numbered = numbered.repartitionByRange(*keys, "pos")
+        yield numbered.sortWithinPartitions(*keys, "pos")
+    finally:
+        marked.unpersist()
 
 
 def number_runs(rows: DataFrame, keys: Sequence[str], run: Column) -> DataFrame:
@@ -51,19 +69,32 @@ def number_runs(rows: DataFrame, keys: Sequence[str], run: Column) -> DataFrame:
     The rows of one group and ``run`` have to be adjacent within a task, and the runs of a group
     follow each other in ascending order of ``run``.
     """
-    marked = materialize(
-        rows.select(
-            "*",
-            F.struct(*keys, run.alias("place")).alias("_run"),
-            F.monotonically_increasing_id().alias("_row"),
-        )
+    marked = materialize(_mark_runs(rows, keys, run))
+    return _shifted(marked, _run_shifts(marked, keys))
+
+
+def _sorted_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence) -> DataFrame:
+    return rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+
+
+def _mark_runs(rows: DataFrame, keys: Sequence[str], run: Column) -> DataFrame:
+    return rows.select(
+        "*",
+        F.struct(*keys, run.alias("place")).alias("_run"),
+        F.monotonically_increasing_id().alias("_row"),
     )
+
+
+def _run_shifts(marked: DataFrame, keys: Sequence[str]) -> DataFrame:
     runs = marked.groupBy("_run").agg(F.min("_row").alias("first"), F.count("*").alias("size"))
     group = Window.partitionBy(*(f"_run.{key}" for key in keys)).orderBy("_run.place")
     shift = F.sum("size").over(group) - F.col("size") - F.col("first")
-    shifts = runs.select("_run", shift.alias("_shift"))
+    return runs.select("_run", shift.alias("_shift"))
+
+
+def _shifted(marked: DataFrame, shifts: DataFrame) -> DataFrame:
     shifted = attach(marked, shifts, ["_run"], spread_by=["_row"])
-    return shifted.select(*rows.columns, (F.col("_row") + F.col("_shift")).alias("pos"))
+    return shifted.select(*marked.columns[:-2], (F.col("_row") + F.col("_shift")).alias("pos"))
 
 
 def running_sums(

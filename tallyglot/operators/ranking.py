@@ -41,8 +41,8 @@ def top_content_words(totals: DataFrame, stop_words: DataFrame, k: int = TOP_WOR
 def rare_content_words(
     totals: DataFrame, stop_words: DataFrame, below: int = RARE_BELOW
 ) -> DataFrame:
-    """Rank all of a language's non-stop words that occur fewer than ``below`` times."""
-    return rank_words(rare_words(remove_stop_words(totals, stop_words), below), ["lang"])
+    """All of a language's non-stop words that occur fewer than ``below`` times."""
+    return rare_words(remove_stop_words(totals, stop_words), below)
 
 
 def top_pooled_words(counts: DataFrame, stop_words: DataFrame, k: int = TOP_WORDS) -> DataFrame:

@@ -15,7 +15,7 @@ from tallyglot.operators import files
 from tallyglot.plans import sql
 from tallyglot.plans.dataset import Dataset
 from tallyglot.sources import folders
-from tallyglot.sources.reports import read_numbered_report
+from tallyglot.sources.reports import read_ranked_report
 from tallyglot.sources.tables import write_table
 
 
@@ -25,7 +25,7 @@ def language_top_report(
     """Write a frequency report per book and a top ten per language; return the top-ten lines."""
     data = Dataset(spark, data_dir, output_dir)
     folder_reports.language_report(spark, data.unpack_corpus(), data.output, "top")
-    return read_numbered_report(spark, f"{data.output}/{RANKED}", "lang string")
+    return read_ranked_report(spark, f"{data.output}/{RANKED}", "lang string")
 
 
 LANGUAGE_TOP_REPORT_SQL = f"""{sql.FOLDERS}
@@ -39,7 +39,7 @@ def language_rare_report(
     """Write a frequency report per book and rank each language's words seen under ten times."""
     data = Dataset(spark, data_dir, output_dir)
     folder_reports.language_report(spark, data.unpack_corpus(), data.output, "rare")
-    return read_numbered_report(spark, f"{data.output}/{RANKED}", "lang string")
+    return read_ranked_report(spark, f"{data.output}/{RANKED}", "lang string")
 
 
 LANGUAGE_RARE_REPORT_SQL = f"""{sql.FOLDERS}
@@ -50,10 +50,10 @@ SELECT lang, pos, {sql.RANKED_LINE} AS line FROM {sql.ranked("content WHERE n <
 def language_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the per-book reports and both rankings from one count; return the rankings by mode."""
     data = Dataset(spark, data_dir, output_dir)
-    ReportRun(spark, data.unpack_corpus(), data.output).write(["book", "top", "rare"])
+    ReportRun(spark, data.unpack_corpus(), data.output).write(["book", "top", "rare"], afresh=True)
 
     def ranking(mode: str) -> DataFrame:
-        lines = read_numbered_report(spark, f"{data.output}/{mode}", "lang string")
+        lines = read_ranked_report(spark, f"{data.output}/{mode}", "lang string")
         entry = parse_ranked_line(F.col("line"))
         return lines.select(F.lit(mode).alias("mode"), "lang", "pos", *entry)
 
@@ -73,7 +73,7 @@ def pooled_corpus_report(
     """Count all files of all languages together; return the top ten under the pooled stop lists."""
     data = Dataset(spark, data_dir, output_dir)
     folder_reports.corpus_report(spark, data.unpack_corpus(), data.output)
-    return read_numbered_report(spark, f"{data.output}/{RANKED}")
+    return read_ranked_report(spark, f"{data.output}/{RANKED}")
 
 
 POOLED_CORPUS_REPORT_SQL = f"""{sql.FOLDERS},
@@ -90,7 +90,7 @@ def corpus_report(spark: SparkSession, data_dir: str, output_dir: str | None = N
     data = Dataset(spark, data_dir, output_dir)
     corpus = data.unpack_corpus()
     folder_reports.corpus_report(spark, corpus, data.output, extension=files.BOOK_EXTENSION)
-    lines = read_numbered_report(spark, f"{data.output}/{RANKED}")
+    lines = read_ranked_report(spark, f"{data.output}/{RANKED}")
     return lines.select("pos", *parse_ranked_line(F.col("line")))
 
 

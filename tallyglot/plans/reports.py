@@ -55,7 +55,7 @@ def write_ranked_report(
     path = f"{data.output}/language_top"
     ranked = top_content_words(data.totals(), data.stop_words())
     reports.write_ranked_report(ranked, path, ["lang"], single_file=True)
-    return reports.read_numbered_report(spark, path, "lang string")
+    return reports.read_ranked_report(spark, path, "lang string")
 
 
 WRITE_RANKED_REPORT_SQL = f"""{sql.LIBRARY}

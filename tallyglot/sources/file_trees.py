@@ -1,10 +1,11 @@
-"""Unpacking tables into folder trees, and listing such trees as tables.
+"""Unpacking tables into folder trees, and listing and reading such trees as tables.
 
 Spark's own writers choose the file names and its readers overlook empty files, so this work is done
 in the executors through Arrow's file systems. The task functions are nested so that they travel by
 value, and the package need not be installed on the executors.
 """
 
+import io
 import itertools
 import os
 import uuid
@@ -16,10 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyglot.runtime.filesystem import arrow_uri, make_folder
-from tallyglot.runtime.session import local_table
+from tallyglot.runtime.session import local_table, task_count
 
 # A path with an empty part, a "." or a ".." does not name a file of its own below the root.
 _ESCAPING_PATH = r"(?:\A|/)\.{0,2}(?:/|\z)"
+_FILES_PER_BATCH = 4096
+_TEXT_BYTES_PER_ROW = 1 << 20
 
 
 def unpack_files(files: DataFrame, root: str) -> None:
@@ -52,18 +55,25 @@ def list_language_folders(spark: SparkSession, root: str, languages: Sequence[st
     """``lang, file_name, size_bytes, modified_at`` of every file directly in a language folder."""
     uri = arrow_uri(spark, root)
 
+    def entries(filesystem, folder):
+        # Arrow only lists a folder whole, so it is streamed wherever the system can do that.
+        if filesystem.type_name != "local":
+            yield from filesystem.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+        elif os.path.isdir(folder):
+            with os.scandir(folder) as found:
+                yield from (filesystem.get_file_info(entry.path) for entry in found)
+
     def list_folders(batches):
         filesystem, base = fs.FileSystem.from_uri(uri)
         for batch in batches:
             for lang in batch["lang"].to_pylist():
-                selector = fs.FileSelector(f"{base}/{lang}", allow_not_found=True)
-                files = [
+                files = (
                     {"lang": lang, "name": info.base_name, "size": info.size, "ns": info.mtime_ns}
-                    for info in filesystem.get_file_info(selector)
+                    for info in entries(filesystem, f"{base}/{lang}")
                     if info.is_file
-                ]
-                if files:
-                    yield pa.RecordBatch.from_pylist(files)
+                )
+                while some := list(itertools.islice(files, _FILES_PER_BATCH)):
+                    yield pa.RecordBatch.from_pylist(some)
 
     folders = _language_rows(spark, languages).repartition(max(len(languages), 1), "lang")
     listed = folders.mapInArrow(list_folders, "lang string, name string, size bigint, ns bigint")
@@ -75,6 +85,35 @@ def list_language_folders(spark: SparkSession, root: str, languages: Sequence[st
     )
 
 
+def read_listed_files(files: DataFrame, root: str, split_bytes: int = 64 << 20) -> DataFrame:
+    """``lang, file_name, text`` of just the listed files, with many whole lines in each ``text``.
+
+    ``files`` has ``lang, file_name, size_bytes``. A large file is shared among tasks, each taking
+    the lines that start in its ``split_bytes``.
+    """
+    uri = arrow_uri(files.sparkSession, root)
+
+    def read(batches):
+        filesystem, base = fs.FileSystem.from_uri(uri)
+        splits = (row.values() for batch in batches for row in batch.to_pylist())
+        for lang, name, start in splits:
+            with io.BufferedReader(filesystem.open_input_file(f"{base}/{lang}/{name}")) as stream:
+                if start:
+                    stream.seek(start - 1)
+                    stream.readline()
+                while (left := start + split_bytes - stream.tell()) > 0:
+                    text = stream.read(min(left, _TEXT_BYTES_PER_ROW) - 1) + stream.readline()
+                    if not text:
+                        break
+                    yield pa.record_batch({"lang": [lang], "file_name": [name], "text": [text]})
+
+    starts = F.explode(F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(split_bytes)))
+    splits = files.where("size_bytes > 0").select("lang", "file_name", starts.alias("start"))
+    spread = splits.repartition(task_count(files.sparkSession), *splits.columns)
+    raw = spread.mapInArrow(read, "lang string, file_name string, text binary")
+    return raw.withColumn("text", F.make_valid_utf8(F.col("text").cast("string")))
+
+
 def _write_pieces(pieces: DataFrame, root: str) -> None:
     """Write adjacent rows with equal ``file_path`` as one file.
 

@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from tallyglot.runtime.filesystem import list_names
 
-_WRITTEN_BY_SPARK = re.compile(r"part-|\w+=|_SUCCESS|_temporary|_started_|_committed_|\.spark-")
+LONG_NAMES = "_long_names"
+_WRITTEN_BY_SPARK = re.compile(
+    rf"part-|\w+=|_SUCCESS|_temporary|_started_|_committed_|\.spark-|{LONG_NAMES}"
+)
 
 
 def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:

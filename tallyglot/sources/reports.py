@@ -3,6 +3,9 @@
 A report is a folder of UTF-8 part files whose name order is the report's order. With ``keys``,
 there is one report per group, in folders such as ``lang=English/file_name=a.txt``. A report is
 written by many tasks unless ``single_file`` asks for exactly one file.
+
+A ``file_name`` too long for a folder name is replaced by its beginning and a digest. The Parquet
+table ``_long_names`` beside the reports lists the full names.
 """
 
 from collections.abc import Sequence
@@ -11,12 +14,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyglot.functions.report_lines import frequency_line, ranked_line
-from tallyglot.operators.ordering import number_runs
+from tallyglot.functions.report_lines import frequency_line, parse_rank, ranked_line
+from tallyglot.operators.joins import attach
+from tallyglot.operators.ordering import number_runs, numbered_in_order
 from tallyglot.operators.ranking import by_frequency
 from tallyglot.runtime.filesystem import PLAIN_LOCAL_FILES, exists, list_names, literal_path
 from tallyglot.runtime.session import batched_listing, session_settings, task_count
-from tallyglot.sources.outputs import replacing_writer, restore_empty_keys
+from tallyglot.sources.outputs import LONG_NAMES, replacing_writer, restore_empty_keys
+
+_MAX_NAME_BYTES = 255 - len("file_name=")
+# The characters that Spark writes as three bytes in a folder name.
+_ESCAPED_IN_FOLDERS = r"""[\x00-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
 
 
 def write_frequency_report(
@@ -30,10 +38,27 @@ def write_frequency_report(
     """Write ``word : n`` lines from the most to the least frequent word.
 
     All earlier reports at ``path`` are replaced, or with ``keep_others`` only those of the groups
-    that occur in ``counts``.
+    that occur in ``counts``. Counts by ``file_name`` are read twice and should be stored.
     """
-    lines = _arrange(counts, keys, by_frequency(), single_file).select(*keys, frequency_line())
+    rows = counts.withColumn("file_name", _folder_name()) if "file_name" in keys else counts
+    lines = _arrange(rows, keys, by_frequency(), single_file).select(*keys, frequency_line())
     write_lines(lines, path, keys, keep_others=keep_others)
+    if "file_name" in keys:
+        _record_long_names(counts, path)
+
+
+def empty_book_reports(files: DataFrame, path: str) -> None:
+    """Make the report of each ``lang, file_name`` an empty file, and leave all others alone."""
+    blanks = files.select("lang", _folder_name().alias("file_name"), F.lit(None).cast("string"))
+    writer = replacing_writer(blanks, path).options(**PLAIN_LOCAL_FILES, extension="txt")
+    # Unlike the text format, CSV writes no line break for a row that is a single null.
+    writer.option("partitionOverwriteMode", "dynamic").partitionBy("lang", "file_name").csv(path)
+
+
+def write_ranking(counts: DataFrame, path: str, keys: Sequence[str] = ()) -> None:
+    """Rank all words and write them like ``write_ranked_report``, with one sort for both."""
+    with numbered_in_order(counts, keys, by_frequency()) as ranked:
+        write_lines(ranked.select(*keys, ranked_line()), path, keys)
 
 
 def write_ranked_report(
@@ -76,12 +101,41 @@ def read_numbered_report(spark: SparkSession, path: str, key_schema: str = "") -
     return number_runs(lines, keys, file_split()).select(*keys, "pos", "line")
 
 
+def read_ranked_report(spark: SparkSession, path: str, key_schema: str = "") -> DataFrame:
+    """``read_numbered_report`` for ranked lines, which state their own place."""
+    lines = read_report(spark, path, key_schema)
+    return lines.select(*lines.columns[:-1], parse_rank(F.col("line")), "line")
+
+
+def with_full_names(rows: DataFrame, path: str) -> DataFrame:
+    """Restore each ``file_name`` that the reports at ``path`` had to shorten."""
+    spark, table = rows.sparkSession, f"{path}/{LONG_NAMES}"
+    if not exists(spark, table):
+        return rows
+    named = attach(rows, spark.read.parquet(literal_path(table)), ["file_name"], how="left")
+    return named.withColumn("file_name", F.coalesce("full_name", "file_name")).select(*rows.columns)
+
+
 def file_split() -> Column:
     """The piece of a file that a row of ``read_report`` came from; pieces sort in report order."""
     name = F.col("_metadata.file_name")
     return F.struct(F.length(name), name, F.col("_metadata.file_block_start"))
 
 
+def _folder_name() -> Column:
+    name, size = F.col("file_name"), F.octet_length("file_name")
+    escaped_size = size + 2 * F.regexp_count(name, F.lit(_ESCAPED_IN_FOLDERS))
+    fits = (3 * size <= _MAX_NAME_BYTES) | (escaped_size <= _MAX_NAME_BYTES)
+    return F.when(fits, name).otherwise(F.concat_ws("~", name.substr(1, 40), F.sha2(name, 256)))
+
+
+def _record_long_names(counts: DataFrame, path: str) -> None:
+    names = counts.select("file_name").distinct().select(_folder_name(), "file_name")
+    shortened = names.toDF("file_name", "full_name").where("file_name != full_name")
+    if not shortened.isEmpty():
+        shortened.write.mode("append").parquet(f"{path}/{LONG_NAMES}")
+
+
 def _arrange(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], single_file: bool
 ) -> DataFrame:

@@ -9,10 +9,14 @@ from tallyglot.jobs import refresh_reports
 from tallyglot.jobs.folder_reports import Corpus, combine_corpus
 from tallyglot.jobs.resumable_reports import KINDS, ReportRun
 from tallyglot.jobs.stored_counts import TOTALS
+from tallyglot.plans.folders import language_report
+from tallyglot.runtime.scratch import materialize
 from tallyglot.runtime.session import local_table
 from tallyglot.sources import reports
+from tallyglot.sources.file_trees import list_language_folders, read_listed_files
 from tallyglot.sources.folders import scan_corpus, scan_stop_lists
 from tallyglot.sources.store import Store
+from tallyglot.streaming.book_counts import track_folder_counts
 from tests.support.frames import report_lines, rows_of, write_files
 
 LANGUAGES = ["English", "German", "French", "Ukrainian", "Spanish", "Italian", "Dutch"]
@@ -167,6 +171,45 @@ def test_a_restart_keeps_finished_reports_and_redoes_the_interrupted_one(spark,
         run(root, "all", "--words", "3")
 
 
+def test_starting_afresh_leaves_nothing_of_the_earlier_run(root):
+    run(root, "all")
+    (root / "books/German/c.txt").unlink()
+    write_files(root, {"books/English/a.txt": "new new new", "stop/English.txt": "dog"})
+    run(root, "all", "--afresh", "--words", "2", "--kinds", "top")
+
+    assert not list((root / "out").rglob("lang=German"))
+    assert report_lines(root / "out/top/lang=English") == ranking("new:3 cat:1")
+    assert report_lines(root / "out/pooled") == ranking("new:3 кіт:2")
+    assert report_lines(root / "out/book/lang=English/file_name=a.txt") == ["new : 3"]
+
+
+def test_the_language_report_runs_twice_into_one_folder(spark, awkward_dir, tmp_path):
+    first = rows_of(language_report(spark, awkward_dir, str(tmp_path)))
+    assert rows_of(language_report(spark, awkward_dir, str(tmp_path))) == first
+
+
+def test_books_with_the_longest_possible_names_get_their_reports(spark, root):
+    names = [f"{'я' * 125}{end}.txt" for end in "ab"] + ["'" * 251 + ".txt", "x" * 241 + ".txt"]
+    write_files(root, {f"books/Dutch/{name}": "kat " * n for n, name in enumerate(names, 1)})
+    run(root, "top")
+    assert len(report_folders(root / "out/frequency/lang=Dutch")) == len(names)
+    assert report_lines(root / f"out/frequency/lang=Dutch/file_name={names[3]}") == ["kat : 4"]
+    run(root, "refresh")
+    summary = refresh_reports.refresh_summary(spark, f"{root}/out")
+    first_lines = dict(summary.select("file_path", "first_line").collect())
+    assert [first_lines[f"Dutch/{name}"] for name in names] == [f"kat : {n}" for n in range(1, 5)]
+
+
+@pytest.mark.parametrize("split_bytes", [1, 4, 1000])
+def test_listed_files_are_read_once_over_all_splits(spark, tmp_path, split_bytes):
+    text = "één\n\nab\r\na much longer line\nend"
+    write_files(tmp_path, {"Dutch/a.txt": text, "Dutch/empty.txt": ""})
+    files = list_language_folders(spark, str(tmp_path), ["Dutch"])
+    chunks = read_listed_files(files, str(tmp_path), split_bytes).collect()
+    lines = [line for chunk in chunks for line in chunk.text.splitlines(keepends=True)]
+    assert sorted(lines) == sorted(text.splitlines(keepends=True))
+
+
 def rewrite_unnoticed(path):
     """Change a file's words but not its size or time, which shows whether it is read again."""
     before = path.stat()
@@ -174,13 +217,17 @@ def rewrite_unnoticed(path):
     os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
 
 
-@pytest.mark.parametrize("max_named_files", [refresh_reports.MAX_NAMED_FILES, 0])
-def test_refresh_reads_and_writes_only_what_changed(root, monkeypatch, max_named_files):
-    monkeypatch.setattr(refresh_reports, "MAX_NAMED_FILES", max_named_files)
+def test_refresh_opens_and_writes_only_what_changed(root, monkeypatch):
+    def list_then_lock_out(*arguments):
+        listing = materialize(list_language_folders(*arguments))
+        for unchanged in ("English/a.txt", "Ukrainian/d.txt"):
+            (root / "books" / unchanged).unlink()
+        return listing
+
     english = root / "out/frequency/lang=English"
     run(root, "refresh")
     untouched = list((english / "file_name=a.txt").glob("part-*"))
-    rewrite_unnoticed(root / "books/English/a.txt")
+    monkeypatch.setattr(refresh_reports, "list_language_folders", list_then_lock_out)
     write_files(root, {"books/English/new.txt": "new", "books/German/c.txt": "neu neu"})
     os.utime(root / "books/German/c.txt", (1_000, 1_000))
     run(root, "refresh")
@@ -211,6 +258,18 @@ def test_refresh_leaves_no_report_of_a_removed_or_emptied_book(spark, root):
     ]
 
 
+def test_refresh_can_drop_a_book_without_touching_any_other_report(spark, root):
+    run(root, "refresh")
+    others = set((root / "out/frequency/lang=English").rglob("part-*"))
+    (root / "books/German/c.txt").unlink()
+    run(root, "refresh", "--leave-empty")
+
+    assert set((root / "out/frequency/lang=English").rglob("part-*")) == others
+    assert report_lines(root / "out/frequency/lang=German/file_name=c.txt") == []
+    summary = refresh_reports.refresh_summary(spark, f"{root}/out")
+    assert ("German/c.txt", "dropped", 0, None) in rows_of(summary)
+
+
 def test_refresh_recovers_from_a_stop_before_the_reports_were_written(root, monkeypatch):
     def crash(*args, **kwargs):
         raise RuntimeError("executor lost")
@@ -234,6 +293,14 @@ def test_watching_counts_each_file_once_however_old(spark, root):
     assert rows_of(totals) == [("Dutch", "kat", 1, 1), ("English", "cat", 5, 3)]
 
 
+def test_a_backlog_of_files_is_worked_through_in_several_batches(spark, root):
+    query = track_folder_counts(spark, f"{root}/books", f"{root}/out", LANGUAGES, files_per_batch=4)
+    query.awaitTermination()
+    store = Store(spark, f"{root}/out")
+    assert store.batch_id >= 2
+    assert rows_of(store.read(TOTALS).where("word = 'cat'")) == [("English", "cat", 3, 2)]
+
+
 def test_table_command_ranks_any_table_of_texts(spark, root, tmp_path):
     texts = local_table(spark, "tongue string, body string", [("German", "die Katze"), (None, "x")])
     texts.write.parquet(f"{tmp_path}/texts")
