@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyglot.operators import sketches
+from tallyglot.operators import similarity, sketches
 from tallyglot.operators.similarity import nearest_neighbors
 from tallyglot.operators.stop_lists import stop_words_from
 from tallyglot.plans import estimates
@@ -132,6 +132,24 @@ def test_the_search_widens_until_it_is_good_enough(spark):
     assert_good_neighbors(rows_of(found.select("item", "other", "cosine")), vectors, 2, 1 - 1e-8)
 
 
+@pytest.mark.parametrize("jitter", [0, 0.01])
+def test_items_that_lead_no_feature_are_found_by_widening_for_them_alone(spark, monkeypatch, jitter):
+    vectors = {item: {no: 1 + jitter * item * no for no in range(6)} for item in range(20)}
+    vectors |= {item: {item % 6: 1.0, item: 1.0} for item in range(20, 80)}
+    vectors |= {item: {item: 1.0} for item in range(80, 2000)}
+    entries = [("x", item, *entry) for item, vector in vectors.items() for entry in vector.items()]
+    searched, search = [], similarity._search
+
+    def counting(pending, *arguments):
+        searched.append(pending.count())
+        return search(pending, *arguments)
+
+    monkeypatch.setattr(similarity, "_search", counting)
+    found = nearest_neighbors(local_table(spark, VECTORS, entries), k=5, leaders=10)
+    assert_good_neighbors(rows_of(found.select("item", "other", "cosine")), vectors, 5, 0.9)
+    assert sum(searched[1:]) <= (80 if jitter else 0)
+
+
 def test_each_of_many_identical_items_gets_its_neighbors(shuffling_spark):
     entries = [("x", item, feature, 1.0) for item in range(3000) for feature in range(3)]
     found = nearest_neighbors(local_table(shuffling_spark, VECTORS, entries), k=2)
