@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from tallyglot.functions.arithmetic import sum_where
 from tallyglot.functions.vectors import norm, weighted_sum
-from tallyglot.operators.joins import attach
+from tallyglot.operators.joins import RepeatedJoin, attach
 from tallyglot.operators.library import BOOK
 from tallyglot.operators.ordering import top_rows
-from tallyglot.runtime.scratch import materialize
+from tallyglot.runtime.scratch import materialize, release
 
 # Squared distances that differ by less than this differ only by floating-point error.
 _NOISE = 1e-12
@@ -47,20 +47,26 @@ def cluster_books(
     seeds = top_rows(books, ["lang"], [F.desc("tokens"), F.asc("book_id")], k)
     by_id = Window.partitionBy("lang").orderBy("book_id")
     members = materialize(seeds.withColumn("cluster_no", F.row_number().over(by_id) - 1))
-    distances = _squared_distances(book_counts, _means(book_counts, members, k), k)
 
     closest = F.array_min("distances")
     is_closest = F.transform("distances", lambda distance: distance <= closest + _NOISE)
     nearest = (F.array_position(is_closest, True) - 1).cast("int").alias("cluster_no")
     own = F.col("distances")[F.col("cluster_no")]
-    for _ in range(max(max_iterations, 1)):
-        members = distances.select(*BOOK, "norm", nearest)
-        means = _means(book_counts, members, k)
-        distances = _squared_distances(book_counts, means, k)
-        placed = distances.join(members.select("book_id", "cluster_no"), "book_id")
-        current, possible = placed.agg(F.sum(own), F.sum(closest)).first()
-        if not current or current - possible <= tolerance * current:
-            break
+    with (
+        RepeatedJoin(book_counts, ["book_id"], spread_by=["word"]) as by_book,
+        RepeatedJoin(book_counts, ["lang", "word"], spread_by=["book_id"]) as by_word,
+    ):
+        means = _means(by_book, members, k)
+        distances, stored = _squared_distances(by_word, means, k), [members]
+        for _ in range(max(max_iterations, 1)):
+            release(means, *stored)
+            members, stored = distances.select(*BOOK, "norm", nearest), [distances]
+            means = _means(by_book, members, k)
+            distances = _squared_distances(by_word, means, k)
+            placed = distances.join(members.select("book_id", "cluster_no"), "book_id")
+            current, possible = placed.agg(F.sum(own), F.sum(closest)).first()
+            if not current or current - possible <= tolerance * current:
+                break
 
     weights = means.select("lang", F.posexplode("means").alias("cluster_no", "weight"), "word")
     return Clustering(
@@ -74,12 +80,12 @@ def _sizes(members: DataFrame) -> DataFrame:
     return members.groupBy("lang", "cluster_no").agg(F.count("*").alias("n_books"))
 
 
-def _means(book_counts: DataFrame, members: DataFrame, k: int) -> DataFrame:
+def _means(counts: RepeatedJoin, members: DataFrame, k: int) -> DataFrame:
     sized = attach(members, _sizes(members), ["lang", "cluster_no"], spread_by=["book_id"])
     divisors = sized.select(
         "book_id", "cluster_no", (F.col("norm") * F.col("n_books")).alias("divisor")
     )
-    shares = attach(book_counts, divisors, ["book_id"], spread_by=["word"])
+    shares = counts.attach(divisors)
     means = F.array(*(sum_where(F.col("cluster_no") == no, "share") for no in range(k)))
     return materialize(
         shares.withColumn("share", F.col("n") / F.col("divisor"))
@@ -88,7 +94,7 @@ def _means(book_counts: DataFrame, members: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _squared_distances(book_counts: DataFrame, means: DataFrame, k: int) -> DataFrame:
+def _squared_distances(counts: RepeatedJoin, means: DataFrame, k: int) -> DataFrame:
     """Each book's ``norm`` and squared ``distances`` to the means, null for an empty cluster."""
 
     def squared_distance(dot: Column, length: Column) -> Column:
@@ -98,7 +104,7 @@ def _squared_distances(book_counts: DataFrame, means: DataFrame, k: int) -> Data
     squares = [F.sum(F.col("means")[no] ** 2) for no in range(k)]
     lengths = means.groupBy("lang").agg(F.array(*squares).alias("lengths"))
     dots = (
-        attach(book_counts, means, ["lang", "word"], how="left")
+        counts.attach(means, how="left")
         .groupBy(*BOOK)
         .agg(norm("n").alias("norm"), weighted_sum("means", "n", k).alias("dots"))
     )

@@ -6,6 +6,7 @@ fitted in the same Spark jobs, and both factors stay distributed tables with a `
 per book or word. Only a k-by-k matrix per language is inverted locally.
 """
 
+import warnings
 from collections import defaultdict
 from dataclasses import dataclass
 
@@ -14,11 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyglot.functions.vectors import array_sum, dot, norm, weighted_sum
-from tallyglot.operators.joins import attach
+from tallyglot.operators.joins import RepeatedJoin, attach
 from tallyglot.operators.library import BOOK
 from tallyglot.operators.ordering import top_rows
 from tallyglot.operators.vocabulary import word_spread
-from tallyglot.runtime.scratch import materialize
+from tallyglot.runtime.scratch import materialize, release
 from tallyglot.runtime.session import local_table
 
 
@@ -35,20 +36,45 @@ class Topics:
 
 
 def learn_topics(
-    book_counts: DataFrame, k: int = 8, leading_words: int = 10, iterations: int = 8, seed: int = 0
+    book_counts: DataFrame,
+    k: int = 8,
+    leading_words: int = 10,
+    tolerance: float = 0.01,
+    max_iterations: int = 100,
+    seed: int = 0,
 ) -> Topics:
-    """Fit up to ``k`` topics per language to stored counts without stop words.
+    """Fit up to ``k`` topics per language to every word of stored counts without stop words.
 
-    A topic that explains nothing is left out, and a book that resembles no topic gets an even mix.
+    The fit ends once no language's explained sum of squares grows by more than the share
+    ``tolerance``, and warns if that takes over ``max_iterations``. A topic that explains nothing is
+    left out.
     """
     cells = _weighted_cells(book_counts)
-    books = book_counts.select(*BOOK).distinct()
     draws = [F.xxhash64("book_id", F.lit(seed), F.lit(no)) / 2.0**64 + 0.5 for no in range(k)]
-    books = by_book = materialize(books.withColumn("loadings", F.array(*draws)))
-    for _ in range(max(iterations, 1)):
-        with_books = attach(cells, by_book.drop("lang"), ["book_id"], spread_by=["word"])
-        by_word = _least_squares(with_books, by_book, "word", k)
-        by_book = _least_squares(attach(cells, by_word, ["lang", "word"]), by_word, "book_id", k)
+    by_book = materialize(cells.select(*BOOK).distinct().withColumn("loadings", F.array(*draws)))
+    (book_grams, _), best, stored = _moments(by_book, k), defaultdict(float), [by_book]
+    with (
+        RepeatedJoin(cells, ["book_id"], spread_by=["word"]) as rows,
+        RepeatedJoin(cells, ["lang", "word"], spread_by=["book_id"]) as columns,
+    ):
+        for _ in range(max(max_iterations, 1)):
+            with_books = rows.attach(by_book.select("book_id", "loadings"))
+            by_word = materialize(_least_squares(with_books, book_grams, "word", k).drop("match"))
+            word_grams, _ = _moments(by_word, k)
+            by_book = materialize(_least_squares(columns.attach(by_word), word_grams, "book_id", k))
+            book_grams, matches = _moments(by_book, k)
+            release(*stored)
+            stored = [by_word, by_book]
+            # What the product of both factors explains when it is scaled at its best.
+            explained = {
+                lang: match**2 / (book_grams[lang] * word_grams[lang]).sum()
+                for lang, match in matches.items()
+            }
+            if all(now <= (1 + tolerance) * best[lang] for lang, now in explained.items()):
+                break
+            best.update({lang: max(now, best[lang]) for lang, now in explained.items()})
+        else:
+            warnings.warn(f"the topics had not converged after {max_iterations} iterations")
 
     loadings = by_word.select("lang", "word", F.posexplode("loadings").alias("topic_no", "loading"))
     heaviest = [F.desc("loading"), F.asc("word")]
@@ -56,8 +82,7 @@ def learn_topics(
     masses = by_word.groupBy("lang").agg(weighted_sum("loadings", F.lit(1.0), k).alias("masses"))
     weight = (F.col("loading") / F.col("masses")[F.col("topic_no")]).alias("weight")
     words = attach(leading, masses, ["lang"]).select("lang", "topic_no", "pos", "word", weight)
-    every_book = books.drop("loadings").join(by_book.drop("lang"), "book_id", "left")
-    return Topics(words, _mixes(attach(every_book, masses, ["lang"], spread_by=["book_id"])))
+    return Topics(words, _mixes(attach(by_book, masses, ["lang"], spread_by=["book_id"])))
 
 
 def label_mixes(topics: Topics) -> DataFrame:
@@ -69,14 +94,9 @@ def label_mixes(topics: Topics) -> DataFrame:
 
 
 def _weighted_cells(book_counts: DataFrame) -> DataFrame:
-    """Damped counts times inverse book frequency, scaled so that a long book weighs no more.
-
-    A word says something about topics only if it recurs in three books, or fewer in a language
-    with few books.
-    """
-    recurring = F.col("n_books") >= F.least(F.lit(3), F.col("lang_books") / 10)
+    """Damped counts times inverse book frequency, scaled so that a long book weighs no more."""
     idf = F.log((F.col("lang_books") + 1) / F.col("n_books")).alias("idf")
-    words = word_spread(book_counts).where(recurring).select("lang", "word", idf)
+    words = word_spread(book_counts).select("lang", "word", idf)
     value = (F.log1p("n") * F.col("idf")).alias("value")
     cells = materialize(attach(book_counts, words, ["lang", "word"]).select(*BOOK, "word", value))
     norms = cells.groupBy("book_id").agg(norm("value").alias("norm"))
@@ -84,35 +104,41 @@ def _weighted_cells(book_counts: DataFrame) -> DataFrame:
     return materialize(scaled.select(*BOOK, "word", F.expr("value / norm AS value")))
 
 
-def _least_squares(cells: DataFrame, fixed: DataFrame, key: str, k: int) -> DataFrame:
-    """The best ``loadings`` per ``key``, given ``cells`` joined with the ``fixed`` factor."""
+def _least_squares(cells: DataFrame, grams: dict[str, np.ndarray], key: str, k: int) -> DataFrame:
+    """The best ``loadings`` per ``key``, given ``cells`` joined with the factor that has ``grams``.
+
+    ``match`` is the inner product of the key's cells with their approximation.
+    """
     products = cells.groupBy("lang", key).agg(weighted_sum("loadings", "value", k).alias("product"))
+    rows = [(lang, np.linalg.pinv(gram, rcond=1e-10).tolist()) for lang, gram in grams.items()]
+    inverses = local_table(cells.sparkSession, "lang string, inverse array<array<double>>", rows)
 
     def loading(inverse_row: Column) -> Column:
         return F.greatest(dot(inverse_row, "product"), F.lit(0.0))
 
-    solvable = attach(products, _inverse_grams(fixed, k), ["lang"], spread_by=[key])
-    loadings = F.transform("inverse", loading).alias("loadings")
-    return materialize(solvable.select("lang", key, loadings))
+    return (
+        attach(products, inverses, ["lang"], spread_by=[key])
+        .withColumn("loadings", F.transform("inverse", loading))
+        .select("lang", key, "loadings", dot("loadings", "product").alias("match"))
+    )
 
 
-def _inverse_grams(factor: DataFrame, k: int) -> DataFrame:
+def _moments(factor: DataFrame, k: int) -> tuple[dict[str, np.ndarray], dict[str, float]]:
+    """Per language, the factor's k-by-k Gram matrix and the sum of its ``match``, if it has one."""
+    match = F.col("match") if "match" in factor.columns else F.lit(0.0)
     rows = (
-        factor.select("lang", "loadings", F.posexplode("loadings").alias("no", "loading"))
+        factor.select("*", F.posexplode("loadings").alias("no", "loading"))
         .groupBy("lang", "no")
-        .agg(weighted_sum("loadings", "loading", k))
+        .agg(weighted_sum("loadings", "loading", k), F.sum(match))
     )
-    grams = defaultdict(lambda: np.zeros((k, k)))
-    for lang, no, products in rows.collect():
-        grams[lang][no] = products
-    inverses = [(lang, np.linalg.pinv(gram, rcond=1e-10).tolist()) for lang, gram in grams.items()]
-    return local_table(factor.sparkSession, "lang string, inverse array<array<double>>", inverses)
+    grams, matches = defaultdict(lambda: np.zeros((k, k))), {}
+    for lang, no, products, total in rows.collect():
+        grams[lang][no], matches[lang] = products, total
+    return grams, matches
 
 
 def _mixes(books: DataFrame) -> DataFrame:
-    explained = F.zip_with("loadings", "masses", lambda loading, mass: loading * mass)
-    evenly = F.transform("masses", lambda mass: F.signum(mass))
-    parts = F.when(array_sum(explained) > 0, explained).otherwise(evenly)
+    parts = F.zip_with("loadings", "masses", lambda loading, mass: loading * mass)
     topics = books.withColumn("whole", array_sum(parts)).select(
         *BOOK, "whole", F.posexplode(parts).alias("topic_no", "part")
     )

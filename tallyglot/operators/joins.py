@@ -1,7 +1,9 @@
 """Joins that broadcast only after checking a size, and that withstand hot keys beyond it."""
 
 from collections.abc import Sequence
+from typing import Self
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,15 +72,47 @@ def attach(
     if fits_broadcast(lookup) or fits_broadcast(lookup := materialize(lookup)):
         return facts.join(F.broadcast(lookup), keys, how)
 
-    tasks = task_count(facts.sparkSession)
-    key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
-    hot = _heavy_values(facts, key_hash, 1 / (2 * tasks)) if spread_by else []
-    if not hot:
+    salts = _salts_per_key(facts, keys) if spread_by else None
+    if salts is None:
         return facts.join(lookup, keys, how)
-    salts = F.when(key_hash.isin(hot), tasks).otherwise(1).cast("long")
-    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return _salted_join(_salted(facts, spread_by, salts), lookup, keys, salts, how)
+
+
+class RepeatedJoin:
+    """``attach`` for iterations that join the same stored ``facts`` to one lookup after another.
+
+    The first lookup that is too large to broadcast has the facts salted, shuffled, sorted and cached
+    on disk, and from then on only lookups are shuffled. A lost part of that cache is computed again.
+    Use it in a ``with`` block, which frees the cache.
+    """
+
+    def __init__(self, facts: DataFrame, keys: Sequence[str], spread_by: Sequence[str]):
+        self._facts, self._keys, self._spread_by = facts, finest_first(keys), spread_by
+        self._arranged = self._salts = None
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error) -> None:
+        if self._arranged is not None:
+            self._arranged.unpersist()
+
+    def attach(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """The facts joined to ``lookup``, which has one row per key."""
+        if fits_broadcast(lookup) or fits_broadcast(lookup := materialize(lookup)):
+            return self._facts.join(F.broadcast(lookup), self._keys, how)
+        if self._arranged is None:
+            salts, layout = _salts_per_key(self._facts, self._keys), [*self._keys, "_salt"]
+            self._salts = F.lit(1).cast("long") if salts is None else salts
+            self._arranged = (
+                _salted(self._facts, self._spread_by, self._salts)
+                .repartition(task_count(lookup.sparkSession), *layout)
+                .sortWithinPartitions(*layout)
+                .persist(StorageLevel.DISK_ONLY)
+            )
+            # Spark relies on the layout of a cache only once that is filled.
+            self._arranged.count()
+        return _salted_join(self._arranged, lookup, self._keys, self._salts, how)
 
 
 def both_ways(pairs: DataFrame, first: str, second: str) -> DataFrame:
@@ -89,6 +123,25 @@ def both_ways(pairs: DataFrame, first: str, second: str) -> DataFrame:
     return pairs.select(*others, F.inline(F.array(forward, backward)))
 
 
+def _salts_per_key(facts: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Over how many tasks to spread a row's key, or ``None`` if no key is hot."""
+    tasks = task_count(facts.sparkSession)
+    key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
+    hot = _heavy_values(facts, key_hash, 1 / (2 * tasks))
+    return F.when(key_hash.isin(hot), tasks).otherwise(1).cast("long") if hot else None
+
+
+def _salted(facts: DataFrame, spread_by: Sequence[str], salts: Column) -> DataFrame:
+    return facts.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
+
+
+def _salted_join(
+    salted: DataFrame, lookup: DataFrame, keys: Sequence[str], salts: Column, how: str
+) -> DataFrame:
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def _heavy_values(rows: DataFrame, value: Column, min_share: float) -> list[int]:
     """The commonest values that hold over ``min_share`` of the rows, from a fixed-size sketch."""
     sketch = F.expr(f"approx_top_k(value, {MAX_HOT_KEYS})")

@@ -12,6 +12,7 @@ from tallyglot.models.stop_word_classifier import StopWordModel, word_features
 from tallyglot.models.topics import learn_topics
 from tallyglot.models.zipf import fit_zipf_exponents
 from tallyglot.operators.stop_lists import stop_words_from
+from tallyglot.runtime.scratch import materialize
 from tallyglot.runtime.session import local_table
 from tests.support import plain
 from tests.support.frames import BOOK_COUNTS, LINES, rows_of
@@ -170,7 +171,15 @@ def test_topics_recover_planted_themes(spark):
     assert all(leading[row.topic_no] == set(THEMES[row.book_id % 3]) for row in dominant)
 
 
-@with_run("book_topics", on=["awkward", "empty"])
+def test_even_a_word_of_a_single_book_enters_the_topics(spark):
+    rows = [("x", no, word, 1) for no in range(40) for word in (f"only{no}", f"half{no % 2}")]
+    topics = learn_topics(local_table(spark, BOOK_COUNTS, rows), k=2, leading_words=50)
+    assert {row.word for row in topics.words.collect()} == {row[2] for row in rows}
+    with pytest.warns(UserWarning, match="not converged"):
+        learn_topics(local_table(spark, BOOK_COUNTS, rows), k=2, max_iterations=1)
+
+
+@with_run("book_topics")
 def test_every_book_with_content_gets_a_whole_mix_of_topics(run, library):
     shares = defaultdict(float)
     for book_id, lang, _, share, leading_words in run.rows:
@@ -197,6 +206,17 @@ def test_words_of_one_theme_are_each_others_neighbors(spark):
     assert all(row.word[:-1] == row.neighbor[:-1] for row in neighbors)
 
 
+def test_a_word_seen_twenty_times_gets_neighbors_in_a_large_language(spark):
+    lines = spark.range(600).selectExpr(
+        "'x' AS lang",
+        "id AS book_id",
+        "0L AS line_no",
+        "if(id < 40, concat('tall ', if(id < 20, 'mast', 'tree')), repeat('sea air ', 400)) AS text",
+    )
+    vectors = materialize(word_vectors.learn_word_vectors(lines, stop_words_from(spark, {})))
+    assert ("mast", "tree") in rows_of(word_vectors.similar_words(vectors).select("word", "neighbor"))
+
+
 @with_run("word_neighbors", on=["sample"])
 def test_frequent_words_get_neighbors_by_their_stored_vectors(spark, run, library):
     vectors = defaultdict(dict)
