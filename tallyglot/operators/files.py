@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyglot.functions import paths
-from tallyglot.functions.text import decode_utf8, has_letter, split_lines, words
+from tallyglot.functions.text import decode_utf8, has_letter, split_lines, tokens
 
 BOOK_EXTENSION = "txt"
 LISTING_EXTENSION = "ini"
@@ -60,13 +60,22 @@ def audit_files(files: DataFrame, languages: Sequence[str]) -> DataFrame:
 
 def catalog_books(files: DataFrame, languages: Sequence[str]) -> DataFrame:
     """Title, author and copy number from each book's file name, with its size in words."""
-    books = folder_texts(files, languages).withColumn("words", words("text"))
-    return books.select(
+    lines = F.explode_outer(split_lines("text")).alias("line")
+    sizes = (
+        folder_texts(files, languages)
+        .select("file_path", lines)
+        .select("file_path", F.explode_outer(tokens("line")).alias("token"))
+        .groupBy("file_path", F.lower("token").alias("word"))
+        .agg(F.count("token").alias("n"))
+        .groupBy("file_path")
+        .agg(F.sum("n").alias("tokens"), F.count("word").alias("distinct_words"))
+    )
+    return sizes.select(
         "file_path",
-        "lang",
-        *paths.book_name_parts(F.col("file_name")),
-        F.size("words").cast("long").alias("tokens"),
-        F.size(F.array_distinct("words")).cast("long").alias("distinct_words"),
+        paths.folder_name("file_path").alias("lang"),
+        *paths.book_name_parts(paths.file_name("file_path")),
+        "tokens",
+        "distinct_words",
     )
 
 

@@ -4,13 +4,13 @@ import itertools
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyglot.functions.arithmetic import ceil_div
-from tallyglot.functions.text import tokens
-from tallyglot.operators.joins import attach, both_ways
-from tallyglot.runtime.scratch import materialize
+from tallyglot.functions.text import words
+from tallyglot.operators.joins import attach, both_ways, fits_broadcast
+from tallyglot.runtime.scratch import materialize, release
 
 # The most edges that one task holds in memory while it looks for components.
 EDGES_PER_CHUNK = 2_000_000
@@ -85,15 +85,11 @@ def _merge_within_tasks(edges: DataFrame, seed: int, chunk_edges: int) -> DataFr
 
 def neighbor_links(lines: DataFrame, stop_words: DataFrame) -> DataFrame:
     """How often two different words are adjacent in a line once its stop words are dropped."""
-    placed = lines.select(
-        "lang", "book_id", "line_no", F.posexplode(tokens("text")).alias("place", "token")
-    ).withColumn("word", F.lower("token"))
-    listed = stop_words.select("lang", "word")
-    content = attach(placed, listed, ["lang", "word"], spread_by=["line_no"], how="left_anti")
-    in_line = Window.partitionBy("book_id", "line_no").orderBy("place")
+    content = _content_words(lines.where(F.col("text") != ""), stop_words.select("lang", "word"))
+    following = F.slice("words", 2, F.size("words"))
+    pairs = content.select("lang", F.inline(F.arrays_zip("words", following)).alias("word", "next"))
     return (
-        content.withColumn("next", F.lead("word").over(in_line))
-        .where(F.col("word") != F.col("next"))
+        pairs.where(F.col("word") != F.col("next"))
         .groupBy(
             "lang", F.least("word", "next").alias("word"), F.greatest("word", "next").alias("other")
         )
@@ -101,6 +97,23 @@ def neighbor_links(lines: DataFrame, stop_words: DataFrame) -> DataFrame:
     )
 
 
+def _content_words(lines: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """``lang, words`` of each line without its stop words. Words never leave their line's row."""
+    if not fits_broadcast(stop_words):
+        lists = stop_words.groupBy("lang").agg(F.collect_set("word").alias("listed"))
+        with_lists = attach(lines, lists, ["lang"], spread_by=["book_id", "line_no"], how="left")
+        listed = F.coalesce("listed", F.array())
+        unlisted = F.filter(words("text"), lambda word: ~F.array_contains(listed, word))
+        return with_lists.select("lang", unlisted.alias("words"))
+
+    # Lists of broadcast size become one hash set. An entry with a space can match no word.
+    entry = F.regexp_replace(F.concat_ws(" ", "word", "lang"), r"[\\'{]", r"\\$0")
+    entries = stop_words.where(~F.col("word").contains(" ")).select(entry).collect()
+    members = ", ".join(f"'{text}'" for (text,) in {("",), *entries})
+    unlisted = f"filter(words, word -> concat_ws(' ', word, lang) NOT IN ({members})) AS words"
+    return lines.select("lang", words("text").alias("words")).selectExpr("lang", unlisted)
+
+
 def rank_by_links(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The TextRank ``score`` of each word in undirected ``lang, word, other, weight`` links.
 
@@ -126,7 +139,7 @@ def rank_by_links(links: DataFrame, iterations: int = 20, damping: float = 0.85)
         .agg(F.collect_list(F.struct("target.id", "target.pages", share)).alias("arcs"))
     )
 
-    scores = nodes.select("id", "pages", F.lit(1.0).alias("score"))
+    scores, stored = nodes.select("id", "pages", F.lit(1.0).alias("score")), []
     for iteration in range(1, iterations + 1):
         per_page = scores.select(
             "id", "score", F.explode(F.sequence(F.lit(0), F.col("pages") - 1)).alias("page")
@@ -139,4 +152,6 @@ def rank_by_links(links: DataFrame, iterations: int = 20, damping: float = 0.85)
         )
         if iteration % ITERATIONS_PER_CHECKPOINT == 0:
             scores = materialize(scores)
+            release(*stored)
+            stored = [scores]
     return nodes.join(scores, "id").select("lang", "word", "score")

@@ -50,10 +50,13 @@ def frequent_words(texts: DataFrame, stop_words: DataFrame, one_in: int = 1000)
     )
 
 
-def count_sketches(totals: DataFrame) -> DataFrame:
-    """A count-min sketch per language, as its occupied cells ``lang, cell, n``."""
-    cells = totals.select("lang", "n", F.explode(_cells_of(F.col("word"))).alias("cell"))
-    return cells.groupBy("lang", "cell").agg(F.sum("n").alias("n"))
+def count_sketches(texts: DataFrame) -> DataFrame:
+    """A count-min sketch per language, as its occupied cells ``lang, cell, n``.
+
+    Tokens go straight into cells, so no task holds or shuffles more than the sketches' own size.
+    """
+    cells = split_words(texts).select("lang", F.explode(_cells_of(F.col("word"))).alias("cell"))
+    return cells.groupBy("lang", "cell").agg(F.count("*").alias("n"))
 
 
 def estimate_counts(sketches: DataFrame, asked: DataFrame) -> DataFrame:

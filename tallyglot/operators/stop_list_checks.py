@@ -56,17 +56,12 @@ def misfiled_books(lines: DataFrame, stop_words: DataFrame, min_share: float = 0
 
 
 def foreign_passages(
-    lines: DataFrame,
-    stop_words: DataFrame,
-    passage_lines: int = 10,
-    min_tokens: int = 20,
-    min_share: float = 0.25,
+    lines: DataFrame, stop_words: DataFrame, passage_lines: int = 10, min_share: float = 0.25
 ) -> DataFrame:
     """Like ``misfiled_books``, for the ``passage_lines`` line numbers from ``first_line_no`` on."""
     start = floor_div(F.col("line_no"), passage_lines) * passage_lines
     passages = lines.withColumn("first_line_no", start)
-    fits = _better_fits(passages, stop_words, ["book_id", "first_line_no"], min_share)
-    return fits.where(F.col("tokens") >= min_tokens)
+    return _better_fits(passages, stop_words, ["book_id", "first_line_no"], min_share)
 
 
 def _better_fits(

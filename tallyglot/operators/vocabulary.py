@@ -170,7 +170,7 @@ def word_dispersion(book_counts: DataFrame) -> DataFrame:
     shares = attach(book_counts, expected, ["book_id"], spread_by=["word"])
     surplus = F.greatest(F.col("n") / F.col("word_total") - F.col("expected"), F.lit(0.0))
     return (
-        attach(shares, word_totals, ["lang", "word"])
+        attach(shares, word_totals, ["lang", "word"], spread_by=["book_id"])
         .groupBy("lang", "word")
         .agg(
             F.sum("n").alias("n"),

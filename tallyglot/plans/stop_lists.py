@@ -128,5 +128,5 @@ SELECT book_id, first_line_no, lang, size AS tokens,
     coalesce(max(hits) FILTER (listed_by = lang), 0) AS own_hits,
     first(listed_by ORDER BY hits DESC, listed_by) AS best_lang, max(hits) AS best_hits
 FROM hits GROUP BY book_id, first_line_no, lang, size
-HAVING size >= 20 AND best_hits > own_hits AND 4 * best_hits >= size
+HAVING best_hits > own_hits AND 4 * best_hits >= size
 """

@@ -6,13 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyglot.operators.counting import count_words
-from tallyglot.operators.joins import attach
+from tallyglot.operators.graphs import neighbor_links
+from tallyglot.operators.joins import RepeatedJoin, attach
 from tallyglot.operators.library import BOOK, catalogued_lines
 from tallyglot.operators.ranking import rank_words
 from tallyglot.operators.sequences import number_tokens, tokens_in_context
+from tallyglot.operators.stop_lists import stop_words_from
+from tallyglot.operators.vocabulary import word_dispersion
 from tallyglot.plans import contexts, counts, rankings, stop_lists, vocabulary
-from tallyglot.runtime.session import derived_session
-from tests.support.frames import rows_of
+from tallyglot.runtime.scratch import materialize
+from tallyglot.runtime.session import derived_session, local_table
+from tests.support.frames import LINES, rows_of
 
 TASKS = 12
 
@@ -106,6 +110,35 @@ def test_a_salted_join_equals_a_plain_one(wide_spark, how):
     assert attach(facts.where("id < 0"), lookup, ["key"], spread_by=["id"], how=how).isEmpty()
 
 
+def test_a_repeated_join_shuffles_its_facts_only_once(wide_spark):
+    facts = materialize(wide_spark.range(600).selectExpr("if(id < 400, 0, id) AS key", "id"))
+    with RepeatedJoin(facts, ["key"], spread_by=["id"]) as by_key:
+        for factor in (2, 3):
+            lookup = wide_spark.range(500).selectExpr("id AS key", f"{factor} * id AS value")
+            joined = by_key.attach(lookup, how="left")
+            assert rows_of(joined) == rows_of(facts.join(lookup, "key", "left"))
+            plan = joined._jdf.queryExecution().executedPlan().finalPhysicalPlan().toString()
+            assert plan.count("ENSURE_REQUIREMENTS") == 1
+        assert largest_share_of_a_task(joined) < 4 / TASKS
+
+
+def test_a_word_that_every_book_has_is_spread_over_tasks(wide_spark):
+    book_counts = wide_spark.range(4000).selectExpr(
+        "'x' AS lang", "id div 2 AS book_id", "if(id % 2 = 0, 'the', string(id)) AS word", "1L AS n"
+    )
+    plan = final_plan(word_dispersion(materialize(book_counts)))
+    assert re.search(r"SortMergeJoin \[word#\d+, lang#\d+, _salt#", plan)
+
+
+@pytest.mark.parametrize("session", ["spark", "shuffling_spark"])
+def test_neighbors_are_paired_without_shuffling_single_tokens(request, session):
+    spark = request.getfixturevalue(session)
+    lines = materialize(local_table(spark, LINES, [("${x}'", 1, 1, "b the a, a b"), ("y", 2, 1, "")]))
+    links = neighbor_links(lines, stop_words_from(spark, {"${x}'": ["The", "\\"], "y": ["a"]}))
+    assert rows_of(links) == [("${x}'", "a", "b", 2)]
+    assert final_plan(links).split("Generate")[0].count("Exchange") == 1
+
+
 def test_an_unsalted_join_has_the_shape_that_adaptive_execution_can_split(wide_spark):
     small_tasks = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
