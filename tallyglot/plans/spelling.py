@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyglot.operators import spelling, word_forms
+from tallyglot.operators import compounds, spelling, word_forms
+from tallyglot.operators.stop_lists import remove_stop_words
 from tallyglot.plans import sql
 from tallyglot.plans.dataset import Dataset
+from tallyglot.runtime.scratch import materialize
+from tallyglot.sources.tables import write_table
 
 
 def mixed_script_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +58,40 @@ FROM spellings GROUP BY lang, word HAVING n >= 10 AND 10 * n_capitalized >= 9 *
 """
 
 
+def compound_splits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Split compounds by word frequencies, and store totals that count their parts instead."""
+    data = Dataset(spark, data_dir, output_dir)
+    totals = materialize(remove_stop_words(data.totals(), data.stop_words()))
+    splits = materialize(compounds.split_compounds(totals))
+    moved = compounds.count_parts(totals, splits)
+    write_table(moved, f"{data.output}/split_totals", ["lang"])
+    return splits
+
+
+COMPOUND_SPLITS_SQL = f"""{sql.LIBRARY},
+cuts AS (
+    SELECT lang, word, n, word[:size] AS head, word[size + 1:] AS tail
+    FROM (SELECT *, unnest(range(3, length(word) - 2)) AS size FROM content)
+),
+best AS (
+    SELECT cuts.*
+    FROM cuts
+    JOIN content h ON h.lang = cuts.lang AND h.word = head
+    JOIN content t ON t.lang = cuts.lang AND t.word = tail
+    WHERE h.n * t.n > cuts.n * cuts.n
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.word ORDER BY h.n * t.n DESC, head) = 1
+),
+pieces AS (
+    SELECT lang, word, n, '' AS path, word AS piece FROM best
+    UNION ALL
+    SELECT pieces.lang, pieces.word, pieces.n, path || unnest(['0', '1']), unnest([head, tail])
+    FROM pieces JOIN best ON best.lang = pieces.lang AND best.word = piece
+)
+SELECT pieces.lang, pieces.word, pieces.n, list(piece ORDER BY path) AS parts
+FROM pieces ANTI JOIN best ON best.lang = pieces.lang AND best.word = piece GROUP BY ALL
+"""
+
+
 def rare_word_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likely typos: rare words, each with the most frequent word one edit away."""
     data = Dataset(spark, data_dir)
