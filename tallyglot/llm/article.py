@@ -2,11 +2,11 @@
 
 The *body* is the container whose running text varies most from page to page. Around and within it,
 slots whose texts are constant or rotate through a small stock are template. Reader comments and
-teasers vary like an article, so they are told by their markup, their links or their repetition. That
-also lets a host with a single page be read.
+teasers vary like an article, so they are told by their markup, their links or their repetition.
+That also lets a host with a single page be read.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 from tallyglot.llm.dom import HEADINGS, PROSE_TAGS, Block, parse
 from tallyglot.llm.wrappers import Slot, align, fold
@@ -15,13 +15,15 @@ _FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 # Words in a class, id or role that mark adverts, and those that mark any other furniture.
 _ADVERT_NAMES = frozenset("ad ads advert advertisement adverts promo sponsor sponsored".split())
 _FURNITURE_NAMES = _ADVERT_NAMES | frozenset(
-    "banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
-    "copyright dialog footer header masthead menu modal nav navbar navigation newsletter notice "
-    "pager pagination popup related replies reply share sidebar social subscribe widget".split()
+    """banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie
+    cookies copyright dialog footer header masthead menu modal nav navbar navigation newsletter
+    notice pager pagination popup related replies reply share sidebar social subscribe
+    widget""".split()
 )
 _ARTICLE_TAGS = frozenset({"article", "main"})
+_NEVER_LISTS = HEADINGS | {"p", "li", "td", "th", "tr"}
 
-# How much more a container weighs for a headline of its own, and for lying in an article element.
+# How much more a container weighs for following a headline, and for lying in an article element.
 _MARKUP_BONUS = 4
 # Text that recurs still weighs a little, since all pages of a host may be copies of one.
 _RECURRING_WEIGHT = 0.25
@@ -31,7 +33,7 @@ _MIN_BODY_VARIATION = 0.3
 _MIN_PAGES_FOR_PROSE = 8
 _TEMPLATE_VARIATION = 0.25
 _MAX_LINK_SHARE = 0.6
-_RECORDS_PER_PAGE = 1.5
+_RECORDS_PER_PAGE = 1.2
 
 
 def page_slots(html: str) -> Slot:
@@ -47,38 +49,25 @@ def article_text(html: str, wrapper: Slot | None = None) -> str:
 
 class _Page:
     def __init__(self, root: Slot, wrapper: Slot | None):
-        self._root = root
         self._parent = {child: slot for slot in root.walk() for child in slot.children}
         # What the host knows about each slot. One that the wrapper lacks speaks for itself.
         self._known = {slot: slot for slot in root.walk()}
         if wrapper:
             self._known.update(align(root, wrapper)[1])
-        self._body = max(self._containers(root), key=self._weight)
-        self._body_variation = self._variation(list(self._running_text(self._body)))
-
-    def article(self) -> Iterator[Block]:
-        ancestors = list(self._ancestry(self._body))
-        top = next((slot for slot in ancestors if slot.tag == "article"), self._body)
-        if top is self._body and top is not self._root and self._is_one_of_several_parts(top):
-            top = self._parent[top]
+        varying = [headline for headline in _headlines(root) if self._variation([headline])]
+        self._openings = {block.place + 1 for headline in varying for block in headline.blocks}
+        self._body = max(_containers(root), key=self._weight)
+        self._path = list(self._ancestry(self._body))
+        self._body_variation = self._variation(_running_text(self._body))
+
+    def article(self) -> list[Block]:
+        top = next((slot for slot in self._path if slot.tag == "article"), self._body)
+        if top is self._body and self._goes_on_in_siblings():
+            top = self._path[1]
         blocks = list(self._content(top))
-        yield from blocks
-        if blocks and not any(slot.tag == "h1" for slot in top.walk()):
-            yield from self._headline_before(min(blocks).place, ancestors)
-
-    def _containers(self, slot: Slot) -> Iterator[Slot]:
-        if not _is_prose(slot) or slot.tag == "td":
-            yield slot
-        for child in slot.children:
-            if not _is_furniture(child):
-                yield from self._containers(child)
-
-    def _running_text(self, slot: Slot) -> Iterator[Slot]:
-        """``slot`` and the prose in it, without what lies in containers of its own."""
-        yield slot
-        for child in slot.children:
-            if _is_prose(child) and not _is_furniture(child):
-                yield from self._running_text(child)
+        if blocks and not _headlines(top):
+            blocks += self._opening_before(min(blocks).place)
+        return blocks
 
     def _ancestry(self, slot: Slot) -> Iterator[Slot]:
         while slot:
@@ -86,38 +75,45 @@ class _Page:
             slot = self._parent.get(slot)
 
     def _weight(self, container: Slot) -> float:
-        weight = sum(
+        """How much running text outside links one instance of ``container`` usually adds."""
+        text = list(_running_text(container))
+        chars = sum(
             (known.varying_chars() + _RECURRING_WEIGHT * known.recurring_chars())
             * (1 - known.link_chars / known.chars)
-            / (known.pages if known.pages > self._known[container].pages / 2 or known is slot
-               else self._known[container].pages)
-            for slot in self._running_text(container)
-            if (known := self._known[slot]).chars
+            / known.pages
+            for known in map(self._known.get, text)
+            if known.chars
         )
         in_article = any(slot.tag in _ARTICLE_TAGS for slot in self._ancestry(container))
         has_headline = any(child.tag == "h1" for child in container.children)
-        return weight / self._per_page(container) * _MARKUP_BONUS ** (in_article + has_headline)
+        opens = has_headline or not self._openings.isdisjoint(_places(text))
+        instances = 1 if container.tag == "section" else self._per_page(container)
+        return chars / instances * _MARKUP_BONUS ** (in_article + opens)
 
-    def _variation(self, slots: list[Slot]) -> float:
+    def _variation(self, slots: Iterable[Slot]) -> float:
+        """The share of the slots' text that only one page of the host shows there."""
         known = [self._known[slot] for slot in slots]
         return sum(slot.varying_chars() for slot in known) / max(1, sum(s.chars for s in known))
 
     def _per_page(self, slot: Slot) -> float:
         return self._known[slot].instances / self._known[slot].pages
 
-    def _is_one_of_several_parts(self, slot: Slot) -> bool:
-        """Whether the article goes on in siblings of ``slot``, as it does in sections."""
-        siblings = self._parent[slot].children
-        alike = [other for other in siblings if (other.tag, other.names) == (slot.tag, slot.names)]
-        return len(alike) > 1 and slot.tag != "article" and (slot.tag == "section" or bool(slot.names))
+    def _is_like_body(self, slot: Slot) -> bool:
+        same_label = (slot.tag, slot.names) == (self._body.tag, self._body.names)
+        return same_label and self._parent.get(slot) is self._parent.get(self._body)
+
+    def _goes_on_in_siblings(self) -> bool:
+        body = self._body
+        is_part = body.tag == "section" or (body.names and body.tag != "article")
+        return bool(is_part) and sum(map(self._is_like_body, self._parent[body].children)) > 1
 
     def _content(self, slot: Slot) -> Iterator[Block]:
         yield from slot.blocks
         for child in slot.children:
-            if child.tag == "h1" or child in self._ancestry(self._body):
+            if child.tag == "h1" or child in self._path:
                 yield from self._content(child)
             elif child.tag == "header" or "header" in child.names:
-                yield from (b for inner in child.walk() if inner.tag == "h1" for b in inner.blocks)
+                yield from (block for headline in _headlines(child) for block in headline.blocks)
             elif not (_is_furniture(child) or self._is_template(child) or self._is_list(child)):
                 yield from self._content(child)
 
@@ -126,37 +122,60 @@ class _Page:
         return (
             self._known[slot].pages >= (_MIN_PAGES_FOR_PROSE if plain else 2)
             and self._body_variation >= _MIN_BODY_VARIATION
-            and self._variation(list(slot.walk())) <= _TEMPLATE_VARIATION * self._body_variation
+            and self._variation(slot.walk()) <= _TEMPLATE_VARIATION * self._body_variation
         )
 
     def _is_list(self, slot: Slot) -> bool:
-        """Whether ``slot`` is a list of links, or of like records that follow the body."""
-        if slot.tag == "p" or slot.tag in HEADINGS or slot.tag in ("li", "td", "tr"):
+        """Whether ``slot`` holds a list of links, or like records that follow the body."""
+        if slot.tag in _NEVER_LISTS:
             return False
         known = [self._known[inner] for inner in slot.walk()]
         if sum(s.link_chars for s in known) > _MAX_LINK_SHARE * sum(s.chars for s in known):
             return True
-        like_body = (slot.tag, slot.names) == (self._body.tag, self._body.names)
-        sibling_part = like_body and self._parent[slot] is self._parent.get(self._body)
-        if _is_prose(slot) or slot.tag == "section" or sibling_part:
+        if _is_prose(slot) or self._is_like_body(slot):
             return False
-        body = [block.place for inner in self._running_text(self._body) for block in inner.blocks]
-        own = [block.place for inner in slot.walk() for block in inner.blocks]
-        follows = min(own, default=0) > max(body, default=0)
-        return follows and self._per_page(slot) >= _RECORDS_PER_PAGE
-
-    def _headline_before(self, place: int, ancestors: list[Slot]) -> Iterator[Block]:
-        """The varying headline next to the body, and the lead paragraphs between the two."""
-        for container in ancestors[1:3]:
-            beside = [child for child in container.children if child not in ancestors]
-            for headline in (s for child in beside for s in child.walk() if s.tag == "h1"):
-                framed = any(map(_is_furniture, self._ancestry(headline)))
-                if self._variation([headline]) == 0 or (framed and container is self._root):
-                    continue
-                leads = [s for s in beside if s.tag == "p" and self._variation([s]) > 0.5]
-                blocks = [b for s in (headline, *leads) if not _is_furniture(s) for b in s.blocks]
-                yield from (b for b in blocks if min(headline.blocks).place <= b.place < place)
-                return
+        records = (inner for inner in slot.walk() if not _is_prose(inner))
+        repeats = any(self._per_page(record) >= _RECORDS_PER_PAGE for record in records)
+        return repeats and min(_places(slot.walk())) > max(_places(_running_text(self._body)))
+
+    def _opening_before(self, place: int) -> list[Block]:
+        """A varying headline near the body, and the lead paragraphs between the two."""
+        for inner, outer in zip(self._path, self._path[1:3]):
+            beside = [child for child in outer.children if child is not inner]
+            if outer is self._path[-1]:
+                beside = [child for child in beside if not _is_furniture(child)]
+            headlines = [h for child in beside for h in _headlines(child) if self._variation([h])]
+            if headlines:
+                leads = [s for s in beside if s.tag == "p" and not _is_furniture(s)]
+                parts = [headlines[-1], *(lead for lead in leads if not self._is_template(lead))]
+                first = min(_places(headlines[-1:]))
+                return [b for part in parts for b in part.blocks if first <= b.place < place]
+        return []
+
+
+def _places(slots: Iterable[Slot]) -> list[int]:
+    return [block.place for slot in slots for block in slot.blocks] or [0]
+
+
+def _headlines(slot: Slot) -> list[Slot]:
+    return [inner for inner in slot.walk() if inner.tag == "h1"]
+
+
+def _containers(slot: Slot) -> Iterator[Slot]:
+    """The slots that may be the body. Table cells are among them, as old layouts use those."""
+    if not _is_prose(slot) or slot.tag == "td":
+        yield slot
+    for child in slot.children:
+        if not _is_furniture(child):
+            yield from _containers(child)
+
+
+def _running_text(slot: Slot) -> Iterator[Slot]:
+    """``slot`` and the prose in it, without what lies in containers of its own."""
+    yield slot
+    for child in slot.children:
+        if _is_prose(child) and not _is_furniture(child):
+            yield from _running_text(child)
 
 
 def _is_prose(slot: Slot) -> bool:
@@ -172,4 +191,6 @@ def _is_furniture(slot: Slot) -> bool:
         return False
     inner = list(slot.walk())
     tags, paragraphs = {s.tag for s in inner}, sum(s.instances for s in inner if s.tag == "p")
-    return not ("main" in tags or ("h1" in tags and ("article" in tags or paragraphs > 2)))
+    is_header = bool({slot.tag, *slot.names} & {"header", "masthead", "banner"})
+    has_article = "h1" in tags and ("article" in tags or paragraphs > (2 if is_header else 0))
+    return not (has_article or "main" in tags)

@@ -38,6 +38,8 @@ _TAG = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Classes such as "has-sidebar" and "tag-social" do not say what their element is.
+_INCIDENTAL_NAME = re.compile(r"\b(?:has|no|with|without|category|tag)[-_]\S+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -72,7 +74,7 @@ def parse(html: str, hidden_names: frozenset[str] = frozenset()) -> Node:
     """The tree of a page. Inline elements with one of ``hidden_names`` lose their text.
 
     Character references are decoded and white space is collapsed. Unclosed elements end with their
-    parent, and stray end tags are ignored.
+    parent, and stray end tags are ignored. One ``<br>`` is a space, and two end a block.
     """
     builder, position = _Builder(hidden_names), 0
     while found := _TAG.search(html, position):
@@ -98,10 +100,12 @@ class _Builder:
         self._stack = [_Open("body", self.root, 0, 0, False, False)]
         self._open_tags = Counter()
         self._parts, self._link_chars, self._places = [], 0, 0
+        self._after_break = False
 
     def add_text(self, raw: str) -> None:
         if raw and not self._stack[-1].hidden:
             self._parts.append(unescape(raw))
+            self._after_break &= raw.isspace()
             if self._stack[-1].in_link:
                 self._link_chars += len(self._parts[-1].strip())
 
@@ -113,10 +117,11 @@ class _Builder:
         self._parts, self._link_chars = [], 0
 
     def open(self, tag: str, attributes: str) -> None:
-        if tag == "br":
-            self.add_text(" ")
-        elif tag == "hr":
+        if tag == "hr" or (tag == "br" and self._after_break):
             self.end_block()
+        elif tag == "br":
+            self.add_text(" ")
+            self._after_break = True
         if tag in _VOID or (attributes.endswith("/") and tag not in _BLOCKS and tag != "a"):
             return
         names, hidden = _read_attributes(attributes) if attributes else (frozenset(), False)
@@ -159,6 +164,7 @@ class _Builder:
 def _read_attributes(text: str) -> tuple[frozenset[str], bool]:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(text)}
     labels = " ".join(values.get(name, "") for name in ("class", "id", "role"))
+    labels = _INCIDENTAL_NAME.sub("", labels)
     hidden = (
         "hidden" in values
         or values.get("aria-hidden") == "true"

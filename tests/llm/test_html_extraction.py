@@ -122,6 +122,7 @@ def test_a_wrapper_stays_bounded_when_no_two_pages_are_alike():
         ("<div><p>a<table><tr><td>b<td><p>the longest block</table>", ["a", "b", "the longest block"]),
         ("<nav><a>menu</a></nav><article></article><footer>legal</footer>", []),
         pytest.param("<div>" * 5000 + "deep" + "<b>" * 5000, ["deep"], id="deep"),
+        ("<div class='post has-comments'><h1>a</h1>b<br> <br>c</div>", list("abc")),
         ("no markup at all", ["no markup at all"]),
     ],
 )
