@@ -38,13 +38,14 @@ def find_cues(sample: DataFrame, max_cues: int) -> list[str]:
     uses = documents.select("row", "toxic", F.explode("own").alias("word")).select(
         "row", "toxic", F.explode(_forms(F.col("word"))).alias("form")
     )
-    toxic, clean = F.count_if("toxic"), F.count_if(~F.col("toxic"))
-    ranked = (
-        uses.groupBy("form")
-        .agg(_evidence(toxic, clean, toxic_share, F.log).alias("evidence"), clean.alias("clean"),
-             (toxic / toxic_share >= MIN_RATE_RATIO * clean / (1 - toxic_share)).alias("specific"))
-        .where(F.col("specific") & (F.col("evidence") >= significant))
-        .orderBy(F.desc("evidence"), F.length("form"), "form")
+    counts = uses.groupBy("form").agg(
+        F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean")
+    )
+    figures = (F.col("toxic"), F.col("clean"), toxic_share)
+    evidence = _evidence(*figures, F.log)
+    # Of forms with the same uses, the longest claims the least about unseen words.
+    ranked = counts.where(_is_specific(*figures) & (evidence >= significant)).orderBy(
+        evidence.desc(), F.length("form").desc(), "form"
     )
     clean_uses = dict(ranked.select("form", "clean").limit(max_cues).collect())
     votes = uses.where(F.col("toxic") & F.col("form").isin(list(clean_uses)))
@@ -80,6 +81,10 @@ def _forms(word: Column) -> Column:
     return F.array_compact(F.array(F.concat(lowered, F.lit("$")), *prefixes))
 
 
+def _is_specific(toxic, clean, toxic_share: float):
+    return toxic / toxic_share >= MIN_RATE_RATIO * clean / (1 - toxic_share)
+
+
 def _evidence(toxic, clean, toxic_share: float, log):
     """The log-likelihood ratio of two rates of use against one, for columns or arrays."""
     total = toxic + clean + 1e-9
@@ -96,9 +101,8 @@ def _explain(
     rows, voter = np.unique(np.concatenate([voters[form] for form in forms]), return_inverse=True)
     weights, open_forms, cues = np.ones(len(rows)), np.ones(len(forms), bool), []
     while True:
-        toxic = np.bincount(form_of_vote, weights[voter])
-        specific = toxic / toxic_share >= MIN_RATE_RATIO * clean / (1 - toxic_share)
-        evidence = _evidence(toxic, clean, toxic_share, np.log).round(6) * (open_forms & specific)
+        figures = (np.bincount(form_of_vote, weights[voter]), clean, toxic_share)
+        evidence = _evidence(*figures, np.log).round(6) * (open_forms & _is_specific(*figures))
         best = evidence.argmax()
         if evidence[best] < significant / 2:
             return cues
