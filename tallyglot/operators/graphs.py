@@ -1,10 +1,11 @@
 """Graph algorithms on tables of edges. Each pass is written to scratch space to cut the lineage."""
 
-import itertools
+from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyglot.functions.arithmetic import ceil_div
@@ -13,7 +14,7 @@ from tallyglot.operators.joins import attach, both_ways, fits_broadcast
 from tallyglot.runtime.scratch import materialize, release
 
 # The most edges that one task holds in memory while it looks for components.
-EDGES_PER_CHUNK = 2_000_000
+EDGES_PER_CHUNK = 1_000_000
 # A word with more neighbors than this has them spread over several rows and tasks.
 NEIGHBORS_PER_PAGE = 4096
 ITERATIONS_PER_CHECKPOINT = 5
@@ -25,29 +26,34 @@ def connected_components(edges: DataFrame, chunk_edges: int = EDGES_PER_CHUNK) -
     Each pass shuffles the edges by node, lets every task merge what it sees connected, and goes on
     with the smaller graph of the merged nodes. Merged nodes are named by a fresh hash order each
     time, which shrinks even a long chain by a constant factor per pass (randomized contraction;
-    Bögeholz, Brand and Todor, 2020).
+    Bögeholz, Brand and Todor, 2020). The passes end when the graph is down to a single chunk.
     """
-    parents = []
-    edges = edges.toDF("node", "other")
-    for seed in itertools.count():
-        roots = materialize(_merge_within_tasks(edges, seed, chunk_edges))
-        parent = roots.groupBy("node").agg(F.min_by("root", "priority").alias("parent"))
-        parents.append(parent)
+    parents, edges = [], materialize(edges.toDF("node", "other"))
+    while edges.count() > chunk_edges:
+        arcs = both_ways(edges, "node", "other").hint("rebalance", "node").sortWithinPartitions("node")
+        order = partial(F.xxhash64, F.lit(len(parents)))
+        roots = materialize(_merge_within_tasks(arcs, order, chunk_edges))
+        release(edges)
+        parent = materialize(roots.groupBy("node").agg(F.min_by("root", "priority").alias("parent")))
         disputed = attach(roots, parent, ["node"]).where(F.col("root") != F.col("parent"))
         edges = materialize(disputed.select("root", "parent").distinct().toDF("node", "other"))
-        if edges.isEmpty():
-            break
+        release(roots)
+        parents.append(parent)
 
-    labels = parents.pop()
+    roots = materialize(_merge_within_tasks(edges.coalesce(1), F.col, chunk_edges))
+    labels = roots.select("node", F.col("root").alias("parent"))
+    if not parents:
+        return labels.toDF("node", "component")
     for parent in reversed(parents):
         lifted = attach(parent, labels.toDF("parent", "label"), ["parent"], how="left")
-        labels = lifted.select("node", F.coalesce("label", "parent").alias("parent"))
-    labels = materialize(labels)
+        labels = materialize(lifted.select("node", F.coalesce("label", "parent").alias("parent")))
     lowest = labels.groupBy("parent").agg(F.min("node").alias("component"))
     return attach(labels, lowest, ["parent"], spread_by=["node"]).select("node", "component")
 
 
-def _merge_within_tasks(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame:
+def _merge_within_tasks(
+    edges: DataFrame, order: Callable[[str], Column], chunk_edges: int
+) -> DataFrame:
     """For each chunk of edges, point its nodes to the ``root`` of their component in the chunk."""
 
     def merge(chunk: pd.DataFrame) -> pd.DataFrame:
@@ -77,9 +83,7 @@ def _merge_within_tasks(edges: DataFrame, seed: int, chunk_edges: int) -> DataFr
         if size:
             yield merge(pd.concat(pending))
 
-    arcs = both_ways(edges, "node", "other").hint("rebalance", "node")
-    priorities = {f"{end}_priority": F.xxhash64(F.lit(seed), end) for end in ("node", "other")}
-    arranged = arcs.sortWithinPartitions("node").withColumns(priorities)
+    arranged = edges.withColumns({f"{end}_priority": order(end) for end in ("node", "other")})
     return arranged.mapInPandas(merge_chunks, "node bigint, root bigint, priority bigint")
 
 
