@@ -26,6 +26,9 @@ from tallyglot.operators.joins import attach
 from tallyglot.runtime.scratch import materialize, release
 from tallyglot.runtime.session import session_settings
 
+# A bit set of this many 64-bit words is all that is broadcast to keep texts out of a shuffle.
+_SIEVE_WORDS = 1 << 20
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -75,12 +78,12 @@ def remove_near_duplicates(documents: DataFrame, similarity: Similarity = Simila
             F.max(F.col("row") == F.col("keeper")).alias("stays"), F.count("*").alias("repeats")
         )
         surplus = materialize(verdicts.where(~F.col("stays") | (F.col("repeats") > 1)))
-    keyed = documents.withColumn(key, _row_key())
-    kept = attach(keyed, surplus.select(key), [key], how="left_anti")
+    suspects, others = _sift(documents.withColumn(key, _row_key()), surplus, key)
+    kept = attach(suspects, surplus.select(key), [key], how="left_anti")
     repeated = surplus.where("stays").select(key)
     if not repeated.isEmpty():
-        kept = kept.union(_one_per_key(attach(keyed, repeated, [key], how="left_semi"), key))
-    return kept.drop(key)
+        kept = kept.union(_one_per_key(attach(suspects, repeated, [key], how="left_semi"), key))
+    return others.drop(key).union(kept.drop(key))
 
 
 @contextmanager
@@ -95,6 +98,17 @@ def _row_key() -> Column:
     return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text"))
 
 
+def _sift(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle, the rows whose ``key`` may be in ``wanted`` and those where it is not."""
+    word, bits = unused_name(rows, "sieve_word"), unused_name(rows, "sieve_bits")
+    place = F.pmod(F.xxhash64(key), F.lit(_SIEVE_WORDS)).alias(word)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(key))
+    sieve = wanted.groupBy(place).agg(F.bit_or(bit).alias(bits))
+    marked = rows.select("*", place).join(F.broadcast(sieve), word, "left")
+    passes = or_zero(bits).bitwiseAND(bit) != 0
+    return marked.where(passes).drop(word, bits), marked.where(~passes).drop(word, bits)
+
+
 def _one_per_key(rows: DataFrame, key: str) -> DataFrame:
     """Any one row of each key. Every task drops its own repeats before the shuffle."""
     place = unused_name(rows, "place")
@@ -112,8 +126,9 @@ def _classified_rows(documents: DataFrame, similarity: Similarity) -> DataFrame:
 
     wanted = sets.where("may_link").select("row", "node", "copies")
     whole = shingle_set("text", similarity.shingle_words).shingles.alias("shingles")
-    candidates = _one_per_key(attach(texts, wanted, ["row"]), "node").select("node", "copies", whole)
-    candidates = materialize(candidates)
+    suspects, _ = _sift(texts, wanted, "row")
+    fetched = _one_per_key(attach(suspects, wanted, ["row"]), "row")
+    candidates = materialize(fetched.select("node", "copies", whole))
     in_regions = attach(candidates, _starting_regions(candidates, similarity), ["node"])
     links = materialize(join_regions(in_regions, similarity.percent, similarity.capacity))
     release(candidates)
@@ -131,7 +146,7 @@ def _classified_rows(documents: DataFrame, similarity: Similarity) -> DataFrame:
         )
     )
     keepers = classes.groupBy("component").agg(F.min("row").alias("keeper"))
-    classes = attach(classes, keepers, ["component"]).select("digest", "keeper", "n_links")
+    classes = classes.join(keepers, "component").select("digest", "keeper", "n_links")
     return attach(profiles.drop("shingles"), classes, ["digest"], spread_by=["row"], how="left")
 
 
@@ -178,7 +193,7 @@ def _starting_regions(candidates: DataFrame, similarity: Similarity) -> DataFram
         .select("node", F.explode(F.slice("rarest_first.shingle", 1, spare + 1)).alias("shingle"))
     )
     leaders = rarest.groupBy("shingle").agg(F.min("node").alias("leader"))
-    ties = attach(rarest, leaders, ["shingle"]).where(F.col("node") != F.col("leader"))
+    ties = rarest.join(leaders, "shingle").where(F.col("node") != F.col("leader"))
     regions = connected_components(ties.select("node", "leader").distinct())
     release(shared, rarest)
     return regions.withColumnRenamed("component", "region")
