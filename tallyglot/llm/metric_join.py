@@ -80,13 +80,24 @@ def _by_region(members: DataFrame, lookup: DataFrame, how: str = "inner") -> Dat
 
 
 def _with_pivot_distances(members: DataFrame) -> DataFrame:
-    """Draw each region's pivots by hash, and add every member's ``distances`` to them."""
+    """Draw each region's pivots by hash, and add every member's ``distances`` to them.
+
+    One more pivot has the shingles that most of the drawn ones have. For edited copies of a text,
+    that is the original, which lies only half as far from them as they do from each other.
+    """
+
+    def majority(pooled: Column) -> Column:
+        half = (F.size("pivots") / 2).cast("int")
+        return F.array_distinct(F.filter(pooled, lambda s, at: F.get(pooled, at + half) == s))
+
     draw = F.xxhash64("region", "node")
+    consensus = F.transform(F.array(F.sort_array(F.flatten("pivots"))), majority)
     pivots = (
         members.groupBy("region", F.pmod(draw, F.lit(PIVOTS)))
         .agg(F.min_by("shingles", draw).alias("pivot"))
         .groupBy("region")
         .agg(F.sort_array(F.collect_list("pivot")).alias("pivots"))
+        .withColumn("pivots", F.concat("pivots", consensus))
     )
 
     def distance(pivot: Column) -> Column:

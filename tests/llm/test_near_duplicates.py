@@ -109,15 +109,12 @@ def test_regions_beyond_a_task_are_split_or_tiled_without_losing_a_link(shufflin
 
 
 def test_a_tight_group_is_linked_without_comparing_its_members(spark):
-    sets = spark.range(30_000).selectExpr(
-        "0L AS region", "id AS node", "1L AS copies", "array_append(sequence(1L, 40L), -id) AS shingles"
-    )
+    # Each is 0.09 from the shingles that all have, and 0.17 from every other.
+    own = "concat(sequence(1L, 40L), sequence(-4 * id - 4, -4 * id - 1)) AS shingles"
+    sets = spark.range(30_000).selectExpr("0L AS region", "id AS node", "1L AS copies", own)
     found = join_regions(sets, 80, capacity=10_000)
-    assert found.selectExpr("count(*)", "count(DISTINCT root)", "min(n_links)").first() == (
-        30_000,
-        1,
-        29_999,
-    )
+    figures = found.selectExpr("count(*)", "count(DISTINCT root)", "min(n_links)").first()
+    assert figures == (30_000, 1, 29_999)
 
 
 def test_pivots_save_most_comparisons_within_a_task(monkeypatch):
