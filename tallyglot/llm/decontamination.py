@@ -7,8 +7,9 @@ the length limit, ``min_words``, or the coverage limit, ``min_coverage`` of an i
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ _MATCH = pa.struct(
         "spans": pa.list_(_SPAN),
         "item_ids": pa.list_(pa.string()),
         "rest": pa.string(),
+        "rest_matches": pa.bool_(),
     }
 )
 _SCAN = pa.struct({"n_words": pa.int64(), "match": _MATCH})
@@ -67,7 +69,8 @@ def find_contamination(
     A null or empty text has no words, and such an item matches nothing. Repeated rows and null ids
     are reported like any others. An item with a null id hits words but is not listed.
     """
-    scanned = _scan(documents.select("doc_id", "text"), F.col("text"), "scan", benchmark, limits)
+    shards = _shards(benchmark, limits.shard_chars)
+    scanned = _scan(documents.select("doc_id", "text"), F.col("text"), "scan", shards, limits)
     scan, match = F.col("scan"), F.col("scan.match")
     return scanned.select(
         "doc_id",
@@ -94,13 +97,16 @@ def remove_contamination(
     """
     first, second = unused_name(documents, "scan"), unused_name(documents, "rescan")
     scan = F.col(first)
-    scanned = _scan(documents, F.col("text"), first, benchmark, limits)
-    worth_keeping = scanned.where(_hit_words(scan) <= max_hit_share * scan.n_words)
+    scanned = _scan(documents, F.col("text"), first, _shards(benchmark, limits.shard_chars), limits)
+    mostly_clean = _hit_words(scan) <= max_hit_share * scan.n_words
+    worth_keeping = scanned.where(mostly_clean & ~scan.match.rest_matches.eqNullSafe(True))
+    # Only the last shard has seen what remains after all the cuts.
+    earlier_shards = (items for items, _ in pairwise(_shards(benchmark, limits.shard_chars)))
     updates = {"text": scan.match.rest}
     if length_column in documents.columns:
         updates[length_column] = F.length(scan.match.rest)
     return (
-        _scan(worth_keeping, scan.match.rest, second, benchmark, limits)
+        _scan(worth_keeping, scan.match.rest, second, earlier_shards, limits)
         .where(F.col(second).match.isNull())
         .withColumns({name: F.coalesce(value, name) for name, value in updates.items()})
         .drop(first, second)
@@ -114,11 +120,11 @@ def _hit_words(scan: Column) -> Column:
 
 
 def _scan(
-    rows: DataFrame, text: Column, name: str, benchmark: DataFrame, limits: MatchLimits
+    rows: DataFrame, text: Column, name: str, shards: Iterable[list], limits: MatchLimits
 ) -> DataFrame:
     """Add the column ``name`` with the matches of ``text``, merged over all shards."""
     rows, stored = rows.withColumn(name, F.lit(None).cast(from_arrow_type(_SCAN))), []
-    for number, items in enumerate(_shards(benchmark, limits.shard_chars)):
+    for number, items in enumerate(shards):
         if number:
             rows = materialize(rows)
             release(*stored)
@@ -185,6 +191,10 @@ class _Matcher:
                 "item_ids": sorted(item_ids),
                 "rest": "".join(content[a:b] for a, b in zip([0, *stop], [*start, None])),
             }
+        cut = [match for match in matches if match]
+        rejoined = self._windows_by_text(Words(pa.array([m["rest"] for m in cut], pa.string())))
+        for number, match in enumerate(cut):
+            match["rest_matches"] = number in rejoined
         columns = [pa.array(words.counts), pa.array(matches, _MATCH)]
         return pa.StructArray.from_arrays(columns, _SCAN.names)
 
