@@ -19,14 +19,12 @@ from pyspark.sql import functions as F
 from tallyglot.functions.arithmetic import floor_div
 from tallyglot.llm.columns import whole_text
 from tallyglot.llm.token_ids import Encoder, read_tokenizer
-from tallyglot.llm.words import pieces, strings_between
+from tallyglot.llm.words import strings_between
 from tallyglot.operators.joins import attach
 from tallyglot.runtime.scratch import materialize
 
 ID_BYTES = 4
 SEQUENCE_TOKENS = 2048
-# The more text is encoded at once, the more of its words are repeats.
-_PIECE_BYTES = 16 << 20
 _ENCODED = "doc_id long, block int, block_offset long, doc_tokens long, ids binary"
 
 
@@ -91,8 +89,7 @@ def _encode_blocks(documents: DataFrame, definition: str, separator_id: int) ->
         encoder, done = None, 0
         for batch in batches:
             encoder = encoder or Encoder(definition)
-            for piece in pieces(batch["text"], _PIECE_BYTES):
-                ids, offsets = encoder.encode(batch["text"][piece])
+            for piece, ids, offsets in encoder.encode(batch["text"]):
                 ids = np.insert(ids, offsets[1:], separator_id).astype("<u4", copy=False)
                 offsets = offsets + np.arange(len(offsets))
                 yield pa.record_batch(
@@ -105,6 +102,7 @@ def _encode_blocks(documents: DataFrame, definition: str, separator_id: int) ->
                     }
                 )
                 done += offsets[-1]
+            pa.default_memory_pool().release_unused()
 
     texts = documents.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
     return texts.mapInArrow(encode, _ENCODED)

@@ -1,6 +1,7 @@
 """Encoding Arrow columns of text with a ``tokenizers`` vocabulary file."""
 
 import os
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -37,18 +38,23 @@ class Encoder:
         self._tokenizer.no_padding()
         self._token_bytes = _token_bytes(self._tokenizer)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all non-null ``texts`` back to back, and the offsets that delimit each text."""
-        if self._token_bytes is None:
-            return self._encode_whole(texts)
-        data, text_offsets = text_bytes(texts)
-        is_cut = _word_ends(data)
-        is_cut[text_offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        words = strings_between(data, cuts).dictionary_encode()
-        encoded = self._encode_words(words.dictionary).take(words.indices)
-        offsets = encoded.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
-        return encoded.values.to_numpy(), offsets
+    def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """Yield slices of non-null ``texts``, each with its ids and the offsets of its texts."""
+        slices = list(pieces(texts))
+        if self._token_bytes is None or not slices:
+            yield from ((piece, *self._encode_whole(texts[piece])) for piece in slices)
+            return
+        chunks, counts = zip(*(_cut_into_words(texts[piece]) for piece in slices))
+        words = pa.chunked_array(chunks).dictionary_encode()
+        del chunks
+        pa.default_memory_pool().release_unused()
+        distinct = words.chunk(0).dictionary if len(words) else pa.array([], pa.string())
+        word_ids, bounds = self._encode_words(distinct), offsets_of(np.concatenate(counts))
+        numbers = pa.chunked_array([chunk.indices for chunk in words.chunks], pa.int32())
+        for piece in slices:
+            own = bounds[piece.start : piece.stop + 1]
+            ids = word_ids.take(numbers[own[0] : own[-1]].to_numpy())
+            yield piece, ids.values.to_numpy(), ids.offsets.to_numpy()[own - own[0]]
 
     def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
         """Encode words in strings of many, and tell them apart again by their byte lengths."""
@@ -70,6 +76,16 @@ class Encoder:
         return np.concatenate([np.zeros(0, np.uint32), *ids]), offsets_of(list(map(len, ids)))
 
 
+def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, each with the white space before it, and their number per text."""
+    data, text_offsets = text_bytes(texts)
+    is_cut = _word_ends(data)
+    is_cut[text_offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    words = strings_between(data, cuts).cast(pa.string())
+    return words, np.diff(np.searchsorted(cuts, text_offsets))
+
+
 def _word_ends(data: np.ndarray) -> np.ndarray:
     """For each place between bytes, whether a space or line break surely follows a word there."""
     ends = np.zeros(len(data) + 1, bool)

@@ -34,12 +34,12 @@ def ids_of(text, name=DEFAULT_TOKENIZER):
 @settings(database=None, deadline=None, max_examples=300)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), max_size=5))
 def test_encoding_by_distinct_words_gives_the_tokenizers_own_ids(name, texts):
-    ids, offsets = tokenizers(name)[1].encode(pa.array(texts, pa.string()))
-    found = [ids[first:end].tolist() for first, end in zip(offsets, offsets[1:])]
+    encoded = tokenizers(name)[1].encode(pa.array(texts, pa.string()))
+    found = [own.tolist() for _, ids, offsets in encoded for own in np.split(ids, offsets[1:-1])]
     assert found == [ids_of(text, name) for text in texts]
 
 
-@pytest.mark.parametrize(("size", "longest"), [(16, 50), (2048, 300_000)])
+@pytest.mark.parametrize(("size", "longest"), [(16, 50), (2048, 400_000)])
 def test_sequences_are_full_and_give_back_every_document(shuffling_spark, size, longest):
     chance = random.Random(3)
     rows = [(no, " ".join(prose(chance, chance.randrange(30)))) for no in range(40)]
