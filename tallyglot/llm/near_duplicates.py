@@ -10,22 +10,23 @@ tell them apart. Two lossless steps therefore prepare the regions that ``metric_
 Neither step links anything. Documents with equal sets are joined as one, with a weight.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyglot.functions.arithmetic import ceil_div, or_zero
 from tallyglot.llm.columns import unused_name
 from tallyglot.llm.metric_join import REGION_CAPACITY, join_regions
 from tallyglot.llm.shingles import shingle_set
+from tallyglot.llm.words import SMALL_BATCHES
 from tallyglot.operators.graphs import connected_components
 from tallyglot.operators.joins import attach
 from tallyglot.runtime.scratch import materialize, release
 from tallyglot.runtime.session import session_settings
 
+# Every step ends in a stored table, so its shuffle files can go as soon as it is written.
+_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true", **SMALL_BATCHES}
 # A bit set of this many 64-bit words is all that is broadcast to keep texts out of a shuffle.
 _SIEVE_WORDS = 1 << 20
 
@@ -59,7 +60,7 @@ def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Simila
     A null or wordless text has no shingles and no links. Every row is a document of its own, even if
     it repeats another or its id. A null id is never the smallest unless a class has no other.
     """
-    with _short_lived_shuffles(documents.sparkSession):
+    with session_settings(documents.sparkSession, _SETTINGS):
         rows = _classified_rows(documents, similarity)
     return rows.select(
         "row.doc_id",
@@ -72,7 +73,7 @@ def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Simila
 def remove_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep one row of each class, that with the smallest ``doc_id``, and all rows without words."""
     key = unused_name(documents, "row")
-    with _short_lived_shuffles(documents.sparkSession):
+    with session_settings(documents.sparkSession, _SETTINGS):
         linked = _classified_rows(documents, similarity).where(F.col("n_links") > 0)
         verdicts = linked.groupBy(F.col("row").alias(key)).agg(
             F.max(F.col("row") == F.col("keeper")).alias("stays"), F.count("*").alias("repeats")
@@ -86,13 +87,6 @@ def remove_near_duplicates(documents: DataFrame, similarity: Similarity = Simila
     return others.drop(key).union(kept.drop(key))
 
 
-@contextmanager
-def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Every step ends in a stored table, so its shuffle files can go as soon as it is written."""
-    with session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        yield
-
-
 def _row_key() -> Column:
     """Tells apart all rows but exact repeats, and sorts by ``doc_id`` with nulls last."""
     return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text"))

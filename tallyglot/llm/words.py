@@ -11,6 +11,8 @@ WHITE_SPACE = b" \t\n\v\f\r"
 
 # Tasks work on about this much text at a time, whatever the size of Spark's Arrow batches.
 PIECE_BYTES = 2 << 20
+# Spark's default of 64 MB a batch costs an executor several times that for each of its cores.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8000000"}
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
