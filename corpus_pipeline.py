@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the Parquet tables. Its
-result is written to the shared scratch folder and read again as the next stage's ``docs``.
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the Parquet tables.
+Its result is written to the shared scratch folder and read again as the next stage's ``docs``.
+
+The stages make the session's Arrow batches small, unless its owner has chosen a size.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +14,14 @@ from tallyglot.llm.near_duplicates import remove_near_duplicates
 from tallyglot.llm.packing import pack_documents
 from tallyglot.llm.tables import read_table
 from tallyglot.llm.toxicity import fit_toxicity, is_held_out, remove_toxic
+from tallyglot.llm.words import SMALL_BATCHES
 from tallyglot.runtime.filesystem import literal_path
 from tallyglot.runtime.scratch import scratch_path, scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that score 0.5 or more. Null and empty texts stay."""
+    _use_small_batches(spark)
     labels = read_table(spark, sf_dir, "labels").where(~is_held_out())
     return remove_toxic(docs, fit_toxicity(read_table(spark, sf_dir, "documents"), labels))
 
@@ -32,14 +36,22 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     ``n_chars`` is brought up to date. Null and empty texts stay as they are.
     """
-    return remove_contamination(docs, read_table(spark, sf_dir, "benchmark"), length_column="n_chars")
+    _use_small_batches(spark)
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    return remove_contamination(docs, benchmark, length_column="n_chars")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of 2048-token sequences with their ids. A null or empty text is one separator."""
+    _use_small_batches(spark)
     return pack_documents(docs).withColumn("ids_crc32", F.crc32("ids"))
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    for key, value in SMALL_BATCHES.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+
+
 STAGES = [
     ("toxicity", drop_toxic),
     ("jaccard_join", drop_near_duplicates),
