@@ -11,6 +11,7 @@ from tallyglot.operators import ranking
 from tallyglot.operators.counting import RARE_BELOW, count_words, sum_counts
 from tallyglot.operators.ranking import TOP_WORDS
 from tallyglot.runtime.scratch import materialize, scratch_scope
+from tallyglot.runtime.session import side_by_side
 from tallyglot.sources import reports
 from tallyglot.sources.folders import DEFAULT_LANGUAGES, FILE, scan_corpus, scan_stop_lists
 
@@ -50,9 +51,11 @@ def language_report(
         raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
     stop_words = scan_stop_lists(spark, corpus.stop_lists_dir, corpus.languages)
     lines = scan_corpus(spark, corpus.books_dir, corpus.languages)
-    with scratch_scope(spark):
-        counts = materialize(count_words(lines, FILE))
+
+    def write_frequencies() -> None:
         reports.write_frequency_report(counts, f"{output_dir}/{FREQUENCY}", FILE, single_file=True)
+
+    def write_rankings() -> None:
         totals, path = sum_counts(counts, ["lang"]), f"{output_dir}/{RANKED}"
         if mode == "top":
             ranked = ranking.top_content_words(totals, stop_words, k)
@@ -61,6 +64,10 @@ def language_report(
             rare = ranking.rare_content_words(totals, stop_words, below)
             reports.write_ranking(rare, path, ["lang"])
 
+    with scratch_scope(spark):
+        counts = materialize(count_words(lines, FILE))
+        side_by_side(spark, write_frequencies, write_rankings)
+
 
 def corpus_report(
     spark: SparkSession,
@@ -79,12 +86,18 @@ def corpus_report(
     stop_words = scan_stop_lists(spark, corpus.stop_lists_dir, corpus.languages)
     lines = scan_corpus(spark, corpus.books_dir, corpus.languages, extension)
     combined = combine_corpus(lines, f"{output_dir}/{COMBINED}")
-    with scratch_scope(spark):
-        counts = materialize(count_words(combined))
+
+    def write_frequencies() -> None:
         reports.write_frequency_report(counts, f"{output_dir}/{FREQUENCY}", single_file=single_file)
+
+    def write_ranking() -> None:
         ranked = ranking.top_pooled_words(counts, stop_words, k)
         reports.write_ranked_report(ranked, f"{output_dir}/{RANKED}", single_file=True)
 
+    with scratch_scope(spark):
+        counts = materialize(count_words(combined))
+        side_by_side(spark, write_frequencies, write_ranking)
+
 
 def combine_corpus(lines: DataFrame, path: str) -> DataFrame:
     """Write all lines as one text dataset in place of the previous one, and read it back."""

@@ -10,6 +10,7 @@ from tallyglot.operators.counting import count_words
 from tallyglot.operators.library import BOOK, catalogued_lines
 from tallyglot.operators.stop_lists import normalize_entries
 from tallyglot.runtime.scratch import materialize, scratch_path
+from tallyglot.runtime.session import side_by_side
 from tallyglot.sources.file_trees import unpack_files, unpack_stop_lists
 from tallyglot.sources.tables import read_table, use_all_cores
 
@@ -82,4 +83,5 @@ class Dataset:
 
     def unpack_corpus(self) -> Corpus:
         """Lay out books and stop lists as the folder jobs expect them."""
-        return Corpus(self.unpack_books(), self.unpack_stop_lists(), self.languages)
+        folders = side_by_side(self.spark, self.unpack_books, self.unpack_stop_lists)
+        return Corpus(*folders, self.languages)

@@ -3,11 +3,14 @@
 import os
 import re
 import sys
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from threading import RLock
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -53,6 +56,21 @@ def derived_session(spark: SparkSession, settings: Mapping[str, str | int]) -> S
     return derived
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at once, so that one fills the cores that another leaves idle."""
+
+    def run(step: Callable[[], object]) -> object:
+        spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
+        return step()
+
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(run), step)
+            for step in steps
+        ]
+    return [step.result() for step in running]
+
+
 def task_count(spark: SparkSession) -> int:
     """Number of tasks for work whose cost does not show in the size of its input."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -138,7 +138,7 @@ def _write_pieces(pieces: DataFrame, root: str) -> None:
             if filesystem.type_name == "local":
                 os.utime(draft, ns=(modified_ns, modified_ns))
             filesystem.move(draft, target)
-            yield pa.record_batch({"file_path": [path]})
+        yield from ()
 
     inside = pieces.where(~F.col("file_path").rlike(_ESCAPING_PATH))
     content = inside.select("file_path", "raw_bytes", F.unix_micros("modified_at").alias("micros"))
