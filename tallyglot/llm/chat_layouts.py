@@ -106,7 +106,8 @@ def canonical_turns(
     """The ``keys`` of each record with ``layout, turn, role, text``, one row per turn from 0.
 
     A null or missing role or text is empty. Repeated records and null keys are converted like any
-    others. A null, malformed or unknown record has no turns; ``layout_catalog`` counts those.
+    others. A null, malformed or unknown record has no turns; ``layout_catalog`` counts those. To
+    Spark's JSON parser, a single string of over 20 million characters is malformed.
     """
     parsed = records.select(*keys, F.try_parse_json("record").alias("record"))
     marked = parsed.withColumn("fingerprint", F.xxhash64(_sorted_paths(F.col("record"))))

@@ -20,9 +20,9 @@ _PROGRESS = "struct<chars: long, spans: array<struct<start: long, length: long>>
 class ChatTemplate:
     """A turn reads ``turn_start``, role, ``text_start``, text, ``turn_end``.
 
-    No role or text can forge these or the ``reserved`` strings. Wherever one occurs, with any number
-    of backslashes after its first character, one more is put there: ``</s>`` becomes ``<\\/s>``. All
-    other text, backslashes included, stays as it is.
+    No role or text can forge these or the ``reserved`` strings. Wherever one occurs, with any
+    number of backslashes after its first character, one more is put there: ``</s>`` becomes
+    ``<\\/s>``. All other text, backslashes included, stays as it is.
     """
 
     turn_start: str = "<|turn|>"
@@ -116,13 +116,15 @@ def format_turns(
 
 
 def conversation_digests(
-    segments: DataFrame, order: Sequence[str] = ("segment",), template: ChatTemplate = ChatTemplate()
+    segments: DataFrame,
+    order: Sequence[str] = ("segment",),
+    template: ChatTemplate = ChatTemplate(),
 ) -> DataFrame:
     """Read formatted ``segments`` back, and give each ``conv_id`` digests to compare with a source.
 
-    ``turns_sha256`` covers role, line break, text, line break of every turn, and ``loss_sha256`` the
-    text under the loss mask. Segments follow ``order`` with nulls last. SHA-256 cannot be computed
-    in parts, so this audit, unlike formatting, needs each conversation in one row.
+    ``turns_sha256`` covers role, line break, text, line break of every turn, and ``loss_sha256``
+    the text under the loss mask. Segments follow ``order`` with nulls last. SHA-256 cannot be
+    computed in parts, so this audit, unlike formatting, needs each conversation in one row.
     """
     turns = template.read_turns(F.col("formatted"))
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))

@@ -16,6 +16,8 @@ from tallyglot.llm.words import offsets_of
 
 PREFIX_LENGTHS = (4, 5, 6, 7, 8)
 _MAX_LOGIT = 60.0
+# Punctuation outside ASCII, which the word rule leaves attached to words.
+_WIDE_PUNCTUATION = "«»‹›“”„‘’‚…¡¿—–·\N{NO-BREAK SPACE}\N{ZERO WIDTH SPACE}"
 
 
 @dataclass(frozen=True)
@@ -119,7 +121,7 @@ def minimize(
 
 def _feature_values(vocabulary: pa.Array) -> list[pa.Array]:
     """Each word as a predecessor, as a successor, as itself, and by the prefixes that it has."""
-    words = pc.utf8_lower(pc.utf8_trim(vocabulary, "«»‹›“”„‘’‚…¡¿—–· ​"))
+    words = pc.utf8_lower(pc.utf8_trim(vocabulary, _WIDE_PUNCTUATION))
     lengths = pc.utf8_length(words)
     prefixes = [
         pc.if_else(pc.greater_equal(lengths, size), pc.utf8_slice_codeunits(words, 0, size), None)

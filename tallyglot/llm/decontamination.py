@@ -199,7 +199,7 @@ class _Matcher:
         return pa.StructArray.from_arrays(columns, _SCAN.names)
 
     def _windows_by_text(self, words: Words) -> dict[int, list]:
-        """An unknown word resets the automaton, so only runs that can hold a window are streamed."""
+        """Unknown words reset the automaton, so only runs that can hold a window are streamed."""
         numbers = pc.index_in(words.vocabulary, self._vocabulary).fill_null(-1).to_numpy()
         stream = numbers[words.codes]
         firsts, ends = words.runs(stream >= 0)

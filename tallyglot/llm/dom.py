@@ -9,8 +9,8 @@ from typing import NamedTuple
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Block elements that carry running text, and those that only group other blocks.
 PROSE_TAGS = HEADINGS | frozenset(
-    "address blockquote caption dd dl dt figcaption figure li ol p pre summary table tbody td tfoot "
-    "th thead tr ul".split()
+    "address blockquote caption dd dl dt figcaption figure li ol p pre summary table tbody td "
+    "tfoot th thead tr ul".split()
 )
 CONTAINER_TAGS = frozenset(
     "article aside center details dialog div fieldset footer form header hgroup main menu nav "
@@ -33,13 +33,16 @@ _ENDS = {
 MAX_DEPTH = 64
 
 _TAG = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)>?""",
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?"
+    r"""|<(/?)([a-z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)>?""",
     re.ASCII | re.DOTALL | re.IGNORECASE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Classes such as "has-sidebar" and "tag-social" do not say what their element is.
 _INCIDENTAL_NAME = re.compile(r"\b(?:has|no|with|without|category|tag)[-_]\S+")
+# Eight digits are enough to name any character or none, and Python refuses endless numbers.
+_PADDED_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -104,7 +107,7 @@ class _Builder:
 
     def add_text(self, raw: str) -> None:
         if raw and not self._stack[-1].hidden:
-            self._parts.append(unescape(raw))
+            self._parts.append(unescape(_PADDED_NUMBER.sub(r"&#\1", raw)) if "&" in raw else raw)
             self._after_break &= raw.isspace()
             if self._stack[-1].in_link:
                 self._link_chars += len(self._parts[-1].strip())

@@ -38,12 +38,12 @@ def top_inner_products(
 ) -> DataFrame:
     """``query_id, rank, vec_id, score`` of each query's ``k`` best candidates, ranked from 1.
 
-    Both inputs have a ``vec_id`` and an integer ``vector``. Ties go to the smaller ``vec_id``, and a
-    query with fewer than ``k`` candidates gets all of them.
+    Both inputs have a ``vec_id`` and an integer ``vector``. Ties go to the smaller ``vec_id``, and
+    a query with fewer than ``k`` candidates gets all of them.
 
-    Rows with a null id, vector or component take no part. A shorter or empty vector counts as padded
-    with zeros. Repeated candidates are ranked as often as they occur; of queries with one id, the
-    smallest vector counts. A score beyond ``bigint`` is given as that type's limit.
+    Rows with a null id, vector or component take no part. A shorter or empty vector counts as
+    padded with zeros. Repeated candidates are ranked as often as they occur; of queries with one
+    id, the smallest vector counts. A score beyond ``bigint`` is given as that type's limit.
     """
     queries = _usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector"))
     candidates = _usable(candidates)
@@ -104,7 +104,8 @@ def _search_block(queries: pa.Table, candidates: pa.Table, k: int, exclude_own:
             for place, score in zip(*best)
             if not (own and ids[place] == query_id)
         ][:k]
-    return pa.table(list(np.array(found, np.int64).reshape(-1, 3).T), ["query_id", "vec_id", "score"])
+    rows = np.array(found, np.int64).reshape(-1, 3)
+    return pa.table(list(rows.T), ["query_id", "vec_id", "score"])
 
 
 def _vertical(vectors: pa.ChunkedArray) -> np.ndarray:

@@ -1,9 +1,9 @@
 """Auditing replicas of WARC files with Merkle trees (Merkle, 1987).
 
 The records that start in one range of offsets are hashed, in order, into a leaf, and ever wider
-ranges are hashed into inner nodes up to one root per file. Two replicas are compared at their roots.
-The comparison descends only below nodes that differ, and only the records of differing leaves are
-ever shuffled against each other.
+ranges are hashed into inner nodes up to one root per file. Two replicas are compared at their
+roots. The comparison descends only below nodes that differ, and only the records of differing
+leaves are ever shuffled against each other.
 """
 
 from collections.abc import Sequence
@@ -21,7 +21,7 @@ _WHOLE_FILE = 1 << 62
 
 
 class MerkleTrees(NamedTuple):
-    """The trees of one replica: its records, then ``file, offset, sha256`` of each level's nodes."""
+    """A replica's trees: its records, then ``file, offset, sha256`` of each level's nodes."""
 
     levels: list[DataFrame]
     widths: tuple[int, ...]
@@ -49,17 +49,18 @@ def locate_corruption(original: MerkleTrees, replica: MerkleTrees) -> DataFrame:
     """``file, offset, length, record_id, url, problem`` of everything that differs in ``replica``.
 
     A record of the original is ``changed`` or ``unreadable`` if something else is in its place,
-    ``missing`` if nothing is, and ``moved`` if it is intact at another offset. What only the replica
-    has is ``extra``. Equal replicas, also empty ones, give no rows, and repeated rows count once.
+    ``missing`` if nothing is, and ``moved`` if it is intact at another offset. What only the
+    replica has is ``extra``. Equal replicas, also empty ones, give no rows, and repeated rows count
+    once.
     """
     if original.widths != replica.widths:
         raise ValueError("the trees were built with different node widths")
     suspects = [original.levels[-1], replica.levels[-1]]
     for level in reversed(range(len(original.widths))):
-        differing = materialize(_differing(*suspects).select("file", F.col("offset").alias("parent")))
-        parent = _range_start(original.widths[level])
-        children = [trees.levels[level].withColumn("parent", parent) for trees in (original, replica)]
-        suspects = [attach(rows, differing, ["file", "parent"], how="left_semi") for rows in children]
+        nodes = _differing(*suspects).select("file", F.col("offset").alias("parent"))
+        differing, parent = materialize(nodes), _range_start(original.widths[level])
+        below = [trees.levels[level].withColumn("parent", parent) for trees in (original, replica)]
+        suspects = [attach(rows, differing, ["file", "parent"], how="left_semi") for rows in below]
     return _findings(materialize(_differing(*suspects)))
 
 
@@ -92,9 +93,10 @@ def _findings(differing: DataFrame) -> DataFrame:
         .when(displaced & F.col("found.readable"), "changed")
         .when(displaced, "unreadable")
     )
+    surplus = F.when(stranger & ~displaced, "extra")
     findings = F.array(
         F.struct(F.col("expected").alias("record"), fate.alias("problem")),
-        F.struct(F.col("found").alias("record"), F.when(stranger & ~displaced, "extra").alias("problem")),
+        F.struct(F.col("found").alias("record"), surplus.alias("problem")),
     )
     return (
         marked.select("file", "offset", F.inline(findings))

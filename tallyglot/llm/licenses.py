@@ -33,8 +33,8 @@ def scan_licenses(
 
     A match has ``first_word`` (from 0), ``template`` (its place in ``templates``), ``label`` and
     ``score``, the share of the template's IDF weight that stands in place. It needs all key phrases
-    and ``min_score``, so other words may be replaced but not shifted. All matches are reported, also
-    overlapping ones, ordered by position and template.
+    and ``min_score``, so other words may be replaced but not shifted. All matches are reported,
+    also overlapping ones, ordered by position and template.
 
     A null or empty text has no words and no matches. Repeated rows and null ids are reported like
     any others, and an empty table gives no rows.

@@ -36,15 +36,16 @@ _WEIGHT_SUMS = "row int, share int, examples long, sums binary"
 class Training:
     """The size of the network, and how it is trained.
 
-    The documents are dealt over ``rounds``, with an averaging of the tasks' copies after each. As
-    usual for masked models, ``mask_rate`` of each document's words, drawn at random, are the targets.
+    The documents are dealt over ``cycles``, with an averaging of the tasks' copies after each. As
+    usual for masked models, ``mask_rate`` of each document's words, drawn at random, are the
+    targets.
     """
 
     vocabulary_size: int = 8192
     radius: int = 2
     embedding_size: int = 16
     hidden_size: int = 32
-    rounds: int = 3
+    cycles: int = 3
     mask_rate: float = 0.15
     batch_size: int = 1024
     learning_rate: float = 0.1
@@ -98,18 +99,18 @@ def fit_masked_model(documents: DataFrame, training: Training = Training()) -> M
     network = WindowNetwork(frequencies, *sizes)
     spelling = np.log((pairs + 0.1) / (pairs + 0.1).sum(axis=1, keepdims=True)).ravel()
     model = MaskedModel(vocabulary, spelling, network, network.initial_weights(training.seed))
-    for number in range(training.rounds):
-        dealt = texts.where(F.pmod(F.xxhash64("text"), F.lit(training.rounds)) == number)
-        model = replace(model, weights=_train_round(dealt, model, training, number))
+    for number in range(training.cycles):
+        dealt = texts.where(F.pmod(F.xxhash64("text"), F.lit(training.cycles)) == number)
+        model = replace(model, weights=_train_cycle(dealt, model, training, number))
     return model
 
 
 def score_documents(documents: DataFrame, model: MaskedModel) -> DataFrame:
     """``doc_id, n_words, log_likelihood, perplexity`` for each ``doc_id, text`` row.
 
-    ``log_likelihood`` sums over every word of the text, and ``perplexity`` is the exponential of its
-    negative mean. A null or wordless text has 0 words, a sum of 0 and a null perplexity. Repeated
-    rows and null ids are scored like any others.
+    ``log_likelihood`` sums over every word of the text, and ``perplexity`` is the exponential of
+    its negative mean. A null or wordless text has 0 words, a sum of 0 and a null perplexity.
+    Repeated rows and null ids are scored like any others.
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,7 +158,9 @@ def _count_rare_spellings(counts: DataFrame, vocabulary: pa.Array) -> np.ndarray
     return np.bincount(found["pair"].to_numpy(), found["n"].to_numpy(), 1 << 16).reshape(256, 256)
 
 
-def _train_round(texts: DataFrame, model: MaskedModel, training: Training, number: int) -> np.ndarray:
+def _train_cycle(
+    texts: DataFrame, model: MaskedModel, training: Training, number: int
+) -> np.ndarray:
     """Run Adagrad in every task, and average the results by their numbers of examples."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,7 +192,8 @@ def _train_round(texts: DataFrame, model: MaskedModel, training: Training, numbe
 
 
 def _add_up(group: pa.Table) -> pa.Table:
-    sums = sum(np.frombuffer(row.as_buffer(), np.float32).astype(np.float64) for row in group["sums"])
+    rows = (np.frombuffer(row.as_buffer(), np.float32) for row in group["sums"])
+    sums = sum(row.astype(np.float64) for row in rows)
     examples = pc.sum(group["examples"]).as_py()
     return pa.table(_weight_sums(group["row"][0].as_py(), 0, examples, sums))
 

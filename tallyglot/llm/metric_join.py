@@ -2,7 +2,8 @@
 
 Pivots cut a region into Voronoi cells. A set lives in the cell of its nearest pivot and is copied,
 as a visitor, into the later cells whose triangle-inequality window it falls in. The cells become
-regions and are split in turn, by Spark while they exceed a task's capacity and then within the task.
+regions and are split in turn, by Spark while they exceed a task's capacity and then within the
+task.
 
 A visitor gets one bit of ``apart`` for that level, and two sets that share a bit are not compared.
 That makes exactly one region responsible for each pair, so links can be counted where they are
@@ -36,8 +37,8 @@ _MEMBER = ["region", "level", "node", "copies", "weight", "apart", "shingles"]
 def join_regions(sets: DataFrame, percent: int, capacity: int = REGION_CAPACITY) -> DataFrame:
     """Link the sets of ``region, node, copies, shingles`` that are ``percent`` similar or more.
 
-    Returns rows of ``node, root, n_links``. A node's ``n_links`` add up to the ``copies`` of all its
-    partners, and the edges from node to root connect just what the links connect.
+    Returns rows of ``node, root, n_links``. A node's ``n_links`` add up to the ``copies`` of all
+    its partners, and the edges from node to root connect just what the links connect.
     """
     weight = F.greatest(F.size("shingles"), F.lit(int(capacity**0.5)))
     members = sets.withColumns(
@@ -155,11 +156,12 @@ def _tiles(members: DataFrame, block_load: int) -> DataFrame:
     own = F.when(in_core, outer_blocks + F.pmod(draw, core_blocks))
     partners = F.when(in_core, outer_blocks).otherwise(outer_blocks + core_blocks)
     block, partner = F.col("block"), F.col("partner")
+    tile = F.xxhash64("region", F.least(block, partner), F.greatest(block, partner))
     side = F.when(block < partner, 1 << MAX_LEVELS).when(block > partner, 2 << MAX_LEVELS)
     return (
         members.where(outer_blocks > 0)
         .withColumn("block", own.otherwise(F.pmod(draw, outer_blocks)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumn("apart", F.col("apart").bitwiseOR(side.otherwise(0)))
-        .withColumn("region", F.xxhash64("region", F.least(block, partner), F.greatest(block, partner)))
+        .withColumn("region", tile)
     )

@@ -51,14 +51,17 @@ class Similarity:
         return ceil_div(n_shingles.cast("long") * self.percent, 100)
 
 
-def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def near_duplicate_classes(
+    documents: DataFrame, similarity: Similarity = Similarity()
+) -> DataFrame:
     """``doc_id, n_shingles, component_id, n_links`` for each ``doc_id, text`` row.
 
     ``component_id`` is the smallest ``doc_id`` that links lead to, the row's own included, and
-    ``n_links`` counts the other rows that it links to directly. Shingles are compared by 64-bit hash.
+    ``n_links`` counts the other rows that it links to directly. Shingles are compared by 64-bit
+    hash.
 
-    A null or wordless text has no shingles and no links. Every row is a document of its own, even if
-    it repeats another or its id. A null id is never the smallest unless a class has no other.
+    A null or wordless text has no shingles and no links. Every row is a document of its own, even
+    if it repeats another or its id. A null id is never the smallest unless a class has no other.
     """
     with session_settings(documents.sparkSession, _SETTINGS):
         rows = _classified_rows(documents, similarity)
@@ -70,7 +73,9 @@ def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Simila
     )
 
 
-def remove_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def remove_near_duplicates(
+    documents: DataFrame, similarity: Similarity = Similarity()
+) -> DataFrame:
     """Keep one row of each class, that with the smallest ``doc_id``, and all rows without words."""
     key = unused_name(documents, "row")
     with session_settings(documents.sparkSession, _SETTINGS):
@@ -168,12 +173,13 @@ def _screened_sets(profiles: DataFrame, similarity: Similarity) -> DataFrame:
         sets.join(private, "owner", "left")
         .withColumn("may_link", enough_left | owners_collide)
         .where(F.col("may_link") | (F.col("copies") > 1))
-        .select("digest", "row", "copies", "may_link", F.monotonically_increasing_id().alias("node"))
+        .select("digest", "row", "copies", "may_link")
+        .withColumn("node", F.monotonically_increasing_id())
     )
 
 
 def _starting_regions(candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """``node, region`` of the sets that have one of their rarest shingles in common with another."""
+    """``node, region`` of the sets that share one of their rarest shingles with another."""
     required = similarity.required_overlap(F.size("shingles")).cast("int").alias("required")
     entries = candidates.select("node", required, F.explode("shingles").alias("shingle"))
     counts = entries.groupBy("shingle").agg(F.count("*").alias("holders"))

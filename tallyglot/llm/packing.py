@@ -1,9 +1,9 @@
 """Packing documents into fixed-length sequences by concatenating and cutting.
 
 The first pass encodes the documents and stores each with its offset within its task's block. Prefix
-sums over the block totals give each block its place in one global stream of tokens, which the second
-pass cuts into windows. Only the totals are shuffled, and since the offsets are stored with the ids,
-a lost executor cannot shift them.
+sums over the block totals give each block its place in one global stream of tokens, which the
+second pass cuts into windows. Only the totals are shuffled, and since the offsets are stored with
+the ids, a lost executor cannot shift them.
 
 Ids are held as binary strings of little-endian unsigned 32-bit numbers.
 """
@@ -36,9 +36,9 @@ def pack_documents(
 ) -> DataFrame:
     """One boundary record for each piece of a ``doc_id, text`` row that lies in one sequence.
 
-    The columns are ``doc_id``, ``start`` (the document's ids before the piece), ``length``, ``ids``,
-    ``doc_tokens`` (with the separator that ends each document), ``sequence_id`` and ``offset``.
-    Sequences are numbered from 0 without gaps, and all but the last are full.
+    The columns are ``doc_id``, ``start`` (the document's ids before the piece), ``length``,
+    ``ids``, ``doc_tokens`` (with the separator that ends each document), ``sequence_id`` and
+    ``offset``. Sequences are numbered from 0 without gaps, and all but the last are full.
 
     A null or empty text is the separator alone. Repeated rows and null ids are packed like any
     others, a long text spans as many sequences as it needs, and an empty table gives no rows.
@@ -69,7 +69,7 @@ def pack_documents(
 def assemble_sequences(
     packed: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, padding_id: int = 0
 ) -> DataFrame:
-    """``sequence_id, n_tokens, ids, boundaries`` of each sequence, with ``ids`` padded to length."""
+    """``sequence_id, n_tokens, ids, boundaries`` of each sequence, with the ``ids`` padded."""
     piece = F.struct("offset", "length", "doc_id", "start", "ids")
     grouped = packed.groupBy("sequence_id").agg(
         F.sum("length").alias("n_tokens"), F.sort_array(F.collect_list(piece)).alias("pieces")

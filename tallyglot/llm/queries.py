@@ -72,7 +72,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's toxicity and offending spans, learnt without a held-out fifth of the labels."""
+    """Each document's toxicity and offending spans, learnt from four fifths of the labels."""
     documents = read_table(spark, data_dir, "documents")
     model = fit_toxicity(documents, read_table(spark, data_dir, "labels").where(~is_held_out()))
     return score_toxicity(documents, model).select(

@@ -40,7 +40,8 @@ def join_region(region: pa.Table, percent: int) -> pa.Table:
     np.add.at(n_links, left, copies[right])
     np.add.at(n_links, right, copies[left])
     while (root[left] != root[right]).any():
-        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        ends = root[left], root[right]
+        np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
         while (root[root] != root).any():
             root = root[root]
     return pa.table({"node": nodes, "root": nodes[root], "n_links": n_links}).filter(n_links > 0)

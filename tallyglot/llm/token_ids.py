@@ -27,8 +27,8 @@ def read_tokenizer(path: str | None = None) -> str:
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)`` for many texts.
 
-    A byte-level BPE never joins a word with the white space after it. For such a tokenizer the texts
-    are cut there and each distinct word is encoded only once, which is several times faster.
+    A byte-level BPE never joins a word with the white space after it. For such a tokenizer the
+    texts are cut there and each distinct word is encoded only once, which is several times faster.
     """
 
     def __init__(self, definition: str):
@@ -104,7 +104,8 @@ def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
         and isinstance(model, models.BPE)
         and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
         and vocabulary.keys() >= set(pre_tokenizers.ByteLevel.alphabet())
-        and not any(t.lstrip or t.rstrip or t.content.split() != [t.content] for t in added.values())
+        and not any(token.lstrip or token.rstrip for token in added.values())
+        and all(token.content.split() == [token.content] for token in added.values())
     )
     if not by_word:
         return None

@@ -10,7 +10,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyglot.functions.arithmetic import floor_div
 from tallyglot.llm.crf import PREFIX_LENGTHS
 
 SEQUENCE_WORDS = 24
@@ -27,7 +26,9 @@ def find_cues(sample: DataFrame, max_cues: int) -> list[str]:
     document that already has cues counts less, so that its other rare words do not become cues too.
     """
     documents = sample.select(
-        F.monotonically_increasing_id().alias("row"), "toxic", F.array_distinct("words").alias("own")
+        F.monotonically_increasing_id().alias("row"),
+        "toxic",
+        F.array_distinct("words").alias("own"),
     )
     sizes = dict(documents.groupBy("toxic").agg(F.sum(F.size("own"))).collect())
     if not (sizes.get(True) and sizes.get(False)):
@@ -58,10 +59,8 @@ def label_words(sample: DataFrame, cues: list[str]) -> DataFrame:
 
     Stretches of a toxic document without any cue are left out, since their labels are unknown.
     """
-    last = floor_div(F.size("words") - 1, SEQUENCE_WORDS).cast("int")
-    stretches = F.transform(
-        F.sequence(F.lit(0), last), lambda n: F.slice("words", n * SEQUENCE_WORDS + 1, SEQUENCE_WORDS)
-    )
+    starts = F.sequence(F.lit(1), F.size("words"), F.lit(SEQUENCE_WORDS))
+    stretches = F.transform(starts, lambda start: F.slice("words", start, SEQUENCE_WORDS))
 
     def tag(word: Column) -> Column:
         return F.col("toxic") & F.exists(_forms(word), lambda form: form.isin(cues))

@@ -73,7 +73,8 @@ def fit_toxicity(
     with scratch_scope(documents.sparkSession):
         known = labels.select("doc_id", (F.col("toxic").cast("int") != 0).alias("toxic")).dropna()
         known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-        known = materialize(known.join(documents.select("doc_id").distinct(), "doc_id", "left_semi"))
+        present = documents.select("doc_id").distinct()
+        known = materialize(known.join(present, "doc_id", "left_semi"))
         sample = materialize(_sample(documents, known, bounds.documents))
         if tagger is None:
             sequences = label_words(sample, find_cues(sample, bounds.cues))
@@ -104,7 +105,7 @@ def remove_toxic(documents: DataFrame, model: ToxicityModel, threshold: float =
 def _sample(documents: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
     """Distinct texts of up to ``per_class`` ids of either class, one text for each id."""
     shuffled = labels.orderBy(F.xxhash64("doc_id"), "doc_id")
-    toxic, clean = (shuffled.where(F.col("toxic") == kind).limit(per_class) for kind in (True, False))
+    toxic, clean = (shuffled.where(kind).limit(per_class) for kind in ("toxic", "NOT toxic"))
     texts = documents.select("doc_id", whole_text("text").alias("text"))
     chosen = texts.join(F.broadcast(toxic.union(clean)), "doc_id")
     one_per_id = chosen.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
@@ -133,8 +134,8 @@ def _evidence(words: Words, marginals: np.ndarray) -> pa.Array:
     highest = np.zeros(len(words.counts))
     np.maximum.at(highest, words.text_numbers, marginals)
     soft_count = words.sum_by_text(marginals**2)
-    rows = np.stack([np.log1p(words.counts), np.ones_like(highest), highest, np.log1p(soft_count)], 1)
-    return pa.array(list(rows), pa.list_(pa.float64()))
+    columns = [np.log1p(words.counts), np.ones_like(highest), highest, np.log1p(soft_count)]
+    return pa.array(list(np.stack(columns, axis=1)), pa.list_(pa.float64()))
 
 
 def _spans(words: Words, marginals: np.ndarray) -> pa.Array:

@@ -50,8 +50,8 @@ def write_warc(
 ) -> None:
     """Write each ``url, html`` row as a resource record, into a ``folder`` that is new or empty.
 
-    A null page has no content, and a null URL becomes ``about:blank``. A file gets its name only when
-    it is complete, so a repeated task is harmless.
+    A null page has no content, and a null URL becomes ``about:blank``. A file gets its name only
+    when it is complete, so a repeated task is harmless.
     """
     spark = pages.sparkSession
     if list_names(spark, folder):
@@ -75,7 +75,7 @@ def write_warc(
             filesystem.move(draft, f"{base}/{name}")
             yield pa.record_batch({"file": [name]})
 
-    content = pages.select(whole_text("url").alias("url"), whole_text("html").cast("binary").alias("html"))
+    content = pages.select(whole_text("url"), whole_text("html").cast("binary"))
     content.mapInArrow(write, "file string").write.format("noop").mode("append").save()
 
 
@@ -182,4 +182,5 @@ class _Archive:
         digest = hashlib.sha256()
         for offset in range(start, end, _CHUNK_BYTES):
             digest.update(self._stream.read(min(_CHUNK_BYTES, end - offset)))
-        return {"offset": start, "length": end - start, "sha256": digest.digest(), "readable": False}
+        extent = {"offset": start, "length": end - start}
+        return {**extent, "sha256": digest.digest(), "readable": False}

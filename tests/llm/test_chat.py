@@ -16,16 +16,18 @@ from tests.support.frames import rows_of
 
 EXCHANGE = [("user", "Hi"), ("assistant", "Yo")]
 MESSAGES = [{"role": role, "content": text} for role, text in EXCHANGE]
+PARTS = [{"text": "a"}, {"text": "b"}]
+SPEAKERS = [{"from": "human", "value": "Hi"}, {"from": "gpt", "value": "Yo"}]
 RECORDS = [
     ({"messages": MESSAGES}, EXCHANGE),
     ({"prompt": "ignored", "messages": MESSAGES, "meta": {"tags": [{"a": 1}]}}, EXCHANGE),
-    ({"messages": [{"role": "user", "content": [{"text": "a"}, {"text": "b"}]}]}, [("user", "a\nb")]),
+    ({"messages": [{"role": "user", "content": PARTS}]}, [("user", "a\nb")]),
     ({"messages": [{"role": None, "content": 7}, {"role": "tool"}]}, [("", "7"), ("tool", "")]),
-    ({"conversations": [{"from": "human", "value": "Hi"}, {"from": "gpt", "value": "Yo"}]}, EXCHANGE),
+    ({"conversations": SPEAKERS}, EXCHANGE),
     ({"thread": {"posts": [{"author": {"role": "user"}, "body": {"text": "Hi"}}]}}, EXCHANGE[:1]),
     ({"instruction": "Hi", "input": "", "output": "Yo"}, EXCHANGE),
     ({"instruction": "Hi", "input": "x", "output": None}, [("user", "Hi\n\nx"), ("assistant", "")]),
-    ({"system": "Be brief", "prompt": "Hi", "completion": "Yo"}, [("system", "Be brief"), *EXCHANGE]),
+    ({"system": "Brief", "prompt": "Hi", "completion": "Yo"}, [("system", "Brief"), *EXCHANGE]),
     ({"system": None, "question": "Hi", "answer": "Yo"}, EXCHANGE),
     ({"unknown": "layout"}, []),
     ([1, 2], []),
@@ -58,7 +60,7 @@ def test_every_layout_gives_canonical_turns(shuffling_spark):
 
 
 def test_a_fingerprint_depends_on_the_paths_alone(spark):
-    texts = ['{"q": "a", "r": {"s": [{"t": 1}]}}', '{"r": {"s": [{"t": "b"}, {"t": 2}]}, "q": null}']
+    texts = ['{"q": "a", "r": {"s": [{"t": 1}]}}', '{"r": {"s": [{"t": "b"}, {}]}, "q": null}']
     records = records_of(spark, enumerate([*texts, '{"q": "a"}']))
     catalog = layout_catalog(records, {**LAYOUTS, "own": [Turn("user", "q"), Turn("tool", "r.s")]})
     assert catalog.select("fingerprint").distinct().count() == 2
@@ -84,7 +86,10 @@ def test_any_mix_of_control_strings_is_read_back(spark):
     def hostile():
         return "".join(chance.choices(fragments, k=chance.randrange(7)))
 
-    chats = [[(chance.choice(["assistant", hostile()]), hostile()) for _ in range(7)] for _ in range(300)]
+    def turn():
+        return chance.choice(["assistant", hostile()]), hostile()
+
+    chats = [[turn() for _ in range(7)] for _ in range(300)]
     rows = [(no, at, *turn) for no, turns in enumerate(chats) for at, turn in enumerate(turns)]
     segments = format_turns(turns_of(spark, chance.sample(rows, len(rows))), segment_turns=3)
     assert segments.where(F.col("formatted").rlike(r"<s>|\[/?INST\]")).isEmpty()
@@ -96,7 +101,8 @@ def test_odd_rows_and_very_long_conversations(spark):
     odd = [(None, None, "user", "last"), (None, 5, "user", "b"), (None, 5, "user", "a")]
     odd += [(None, -1, None, None), (None, 5, "user", "a")]
     endless = [("assistant", "é" * 2_000_000), *(("assistant", str(no)) for no in range(20_000))]
-    segments = format_turns(turns_of(spark, odd + [(1, no, *turn) for no, turn in enumerate(endless)]))
+    rows = odd + [(1, no, *turn) for no, turn in enumerate(endless)]
+    segments = format_turns(turns_of(spark, rows))
     assert segments.where("conv_id = 1").count() > 100
     ordered = [("", ""), ("user", "a"), ("user", "a"), ("user", "b"), ("user", "last")]
     found = [row[:5] for row in rows_of(conversation_digests(segments))]

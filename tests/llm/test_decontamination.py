@@ -62,7 +62,8 @@ def test_the_automaton_finds_each_window_its_items_and_the_longest_match(sized_i
 )
 def test_matches_equal_an_exhaustive_search(spark, limits):
     chance = random.Random(1)
-    items = [(no, " ".join(prose(chance, size, 6))) for no, size in enumerate([3, 9, 10, 30, 40], 8)]
+    sizes = enumerate([3, 9, 10, 30, 40], 8)
+    items = [(no, " ".join(prose(chance, size, 6))) for no, size in sizes]
     items += [(2, items[3][1]), (2, "Lone"), (None, "no name"), (5, None), (6, "?!"), items[0]]
     rows = [(None, "a lone word with NO name"), (1, None), (2, ""), (3, "lone"), (3, "lone")]
     for doc_id in range(4, 60):
@@ -78,8 +79,8 @@ def test_matches_equal_an_exhaustive_search(spark, limits):
 
 def test_a_passage_at_the_end_of_a_very_long_text_is_located(spark):
     text = "é " * 1_500_000 + QUESTION
-    found = find_contamination(documents_of(spark, [(1, text)]), benchmark_of(spark, [(7, QUESTION)]))
-    row = found.first()
+    benchmark = benchmark_of(spark, [(7, QUESTION)])
+    row = find_contamination(documents_of(spark, [(1, text)]), benchmark).first()
     assert (row.n_words, row.n_hit, row.longest_match) == (1_500_011, 11, 11)
     assert [text[span.start : span.end] for span in row.spans] == [QUESTION[:-1]]
 
@@ -103,7 +104,8 @@ def test_removal_cuts_spans_and_drops_what_cannot_be_saved(spark, shard_chars):
 
 
 def test_empty_tables(spark):
-    documents, benchmark = documents_of(spark, [(1, QUESTION)]), benchmark_of(spark, [(1, QUESTION)])
+    rows = [(1, QUESTION)]
+    documents, benchmark = documents_of(spark, rows), benchmark_of(spark, rows)
     assert rows_of(find_contamination(documents, benchmark.limit(0))) == [(1, 11, 0, 0, [], [])]
     assert find_contamination(documents.limit(0), benchmark).isEmpty()
     assert remove_contamination(documents.limit(0), benchmark).isEmpty()

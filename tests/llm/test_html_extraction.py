@@ -52,11 +52,12 @@ def page(chance, layout):
 
     title, paragraphs = sentence(8), [sentence(60) for _ in range(chance.randrange(3, 8))]
     comment = "<div class=qx><div class=qy>{}</div><p>{}</p></div>"
+    comments = [comment.format(sentence(4), sentence(70)) for _ in range(chance.randrange(9))]
     body = LAYOUTS[layout].format(
         title=title,
         first=f"<p>{paragraphs[0]}</p>",
         rest="".join(f"<p>{paragraph}</p>" for paragraph in paragraphs[1:]),
-        comments="".join(comment.format(sentence(4), sentence(70)) for _ in range(chance.randrange(9))),
+        comments="".join(comments),
         teasers="".join(f"<div><a href=x>{sentence()}</a></div>" for _ in range(9)),
         advert=chance.choice(["Buy boots now", "Fly south this winter"]),
         byline=sentence(4),
@@ -75,7 +76,7 @@ def wrapper_of(htmls):
     return wrapper
 
 
-@pytest.mark.parametrize("layouts", [*([name] for name in LAYOUTS), list(LAYOUTS)], ids=" and ".join)
+@pytest.mark.parametrize("layouts", [*([name] for name in LAYOUTS), list(LAYOUTS)], ids="+".join)
 def test_a_wrapper_separates_articles_from_their_template(layouts):
     chance = random.Random(21)
     pages = [page(chance, layout) for layout in layouts * 12]
@@ -100,7 +101,8 @@ def test_tree_matching_keeps_order_and_skips_optional_nodes():
     right = page_slots("<footer>c</footer><div class=y>d</div><div class=x><p>e</p><p>f</p></div>")
     weight, pairs = align(left, right)
     assert weight == 3
-    assert [(ours.tag, theirs.instances) for ours, theirs in pairs] == [("body", 1), ("div", 1), ("p", 2)]
+    matched = [(ours.tag, theirs.instances) for ours, theirs in pairs]
+    assert matched == [("body", 1), ("div", 1), ("p", 2)]
 
 
 def test_a_wrapper_stays_bounded_when_no_two_pages_are_alike():
@@ -116,13 +118,15 @@ def test_a_wrapper_stays_bounded_when_no_two_pages_are_alike():
     [
         ("<p>a &amp;amp; &#233;&#x1F600;&nbsp;\n b<br>c", ["a &amp; é😀 b c"]),
         ("<P>un<B>clo</B>sed<p><b>bold<br><p>next</i></div>", ["unclosed", "bold", "next"]),
-        ('<script>x="</p><p>"</script><style>p{}</style><!-- <p>no --><p title="a>b">1 < 2', ["1 < 2"]),
+        ('<script>x="</p><p>"</script><style>p{}</style><!-- <p>no -->a', ["a"]),
+        ('<p title="a>b">1 < 2', ["1 < 2"]),
         ("<p>a<span hidden>b</span><p style='display: none'>c<p>d<button>e</button>", ["a", "d"]),
         ("<article>a<ul><li>b<li>c</ul>d<blockquote><p>e</blockquote><p>a<p>a", list("abcdeaa")),
-        ("<div><p>a<table><tr><td>b<td><p>the longest block</table>", ["a", "b", "the longest block"]),
+        ("<div><p>a<table><tr><td>b<td><p>a long block</table>", ["a", "b", "a long block"]),
         ("<nav><a>menu</a></nav><article></article><footer>legal</footer>", []),
         pytest.param("<div>" * 5000 + "deep" + "<b>" * 5000, ["deep"], id="deep"),
         ("<div class='post has-comments'><h1>a</h1>b<br> <br>c</div>", list("abc")),
+        pytest.param(f"&#{'0' * 5000}65;&#{'9' * 5000};", ["A\ufffd"], id="endless numbers"),
         ("no markup at all", ["no markup at all"]),
     ],
 )

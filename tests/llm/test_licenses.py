@@ -12,10 +12,11 @@ from tests.support.frames import rows_of
 
 
 def try_everywhere(own, idf):
+    word_at = dict(enumerate(own))
     for start in range(-30, len(own)):
         for number, template in enumerate(TEMPLATES):
             wanted = words(template.text)
-            found = [w if 0 <= at < len(own) and own[at] == w else "_" for at, w in enumerate(wanted, start)]
+            found = [w if word_at.get(at) == w else "_" for at, w in enumerate(wanted, start)]
             score = sum(idf.get(word, 0) for word in found) / sum(idf[word] for word in wanted)
             phrases = template.key_phrases or [template.text]
             if score >= 0.7 and all(" ".join(words(p)) in " ".join(found) for p in phrases):
@@ -25,7 +26,7 @@ def try_everywhere(own, idf):
 def test_the_index_finds_what_an_exhaustive_scan_finds(spark):
     chance, rows = random.Random(61), []
     for doc_id in range(60):
-        parts = [word for template in chance.choices(TEMPLATES, k=3) for word in words(template.text)]
+        parts = words(" ".join(template.text for template in chance.choices(TEMPLATES, k=3)))
         spoilt = [chance.choice([word.upper()] * 7 + ["the", "other"]) for word in parts]
         rows.append((doc_id, ", ".join(spoilt[chance.randrange(3) :])))
     texts = [words(text) for _, text in rows]

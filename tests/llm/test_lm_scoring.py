@@ -70,12 +70,13 @@ def test_a_score_sums_every_word_within_its_own_document(spark, model):
         stream, total = padding + [numbers.get(word, RARE) for word in words(text)] + padding, 0
         for at, word in enumerate(words(text), 2):
             context = np.array([stream[at - 2 : at] + stream[at + 1 : at + 3]])
-            total += model.network.log_probabilities(model.weights, context, np.array([stream[at]]))[0]
+            target = np.array([stream[at]])
+            total += model.network.log_probabilities(model.weights, context, target)[0]
             letters = [0, *word.encode(), 0] if stream[at] == RARE else []
             total += sum(model.spelling[256 * a + b] for a, b in zip(letters, letters[1:]))
         return total
 
-    rows = [(None, "W1 w4, größe"), (1, None), (2, ""), (3, "w7"), (3, "w7"), (4, "w1 w4 w13 w0 w8")]
+    rows = [(None, "W1 w4, größe"), (1, None), (2, ""), (3, "w7"), (3, "w7"), (4, "w1 w4 w9 w0 w8")]
     scored = rows_of(score_documents(with_clashing_columns(documents_of(spark, rows)), model))
     assert [row[:2] for row in scored] == [(doc_id, len(words(text))) for doc_id, text in rows]
     assert [row[2] for row in scored] == pytest.approx([word_by_word(t) for _, t in rows], abs=1e-3)

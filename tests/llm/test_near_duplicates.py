@@ -61,7 +61,7 @@ def edited(chance, parts, edits):
 
 
 def corpus():
-    """Families of near copies, a drifting chain, a common passage, borderline pairs and odd rows."""
+    """Near copies, a drifting chain, a common passage, borderline pairs and odd rows."""
     chance, texts = random.Random(11), []
     for length, members in [(150, 60), (40, 8), (300, 5)]:
         base = prose(chance, length)
@@ -74,7 +74,8 @@ def corpus():
         texts += [base[:shorter], base]
     ids = chance.sample(range(10, 9000), len(texts))
     rows = [(doc_id, " ".join(parts)) for doc_id, parts in zip(ids, texts)]
-    odd = [(1, None), (2, None), (3, ""), (4, " \n"), (5, "Two words"), (-6, "two\tWORDS "), (7, "two")]
+    odd = [(1, None), (2, None), (3, ""), (4, " \n")]
+    odd += [(5, "Two words"), (-6, "two\tWORDS "), (7, "two")]
     return [*rows, *odd, rows[0], (None, rows[70][1]), (None, "É x"), (8, "é x"), (7, "other text")]
 
 

@@ -16,8 +16,8 @@ from tallyglot.llm.packing import assemble_sequences, pack_documents
 from tallyglot.llm.token_ids import DEFAULT_TOKENIZER, Encoder, read_tokenizer
 from tests.llm.support import documents_of, prose, with_clashing_columns
 
-FRAGMENTS = [*" \n\t\r\x1c\x85\xa0᠎ 　", " ", "the", "'s", "'", "à", "42", "?!", "𝒜"]
-FRAGMENTS += ["<|endoftext|>", "\x00", "é"]
+FRAGMENTS = [*" \n\t\r\x1c\x85\xa0\u180e\u2003\u3000", " ", "the", "'s", "'", "à", "42", "?!", "𝒜"]
+FRAGMENTS += ["<|endoftext|>", "\x00", "e\u0301"]
 
 
 @cache
@@ -43,7 +43,8 @@ def test_encoding_by_distinct_words_gives_the_tokenizers_own_ids(name, texts):
 def test_sequences_are_full_and_give_back_every_document(shuffling_spark, size, longest):
     chance = random.Random(3)
     rows = [(no, " ".join(prose(chance, chance.randrange(30)))) for no in range(40)]
-    rows += [(40, None), (41, ""), (None, "nameless"), rows[5], (42, " ".join(prose(chance, longest)))]
+    rows += [(40, None), (41, ""), (None, "nameless"), rows[5]]
+    rows += [(42, " ".join(prose(chance, longest)))]
     documents = with_clashing_columns(documents_of(shuffling_spark, rows, partitions=3))
     packed = pack_documents(documents, sequence_tokens=size)
     sequences = sorted(assemble_sequences(packed, size, padding_id=7).collect())

@@ -42,7 +42,8 @@ def model(spark):
 
 @pytest.mark.parametrize("coupling", [-3.0, 0.0, 6.0])
 def test_forward_backward_equals_a_sum_over_all_taggings(coupling):
-    logits, bounds = np.random.default_rng(0).normal(-coupling / 2, 2, 11), np.array([0, 1, 1, 9, 11])
+    logits = np.random.default_rng(0).normal(-coupling / 2, 2, 11)
+    bounds = np.array([0, 1, 1, 9, 11])
     taggings = np.array(list(itertools.product([0, 1], repeat=len(logits))))
     adjacent = np.delete(taggings[:, 1:] * taggings[:, :-1], [0, 8], axis=1).sum(axis=1)
     weights = np.exp(taggings @ logits + coupling * adjacent)
@@ -62,13 +63,15 @@ def test_unseen_documents_are_told_apart(spark, model):
 def test_spans_are_found_at_the_end_of_a_very_long_text(spark, model):
     clean = "é " + " ".join(prose(random.Random(7), 500_000, 300))
     text = f"{clean} BLORG, w1 w2 grunky w3 snurfle w4 blorg!"
-    calm, toxic = sorted(score_toxicity(documents_of(spark, [(1, clean), (2, text)]), model).collect())
+    documents = documents_of(spark, [(1, clean), (2, text)])
+    calm, toxic = sorted(score_toxicity(documents, model).collect())
     assert calm.score < 0.5 <= toxic.score and not calm.spans
     assert [text[s.start : s.end] for s in toxic.spans] == ["BLORG", "grunky", "snurfle", "blorg"]
 
 
 def test_odd_rows_are_scored_and_only_toxic_ones_removed(spark, model):
-    rows = [(None, "w1 w2"), (1, None), (2, ""), (3, "?"), (4, "w1"), (4, "w1"), (5, "blorg w1 blorg")]
+    rows = [(None, "w1 w2"), (1, None), (2, ""), (3, "?"), (4, "w1"), (4, "w1")]
+    rows += [(5, "blorg w1 blorg")]
     documents = with_clashing_columns(documents_of(spark, rows))
     scores = [row[1] for row in rows_of(score_toxicity(documents, model))]
     assert scores[1:4] == [0, 0, 0] and scores[4] == scores[5]

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tallyglot.llm.words import WHITE_SPACE, Words, pieces
 from tests.llm.support import lowered, words
 
-TEXTS = st.lists(st.text("aZ9 \t\n\x00,_Éß K𝒜", max_size=12), max_size=6)
+TEXTS = st.lists(st.text("aZ9 \t\n\x00,_Éß\u00a0\u212a𝒜", max_size=12), max_size=6)
 
 
 def split(found):
