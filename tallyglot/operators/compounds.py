@@ -14,8 +14,8 @@ def split_compounds(totals: DataFrame, min_letters: int = 3) -> DataFrame:
     """``lang, word, n, parts`` of the compounds among stored totals.
 
     A word is a compound if it can be cut into two words of ``min_letters`` or more whose counts
-    multiply to more than its own count squared. The highest product wins, and then the earliest cut.
-    Parts that are compounds themselves are split in turn.
+    multiply to more than its own count squared. The highest product wins, and then the earliest
+    cut. Parts that are compounds themselves are split in turn.
     """
     cuts = materialize(_best_cuts(totals, min_letters))
     head = F.struct(F.lit(0).alias("start"), F.left("word", "cut").alias("part"))

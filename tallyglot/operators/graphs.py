@@ -30,11 +30,12 @@ def connected_components(edges: DataFrame, chunk_edges: int = EDGES_PER_CHUNK) -
     """
     parents, edges = [], materialize(edges.toDF("node", "other"))
     while edges.count() > chunk_edges:
-        arcs = both_ways(edges, "node", "other").hint("rebalance", "node").sortWithinPartitions("node")
-        order = partial(F.xxhash64, F.lit(len(parents)))
-        roots = materialize(_merge_within_tasks(arcs, order, chunk_edges))
+        arcs = both_ways(edges, "node", "other").hint("rebalance", "node")
+        ordered, order = arcs.sortWithinPartitions("node"), partial(F.xxhash64, F.lit(len(parents)))
+        roots = materialize(_merge_within_tasks(ordered, order, chunk_edges))
         release(edges)
-        parent = materialize(roots.groupBy("node").agg(F.min_by("root", "priority").alias("parent")))
+        first_root = F.min_by("root", "priority").alias("parent")
+        parent = materialize(roots.groupBy("node").agg(first_root))
         disputed = attach(roots, parent, ["node"]).where(F.col("root") != F.col("parent"))
         edges = materialize(disputed.select("root", "parent").distinct().toDF("node", "other"))
         release(roots)

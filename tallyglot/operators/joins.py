@@ -81,9 +81,9 @@ def attach(
 class RepeatedJoin:
     """``attach`` for iterations that join the same stored ``facts`` to one lookup after another.
 
-    The first lookup that is too large to broadcast has the facts salted, shuffled, sorted and cached
-    on disk, and from then on only lookups are shuffled. A lost part of that cache is computed again.
-    Use it in a ``with`` block, which frees the cache.
+    The first lookup that is too large to broadcast has the facts salted, shuffled, sorted and
+    cached on disk, and from then on only lookups are shuffled. A lost part of that cache is
+    computed again. Use it in a ``with`` block, which frees the cache.
     """
 
     def __init__(self, facts: DataFrame, keys: Sequence[str], spread_by: Sequence[str]):

@@ -50,7 +50,7 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
 def numbered_in_order(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
 ) -> Iterator[DataFrame]:
-    """Like ``number_rows``, but within the block the partitions are in order too, ready to write."""
+    """Like ``number_rows``, but within the block the partitions are in order as well."""
     marked = _mark_runs(_sorted_ranges(rows, keys, order), keys, F.spark_partition_id())
     marked.persist(StorageLevel.DISK_ONLY)
     try:

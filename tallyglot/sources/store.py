@@ -38,8 +38,8 @@ _BASE_TIER = 99
 class Table:
     """A table of a store. Rows are replaced by ``keys``; a table without keys can only grow.
 
-    ``partition_by`` names a date column that gets folders, and ``cluster_by`` columns whose rows are
-    kept together within the files. In a table with keys, both have to be among them.
+    ``partition_by`` names a date column that gets folders, and ``cluster_by`` columns whose rows
+    are kept together within the files. In a table with keys, both have to be among them.
     """
 
     name: str

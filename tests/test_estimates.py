@@ -133,7 +133,7 @@ def test_the_search_widens_until_it_is_good_enough(spark):
 
 
 @pytest.mark.parametrize("jitter", [0, 0.01])
-def test_items_that_lead_no_feature_are_found_by_widening_for_them_alone(spark, monkeypatch, jitter):
+def test_items_that_lead_no_feature_get_a_wider_search_of_their_own(spark, monkeypatch, jitter):
     vectors = {item: {no: 1 + jitter * item * no for no in range(6)} for item in range(20)}
     vectors |= {item: {item % 6: 1.0, item: 1.0} for item in range(20, 80)}
     vectors |= {item: {item: 1.0} for item in range(80, 2000)}

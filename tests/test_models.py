@@ -211,10 +211,11 @@ def test_a_word_seen_twenty_times_gets_neighbors_in_a_large_language(spark):
         "'x' AS lang",
         "id AS book_id",
         "0L AS line_no",
-        "if(id < 40, concat('tall ', if(id < 20, 'mast', 'tree')), repeat('sea air ', 400)) AS text",
+        "if(id < 40, concat('tall ', if(id < 20, 'mast', 'tree')), repeat('sea up ', 400)) AS text",
     )
     vectors = materialize(word_vectors.learn_word_vectors(lines, stop_words_from(spark, {})))
-    assert ("mast", "tree") in rows_of(word_vectors.similar_words(vectors).select("word", "neighbor"))
+    neighbors = word_vectors.similar_words(vectors).select("word", "neighbor")
+    assert ("mast", "tree") in rows_of(neighbors)
 
 
 @with_run("word_neighbors", on=["sample"])

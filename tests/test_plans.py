@@ -133,7 +133,8 @@ def test_a_word_that_every_book_has_is_spread_over_tasks(wide_spark):
 @pytest.mark.parametrize("session", ["spark", "shuffling_spark"])
 def test_neighbors_are_paired_without_shuffling_single_tokens(request, session):
     spark = request.getfixturevalue(session)
-    lines = materialize(local_table(spark, LINES, [("${x}'", 1, 1, "b the a, a b"), ("y", 2, 1, "")]))
+    rows = [("${x}'", 1, 1, "b the a, a b"), ("y", 2, 1, "")]
+    lines = materialize(local_table(spark, LINES, rows))
     links = neighbor_links(lines, stop_words_from(spark, {"${x}'": ["The", "\\"], "y": ["a"]}))
     assert rows_of(links) == [("${x}'", "a", "b", 2)]
     assert final_plan(links).split("Generate")[0].count("Exchange") == 1

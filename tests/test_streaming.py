@@ -2,6 +2,7 @@
 
 from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
+from functools import partial
 from unittest.mock import Mock
 
 import pytest
@@ -135,7 +136,8 @@ def test_book_changes_survive_a_crash_and_later_repeats(feed, monkeypatch):
     def run(*numbers):
         rows = [(no, no % 2, minute(no), False, "en", "a " * no) for no in numbers]
         changes = local_table(feed.spark, SCHEMAS["book_changes"], rows)
-        replay(changes, "change_id", feed.inbox, lambda s: track_book_changes(s, feed.path), count=1)
+        track = partial(track_book_changes, path=feed.path)
+        replay(changes, "change_id", feed.inbox, track, count=1)
 
     library = local_table(feed.spark, LINES, [("en", 1, 1, "old")])
     StoredCounts(feed.spark, feed.path).initialize(library)

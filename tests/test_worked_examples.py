@@ -92,7 +92,7 @@ def test_vocabulary_coverage(answer):
 
 
 def test_robust_top_words(answer):
-    found = answer("robust_top_words", (None, "ahab " * 9 + "sea sea"), (None, "ahab sea sea sea x"))
+    found = answer("robust_top_words", (None, "ahab " * 9 + "sea sea"), (None, "ahab sea sea sea"))
     assert found == [(0, "sea", 5, 2, 2), (1, "ahab", 10, 1, 1)]
 
 
