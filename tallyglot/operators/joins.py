@@ -126,7 +126,8 @@ def both_ways(pairs: DataFrame, first: str, second: str) -> DataFrame:
 def _salts_per_key(facts: DataFrame, keys: Sequence[str]) -> Column | None:
     """Over how many tasks to spread a row's key, or ``None`` if no key is hot."""
     tasks = task_count(facts.sparkSession)
-    key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
+    types = dict(facts.dtypes)
+    key_hash = F.xxhash64(*(F.col(key).try_cast(types[key]) for key in keys))
     hot = _heavy_values(facts, key_hash, 1 / (2 * tasks))
     return F.when(key_hash.isin(hot), tasks).otherwise(1).cast("long") if hot else None
 

@@ -163,7 +163,7 @@ def _library(chance, prose):
     ]
     lines += [
         (0, 2**62, prose(1_700)),
-        (0, 2**62 + 1, "cat hat"),
+        (0, 2**62 + 1, "cat hat cathat cathat cathatcathat"),
         (0, -(2**62), "first walkinq"),
         (-5, 1, "each word once"),
         (32, 1, "1 2 3"),
