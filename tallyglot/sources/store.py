@@ -164,6 +164,8 @@ class Store(Snapshot):
         if published := [name for name in names if name.endswith(".json")]:
             latest = f"{path}/_versions/{published[-1]}"
             manifest = json.loads(filesystem.read_small_file(spark, latest))
+        if not all(".tier" in layer for layer in _layer_folders(manifest["layers"])):
+            raise ValueError(f"{path} has an older layout; build the store again in a new folder")
         super().__init__(spark, path, manifest["version"], manifest["layers"])
         self.batch_id: int = manifest["batch_id"]
         self._own_folders: list[OwnedFolder] = []
