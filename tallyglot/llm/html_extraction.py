@@ -7,7 +7,8 @@ through its host's wrapper, so a host with a large part of the pages never meets
 
 import itertools
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -19,25 +20,26 @@ from tallyglot.llm.columns import whole_text
 from tallyglot.llm.wrappers import Slot, absorb, forget_rare_slots
 from tallyglot.operators.joins import attach
 
-_WRAPPERS = "host string, share int, wrapper string"
+_WRAPPERS = "host string, wrapper string, share int"
+_HOST_PATTERN = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 _HOSTS_IN_MEMORY = 512
 _TASKS_PER_SHARE = 512
 
 
 def host_of(url: Column | str) -> Column:
     """The lower-cased host of a URL, or an empty string if it has none."""
-    host = F.regexp_extract(whole_text(url), r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1)
-    return F.lower(host)
+    return F.lower(F.regexp_extract(whole_text(url), _HOST_PATTERN, 1))
 
 
 def induce_wrappers(pages: DataFrame) -> DataFrame:
     """``host, wrapper`` (JSON) from all ``url, html`` rows. Pages without a host are left out."""
-    hosted = pages.select(host_of("url").alias("host"), whole_text("html").alias("html"))
-    partial = hosted.where(F.col("host") != "").mapInArrow(_align_pages, _WRAPPERS)
-    for keys in (["host", "share"], ["host"]):
-        partial = partial.repartition(*keys).sortWithinPartitions("host")
-        partial = partial.mapInArrow(_merge_neighbors, _WRAPPERS)
-    return partial.drop("share")
+    hosted = pages.select(host_of("url").alias("host"), whole_text("html")).where("host != ''")
+    merged = hosted.mapInArrow(partial(_merge_by_host, page_slots, 1), _WRAPPERS)
+    # Once all pages are merged, a text that only one of them shows need not be remembered.
+    for keys, min_pages in ((["host", "share"], 1), (["host"], 2)):
+        arranged = merged.repartition(*keys).sortWithinPartitions("host")
+        merged = arranged.mapInArrow(partial(_merge_by_host, _decode, min_pages), _WRAPPERS)
+    return merged.drop("share")
 
 
 def extract_articles(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -58,50 +60,39 @@ def extract_articles(pages: DataFrame, wrappers: DataFrame | None = None) -> Dat
         numbers = distinct.indices.to_numpy()
         for number, rows in itertools.groupby(numbers.argsort().tolist(), numbers.__getitem__):
             stored = distinct.dictionary[number].as_py()
-            wrapper = stored and Slot.from_list(json.loads(stored))
+            wrapper = stored and _decode(stored)
             texts.update((row, article_text(htmls[row].as_py(), wrapper)) for row in rows)
         return pa.array([texts[row] for row in range(len(htmls))], pa.string())
 
     return paired.select("page_id", "url", extract(whole_text("html"), "wrapper").alias("text"))
 
 
-def _align_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _merged((host, page_slots(html)) for host, html in _rows(batches, "html"))
+def _decode(stored: str) -> Slot:
+    return Slot.from_list(json.loads(stored))
 
 
-def _merge_neighbors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = _rows(batches, "wrapper")
-    return _merged((host, Slot.from_list(json.loads(stored))) for host, stored in rows)
-
-
-def _rows(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[str, str]]:
-    for batch in batches:
-        for host, value in zip(batch["host"], batch[column]):
-            yield host.as_py(), value.as_py()
-
-
-def _merged(trees: Iterable[tuple[str, Slot]]) -> Iterator[pa.RecordBatch]:
-    """Merge trees by host, in bounded memory. Input sorted by host gives one wrapper for each."""
+def _merge_by_host(
+    read: Callable[[str], Slot], min_pages: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Merge the trees in the second column, in bounded memory. Sorted hosts come out only once."""
     wrappers = {}
-    for host, tree in trees:
-        if host in wrappers:
-            absorb(wrappers[host], tree)
-            continue
-        if len(wrappers) == _HOSTS_IN_MEMORY:
-            yield _stored(wrappers)
-            wrappers = {}
-        forget_rare_slots(tree)
-        wrappers[host] = tree
+    for batch in batches:
+        for host, source in zip(batch["host"].to_pylist(), batch[1]):
+            tree = read(source.as_py())
+            if host in wrappers:
+                absorb(wrappers[host], tree)
+                continue
+            if len(wrappers) == _HOSTS_IN_MEMORY:
+                yield _encode(wrappers, min_pages)
+                wrappers = {}
+            forget_rare_slots(tree)
+            wrappers[host] = tree
     if wrappers:
-        yield _stored(wrappers)
+        yield _encode(wrappers, min_pages)
 
 
-def _stored(wrappers: dict[str, Slot]) -> pa.RecordBatch:
+def _encode(wrappers: dict[str, Slot], min_pages: int) -> pa.RecordBatch:
+    encoded = [json.dumps(tree.to_list(min_pages), separators=",:") for tree in wrappers.values()]
     share = TaskContext.get().partitionId() // _TASKS_PER_SHARE
-    return pa.record_batch(
-        {
-            "host": list(wrappers),
-            "share": pa.array([share] * len(wrappers), pa.int32()),
-            "wrapper": [json.dumps(w.to_list(), separators=",:") for w in wrappers.values()],
-        }
-    )
+    shares = pa.array([share] * len(wrappers), pa.int32())
+    return pa.record_batch({"host": list(wrappers), "wrapper": encoded, "share": shares})

@@ -1,8 +1,8 @@
 """Wrappers: the DOM trees of a host's pages, aligned by simple tree matching (Yang, 1991).
 
-A page is folded into a tree of *slots*, in which like siblings are one slot. Aligning two such trees
-and adding up the matched slots gives another, so wrappers of any sets of pages can be merged. Each
-slot remembers which of its texts recur, and that tells template from content.
+A page is folded into a tree of *slots*, in which like siblings are one slot. Aligning two such
+trees and adding up the matched slots gives another, so wrappers of any sets of pages can be merged.
+Each slot remembers which of its texts recur, and that tells template from content.
 """
 
 import heapq
@@ -52,11 +52,12 @@ class Slot:
         """The length of the texts that several pages show here, each counted once."""
         return sum(key >> 32 for key, n in self.texts.items() if n > 1)
 
-    def to_list(self) -> list:
-        """The tree as plain values, for JSON."""
+    def to_list(self, min_pages: int) -> list:
+        """The tree as plain values for JSON, with the texts that ``min_pages`` pages show."""
         totals = [self.pages, self.instances, self.chars, self.link_chars]
-        children = [child.to_list() for child in self.children]
-        return [self.tag, sorted(self.names), totals, self.texts.most_common(MAX_TEXTS), children]
+        texts = [entry for entry in self.texts.most_common(MAX_TEXTS) if entry[1] >= min_pages]
+        children = [child.to_list(min_pages) for child in self.children]
+        return [self.tag, sorted(self.names), totals, texts, children]
 
     @classmethod
     def from_list(cls, values: list) -> "Slot":
