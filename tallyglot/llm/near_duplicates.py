@@ -7,7 +7,8 @@ tell them apart. Two lossless steps therefore prepare the regions that ``metric_
 2. The rest falls into regions that no link can cross, since two linked sets always share one of
    their rarest shingles (the prefix principle; Chaudhuri et al., 2006).
 
-Neither step links anything. Documents with equal sets are joined as one, with a weight.
+Neither step links anything. Documents with equal sets are joined as one, with a weight. The texts
+are read more than once, so they should come from a stored table.
 """
 
 from dataclasses import dataclass
@@ -145,7 +146,7 @@ def _classified_rows(documents: DataFrame, similarity: Similarity) -> DataFrame:
         )
     )
     keepers = classes.groupBy("component").agg(F.min("row").alias("keeper"))
-    classes = classes.join(keepers, "component").select("digest", "keeper", "n_links")
+    classes = attach(classes, keepers, ["component"]).select("digest", "keeper", "n_links")
     return attach(profiles.drop("shingles"), classes, ["digest"], spread_by=["row"], how="left")
 
 
@@ -193,7 +194,7 @@ def _starting_regions(candidates: DataFrame, similarity: Similarity) -> DataFram
         .select("node", F.explode(F.slice("rarest_first.shingle", 1, spare + 1)).alias("shingle"))
     )
     leaders = rarest.groupBy("shingle").agg(F.min("node").alias("leader"))
-    ties = rarest.join(leaders, "shingle").where(F.col("node") != F.col("leader"))
+    ties = attach(rarest, leaders, ["shingle"]).where(F.col("node") != F.col("leader"))
     regions = connected_components(ties.select("node", "leader").distinct())
     release(shared, rarest)
     return regions.withColumnRenamed("component", "region")
