@@ -5,11 +5,15 @@ the word within that class (Goodman, 2001), which is exact and far cheaper than
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 
 from tallyglot.llm.words import offsets_of
 
+# Logits are cut off here, which keeps their exponentials within single precision.
+_MAX_LOGIT = np.float32(40)
+
 
 class WindowNetwork:
     """The network's shape, for words numbered by falling ``counts``. Its weights are passed in.
@@ -30,8 +34,7 @@ class WindowNetwork:
             (len(counts) + 1, embedding_size),
             (2 * radius * embedding_size, hidden_size),
             (hidden_size,),
-            (outputs, hidden_size),
-            (outputs,),
+            (outputs, hidden_size + 1),
         ]
         self._layer_starts = offsets_of([np.prod(shape) for shape in self._shapes])
 
@@ -39,12 +42,12 @@ class WindowNetwork:
         """Random weights under which the network starts out close to the word frequencies."""
         random = np.random.default_rng(seed)
         weights = np.zeros(self._layer_starts[-1], np.float32)
-        embeddings, mixing, _, output, output_bias = self._layers(weights)
+        embeddings, mixing, _, output = self._layers(weights)
         embeddings[:] = random.normal(0, 0.3, embeddings.shape)
         mixing[:] = random.normal(0, len(mixing) ** -0.5, mixing.shape)
         output[:] = random.normal(0, 0.01, output.shape)
         counts = np.concatenate([np.bincount(self._class_of, self._counts), self._counts])
-        output_bias[:] = np.log(counts / self._counts.sum())
+        output[:, -1] = np.log(counts / self._counts.sum())
         return weights
 
     def contexts(self, stream: np.ndarray, texts: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -58,25 +61,29 @@ class WindowNetwork:
         self, weights: np.ndarray, contexts: np.ndarray, words: np.ndarray
     ) -> np.ndarray:
         """The natural logarithm of each word's probability, given its context."""
-        _, hidden = self._hidden(weights, contexts)
+        order = np.argsort(words)
+        _, hidden = self._hidden(weights, contexts[order])
         total = np.zeros(len(words))
-        for rows, _, chosen, odds in self._softmaxes(weights, hidden, words):
-            total[rows] += np.log(odds[chosen] / odds.sum(axis=0))
+        for rows, _, chosen, odds in self._softmaxes(weights, hidden, words[order]):
+            total[order[rows]] += np.log(odds[chosen] / odds.sum(axis=0))
         return total
 
     def gradient(self, weights: np.ndarray, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The gradient of the words' summed negative log-probabilities."""
-        embeddings, mixing, _, output, _ = self._layers(weights)
-        gradient = np.zeros_like(weights)
-        d_embeddings, d_mixing, d_hidden_bias, d_output, d_output_bias = self._layers(gradient)
+        embeddings, mixing, _, output = self._layers(weights)
+        # With the unpickled dtype of ``weights``, NumPy's ``add.at`` would take its slow path.
+        gradient = np.zeros(len(weights), weights.dtype.type)
+        d_embeddings, d_mixing, d_hidden_bias, d_output = self._layers(gradient)
+        order = np.argsort(words)
+        contexts, words = contexts[order], words[order]
         inputs, hidden = self._hidden(weights, contexts)
         d_hidden = np.zeros_like(hidden)
         for rows, units, chosen, odds in self._softmaxes(weights, hidden, words):
             errors = odds / odds.sum(axis=0)
             errors[chosen] -= 1
-            d_output[units], d_output_bias[units] = errors @ hidden[rows], errors.sum(axis=1)
+            d_output[units] = errors @ hidden[rows]
             d_hidden[rows] += errors.T @ output[units]
-        d_hidden *= 1 - hidden**2
+        d_hidden = (d_hidden * (1 - hidden**2))[:, :-1]
         d_mixing[:], d_hidden_bias[:] = inputs.T @ d_hidden, d_hidden.sum(axis=0)
         cells = contexts[:, :, None] * embeddings.shape[1] + np.arange(embeddings.shape[1])
         np.add.at(d_embeddings.reshape(-1), cells.ravel(), (d_hidden @ mixing.T).ravel())
@@ -87,26 +94,26 @@ class WindowNetwork:
         return [part.reshape(shape) for part, shape in zip(parts, self._shapes)]
 
     def _hidden(self, weights: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        embeddings, mixing, hidden_bias, _, _ = self._layers(weights)
+        """The inputs of the hidden layer, and its outputs followed by a constant 1."""
+        embeddings, mixing, hidden_bias, _ = self._layers(weights)
         inputs = embeddings.take(contexts, axis=0).reshape(len(contexts), len(mixing))
-        return inputs, np.tanh(inputs @ mixing + hidden_bias)
+        ones = np.ones((len(inputs), 1), inputs.dtype)
+        return inputs, np.hstack([np.tanh(inputs @ mixing + hidden_bias), ones])
 
     def _softmaxes(self, weights: np.ndarray, hidden: np.ndarray, words: np.ndarray) -> Iterator:
-        """Yield the choice of class, then that within each class, as unnormalised probabilities.
+        """For sorted ``words``, yield the choice of class and then that within each class.
 
-        Each comes with its rows, its output units and the cells of the right answers.
+        Each has its rows, its output units, the cells of the right answers, and all units' odds.
         """
-        *_, output, output_bias = self._layers(weights)
-        starts, n_classes = self._class_starts, len(self._class_starts) - 1
+        output = self._layers(weights)[-1]
+        n_classes, starts = len(self._class_starts) - 1, self._class_starts.tolist()
         choices = [(slice(None), slice(n_classes), self._class_of[words])]
-        order = np.argsort(words)
-        groups = np.split(order, np.searchsorted(words[order], starts[1:-1]))
-        for rows, first, end in zip(groups, starts, starts[1:]):
-            if len(rows) and end - first > 1:
-                choices.append((rows, slice(n_classes + first, n_classes + end), words[rows] - first))
+        row_spans = pairwise(np.searchsorted(words, starts).tolist())
+        for (top, bottom), (first, end) in zip(row_spans, pairwise(starts)):
+            if top < bottom and end - first > 1:
+                units = slice(n_classes + first, n_classes + end)
+                choices.append((slice(top, bottom), units, words[top:bottom] - first))
         for rows, units, answers in choices:
             logits = output[units] @ hidden[rows].T
-            logits += output_bias[units, None]
-            logits -= logits.max(axis=0)
-            odds = np.exp(np.maximum(logits, -80, out=logits), out=logits)
+            odds = np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
             yield rows, units, (answers, np.arange(len(answers))), odds
