@@ -1,11 +1,13 @@
 """Auditing replicas of WARC files with Merkle trees (Merkle, 1987).
 
 The records that start in one range of offsets are hashed, in order, into a leaf, and ever wider
-ranges are hashed into inner nodes up to one root per file. Two replicas are compared at their
-roots. The comparison descends only below nodes that differ, and only the records of differing
-leaves are ever shuffled against each other.
+ranges are hashed into inner nodes up to one root per file. Those are hashed into a fixed number of
+groups, and the groups into the root of the whole replica. Two replicas are compared at their roots.
+The comparison descends only below nodes that differ, and only the records of differing leaves are
+ever shuffled against each other.
 """
 
+import hashlib
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -14,20 +16,35 @@ from pyspark.sql import functions as F
 
 from tallyglot.operators.joins import attach
 from tallyglot.runtime.scratch import materialize
+from tallyglot.runtime.session import local_table
 
 # The bytes that a node covers on each level below the root. Each width divides the next.
 NODE_BYTES = (64 << 10, 4 << 20, 256 << 20)
 _WHOLE_FILE = 1 << 62
+# A replica's root has at most this many children, however many files there are.
+FILE_GROUPS = 4096
+FINDINGS = "file string, offset long, length long, record_id string, url string, problem string"
 
 
 class MerkleTrees(NamedTuple):
-    """A replica's trees: its records, then ``file, offset, sha256`` of each level's nodes."""
+    """A replica's trees: its records, then ``file, offset, sha256`` of each level's nodes.
+
+    ``groups`` has the number and the digest of each group of files.
+    """
 
     levels: list[DataFrame]
     widths: tuple[int, ...]
+    groups: frozenset[tuple[int, str]]
+
+    @property
+    def replica_root(self) -> str:
+        """One hex digest of all files' names and bytes, which sites can exchange or put on file."""
+        children = "".join(digest for _, digest in sorted(self.groups))
+        return hashlib.sha256(children.encode()).hexdigest()
 
     @property
     def roots(self) -> DataFrame:
+        """``file, sha256`` of each file."""
         return self.levels[-1].select("file", "sha256")
 
 
@@ -42,7 +59,9 @@ def build_trees(records: DataFrame, node_bytes: Sequence[int] = NODE_BYTES) -> M
         nodes = levels[-1].groupBy("file", _range_start(width).alias("start"))
         hashed = nodes.agg(F.unhex(F.sha2(F.to_json(children), 256)).alias("sha256"))
         levels.append(materialize(hashed.withColumnRenamed("start", "offset")))
-    return MerkleTrees(levels, (*node_bytes, _WHOLE_FILE))
+    files = F.sort_array(F.collect_list(F.struct("file", F.hex("sha256").alias("sha256"))))
+    groups = levels[-1].groupBy(_file_group()).agg(F.sha2(F.to_json(files), 256))
+    return MerkleTrees(levels, (*node_bytes, _WHOLE_FILE), frozenset(map(tuple, groups.collect())))
 
 
 def locate_corruption(original: MerkleTrees, replica: MerkleTrees) -> DataFrame:
@@ -55,7 +74,10 @@ def locate_corruption(original: MerkleTrees, replica: MerkleTrees) -> DataFrame:
     """
     if original.widths != replica.widths:
         raise ValueError("the trees were built with different node widths")
-    suspects = [original.levels[-1], replica.levels[-1]]
+    if original.replica_root == replica.replica_root:
+        return local_table(original.roots.sparkSession, FINDINGS, [])
+    damaged = _file_group().isin(sorted({group for group, _ in original.groups ^ replica.groups}))
+    suspects = [trees.levels[-1].where(damaged) for trees in (original, replica)]
     for level in reversed(range(len(original.widths))):
         nodes = _differing(*suspects).select("file", F.col("offset").alias("parent"))
         differing, parent = materialize(nodes), _range_start(original.widths[level])
@@ -64,6 +86,10 @@ def locate_corruption(original: MerkleTrees, replica: MerkleTrees) -> DataFrame:
     return _findings(materialize(_differing(*suspects)))
 
 
+def _file_group() -> Column:
+    return F.pmod(F.xxhash64("file"), F.lit(FILE_GROUPS))
+
+
 def _range_start(width: int) -> Column:
     return F.col("offset") - F.pmod("offset", F.lit(width))
 

@@ -1,7 +1,9 @@
-"""Writing and reading WARC files (ISO 28500) in which every record is a gzip member of its own.
+"""Writing and reading WARC files (ISO 28500).
 
-Tasks reach the files through Arrow's file systems and stream them. A file is read in byte ranges by
-as many tasks as it takes, and damage does not stop the reader.
+Tasks reach the files through Arrow's file systems and stream them, and damage does not stop the
+reader. A ``.warc.gz`` file, in which every record is a gzip member of its own, is read in byte
+ranges by as many tasks as it takes. A plain ``.warc`` file is streamed from its start by one task,
+because a record that another one merely quotes cannot be told from a real one midway.
 """
 
 import gzip
@@ -12,6 +14,7 @@ import math
 import re
 import uuid
 import zlib
+from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from urllib.parse import quote
@@ -39,7 +42,7 @@ RECORDS = pa.schema(
         "content": pa.binary(),
     }
 )
-_MEMBER_START = b"\x1f\x8b\x08"
+_BLANK_LINE = b"\r\n\r\n"
 _CHUNK_BYTES = 8192
 _HEADER_BYTES = 65536
 _BATCH_BYTES = 4 << 20
@@ -82,10 +85,11 @@ def write_warc(
 def read_warc(
     spark: SparkSession, folder: str, with_content: bool = True, split_bytes: int = 128 << 20
 ) -> DataFrame:
-    """One row per record of the ``*.warc.gz`` files in ``folder``, with the columns of ``RECORDS``.
+    """One row of ``RECORDS`` per record of the ``*.warc.gz`` and ``*.warc`` files in ``folder``.
 
     ``offset``, ``length`` and ``sha256`` describe the bytes as stored. A stretch that is no intact
-    record is one row that is not ``readable``, so the rows of a file cover every byte of it.
+    record is one row that is not ``readable``, so the rows of a file cover every byte of it. An
+    empty file has no rows.
     """
     uri = arrow_uri(spark, folder)
 
@@ -93,16 +97,19 @@ def read_warc(
         filesystem, base = fs.FileSystem.from_uri(uri)
         for split in (row for batch in batches for row in batch.to_pylist()):
             with filesystem.open_input_file(f"{base}/{split['file']}") as raw:
-                archive = _Archive(io.BufferedReader(raw, 1 << 20), raw.size(), with_content)
-                records = archive.records(split["start"], split["start"] + split_bytes)
+                kind = _GzipArchive if split["file"].endswith(".gz") else _PlainArchive
+                archive = kind(io.BufferedReader(raw, 1 << 20), raw.size(), with_content)
+                records = archive.records(split["start"], split["start"] + split["width"])
                 for _, rows in itertools.groupby(records, lambda r: r["offset"] // _BATCH_BYTES):
                     named = [{"file": split["file"], **row} for row in rows]
                     yield pa.RecordBatch.from_pylist(named, RECORDS)
 
-    files = spark.read.load(literal_path(folder), "binaryFile", pathGlobFilter="*.warc.gz")
-    starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))
-    splits = files.select(
-        F.substring_index("path", "/", -1).alias("file"), F.explode(starts).alias("start")
+    files = spark.read.load(literal_path(folder), "binaryFile", pathGlobFilter="*.{warc,warc.gz}")
+    width = F.when(F.col("path").endswith(".gz"), split_bytes).otherwise(F.col("length"))
+    splits = files.where(F.col("length") > 0).select(
+        F.substring_index("path", "/", -1).alias("file"),
+        F.explode(F.sequence(F.lit(0), F.col("length") - 1, width)).alias("start"),
+        width.alias("width"),
     )
     return splits.repartition(task_count(spark)).mapInArrow(read, from_arrow_schema(RECORDS))
 
@@ -114,11 +121,23 @@ def _member(record_id: uuid.UUID, date: str, url: str, content: bytes) -> bytes:
         f"WARC-Date: {date}\r\nWARC-Target-URI: {target}\r\n"
         f"Content-Type: text/html; charset=utf-8\r\nContent-Length: {len(content)}\r\n\r\n"
     )
-    return gzip.compress(header.encode() + content + b"\r\n\r\n", 4, mtime=0)
+    return gzip.compress(header.encode() + content + _BLANK_LINE, 4, mtime=0)
 
 
-class _Archive:
-    """An open WARC file."""
+def _fields(header: bytes) -> dict[str, str]:
+    lines = (line.partition(":") for line in header.decode(errors="replace").split("\r\n"))
+    return {name.lower(): value.strip(" \t") for name, _, value in lines}
+
+
+def _intact(extent: dict, fields: dict[str, str], content: bytes | None) -> dict:
+    names = {"record_id": fields.get("warc-record-id"), "url": fields.get("warc-target-uri")}
+    return {**extent, **names, "readable": True, "content": content}
+
+
+class _Archive(ABC):
+    """An open WARC file, whose records each begin with ``marker``."""
+
+    marker: bytes
 
     def __init__(self, stream: io.BufferedReader, size: int, with_content: bool):
         self._stream, self._size, self._with_content = stream, size, with_content
@@ -130,7 +149,7 @@ class _Archive:
         while covered < self._size:
             following = record["offset"] if record else self._size
             if covered < following:
-                yield self._damage(covered, following)
+                yield {**self._extent(covered, following), "readable": False}
             if not record or following >= end:
                 return
             yield record
@@ -140,12 +159,29 @@ class _Archive:
     def _next_record(self, offset: int, end: int) -> dict | None:
         for start in range(offset, end, _CHUNK_BYTES):
             self._stream.seek(start)
-            chunk = self._stream.read(min(_CHUNK_BYTES, end - start) + len(_MEMBER_START) - 1)
-            for found in re.finditer(_MEMBER_START, chunk):
+            chunk = self._stream.read(min(_CHUNK_BYTES, end - start) + len(self.marker) - 1)
+            for found in re.finditer(self.marker, chunk):
                 if record := self._record_at(start + found.start()):
                     return record
         return None
 
+    def _extent(self, start: int, end: int) -> dict:
+        self._stream.seek(start)
+        digest = hashlib.sha256()
+        for offset in range(start, end, _CHUNK_BYTES):
+            digest.update(self._stream.read(min(_CHUNK_BYTES, end - offset)))
+        return {"offset": start, "length": end - start, "sha256": digest.digest()}
+
+    @abstractmethod
+    def _record_at(self, offset: int) -> dict | None:
+        """The intact record that starts at ``offset``, if there is one."""
+
+
+class _GzipArchive(_Archive):
+    """A record is intact if it inflates and matches the checksum of its gzip member."""
+
+    marker = b"\x1f\x8b\x08"
+
     def _record_at(self, offset: int) -> dict | None:
         self._stream.seek(offset)
         inflater, digest = zlib.decompressobj(16 + zlib.MAX_WBITS), hashlib.sha256()
@@ -164,23 +200,33 @@ class _Archive:
                 plain += inflated
         if not plain.startswith(b"WARC/"):
             return None
-        header, _, block = bytes(plain).partition(b"\r\n\r\n")
-        lines = (line.partition(":") for line in header.decode(errors="replace").split("\r\n"))
-        fields = {name.lower(): value.strip(" \t") for name, _, value in lines}
-        return {
-            "offset": offset,
-            "length": length,
-            "sha256": digest.digest(),
-            "readable": True,
-            "record_id": fields.get("warc-record-id"),
-            "url": fields.get("warc-target-uri"),
-            "content": block.removesuffix(b"\r\n\r\n") if self._with_content else None,
-        }
-
-    def _damage(self, start: int, end: int) -> dict:
+        header, _, block = bytes(plain).partition(_BLANK_LINE)
+        content = block.removesuffix(_BLANK_LINE) if self._with_content else None
+        extent = {"offset": offset, "length": length, "sha256": digest.digest()}
+        return _intact(extent, _fields(header), content)
+
+
+class _PlainArchive(_Archive):
+    """Without a checksum, a record is intact if it ends where its ``Content-Length`` says."""
+
+    marker = b"WARC/"
+
+    def _record_at(self, offset: int) -> dict | None:
+        self._stream.seek(offset)
+        header = self._stream.readline(len(b"WARC/0.18\r\n"))
+        if not re.fullmatch(rb"WARC/\d\.\d+\r\n", header):
+            return None
+        while not header.endswith(_BLANK_LINE):
+            if not (line := self._stream.readline(_HEADER_BYTES - len(header))):
+                return None
+            header += line
+        fields = _fields(header)
+        if not re.fullmatch("[0-9]{1,18}", fields.get("content-length", "")):
+            return None
+        start, length = offset + len(header), int(fields["content-length"])
+        self._stream.seek(min(start + length, self._size))
+        if self._stream.read(len(_BLANK_LINE)) != _BLANK_LINE:
+            return None
         self._stream.seek(start)
-        digest = hashlib.sha256()
-        for offset in range(start, end, _CHUNK_BYTES):
-            digest.update(self._stream.read(min(_CHUNK_BYTES, end - offset)))
-        extent = {"offset": start, "length": end - start}
-        return {**extent, "sha256": digest.digest(), "readable": False}
+        content = self._stream.read(length) if self._with_content else None
+        return _intact(self._extent(offset, start + length + len(_BLANK_LINE)), fields, content)

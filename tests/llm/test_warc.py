@@ -102,10 +102,48 @@ def test_only_the_branch_above_the_damage_is_descended(spark, tmp_path, monkeypa
     monkeypatch.setattr(fixity, "_differing", counting)
     assert rows_of(locate_corruption(original, replica).select("url")) == [("r300",)]
     roots, inner_nodes, leaves, suspects = compared
-    assert (roots, inner_nodes, leaves) == (2, len(b"".join(members)) // 4096 + 1, 4)
+    assert (roots, inner_nodes, leaves) == (1, len(b"".join(members)) // 4096 + 1, 4)
     assert suspects <= 5
 
 
+def test_the_replica_root_covers_names_and_bytes(spark, tmp_path, monkeypatch):
+    first, second = records("r", 20), records("s", 20)
+    original = trees_of(spark, tmp_path / "original", {"a": first, "b": second})
+    swapped = trees_of(spark, tmp_path / "swapped", {"a": second, "b": first})
+    assert original.replica_root != swapped.replica_root
+    columns = locate_corruption(original, swapped).dtypes
+
+    in_small_splits = read_warc(spark, str(tmp_path / "original"), False, split_bytes=300)
+    same = build_trees(in_small_splits, NODE_BYTES)
+    monkeypatch.delattr(fixity, "_differing")
+    findings = locate_corruption(original, same)
+    assert findings.isEmpty() and findings.dtypes == columns
+
+
+def test_plain_files_are_read_past_quoted_records_and_damage(spark, tmp_path):
+    a, b, c, d = map(gzip.decompress, records("r", 4))
+    quoting = gzip.decompress(record("quoting", a.decode() * 100))
+    overlong = b.replace(b"Content-Length: ", b"Content-Length: 999999999")
+    parts = [b"junk WARC/1.1\r\n\r\n", a, quoting, overlong, c, d[:-9]]
+    write_files(tmp_path, {"a.warc": b"".join(parts), "empty.warc": b"", "other.txt": a})
+    found = rows_of(read_warc(spark, str(tmp_path), split_bytes=37))
+    assert [row[2:4] for row in found] == [(len(p), hashlib.sha256(p).digest()) for p in parts]
+    assert [row[6] for row in found] == [None, "r0", "quoting", None, "r2", None]
+    assert found[2][7] == a * 100
+
+
+def test_a_flipped_bit_in_a_plain_file_is_located(spark, tmp_path):
+    members = [gzip.decompress(member) for member in records("r", 40)]
+    damaged = [*members[:25], flipped(members[25], 100), *members[26:]]
+    trees = []
+    for name, plain in (("original", members), ("replica", damaged)):
+        (tmp_path / name).mkdir()
+        write_files(tmp_path / name, {"a.warc": b"".join(plain), "b.warc.gz": record("other")})
+        trees.append(build_trees(read_warc(spark, str(tmp_path / name), False), NODE_BYTES))
+    findings = locate_corruption(*trees).select("file", "url", "problem")
+    assert rows_of(findings) == [("a.warc", "r25", "changed")]
+
+
 def test_empty_archives_agree(spark, tmp_path):
     write_warc(local_table(spark, "url string, html string", []), str(tmp_path))
     trees = build_trees(read_warc(spark, str(tmp_path)))
