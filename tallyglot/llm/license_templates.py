@@ -26,10 +26,7 @@ LICENSE_NOTICES = (
         "software and associated documentation files",
         ("hereby granted", "free of charge"),
     ),
-    LicenseTemplate("mit", "SPDX-License-Identifier: MIT"),
-    LicenseTemplate("apache", "SPDX-License-Identifier: Apache"),
     LicenseTemplate("apache", "www.apache.org/licenses/LICENSE-2.0", ("apache.org/licenses",)),
-    LicenseTemplate("gpl", "SPDX-License-Identifier: GPL"),
     LicenseTemplate("lgpl", "Lesser General Public License"),
     LicenseTemplate("agpl", "Affero General Public License"),
     LicenseTemplate("mpl", "Mozilla Public License"),
@@ -40,7 +37,6 @@ LICENSE_NOTICES = (
         "permitted provided that the following conditions are met",
         ("source and binary forms", "are permitted"),
     ),
-    LicenseTemplate("bsd", "SPDX-License-Identifier: BSD"),
     LicenseTemplate(
         "isc",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
@@ -64,4 +60,10 @@ LICENSE_NOTICES = (
     LicenseTemplate("all-rights-reserved", "All rights reserved"),
 )
 
-TEMPLATES = (*LICENSE_NAMES, *LICENSE_NOTICES)
+# Machine-readable tags, for the families whose SPDX identifiers start with their label.
+LICENSE_TAGS = tuple(
+    LicenseTemplate(label, f"SPDX-License-Identifier: {label}")
+    for label in "mit apache gpl lgpl agpl mpl epl bsd isc unlicense cc0".split()
+)
+
+TEMPLATES = (*LICENSE_NAMES, *LICENSE_NOTICES, *LICENSE_TAGS)

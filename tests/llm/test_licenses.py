@@ -69,3 +69,11 @@ def test_odd_rows_and_a_very_long_text(spark):
 def test_a_key_phrase_has_to_be_part_of_its_template(spark):
     with pytest.raises(ValueError, match="not part of"):
         scan_licenses(documents_of(spark, []), [LicenseTemplate("own", "some words", ("other",))])
+
+
+def test_an_spdx_tag_gives_its_own_family_and_no_other(spark):
+    tags = "MIT Apache-2.0 GPL-2.0-only LGPL-2.1 AGPL-3.0 MPL-2.0 EPL-2.0 BSD-3-Clause ISC".split()
+    rows = [(no, f"// SPDX-License-Identifier: {tag}") for no, tag in enumerate([*tags, "Other"])]
+    found = scan_licenses(documents_of(spark, rows)).orderBy("doc_id").collect()
+    labels = [[match.label for match in row.matches] for row in found]
+    assert labels == [*([tag.partition("-")[0].lower()] for tag in tags), []]
