@@ -118,7 +118,11 @@ def track_new_words(
 
     The stream's own state holds no words. Known ones are dropped from each batch, and the rest are
     added to the stored table.
+
+    On a restart, words that the vocabulary has gained leave the table. Words that it has lost are
+    counted from then on.
     """
+    _forget_known_words(Store(feed.sparkSession, path), known_words)
     first_written_at = F.min("first_written_at").alias("first_written_at")
 
     def merge(update: Update, lines: DataFrame) -> None:
@@ -133,6 +137,16 @@ def track_new_words(
     return merge_into_store(countable_lines(feed), path, merge, interval)
 
 
+def _forget_known_words(store: Store, known_words: DataFrame) -> None:
+    if not store.folders(NEW_WORDS.name):
+        return
+    with store.update() as update:
+        reported = update.read(NEW_WORDS)
+        learnt = materialize(matching(known_words.select(*WORD), reported, WORD))
+        if not learnt.isEmpty():
+            update.upsert(NEW_WORDS, matching(reported, learnt, WORD), keep_if=False)
+
+
 def track_daily_counts(
     feed: DataFrame,
     path: str,

@@ -166,6 +166,16 @@ def test_the_state_of_the_new_words_job_holds_no_words(feed):
     assert rows_of(feed.table(feed_counts.NEW_WORDS)) == [("en", "c", 1, minute(0))]
 
 
+def test_a_word_that_the_vocabulary_has_gained_is_no_longer_new(feed):
+    def run(known, *lines):
+        vocabulary = stop_words_from(feed.spark, known)
+        feed_counts.track_new_words(feed.deliver(*lines), vocabulary, feed.path).awaitTermination()
+        return rows_of(feed.table(feed_counts.NEW_WORDS).select("word", "n"))
+
+    assert run({"en": ["a"]}, line(1, "a b c d")) == [("b", 1), ("c", 1), ("d", 1)]
+    assert run({"en": ["b", "c"], "de": ["d"]}, line(2, "a b d")) == [("a", 1), ("d", 2)]
+
+
 def test_replaying_a_feed_again_into_the_same_folder_changes_nothing(spark, awkward_dir, tmp_path):
     first = rows_of(stream_word_counts(spark, awkward_dir, str(tmp_path)))
     assert rows_of(stream_word_counts(spark, awkward_dir, str(tmp_path))) == first
