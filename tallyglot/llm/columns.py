@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 # Digits, a-z and everything outside ASCII.
 WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_SEPARATORS = "".join(char for char in map(chr, range(128)) if not char.isalnum())
 
 
 def whole_text(text: Column | str) -> Column:
@@ -16,9 +17,16 @@ def whole_text(text: Column | str) -> Column:
 
 
 def words_of(text: Column | str) -> Column:
-    """The words of a text with A-Z lower-cased; a null text has none."""
-    lowered = F.translate(whole_text(text), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(WORD_PATTERN), 0)
+    """The matches of ``WORD_PATTERN`` in a text with A-Z lower-cased; a null text has none.
+
+    Turning separators into spaces and splitting there is much faster than matching the pattern.
+    """
+    spaced = F.translate(
+        whole_text(text),
+        string.ascii_uppercase + _SEPARATORS,
+        string.ascii_lowercase + " " * len(_SEPARATORS),
+    )
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def constant(value: list | dict, schema: str) -> Column:
