@@ -3,18 +3,18 @@
 A window network predicts every word from the words on both sides, and a document's score is the
 sum of those conditional log-probabilities. Everything in the model is learnt from all documents:
 
-- Word counts choose the network's vocabulary.
+- Every word that reaches a fixed count is in the network's vocabulary, which grows with the corpus.
 - Any other word is predicted as "rare" and then spelt out by a byte-pair chain, which is counted
   over all rare words. Every word thus has a probability, and gibberish has a low one.
 - Each task trains a copy of the network on its own documents, and Spark averages the copies.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,10 +26,10 @@ from tallyglot.runtime.scratch import materialize, scratch_scope
 
 RARE = 0
 _COUNTING_BYTES = 8 << 20
-_WORDS_PER_SCORING_STEP = 16384
-_WEIGHTS_PER_ROW = 16384
-_TASKS_PER_SUM = 1024
-_WEIGHT_SUMS = "row int, share int, examples long, sums binary"
+_WORDS_PER_SCORING_STEP = 2048
+_ROWS_PER_BLOCK = 2048
+_TASKS_PER_MEAN = 512
+_CHANGES = "layer long, first long, share long, uses binary, changes binary"
 
 
 @dataclass(frozen=True)
@@ -38,10 +38,10 @@ class Training:
 
     The documents are dealt over ``cycles``, with an averaging of the tasks' copies after each. As
     usual for masked models, ``mask_rate`` of each document's words, drawn at random, are the
-    targets.
+    targets. Words seen fewer than ``min_count`` times teach the model what to make of new words.
     """
 
-    vocabulary_size: int = 8192
+    min_count: int = 5
     radius: int = 2
     embedding_size: int = 16
     hidden_size: int = 32
@@ -61,10 +61,14 @@ class MaskedModel:
     network: WindowNetwork
     weights: np.ndarray
 
+    @cached_property
+    def _number_of(self) -> dict[str, int]:
+        return {word: number for number, word in enumerate(self.vocabulary.to_numpy(False), 1)}
+
     def numbers(self, words: Words) -> np.ndarray:
         """The network's number for each word of the stream."""
-        places = pc.index_in(words.vocabulary, self.vocabulary)
-        return pc.add(places, 1).fill_null(RARE).to_numpy()[words.codes]
+        find, distinct = self._number_of.get, words.vocabulary.to_numpy(False)
+        return np.array([find(word, RARE) for word in distinct], np.int32)[words.codes]
 
     def log_probabilities(self, words: Words) -> np.ndarray:
         """The log-probability of each word, given the words on both sides of it."""
@@ -89,19 +93,23 @@ def fit_masked_model(documents: DataFrame, training: Training = Training()) -> M
     with scratch_scope(documents.sparkSession):
         partial = texts.mapInArrow(_count_words, "word string, n long")
         counts = materialize(partial.groupBy("word").agg(F.sum("n").alias("n")))
-        frequent = counts.orderBy(F.desc("n"), "word").limit(training.vocabulary_size).toArrow()
-        vocabulary = frequent["word"].combine_chunks().cast(pa.large_string())
-        pairs = _count_rare_spellings(counts, vocabulary)
+        is_rare = F.col("n") < training.min_count
+        frequent = counts.where(~is_rare).toArrow()
+        pairs = _count_spellings(counts.where(is_rare))
 
+    frequent = frequent.sort_by([("n", "descending"), ("word", "ascending")])
+    vocabulary = frequent["word"].cast(pa.large_string()).combine_chunks()
     # Every word starts after byte 0, so that row of the table counts the rare words.
     frequencies = np.append(pairs[0].sum(), frequent["n"].to_numpy())
     sizes = (training.radius, training.embedding_size, training.hidden_size)
     network = WindowNetwork(frequencies, *sizes)
     spelling = np.log((pairs + 0.1) / (pairs + 0.1).sum(axis=1, keepdims=True)).ravel()
     model = MaskedModel(vocabulary, spelling, network, network.initial_weights(training.seed))
+    # A copy of the network is costly to send back, so each core trains just one per cycle.
+    copies = documents.sparkSession.sparkContext.defaultParallelism
     for number in range(training.cycles):
         dealt = texts.where(F.pmod(F.xxhash64("text"), F.lit(training.cycles)) == number)
-        model = replace(model, weights=_train_cycle(dealt, model, training, number))
+        _train_cycle(dealt.coalesce(copies), model, training, number)
     return model
 
 
@@ -112,12 +120,13 @@ def score_documents(documents: DataFrame, model: MaskedModel) -> DataFrame:
     its negative mean. A null or wordless text has 0 words, a sum of 0 and a null perplexity.
     Repeated rows and null ids are scored like any others.
     """
+    shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch["text"]):
                 words = Words(batch["text"][piece])
-                sums = words.sum_by_text(model.log_probabilities(words))
+                sums = words.sum_by_text(shared.value.log_probabilities(words))
                 columns = [batch["doc_id"][piece], words.counts, sums]
                 yield pa.record_batch(columns, names=["doc_id", "n_words", "log_likelihood"])
 
@@ -141,15 +150,14 @@ def _byte_pairs(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return framed[:-1] << 8 | framed[1:], np.repeat(np.arange(len(words)), np.diff(offsets) + 1)
 
 
-def _count_rare_spellings(counts: DataFrame, vocabulary: pa.Array) -> np.ndarray:
-    """How often each byte follows each other in the words outside ``vocabulary``."""
+def _count_spellings(counts: DataFrame) -> np.ndarray:
+    """How often each byte follows each other in the words of the ``word, n`` rows."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(1 << 16)
         for batch in batches:
-            rare = batch.filter(pc.invert(pc.is_in(batch["word"], vocabulary)))
-            pairs, owners = _byte_pairs(rare["word"])
-            totals += np.bincount(pairs, rare["n"].to_numpy()[owners], len(totals))
+            pairs, owners = _byte_pairs(batch["word"])
+            totals += np.bincount(pairs, batch["n"].to_numpy()[owners], len(totals))
         seen = np.flatnonzero(totals)
         yield pa.record_batch({"pair": seen, "n": totals[seen]})
 
@@ -158,52 +166,82 @@ def _count_rare_spellings(counts: DataFrame, vocabulary: pa.Array) -> np.ndarray
     return np.bincount(found["pair"].to_numpy(), found["n"].to_numpy(), 1 << 16).reshape(256, 256)
 
 
-def _train_cycle(
-    texts: DataFrame, model: MaskedModel, training: Training, number: int
-) -> np.ndarray:
-    """Run Adagrad in every task, and average the results by their numbers of examples."""
+def _train_cycle(texts: DataFrame, model: MaskedModel, training: Training, number: int) -> None:
+    """Run row-wise Adagrad in every task, and add the mean changes to the model's weights.
+
+    A task weighs in a row by its steps that used it, so those that never met a word have no say.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(model)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task = TaskContext.get().partitionId()
+        task, start = TaskContext.get().partitionId(), shared.value
         random = np.random.default_rng([training.seed, number, task])
-        weights, squares, examples = model.weights.copy(), np.ones_like(model.weights), 0
-        for batch in batches:
-            for piece in pieces(batch["text"]):
-                words = Words(batch["text"][piece])
-                stream = model.numbers(words)
-                masked = np.flatnonzero(random.random(len(stream)) < training.mask_rate)
-                random.shuffle(masked)
-                examples += len(masked)
-                for first in range(0, len(masked), training.batch_size):
-                    places = masked[first : first + training.batch_size]
-                    contexts = model.network.contexts(stream, words.text_numbers, places)
-                    gradient = model.network.gradient(weights, contexts, stream[places])
-                    squares += gradient * gradient
-                    weights -= training.learning_rate * gradient / np.sqrt(squares)
-        for row, first in enumerate(range(0, len(weights) if examples else 0, _WEIGHTS_PER_ROW)):
-            sums = weights[first : first + _WEIGHTS_PER_ROW] * np.float32(examples)
-            yield _weight_sums(row, task // _TASKS_PER_SUM, examples, sums)
-
-    copies = texts.mapInArrow(train, _WEIGHT_SUMS)
-    shares = copies.groupBy("row", "share").applyInArrow(_add_up, _WEIGHT_SUMS)
-    totals = sorted(shares.groupBy("row").applyInArrow(_add_up, _WEIGHT_SUMS).collect())
-    means = [np.frombuffer(total.sums, np.float32) / np.float32(total.examples) for total in totals]
-    return np.concatenate(means) if means else model.weights
-
-
-def _add_up(group: pa.Table) -> pa.Table:
-    rows = (np.frombuffer(row.as_buffer(), np.float32) for row in group["sums"])
-    sums = sum(row.astype(np.float64) for row in rows)
-    examples = pc.sum(group["examples"]).as_py()
-    return pa.table(_weight_sums(group["row"][0].as_py(), 0, examples, sums))
-
-
-def _weight_sums(row: int, share: int, examples: int, sums: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch(
-        {
-            "row": pa.array([row], pa.int32()),
-            "share": pa.array([share], pa.int32()),
-            "examples": [examples],
-            "sums": [sums.astype(np.float32).tobytes()],
-        }
-    )
+        network, weights = start.network, start.weights.copy()
+        layers = network.layers(weights)
+        squares = [np.ones(len(layer), np.float32) for layer in layers]
+        uses = [np.zeros(len(layer), np.int64) for layer in layers]
+        for contexts, targets in _examples(batches, start, training, random):
+            gradient = network.sparse_gradient(weights, contexts, targets)
+            for at, (rows, slopes) in enumerate(gradient):
+                uses[at][rows] += 1
+                squares[at][rows] += np.einsum("ij,ij->i", slopes, slopes) / slopes.shape[1]
+                slopes *= (training.learning_rate / np.sqrt(squares[at][rows]))[:, None]
+                layers[at][rows] = np.subtract(layers[at].take(rows, axis=0), slopes, out=slopes)
+        for at, before in enumerate(network.layers(start.weights)):
+            for first in range(0, len(before), _ROWS_PER_BLOCK):
+                used = uses[at][first : first + _ROWS_PER_BLOCK]
+                if len(rows := first + np.flatnonzero(used)):
+                    changes = layers[at][rows] - before[rows]
+                    yield _encode_block(at, first, task // _TASKS_PER_MEAN, used, changes)
+
+    copies = texts.mapInArrow(train, _CHANGES)
+    shares = copies.groupBy("layer", "first", "share").applyInArrow(_average, _CHANGES)
+    means = shares.groupBy("layer", "first").applyInArrow(_average, _CHANGES).collect()
+    shared.destroy()
+    layers = model.network.layers(model.weights)
+    for block in means:
+        uses, changes = _decode_block(block.uses, block.changes)
+        layers[block.layer][block.first + np.flatnonzero(uses)] += changes
+
+
+def _examples(
+    batches: Iterator[pa.RecordBatch],
+    model: MaskedModel,
+    training: Training,
+    random: np.random.Generator,
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The contexts and target words of one training step after another."""
+    for batch in batches:
+        for piece in pieces(batch["text"]):
+            words = Words(batch["text"][piece])
+            stream = model.numbers(words)
+            masked = np.flatnonzero(random.random(len(stream)) < training.mask_rate)
+            random.shuffle(masked)
+            for first in range(0, len(masked), training.batch_size):
+                places = masked[first : first + training.batch_size]
+                yield model.network.contexts(stream, words.text_numbers, places), stream[places]
+
+
+def _average(group: pa.Table) -> pa.Table:
+    stored = zip(group["uses"], group["changes"])
+    blocks = [_decode_block(uses.as_buffer(), changes.as_buffer()) for uses, changes in stored]
+    total = sum(uses for uses, _ in blocks)
+    means = np.zeros((len(total), blocks[0][1].shape[1]))
+    for uses, changes in blocks:
+        rows = np.flatnonzero(uses)
+        means[rows] += changes * (uses[rows] / total[rows])[:, None]
+    layer, first = group["layer"][0].as_py(), group["first"][0].as_py()
+    return pa.table(_encode_block(layer, first, 0, total, means[total > 0]))
+
+
+def _encode_block(
+    layer: int, first: int, share: int, uses: np.ndarray, changes: np.ndarray
+) -> pa.RecordBatch:
+    """The ``uses`` of a layer's rows from ``first`` on, and the ``changes`` of the used ones."""
+    stored = {"uses": [uses.tobytes()], "changes": [changes.astype(np.float16).tobytes()]}
+    return pa.record_batch({"layer": [layer], "first": [first], "share": [share], **stored})
+
+
+def _decode_block(uses: bytes, changes: bytes) -> tuple[np.ndarray, np.ndarray]:
+    counts = np.frombuffer(uses, np.int64)
+    return counts, np.frombuffer(changes, np.float16).reshape(np.count_nonzero(counts), -1)

@@ -1,10 +1,10 @@
 """A small neural network that predicts a word from the words on both sides of it.
 
-The neighbours' embeddings feed one hidden layer. The output is factored into a frequency class and
-the word within that class (Goodman, 2001), which is exact and far cheaper than one wide softmax.
+The neighbours' embeddings feed one hidden layer. The output is factored into a frequency class
+(Goodman, 2001) and a path down a binary tree of that class's words (Morin and Bengio, 2005). That
+is exact, and a word's cost grows only with the logarithm of the vocabulary.
 """
 
-from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -13,28 +13,29 @@ from tallyglot.llm.words import offsets_of
 
 # Logits are cut off here, which keeps their exponentials within single precision.
 _MAX_LOGIT = np.float32(40)
+_CLASSES = 128
 
 
 class WindowNetwork:
     """The network's shape, for words numbered by falling ``counts``. Its weights are passed in.
 
-    All weights are one flat vector, so that they can be averaged without regard to the layers.
+    All weights are one flat vector. A class of ``n`` words is a heap with the forks ``1`` to
+    ``n - 1`` and the leaves ``n`` to ``2 * n - 1``, so a leaf's binary digits are its path.
     """
 
     def __init__(self, counts: np.ndarray, radius: int, embedding_size: int, hidden_size: int):
         self._counts = counts + 1.0
         self._steps = np.array([step for step in range(-radius, radius + 1) if step])
-        # Classes of equal total root frequency make the expected softmax narrowest.
-        mass = np.sqrt(self._counts)
-        shares = (np.cumsum(mass) - mass) / mass.sum() * np.sqrt(len(counts)) / 1.5
-        _, self._class_of, sizes = np.unique(shares.astype(int), False, True, True)
-        self._class_starts = offsets_of(sizes)
-        outputs = len(sizes) + len(counts)
+        # Classes of equal total frequency give the commonest words the shortest paths.
+        shares = (np.cumsum(self._counts) - self._counts) / self._counts.sum() * _CLASSES
+        _, self._class_of, self._class_sizes = np.unique(shares.astype(int), False, True, True)
+        self._class_starts = offsets_of(self._class_sizes)
         self._shapes = [
             (len(counts) + 1, embedding_size),
             (2 * radius * embedding_size, hidden_size),
-            (hidden_size,),
-            (outputs, hidden_size + 1),
+            (1, hidden_size),
+            (len(self._class_sizes), hidden_size + 1),
+            (len(counts), hidden_size + 1),
         ]
         self._layer_starts = offsets_of([np.prod(shape) for shape in self._shapes])
 
@@ -42,14 +43,21 @@ class WindowNetwork:
         """Random weights under which the network starts out close to the word frequencies."""
         random = np.random.default_rng(seed)
         weights = np.zeros(self._layer_starts[-1], np.float32)
-        embeddings, mixing, _, output = self._layers(weights)
-        embeddings[:] = random.normal(0, 0.3, embeddings.shape)
+        embeddings, mixing, _, classes, forks = self.layers(weights)
+        random.standard_normal(dtype=np.float32, out=embeddings)
+        embeddings *= 0.3
         mixing[:] = random.normal(0, len(mixing) ** -0.5, mixing.shape)
-        output[:] = random.normal(0, 0.01, output.shape)
-        counts = np.concatenate([np.bincount(self._class_of, self._counts), self._counts])
-        output[:, -1] = np.log(counts / self._counts.sum())
+        classes[:] = random.normal(0, 0.01, classes.shape)
+        classes[:, -1] = np.log(np.bincount(self._class_of, self._counts) / self._counts.sum())
+        for first, end in pairwise(self._class_starts):
+            forks[first + 1 : end, -1] = _fork_log_odds(self._counts[first:end])
         return weights
 
+    def layers(self, weights: np.ndarray) -> list[np.ndarray]:
+        """Views of the embeddings, the hidden weights and bias, and the class and fork units."""
+        spans = pairwise(self._layer_starts.tolist())
+        return [weights[a:b].reshape(shape) for (a, b), shape in zip(spans, self._shapes)]
+
     def contexts(self, stream: np.ndarray, texts: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The neighbours of the words at ``places``, with a padding word beyond their own text."""
         around = places[:, None] + self._steps
@@ -61,59 +69,97 @@ class WindowNetwork:
         self, weights: np.ndarray, contexts: np.ndarray, words: np.ndarray
     ) -> np.ndarray:
         """The natural logarithm of each word's probability, given its context."""
-        order = np.argsort(words)
-        _, hidden = self._hidden(weights, contexts[order])
-        total = np.zeros(len(words))
-        for rows, _, chosen, odds in self._softmaxes(weights, hidden, words[order]):
-            total[order[rows]] += np.log(odds[chosen] / odds.sum(axis=0))
-        return total
+        *_, classes, forks = self.layers(weights)
+        _, hidden = self._hidden(weights, contexts)
+        odds = _odds(classes @ hidden.T)
+        total = np.log(odds[self._class_of[words], np.arange(len(words))] / odds.sum(axis=0))
+        rows, units, signs, _ = self._paths(words)
+        logits = np.einsum("ij,ij->i", forks.take(units, axis=0), hidden.take(rows, axis=0))
+        return total - np.bincount(rows, np.log1p(_odds(-signs * logits)), len(words))
 
     def gradient(self, weights: np.ndarray, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The gradient of the words' summed negative log-probabilities."""
-        embeddings, mixing, _, output = self._layers(weights)
-        # With the unpickled dtype of ``weights``, NumPy's ``add.at`` would take its slow path.
-        gradient = np.zeros(len(weights), weights.dtype.type)
-        d_embeddings, d_mixing, d_hidden_bias, d_output = self._layers(gradient)
-        order = np.argsort(words)
-        contexts, words = contexts[order], words[order]
-        inputs, hidden = self._hidden(weights, contexts)
-        d_hidden = np.zeros_like(hidden)
-        for rows, units, chosen, odds in self._softmaxes(weights, hidden, words):
-            errors = odds / odds.sum(axis=0)
-            errors[chosen] -= 1
-            d_output[units] = errors @ hidden[rows]
-            d_hidden[rows] += errors.T @ output[units]
-        d_hidden = (d_hidden * (1 - hidden**2))[:, :-1]
-        d_mixing[:], d_hidden_bias[:] = inputs.T @ d_hidden, d_hidden.sum(axis=0)
-        cells = contexts[:, :, None] * embeddings.shape[1] + np.arange(embeddings.shape[1])
-        np.add.at(d_embeddings.reshape(-1), cells.ravel(), (d_hidden @ mixing.T).ravel())
+        gradient = np.zeros_like(weights)
+        parts = self.sparse_gradient(weights, contexts, words)
+        for layer, (rows, slopes) in zip(self.layers(gradient), parts):
+            layer[rows] = slopes
         return gradient
 
-    def _layers(self, weights: np.ndarray) -> list[np.ndarray]:
-        parts = np.split(weights, self._layer_starts[1:-1])
-        return [part.reshape(shape) for part, shape in zip(parts, self._shapes)]
+    def sparse_gradient(
+        self, weights: np.ndarray, contexts: np.ndarray, words: np.ndarray
+    ) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each layer, the distinct rows that the examples use, and ``gradient`` in those."""
+        embeddings, mixing, _, classes, forks = self.layers(weights)
+        inputs, hidden = self._hidden(weights, contexts)
+        errors = _odds(classes @ hidden.T)
+        errors /= errors.sum(axis=0)
+        errors[self._class_of[words], np.arange(len(words))] -= 1
+        d_hidden = errors.T @ classes
+
+        rows, units, signs, levels = self._paths(words)
+        pulls, d_forks = forks.take(units, axis=0), hidden.take(rows, axis=0)
+        misses = -signs / (1 + _odds(signs * np.einsum("ij,ij->i", pulls, d_forks)))
+        pulls *= misses[:, None]
+        d_forks *= misses[:, None]
+        for first, end in pairwise(levels[1:]):
+            pulls[: end - first] += pulls[first:end]
+        d_hidden[rows[: levels[1]]] += pulls[: levels[1]]
+
+        d_hidden = (d_hidden * (1 - hidden**2))[:, :-1]
+        d_inputs = (d_hidden @ mixing.T).reshape(-1, embeddings.shape[1])
+        dense = [inputs.T @ d_hidden, d_hidden.sum(axis=0, keepdims=True), errors @ hidden]
+        return [
+            _sum_by_row(contexts.ravel(), d_inputs),
+            *((np.arange(len(slopes)), slopes) for slopes in dense),
+            _sum_by_row(units, d_forks),
+        ]
 
     def _hidden(self, weights: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The inputs of the hidden layer, and its outputs followed by a constant 1."""
-        embeddings, mixing, hidden_bias, _ = self._layers(weights)
+        embeddings, mixing, hidden_bias, *_ = self.layers(weights)
         inputs = embeddings.take(contexts, axis=0).reshape(len(contexts), len(mixing))
         ones = np.ones((len(inputs), 1), inputs.dtype)
         return inputs, np.hstack([np.tanh(inputs @ mixing + hidden_bias), ones])
 
-    def _softmaxes(self, weights: np.ndarray, hidden: np.ndarray, words: np.ndarray) -> Iterator:
-        """For sorted ``words``, yield the choice of class and then that within each class.
+    def _paths(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[int]]:
+        """Each fork above the words as its example, unit and sign, and where each level starts.
 
-        Each has its rows, its output units, the cells of the right answers, and all units' odds.
+        Levels run from the leaves up, and each lists a prefix of the examples of the one before.
         """
-        output = self._layers(weights)[-1]
-        n_classes, starts = len(self._class_starts) - 1, self._class_starts.tolist()
-        choices = [(slice(None), slice(n_classes), self._class_of[words])]
-        row_spans = pairwise(np.searchsorted(words, starts).tolist())
-        for (top, bottom), (first, end) in zip(row_spans, pairwise(starts)):
-            if top < bottom and end - first > 1:
-                units = slice(n_classes + first, n_classes + end)
-                choices.append((slice(top, bottom), units, words[top:bottom] - first))
-        for rows, units, answers in choices:
-            logits = output[units] @ hidden[rows].T
-            odds = np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
-            yield rows, units, (answers, np.arange(len(answers))), odds
+        classes = self._class_of[words]
+        starts = self._class_starts[classes]
+        leaves = self._class_sizes[classes] + words - starts
+        order = np.argsort(-leaves)
+        heights = np.arange(int(leaves.max(initial=1)).bit_length())
+        widths = np.searchsorted(-leaves[order], -(2 << heights), "right")
+        rows = np.concatenate([order[:width] for width in widths.tolist()])
+        nodes = leaves[rows] >> np.repeat(heights, widths)
+        signs = (2 * (nodes & 1) - 1).astype(np.float32)
+        return rows, starts[rows] + (nodes >> 1), signs, offsets_of(widths).tolist()
+
+
+def _odds(logits: np.ndarray) -> np.ndarray:
+    return np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
+
+
+def _fork_log_odds(counts: np.ndarray) -> np.ndarray:
+    """How much likelier each fork's odd child is than its even one, given the leaves' counts."""
+    mass, end = np.concatenate([np.zeros(len(counts)), counts]), len(counts)
+    while end > 1:
+        first = (end + 1) // 2
+        mass[first:end] = mass[2 * first : 2 * end].reshape(-1, 2).sum(axis=1)
+        end = first
+    return np.log(mass[3::2] / mass[2::2])
+
+
+def _sum_by_row(rows: np.ndarray, slopes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``rows``, and the sum of the ``slopes`` of each."""
+    order = np.argsort(rows)
+    is_first = np.diff(rows[order], prepend=-1) > 0
+    firsts, repeats = order[is_first], np.flatnonzero(~is_first)
+    # With the unpickled dtype of the weights, NumPy's ``add.at`` would take its slow path.
+    slopes, width = slopes.view(slopes.dtype.type), slopes.shape[1]
+    sums = slopes.take(firsts, axis=0)
+    cells = (repeats - np.arange(1, len(repeats) + 1))[:, None] * width + np.arange(width)
+    np.add.at(sums.reshape(-1), cells.ravel(), slopes.take(order[repeats], axis=0).ravel())
+    return rows[firsts], sums

@@ -31,7 +31,7 @@ def model(spark):
     chance = random.Random(31)
     rows = [(no, " ".join([*grammatical(chance), f"rare{no}"])) for no in range(1500)]
     documents = with_clashing_columns(documents_of(spark, [*rows, (None, None)], partitions=3))
-    return fit_masked_model(documents, Training(vocabulary_size=40, batch_size=64))
+    return fit_masked_model(documents, Training(batch_size=64))
 
 
 def test_the_probabilities_of_all_words_add_up_to_one(network):
@@ -52,6 +52,28 @@ def test_the_gradient_equals_finite_differences(network):
     assert network.gradient(weights, *example) == pytest.approx(np.array(slopes) / 2e-5, abs=1e-6)
 
 
+def test_a_large_network_starts_at_the_word_frequencies_and_adds_up_to_one():
+    counts = 10**6 // np.arange(1, 20_001)
+    network = WindowNetwork(counts, radius=1, embedding_size=3, hidden_size=4)
+    example = np.tile([3, 19_000], (len(counts), 1)), np.arange(len(counts))
+    weights = network.initial_weights(0)
+    found = np.exp(network.log_probabilities(weights, *example))
+    assert found == pytest.approx(counts / counts.sum(), rel=0.1)
+    weights = np.random.default_rng(2).normal(0, 0.5, len(weights))
+    assert np.exp(network.log_probabilities(weights, *example)).sum() == pytest.approx(1)
+
+
+def test_only_rare_words_are_spelt_out(model):
+    assert set(model.vocabulary.to_pylist()) == {f"w{no}" for no in range(40)}
+
+
+def test_the_vocabulary_grows_with_the_corpus(spark):
+    for size in (100, 12_000):
+        known = [f"w{no}" for no in range(size)]
+        model = fit_masked_model(documents_of(spark, [(no, " ".join(known)) for no in range(5)]))
+        assert model.vocabulary.to_pylist() == sorted(known)
+
+
 def test_held_out_text_beats_shuffled_text_and_gibberish(spark, model):
     chance = random.Random(32)
     fluent = grammatical(chance)
