@@ -36,9 +36,9 @@ _CHANGES = "layer long, first long, share long, uses binary, changes binary"
 class Training:
     """The size of the network, and how it is trained.
 
-    The documents are dealt over ``cycles``, with an averaging of the tasks' copies after each. As
-    usual for masked models, ``mask_rate`` of each document's words, drawn at random, are the
-    targets. Words seen fewer than ``min_count`` times teach the model what to make of new words.
+    The documents are dealt over ``cycles``, with an averaging of the tasks' copies after each.
+    Every word of every document is a target once. Words seen fewer than ``min_count`` times teach
+    the model what to make of new words.
     """
 
     min_count: int = 5
@@ -46,7 +46,6 @@ class Training:
     embedding_size: int = 16
     hidden_size: int = 32
     cycles: int = 3
-    mask_rate: float = 0.15
     batch_size: int = 1024
     learning_rate: float = 0.1
     seed: int = 0
@@ -215,10 +214,9 @@ def _examples(
         for piece in pieces(batch["text"]):
             words = Words(batch["text"][piece])
             stream = model.numbers(words)
-            masked = np.flatnonzero(random.random(len(stream)) < training.mask_rate)
-            random.shuffle(masked)
-            for first in range(0, len(masked), training.batch_size):
-                places = masked[first : first + training.batch_size]
+            order = random.permutation(len(stream))
+            for first in range(0, len(order), training.batch_size):
+                places = order[first : first + training.batch_size]
                 yield model.network.contexts(stream, words.text_numbers, places), stream[places]
 
 

@@ -74,6 +74,15 @@ def test_the_vocabulary_grows_with_the_corpus(spark):
         assert model.vocabulary.to_pylist() == sorted(known)
 
 
+def test_every_position_is_trained_on(spark):
+    # Each word is the context of just one position, so only that one can move its embedding.
+    documents = documents_of(spark, [(no, f"a{no} b{no}") for no in range(200)])
+    model = fit_masked_model(documents, Training(min_count=1))
+    before = model.network.layers(model.network.initial_weights(0))[0]
+    moved = (model.network.layers(model.weights)[0] != before).any(axis=1)
+    assert moved[1:-1].sum() == 400
+
+
 def test_held_out_text_beats_shuffled_text_and_gibberish(spark, model):
     chance = random.Random(32)
     fluent = grammatical(chance)
