@@ -53,7 +53,8 @@ class _Page:
         # What the host knows about each slot. One that the wrapper lacks speaks for itself.
         self._known = {slot: slot for slot in root.walk()}
         if wrapper:
-            self._known.update(align(root, wrapper)[1])
+            _, pairs = align(root, wrapper)
+            self._known.update((slot, known) for slot, known in pairs if known.pages)
         varying = [headline for headline in _headlines(root) if self._variation([headline])]
         self._openings = {block.place + 1 for headline in varying for block in headline.blocks}
         self._body = max(_containers(root), key=self._weight)
@@ -78,7 +79,7 @@ class _Page:
         """How much running text outside links one instance of ``container`` usually adds."""
         text = list(_running_text(container))
         chars = sum(
-            (known.varying_chars() + _RECURRING_WEIGHT * known.recurring_chars())
+            (known.varying_chars() + _RECURRING_WEIGHT * known.recurring_chars)
             * (1 - known.link_chars / known.chars)
             / known.pages
             for known in map(self._known.get, text)

@@ -1,8 +1,9 @@
 """Extracting the main text of web pages by wrapper induction.
 
 Every page contributes to the wrapper of its host. Tasks align the pages that they read, and only
-their small partial wrappers are shuffled and merged, in two steps. A second pass reads each page
-through its host's wrapper, so a host with a large part of the pages never meets in one task.
+their small partial layouts are shuffled and merged, in two steps. A second pass counts the pages
+that show each text in each slot of the layout. A third reads each page through its host's wrapper,
+so a host with a large part of the pages never meets in one task.
 """
 
 import itertools
@@ -14,16 +15,25 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyglot.llm.article import article_text, page_slots
 from tallyglot.llm.columns import whole_text
-from tallyglot.llm.wrappers import Slot, absorb, forget_rare_slots
+from tallyglot.llm.wrappers import TOTALS, Slot, absorb, align, forget_rare_slots
 from tallyglot.operators.joins import attach
+from tallyglot.runtime.scratch import materialize
 
 _WRAPPERS = "host string, wrapper string, share int"
+_SIGHTINGS = pa.schema(
+    {"host": pa.string()}
+    | dict.fromkeys(("slot", "text", "pages", "instances", "link_chars"), pa.int64())
+)
+# In place of a text's key, this marks the sighting of the slot itself. Its length is 0.
+_NO_TEXT = 1
 _HOST_PATTERN = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 _HOSTS_IN_MEMORY = 512
 _TASKS_PER_SHARE = 512
+_SIGHTINGS_PER_BATCH = 10_000
 
 
 def host_of(url: Column | str) -> Column:
@@ -33,13 +43,21 @@ def host_of(url: Column | str) -> Column:
 
 def induce_wrappers(pages: DataFrame) -> DataFrame:
     """``host, wrapper`` (JSON) from all ``url, html`` rows. Pages without a host are left out."""
-    hosted = pages.select(host_of("url").alias("host"), whole_text("html")).where("host != ''")
-    merged = hosted.mapInArrow(partial(_merge_by_host, page_slots, 1), _WRAPPERS)
-    # Once all pages are merged, a text that only one of them shows need not be remembered.
-    for keys, min_pages in ((["host", "share"], 1), (["host"], 2)):
+    hosted = pages.select(host_of("url").alias("host"), whole_text("html").alias("html"), "url")
+    hosted = hosted.where("host != ''")
+    merged = hosted.drop("url").mapInArrow(partial(_merge_by_host, _page_layout), _WRAPPERS)
+    for keys in (["host", "share"], ["host"]):
         arranged = merged.repartition(*keys).sortWithinPartitions("host")
-        merged = arranged.mapInArrow(partial(_merge_by_host, _decode, min_pages), _WRAPPERS)
-    return merged.drop("share")
+        merged = arranged.mapInArrow(partial(_merge_by_host, _decode), _WRAPPERS)
+    layouts = materialize(merged.drop("share"))
+    totals = _slot_totals(attach(hosted, layouts, ["host"], spread_by=["url", "html"]).drop("url"))
+
+    @F.arrow_udf("string")
+    def fill_in(encoded: pa.Array, counted: pa.Array) -> pa.Array:
+        filled = (_with_totals(a.as_py(), b.as_py()) for a, b in zip(encoded, counted))
+        return pa.array(filled, pa.string())
+
+    return layouts.join(totals, "host").select("host", fill_in("wrapper", "slots").alias("wrapper"))
 
 
 def extract_articles(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -56,23 +74,85 @@ def extract_articles(pages: DataFrame, wrappers: DataFrame | None = None) -> Dat
 
     @F.arrow_udf("string")
     def extract(htmls: pa.Array, encoded: pa.Array) -> pa.Array:
-        distinct, texts = encoded.dictionary_encode(null_encoding="encode"), {}
-        numbers = distinct.indices.to_numpy()
-        for number, rows in itertools.groupby(numbers.argsort().tolist(), numbers.__getitem__):
-            stored = distinct.dictionary[number].as_py()
-            wrapper = stored and _decode(stored)
+        texts = {}
+        for wrapper, rows in _rows_by_wrapper(encoded):
             texts.update((row, article_text(htmls[row].as_py(), wrapper)) for row in rows)
         return pa.array([texts[row] for row in range(len(htmls))], pa.string())
 
     return paired.select("page_id", "url", extract(whole_text("html"), "wrapper").alias("text"))
 
 
+def _rows_by_wrapper(encoded: pa.Array) -> Iterator[tuple[Slot | None, Iterator[int]]]:
+    """Each distinct wrapper, decoded once, and the numbers of the rows that have it."""
+    distinct = encoded.dictionary_encode(null_encoding="encode")
+    numbers = distinct.indices.to_numpy()
+    for number, rows in itertools.groupby(numbers.argsort().tolist(), numbers.__getitem__):
+        stored = distinct.dictionary[number].as_py()
+        yield stored and _decode(stored), rows
+
+
+def _page_layout(html: str) -> Slot:
+    tree = page_slots(html)
+    for slot in tree.walk():
+        slot.chars = slot.link_chars = 0
+        slot.texts.clear()
+        slot.blocks.clear()
+    return tree
+
+
+def _slot_totals(paired: DataFrame) -> DataFrame:
+    """``host, slots`` from ``host, html, wrapper`` rows: each slot's number and its ``TOTALS``."""
+    sightings = paired.mapInArrow(_sightings, from_arrow_schema(_SIGHTINGS))
+    sums = {name: F.sum(name).alias(name) for name in ("pages", "instances", "link_chars")}
+    texts = sightings.groupBy("host", "slot", "text").agg(*sums.values())
+    pages, length = F.col("pages"), F.shiftright("text", 32)
+    slots = texts.groupBy("host", "slot").agg(
+        F.sum(F.when(F.col("text") == _NO_TEXT, pages)).alias("pages"),
+        sums["instances"],
+        F.sum(pages * length).alias("chars"),
+        sums["link_chars"],
+        F.sum(F.when(pages > 1, length).otherwise(0)).alias("recurring_chars"),
+        F.sum(F.when(pages > 1, pages * length).otherwise(0)).alias("repeated_chars"),
+    )
+    return slots.groupBy("host").agg(F.collect_list(F.array("slot", *TOTALS)).alias("slots"))
+
+
+def _sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each slot of the layout that a page has, and one for each of its texts there."""
+    for batch in batches:
+        hosts, htmls, found = batch["host"].to_pylist(), batch["html"], []
+        for layout, rows in _rows_by_wrapper(batch["wrapper"]):
+            numbers = {slot: number for number, slot in enumerate(layout.walk())}
+            for row in rows:
+                for own, slot in align(page_slots(htmls[row].as_py()), layout)[1]:
+                    place = hosts[row], numbers[slot]
+                    found.append((*place, _NO_TEXT, 1, own.instances, own.link_chars))
+                    found += ((*place, key, 1, 0, 0) for key in own.texts)
+                if len(found) >= _SIGHTINGS_PER_BATCH:
+                    yield pa.record_batch(list(zip(*found)), schema=_SIGHTINGS)
+                    found = []
+        if found:
+            yield pa.record_batch(list(zip(*found)), schema=_SIGHTINGS)
+
+
+def _with_totals(stored: str, counted: list[list[int]]) -> str:
+    layout, totals = _decode(stored), {number: values for number, *values in counted}
+    for number, slot in enumerate(layout.walk()):
+        for name, value in zip(TOTALS, totals.get(number, itertools.repeat(0))):
+            setattr(slot, name, value)
+    return _to_json(layout)
+
+
+def _to_json(tree: Slot) -> str:
+    return json.dumps(tree.to_list(), separators=",:")
+
+
 def _decode(stored: str) -> Slot:
     return Slot.from_list(json.loads(stored))
 
 
 def _merge_by_host(
-    read: Callable[[str], Slot], min_pages: int, batches: Iterator[pa.RecordBatch]
+    read: Callable[[str], Slot], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Merge the trees in the second column, in bounded memory. Sorted hosts come out only once."""
     wrappers = {}
@@ -83,16 +163,16 @@ def _merge_by_host(
                 absorb(wrappers[host], tree)
                 continue
             if len(wrappers) == _HOSTS_IN_MEMORY:
-                yield _encode(wrappers, min_pages)
+                yield _encode(wrappers)
                 wrappers = {}
             forget_rare_slots(tree)
             wrappers[host] = tree
     if wrappers:
-        yield _encode(wrappers, min_pages)
+        yield _encode(wrappers)
 
 
-def _encode(wrappers: dict[str, Slot], min_pages: int) -> pa.RecordBatch:
-    encoded = [json.dumps(tree.to_list(min_pages), separators=",:") for tree in wrappers.values()]
+def _encode(wrappers: dict[str, Slot]) -> pa.RecordBatch:
+    encoded = [_to_json(tree) for tree in wrappers.values()]
     share = TaskContext.get().partitionId() // _TASKS_PER_SHARE
     shares = pa.array([share] * len(wrappers), pa.int32())
     return pa.record_batch({"host": list(wrappers), "wrapper": encoded, "share": shares})

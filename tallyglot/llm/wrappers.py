@@ -2,7 +2,7 @@
 
 A page is folded into a tree of *slots*, in which like siblings are one slot. Aligning two such
 trees and adding up the matched slots gives another, so wrappers of any sets of pages can be merged.
-Each slot remembers which of its texts recur, and that tells template from content.
+Each slot knows how much of its text recurs, and that tells template from content.
 """
 
 import heapq
@@ -13,10 +13,11 @@ from dataclasses import dataclass, field
 
 from tallyglot.llm.dom import PROSE_TAGS, Block, Node
 
-# These bound a wrapper's size. A slot or text that it forgets counts as varying, so none is lost.
+# These bound a wrapper's size. A slot that it forgets counts as varying, so no text is lost.
 MAX_SLOTS = 2048
 MAX_CHILDREN = 96
-MAX_TEXTS = 64
+
+TOTALS = ("pages", "instances", "chars", "link_chars", "recurring_chars", "repeated_chars")
 
 
 @dataclass(eq=False, slots=True)
@@ -24,7 +25,9 @@ class Slot:
     """A place in a layout, with totals over the ``pages`` that have it.
 
     ``texts`` counts the pages that show a text there; a key holds its length and checksum. Only the
-    tree of a single page has ``blocks``.
+    tree of a single page has ``blocks``. A stored wrapper has no ``texts``, just two totals for the
+    texts that several pages show: their length with each counted once, ``recurring_chars``, and
+    with each counted for every page, ``repeated_chars``.
     """
 
     tag: str
@@ -33,8 +36,10 @@ class Slot:
     instances: int
     chars: int
     link_chars: int
-    texts: Counter
-    children: list["Slot"]
+    recurring_chars: int = 0
+    repeated_chars: int = 0
+    texts: Counter = field(default_factory=Counter)
+    children: list["Slot"] = field(default_factory=list)
     blocks: list[Block] = field(default_factory=list)
 
     def walk(self) -> Iterator["Slot"]:
@@ -46,24 +51,29 @@ class Slot:
 
     def varying_chars(self) -> int:
         """The length of the texts that only one page shows here."""
-        return self.chars - sum(n * (key >> 32) for key, n in self.texts.items() if n > 1)
-
-    def recurring_chars(self) -> int:
-        """The length of the texts that several pages show here, each counted once."""
-        return sum(key >> 32 for key, n in self.texts.items() if n > 1)
-
-    def to_list(self, min_pages: int) -> list:
-        """The tree as plain values for JSON, with the texts that ``min_pages`` pages show."""
-        totals = [self.pages, self.instances, self.chars, self.link_chars]
-        texts = [entry for entry in self.texts.most_common(MAX_TEXTS) if entry[1] >= min_pages]
-        children = [child.to_list(min_pages) for child in self.children]
-        return [self.tag, sorted(self.names), totals, texts, children]
+        return self.chars - self.repeated_chars
+
+    def add_texts(self, texts: Counter) -> None:
+        """Count further pages that show ``texts`` here."""
+        for key, pages in texts.items():
+            before, length = self.texts[key], key >> 32
+            self.texts[key] += pages
+            if before > 1:
+                self.repeated_chars += pages * length
+            elif before + pages > 1:
+                self.recurring_chars += length
+                self.repeated_chars += (before + pages) * length
+
+    def to_list(self) -> list:
+        """The tree and its totals as plain values for JSON."""
+        totals = [getattr(self, name) for name in TOTALS]
+        return [self.tag, sorted(self.names), totals, [child.to_list() for child in self.children]]
 
     @classmethod
     def from_list(cls, values: list) -> "Slot":
-        tag, names, totals, texts, children = values
+        tag, names, totals, children = values
         below = [cls.from_list(child) for child in children]
-        return cls(tag, frozenset(names), *totals, Counter(dict(texts)), below)
+        return cls(tag, frozenset(names), *totals, children=below)
 
 
 def fold(root: Node) -> Slot:
@@ -107,9 +117,7 @@ def absorb(wrapper: Slot, other: Slot) -> None:
         ours.instances += theirs.instances
         ours.chars += theirs.chars
         ours.link_chars += theirs.link_chars
-        ours.texts.update(theirs.texts)
-        if len(ours.texts) > 16 * MAX_TEXTS:
-            ours.texts = Counter(dict(ours.texts.most_common(MAX_TEXTS)))
+        ours.add_texts(theirs.texts)
         place = 0
         for child in theirs.children:
             if child in partner:

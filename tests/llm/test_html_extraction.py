@@ -148,3 +148,15 @@ def test_pages_of_many_hosts_and_odd_rows(shuffling_spark):
     assert induce_wrappers(table).count() == len(LAYOUTS) + 2
     assert rows_of(extract_articles(table)) == [(no, url, text) for no, url, _, text in numbered]
     assert extract_articles(table.limit(0)).isEmpty()
+
+
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_a_box_that_rotates_through_many_texts_is_template(spark, partitions):
+    chance, rows, expected = random.Random(25), [], []
+    for no, advert in enumerate([" ".join(prose(chance, 8)) for _ in range(1100)] * 2):
+        url, blocks = f"//big.example/{no}", [" ".join(prose(chance, size)) for size in (5, 40, 40)]
+        html = "<div class=qd><h1>{}</h1><p>{}</p><div class=qe>{advert}</div><p>{}</p></div>"
+        rows.append((no, url, html.format(*blocks, advert=advert)))
+        expected.append((no, url, "\n\n".join(blocks)))
+    table = local_table(spark, SCHEMAS["pages"], rows).repartition(partitions)
+    assert rows_of(extract_articles(table)) == expected
