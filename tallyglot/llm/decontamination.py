@@ -1,19 +1,23 @@
 """Finding and cutting passages of benchmark items in training text.
 
-The items are normalised into words and compiled into a suffix automaton. Each task streams its
-documents through that automaton, so the corpus is never shuffled. A match counts once it reaches
-the length limit, ``min_words``, or the coverage limit, ``min_coverage`` of an item's words.
+Tasks normalise the items into words and compile them into suffix automata, which are stored in the
+shared scratch folder. Each task streams its documents through all of them, so the corpus is read
+once and never shuffled. A match counts once it reaches the length limit, ``min_words``, or the
+coverage limit, ``min_coverage`` of an item's words.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -21,7 +25,8 @@ from pyspark.sql.pandas.types import from_arrow_type
 from tallyglot.llm.columns import unused_name, whole_text
 from tallyglot.llm.suffix_automaton import SuffixAutomaton
 from tallyglot.llm.words import Words, pieces
-from tallyglot.runtime.scratch import materialize, release
+from tallyglot.runtime.filesystem import arrow_uri, list_names
+from tallyglot.runtime.scratch import scratch_path
 
 _SPAN = pa.struct({name: pa.int64() for name in ("first_word", "end_word", "start", "end")})
 _MATCH = pa.struct(
@@ -34,14 +39,16 @@ _MATCH = pa.struct(
     }
 )
 _SCAN = pa.struct({"n_words": pa.int64(), "match": _MATCH})
+# Items are dealt by number and not by length, so tasks get some room to stay within one shard.
+_SHARD_FILL = 0.9
 
 
 @dataclass(frozen=True)
 class MatchLimits:
     """What counts as a match, and how much benchmark text goes into one automaton.
 
-    ``shard_chars`` bounds what is shipped to the tasks. A larger benchmark is cut into several
-    automata, which costs one more pass over the corpus for each and gives the same result.
+    ``shard_chars`` bounds what a task holds at a time. A larger benchmark is cut into several
+    automata, through which each batch of texts passes in turn, with the same result.
     """
 
     min_words: int = 10
@@ -69,8 +76,8 @@ def find_contamination(
     A null or empty text has no words, and such an item matches nothing. Repeated rows and null ids
     are reported like any others. An item with a null id hits words but is not listed.
     """
-    shards = _shards(benchmark, limits.shard_chars)
-    scanned = _scan(documents.select("doc_id", "text"), F.col("text"), "scan", shards, limits)
+    shards = _store_shards(benchmark, limits)
+    scanned = documents.select("doc_id", _scan(F.col("text"), shards).alias("scan"))
     scan, match = F.col("scan"), F.col("scan.match")
     return scanned.select(
         "doc_id",
@@ -96,21 +103,19 @@ def remove_contamination(
     are returned as they are. ``length_column`` names a column to set to a cut text's new length.
     """
     first, second = unused_name(documents, "scan"), unused_name(documents, "rescan")
-    scan = F.col(first)
-    scanned = _scan(documents, F.col("text"), first, _shards(benchmark, limits.shard_chars), limits)
+    scan, shards = F.col(first), _store_shards(benchmark, limits)
+    scanned = documents.withColumn(first, _scan(F.col("text"), shards))
     mostly_clean = _hit_words(scan) <= max_hit_share * scan.n_words
     worth_keeping = scanned.where(mostly_clean & ~scan.match.rest_matches.eqNullSafe(True))
     # Only the last shard has seen what remains after all the cuts.
-    earlier_shards = (items for items, _ in pairwise(_shards(benchmark, limits.shard_chars)))
+    if earlier_shards := shards[:-1]:
+        rescanned = worth_keeping.withColumn(second, _scan(scan.match.rest, earlier_shards))
+        worth_keeping = rescanned.where(F.col(second).match.isNull())
     updates = {"text": scan.match.rest}
     if length_column in documents.columns:
         updates[length_column] = F.length(scan.match.rest)
-    return (
-        _scan(worth_keeping, scan.match.rest, second, earlier_shards, limits)
-        .where(F.col(second).match.isNull())
-        .withColumns({name: F.coalesce(value, name) for name, value in updates.items()})
-        .drop(first, second)
-    )
+    updated = {name: F.coalesce(value, name) for name, value in updates.items()}
+    return worth_keeping.withColumns(updated).drop(first, second)
 
 
 def _hit_words(scan: Column) -> Column:
@@ -119,53 +124,70 @@ def _hit_words(scan: Column) -> Column:
     return F.aggregate(spans, zero, lambda total, span: total + span.end_word - span.first_word)
 
 
-def _scan(
-    rows: DataFrame, text: Column, name: str, shards: Iterable[list], limits: MatchLimits
-) -> DataFrame:
-    """Add the column ``name`` with the matches of ``text``, merged over all shards."""
-    rows, stored = rows.withColumn(name, F.lit(None).cast(from_arrow_type(_SCAN))), []
-    for number, items in enumerate(shards):
-        if number:
-            rows = materialize(rows)
-            release(*stored)
-            stored = [rows]
-        scan = _scan_function(_Matcher(items, limits))
-        rows = rows.withColumn(name, scan(whole_text(text), F.col(name).match))
-    return rows
-
-
-def _shards(benchmark: DataFrame, max_chars: int) -> Iterator[list]:
-    """At least one list of items, each within ``max_chars`` or of a single item."""
+def _store_shards(benchmark: DataFrame, limits: MatchLimits) -> list[str]:
+    """Have tasks build a matcher for each shard, and return the URIs of their files."""
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in _shards(batches, limits.shard_chars):
+            yield pa.record_batch({"matcher": [cloudpickle.dumps(_Matcher(shard, limits))]})
+
     items = benchmark.select(F.col("item_id").cast("string"), whole_text("text").alias("text"))
+    items = items.where(F.col("text") != "")
+    count, chars = items.agg(F.count("*"), F.sum(F.length("text"))).first()
+    tasks = min(count, math.ceil(chars / (_SHARD_FILL * limits.shard_chars))) if count else 1
+    spark = benchmark.sparkSession
+    folder = scratch_path(spark, "automata")
+    matchers = items.repartition(tasks).mapInArrow(build, "matcher binary")
+    matchers.write.option("maxRecordsPerFile", 1).parquet(folder)
+    names = [name for name in list_names(spark, folder) if name.endswith(".parquet")]
+    return [arrow_uri(spark, f"{folder}/{name}") for name in names]
+
+
+def _shards(batches: Iterator[pa.RecordBatch], max_chars: int) -> Iterator[list[dict]]:
+    """Lists of items, each within ``max_chars`` or of a single item."""
     shard, chars = [], 0
-    for item in items.where(F.col("text") != "").toLocalIterator():
-        if shard and chars + len(item.text) > max_chars:
+    for item in (item for batch in batches for item in batch.to_pylist()):
+        if shard and chars + len(item["text"]) > max_chars:
             yield shard
             shard, chars = [], 0
         shard.append(item)
-        chars += len(item.text)
-    yield shard
+        chars += len(item["text"])
+    if shard:
+        yield shard
+
+
+def _read_matchers(uri: str) -> list["_Matcher"]:
+    filesystem, path = FileSystem.from_uri(uri)
+    with pq.ParquetFile(path, filesystem=filesystem) as file:
+        return [cloudpickle.loads(stored.as_buffer()) for stored in file.read()["matcher"]]
+
 
+def _scan(text: Column, shards: list[str]) -> Column:
+    """The number of words of ``text`` and its matches, merged over all stored ``shards``."""
 
-def _scan_function(matcher: "_Matcher"):
     @F.arrow_udf(from_arrow_type(_SCAN))
-    def scan(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, earlier in batches:
-            for piece in pieces(texts):
-                yield matcher.scan(texts[piece], earlier[piece])
+    def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        read = lru_cache(maxsize=1)(_read_matchers)
+        for texts in batches:
+            parts = [texts[piece] for piece in pieces(texts)]
+            scans, earlier = [], [pa.nulls(len(part), _MATCH) for part in parts]
+            for matcher in (matcher for uri in shards for matcher in read(uri)):
+                scans = list(map(matcher.scan, parts, earlier))
+                earlier = [found.field("match") for found in scans]
+            yield from scans or map(_Matcher([], MatchLimits()).scan, parts, earlier)
 
     # Otherwise Spark copies the call into each filter that uses its result.
-    return scan.asNondeterministic()
+    return scan.asNondeterministic()(whole_text(text))
 
 
 class _Matcher:
     """One shard of the benchmark, ready to scan texts."""
 
-    def __init__(self, items: list, limits: MatchLimits):
-        words = Words(pa.array([item.text for item in items], pa.large_string()))
+    def __init__(self, items: list[dict], limits: MatchLimits):
+        words = Words(pa.array([item["text"] for item in items], pa.large_string()))
         windows = [limits.window_words(count) for count in words.counts.tolist()]
         numbered = [words.codes[a:b].tolist() for a, b in zip(words.bounds, words.bounds[1:])]
-        self._item_ids = [item.item_id for item in items]
+        self._item_ids = [item["item_id"] for item in items]
         self._vocabulary = words.vocabulary
         self._automaton = SuffixAutomaton(numbered, windows)
         # The last entry is for unknown words, which are in no window.

@@ -1,5 +1,6 @@
 """Decontamination against a search for every window. All texts are made up."""
 
+import os
 import random
 
 import pytest
@@ -103,6 +104,26 @@ def test_removal_cuts_spans_and_drops_what_cannot_be_saved(spark, shard_chars):
     assert rows_of(kept.select("doc_id", "text")) == [(1, f"Größe {FILLER}? Done."), *rows[3:]]
 
 
+def test_tasks_build_the_shards_and_the_corpus_is_not_copied(spark, tmp_path, monkeypatch):
+    rows = [(1, f"{FILLER}{QUESTION} A blue whale."), (2, FILLER)]
+    documents_of(spark, rows).write.parquet(str(tmp_path / "documents"))
+    documents = spark.read.parquet(str(tmp_path / "documents"))
+    benchmark = benchmark_of(spark, [(1, "blue whale"), (2, QUESTION), (3, "never seen")])
+    build, own_process = SuffixAutomaton.__init__, os.getpid()
+
+    def build_elsewhere(*arguments):
+        if os.getpid() == own_process:
+            raise RuntimeError("an automaton was built outside the tasks")
+        build(*arguments)
+
+    monkeypatch.setattr(SuffixAutomaton, "__init__", build_elsewhere)
+    found = find_contamination(documents, benchmark, MatchLimits(shard_chars=10))
+    kept = remove_contamination(documents, benchmark, MatchLimits(shard_chars=10))
+    assert found.inputFiles() == kept.inputFiles() == documents.inputFiles()
+    assert rows_of(found.select("doc_id", "item_ids")) == [(1, ["1", "2"]), (2, [])]
+    assert rows_of(kept) == [(1, f"{FILLER}? A ."), (2, FILLER)]
+
+
 def test_empty_tables(spark):
     rows = [(1, QUESTION)]
     documents, benchmark = documents_of(spark, rows), benchmark_of(spark, rows)
