@@ -5,6 +5,7 @@ in the executors through Arrow's file systems. The task functions are nested so
 value, and the package need not be installed on the executors.
 """
 
+import codecs
 import io
 import itertools
 import os
@@ -17,12 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyglot.runtime.filesystem import arrow_uri, make_folder
-from tallyglot.runtime.session import local_table, task_count
+from tallyglot.runtime.session import local_table
 
 # A path with an empty part, a "." or a ".." does not name a file of its own below the root.
 _ESCAPING_PATH = r"(?:\A|/)\.{0,2}(?:/|\z)"
 _FILES_PER_BATCH = 4096
 _TEXT_BYTES_PER_ROW = 1 << 20
+_TEXT_BYTES_PER_TASK = 16 << 20
 
 
 def unpack_files(files: DataFrame, root: str) -> None:
@@ -85,32 +87,54 @@ def list_language_folders(spark: SparkSession, root: str, languages: Sequence[st
     )
 
 
-def read_listed_files(files: DataFrame, root: str, split_bytes: int = 64 << 20) -> DataFrame:
-    """``lang, file_name, text`` of just the listed files, with many whole lines in each ``text``.
+def read_listed_files(
+    files: DataFrame, root: str, split_bytes: int = 64 << 20, *, by_line: bool = False
+) -> DataFrame:
+    """The ``text`` of just the listed files, with many whole lines in each row.
 
-    ``files`` has ``lang, file_name, size_bytes``. A large file is shared among tasks, each taking
-    the lines that start in its ``split_bytes``.
+    ``files`` has ``lang, file_name, size_bytes`` and should be stored; all its columns but the size
+    are kept. A large file is shared among tasks, each taking the lines that start in its
+    ``split_bytes``. With ``by_line`` a row is one line, without its break or the byte-order mark.
     """
     uri = arrow_uri(files.sparkSession, root)
 
+    def read_split(filesystem, path, start):
+        with io.BufferedReader(filesystem.open_input_file(path)) as stream:
+            if start:
+                stream.seek(start - 1)
+                stream.readline()
+            while (left := start + split_bytes - stream.tell()) > 0:
+                mark = b"" if stream.tell() else codecs.BOM_UTF8
+                text = stream.read(min(left, _TEXT_BYTES_PER_ROW) - 1) + stream.readline()
+                if not text:
+                    break
+                yield len(text), text.removeprefix(mark).splitlines() if by_line else [text]
+
+    def labeled(batch, owners, texts):
+        labels = batch.drop_columns("start").take(pa.array(owners, pa.int32()))
+        return labels.append_column("text", pa.array(texts, pa.binary()))
+
     def read(batches):
         filesystem, base = fs.FileSystem.from_uri(uri)
-        splits = (row.values() for batch in batches for row in batch.to_pylist())
-        for lang, name, start in splits:
-            with io.BufferedReader(filesystem.open_input_file(f"{base}/{lang}/{name}")) as stream:
-                if start:
-                    stream.seek(start - 1)
-                    stream.readline()
-                while (left := start + split_bytes - stream.tell()) > 0:
-                    text = stream.read(min(left, _TEXT_BYTES_PER_ROW) - 1) + stream.readline()
-                    if not text:
-                        break
-                    yield pa.record_batch({"lang": [lang], "file_name": [name], "text": [text]})
+        for batch in batches:
+            owners, texts, held = [], [], 0
+            splits = zip(*(batch[name].to_pylist() for name in ("lang", "file_name", "start")))
+            for owner, (lang, name, start) in enumerate(splits):
+                for size, rows in read_split(filesystem, f"{base}/{lang}/{name}", start):
+                    owners += [owner] * len(rows)
+                    texts += rows
+                    if (held := held + size) >= _TEXT_BYTES_PER_ROW:
+                        yield labeled(batch, owners, texts)
+                        owners, texts, held = [], [], 0
+            yield labeled(batch, owners, texts)
 
     starts = F.explode(F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(split_bytes)))
-    splits = files.where("size_bytes > 0").select("lang", "file_name", starts.alias("start"))
-    spread = splits.repartition(task_count(files.sparkSession), *splits.columns)
-    raw = spread.mapInArrow(read, "lang string, file_name string, text binary")
+    splits = files.where("size_bytes > 0").withColumn("start", starts).drop("size_bytes")
+    total = files.agg(F.sum("size_bytes")).first()[0] or 0
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, total // _TEXT_BYTES_PER_TASK)
+    schema = splits.drop("start").withColumn("text", F.lit(None).cast("binary")).schema
+    raw = splits.repartition(tasks, "lang", "file_name", "start").mapInArrow(read, schema)
     return raw.withColumn("text", F.make_valid_utf8(F.col("text").cast("string")))
 
 

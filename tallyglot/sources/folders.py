@@ -13,8 +13,15 @@ from pyspark.sql import functions as F
 from tallyglot.functions import paths
 from tallyglot.functions.text import decode_utf8, split_lines
 from tallyglot.operators.files import BOOK_EXTENSION, select_documents
-from tallyglot.runtime.filesystem import PLAIN_LOCAL_FILES, absolute_uri, exists, literal_path
-from tallyglot.runtime.session import batched_listing, derived_session
+from tallyglot.runtime.filesystem import (
+    PLAIN_LOCAL_FILES,
+    absolute_uri,
+    exists,
+    literal_path,
+    make_folder,
+)
+from tallyglot.runtime.scratch import materialize, scratch_scope
+from tallyglot.sources.file_trees import list_language_folders
 
 # The language folders that are read unless others are named.
 DEFAULT_LANGUAGES = (
@@ -30,6 +37,7 @@ DEFAULT_LANGUAGES = (
 
 FILE = ("lang", "file_name")
 FILES_PER_BATCH = 10_000
+_ARRIVALS = "lang string, file_name string, size_bytes bigint"
 
 # Listing recursively keeps Spark from taking a sub-folder named like ``a=b`` for a partition.
 _CORPUS_OPTIONS = {**PLAIN_LOCAL_FILES, "recursiveFileLookup": "true"}
@@ -63,21 +71,40 @@ def scan_corpus(
     return select_documents(lines, languages, extension)
 
 
+def note_arrivals(
+    spark: SparkSession,
+    root: str,
+    log: str,
+    languages: Sequence[str] = DEFAULT_LANGUAGES,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> None:
+    """Add the files that the table ``log`` lacks to it, in parts of up to ``files_per_batch``."""
+    require_folder(spark, root)
+    make_folder(spark, log)
+    known = spark.read.schema(_ARRIVALS).parquet(literal_path(log))
+    present = list_language_folders(spark, root, languages).select(*known.columns)
+    with scratch_scope(spark):
+        new = materialize(present.join(known.hint("merge"), list(FILE), "left_anti"))
+        if parts := -(-new.count() // files_per_batch):
+            writer = new.repartition(parts).write.option("maxRecordsPerFile", files_per_batch)
+            writer.mode("append").parquet(log)
+
+
 def watch_corpus(
     spark: SparkSession,
     root: str,
+    log: str,
     languages: Sequence[str] = DEFAULT_LANGUAGES,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """The books' lines as a stream. Each file is read once, so it has to appear complete.
+    """``lang, file_name, size_bytes`` of each file once, as a stream; it has to appear complete.
 
-    A backlog is worked through in batches of ``files_per_batch``.
+    The stream follows the parts of ``log``, since Spark's file source keeps every path that it has
+    seen in the driver. It gets the present files, and later ones with each ``note_arrivals``.
     """
-    reader = derived_session(spark, batched_listing(spark)).readStream
-    # Spark would otherwise pass over a book that arrives with an old modification time.
-    reader = reader.options(maxFileAge="100000d", maxFilesPerTrigger=files_per_batch)
-    files = reader.load(literal_path(root), "text", **_CORPUS_OPTIONS)
-    return select_documents(_label_lines(files, root, F.make_valid_utf8("value")), languages)
+    note_arrivals(spark, root, log, languages, files_per_batch)
+    reader = spark.readStream.schema(_ARRIVALS).option("maxFilesPerTrigger", 1)
+    return reader.option("maxFileAge", "100000d").parquet(literal_path(log))
 
 
 def scan_stop_lists(

@@ -1,14 +1,21 @@
 """Language totals that follow whole books: files dropped into folders, or a stream of changes."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from threading import Thread
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyglot.jobs.stored_counts import TOTALS, add_to_totals, merge_changes
 from tallyglot.operators.counting import count_words, sum_over_books
+from tallyglot.operators.files import select_documents
+from tallyglot.runtime.filesystem import exists
 from tallyglot.runtime.scratch import materialize
-from tallyglot.sources.folders import DEFAULT_LANGUAGES, FILE, FILES_PER_BATCH, watch_corpus
+from tallyglot.runtime.session import derived_session
+from tallyglot.sources import folders
+from tallyglot.sources.file_trees import read_listed_files
+from tallyglot.sources.folders import DEFAULT_LANGUAGES, FILE, FILES_PER_BATCH
 from tallyglot.sources.store import Update
 from tallyglot.streaming.sinks import merge_into_store
 
@@ -21,15 +28,44 @@ def track_folder_counts(
     interval: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
-    """Maintain ``TOTALS`` in the store at ``path`` as books arrive in the language folders."""
+    """Maintain ``TOTALS`` in the store at ``path`` as books arrive in the language folders.
 
-    def merge(update: Update, lines: DataFrame) -> None:
+    The files seen so far are kept in the table ``arrivals`` beside the totals.
+    """
+    log = f"{path}/arrivals"
+    if exists(spark, f"{path}/_checkpoint") and not exists(spark, log):
+        raise ValueError(f"{path} has no table of arrivals; build the store again in a new folder")
+
+    def merge(update: Update, files: DataFrame) -> None:
+        texts = read_listed_files(materialize(select_documents(files, languages)), books_dir)
         # A file is never divided between batches, so the books of a word simply add up.
-        added = materialize(sum_over_books(count_words(lines, FILE), ["lang"]))
+        added = materialize(sum_over_books(count_words(texts, FILE), ["lang"]))
         update.upsert(TOTALS, add_to_totals(update.read(TOTALS), added, TOTALS.keys))
 
-    lines = watch_corpus(spark, books_dir, languages, files_per_batch)
-    return merge_into_store(lines, path, merge, interval)
+    # Totals that are small on disk can still take hundreds of megabytes as a broadcast table.
+    session = derived_session(spark, {"spark.sql.autoBroadcastJoinThreshold": -1})
+    watched = (session, books_dir, log, languages, files_per_batch)
+    query = merge_into_store(folders.watch_corpus(*watched), path, merge, interval)
+    if interval:
+        _repeat_beside(spark, query, interval, lambda: folders.note_arrivals(*watched))
+    return query
+
+
+def _repeat_beside(
+    spark: SparkSession, query: StreamingQuery, interval: str, step: Callable[[], None]
+) -> None:
+    """Run ``step`` after every ``interval`` while the query runs. Its failure stops the query."""
+    later = F.timestamp_seconds(F.lit(0)) + F.lit(interval).cast("interval")
+    seconds = max(spark.range(1).select(F.unix_seconds(later)).first()[0], 1)
+
+    def repeat() -> None:
+        try:
+            while not query.awaitTermination(seconds):
+                step()
+        finally:
+            query.stop()
+
+    Thread(target=repeat, daemon=True).start()
 
 
 def track_book_changes(
