@@ -76,16 +76,20 @@ class ReportRun:
 
     def _summarize(self, kind: str) -> DataFrame:
         (key_schema, parse), path = _LAYOUTS[kind], f"{self.output_dir}/{kind}"
-        lines = reports.read_report(self.spark, path, key_schema)
-        keys = lines.columns[:-1]
-        place = F.struct(reports.file_split(), F.monotonically_increasing_id())
+        lines = reports.read_numbered_report(
+            self.spark, path, key_schema, single_file=kind == "book"
+        )
+        keys = lines.columns[:-2]
+        # As a key, the first word leaves only numbers to aggregate, which needs no sort.
         figures = (
-            lines.select(*keys, place.alias("place"), *parse(F.col("line")))
+            lines.select(*keys, "pos", *parse(F.col("line")))
+            .groupBy(*keys, F.when(F.col("pos") == 0, F.col("word")).alias("first_word"))
+            .agg(F.count("*").alias("n_lines"), F.sum("n").alias("total"))
             .groupBy(F.lit(kind).alias("kind"), *keys)
             .agg(
-                F.count("*").alias("n_lines"),
-                F.sum("n").alias("total"),
-                F.min_by("word", "place").alias("first_word"),
+                F.sum("n_lines").alias("n_lines"),
+                F.sum("total").alias("total"),
+                F.max("first_word").alias("first_word"),
             )
         )
         return reports.with_full_names(figures, path).select(

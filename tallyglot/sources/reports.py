@@ -18,13 +18,18 @@ from tallyglot.functions.report_lines import frequency_line, parse_rank, ranked_
 from tallyglot.operators.joins import attach
 from tallyglot.operators.ordering import number_runs, numbered_in_order
 from tallyglot.operators.ranking import by_frequency
-from tallyglot.runtime.filesystem import PLAIN_LOCAL_FILES, exists, list_names, literal_path
+from tallyglot.runtime.filesystem import (
+    PLAIN_LOCAL_FILES,
+    arrow_can_open,
+    exists,
+    list_names,
+    literal_path,
+)
 from tallyglot.runtime.session import batched_listing, session_settings, task_count
 from tallyglot.sources.outputs import LONG_NAMES, replacing_writer, restore_empty_keys
+from tallyglot.sources.report_files import ESCAPED_IN_FOLDERS, read_group_files, write_group_files
 
 _MAX_NAME_BYTES = 255 - len("file_name=")
-# The characters that Spark writes as three bytes in a folder name.
-_ESCAPED_IN_FOLDERS = r"""[\x00-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
 
 
 def write_frequency_report(
@@ -41,8 +46,11 @@ def write_frequency_report(
     that occur in ``counts``. Counts by ``file_name`` are read twice and should be stored.
     """
     rows = counts.withColumn("file_name", _folder_name()) if "file_name" in keys else counts
-    lines = _arrange(rows, keys, by_frequency(), single_file).select(*keys, frequency_line())
-    write_lines(lines, path, keys, keep_others=keep_others)
+    if keys and single_file and not keep_others and arrow_can_open(counts.sparkSession, path):
+        write_group_files(_grouped_lines(rows, keys), path, keys)
+    else:
+        lines = _arrange(rows, keys, by_frequency(), single_file).select(*keys, frequency_line())
+        write_lines(lines, path, keys, keep_others=keep_others)
     if "file_name" in keys:
         _record_long_names(counts, path)
 
@@ -94,8 +102,15 @@ def read_report(spark: SparkSession, path: str, key_schema: str = "") -> DataFra
     return restore_empty_keys(stored, keys).select(*keys, F.col("value").alias("line"))
 
 
-def read_numbered_report(spark: SparkSession, path: str, key_schema: str = "") -> DataFrame:
-    """``read_report`` with ``pos``, the place of each line within its report, from 0."""
+def read_numbered_report(
+    spark: SparkSession, path: str, key_schema: str = "", *, single_file: bool = False
+) -> DataFrame:
+    """``read_report`` with ``pos``, the place of each line within its report, from 0.
+
+    Reports written with ``single_file`` are listed and read by tasks, however many there are.
+    """
+    if key_schema and single_file and exists(spark, path) and arrow_can_open(spark, path):
+        return read_group_files(spark, path, key_schema)
     lines = read_report(spark, path, key_schema)
     keys = lines.columns[:-1]
     return number_runs(lines, keys, file_split()).select(*keys, "pos", "line")
@@ -124,7 +139,7 @@ def file_split() -> Column:
 
 def _folder_name() -> Column:
     name, size = F.col("file_name"), F.octet_length("file_name")
-    escaped_size = size + 2 * F.regexp_count(name, F.lit(_ESCAPED_IN_FOLDERS))
+    escaped_size = size + 2 * F.regexp_count(name, F.lit(ESCAPED_IN_FOLDERS))
     fits = (3 * size <= _MAX_NAME_BYTES) | (escaped_size <= _MAX_NAME_BYTES)
     return F.when(fits, name).otherwise(F.concat_ws("~", name.substr(1, 40), F.sha2(name, 256)))
 
@@ -136,6 +151,13 @@ def _record_long_names(counts: DataFrame, path: str) -> None:
         shortened.write.mode("append").parquet(f"{path}/{LONG_NAMES}")
 
 
+def _grouped_lines(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each group's frequency lines together and in order. Sorting by a hash first is faster."""
+    shared_out = counts.repartition(task_count(counts.sparkSession), *keys)
+    ordered = shared_out.sortWithinPartitions(F.xxhash64(*keys), *keys, *by_frequency())
+    return ordered.select(*keys, frequency_line())
+
+
 def _arrange(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], single_file: bool
 ) -> DataFrame:
