@@ -3,7 +3,8 @@
 The book-by-word matrix of a language is approximated as books-by-topics times topics-by-words, by
 alternating least squares with negative values set to zero (Berry et al., 2007). All languages are
 fitted in the same Spark jobs, and both factors stay distributed tables with a ``loadings`` array
-per book or word. Only a k-by-k matrix per language is inverted locally.
+per book or word. The matrix is laid out once by books and once by words, so an iteration moves only
+the factors. Only a k-by-k matrix per language is inverted locally.
 """
 
 import warnings
@@ -15,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyglot.functions.vectors import array_sum, dot, norm, weighted_sum
-from tallyglot.operators.joins import RepeatedJoin, attach
+from tallyglot.operators.joins import attach
 from tallyglot.operators.library import BOOK
+from tallyglot.operators.matrices import SparseMatrix, number_words
 from tallyglot.operators.ordering import top_rows
 from tallyglot.operators.vocabulary import word_spread
 from tallyglot.runtime.scratch import materialize, release
@@ -49,34 +51,41 @@ def learn_topics(
     ``tolerance``, and warns if that takes over ``max_iterations``. A topic that explains nothing is
     left out.
     """
-    cells = _weighted_cells(book_counts)
-    draws = [F.xxhash64("book_id", F.lit(seed), F.lit(no)) / 2.0**64 + 0.5 for no in range(k)]
-    by_book = materialize(cells.select(*BOOK).distinct().withColumn("loadings", F.array(*draws)))
-    (book_grams, _), best, stored = _moments(by_book, k), defaultdict(float), [by_book]
-    with (
-        RepeatedJoin(cells, ["book_id"], spread_by=["word"]) as rows,
-        RepeatedJoin(cells, ["lang", "word"], spread_by=["book_id"]) as columns,
-    ):
-        for _ in range(max(max_iterations, 1)):
-            with_books = rows.attach(by_book.select("book_id", "loadings"))
-            by_word = materialize(_least_squares(with_books, book_grams, "word", k).drop("match"))
-            word_grams, _ = _moments(by_word, k)
-            by_book = materialize(_least_squares(columns.attach(by_word), word_grams, "book_id", k))
-            book_grams, matches = _moments(by_book, k)
-            release(*stored)
-            stored = [by_word, by_book]
-            # What the product of both factors explains when it is scaled at its best.
-            explained = {
-                lang: match**2 / (book_grams[lang] * word_grams[lang]).sum()
-                for lang, match in matches.items()
-            }
-            if all(now <= (1 + tolerance) * best[lang] for lang, now in explained.items()):
-                break
-            best.update({lang: max(now, best[lang]) for lang, now in explained.items()})
-        else:
-            warnings.warn(f"the topics had not converged after {max_iterations} iterations")
-
-    loadings = by_word.select("lang", "word", F.posexplode("loadings").alias("topic_no", "loading"))
+    idf = F.log((F.col("lang_books") + 1) / F.col("n_books")).alias("idf")
+    vocabulary, word_seed = number_words(word_spread(book_counts).select("lang", "word", idf))
+    cells = _weighted_cells(book_counts, vocabulary.drop("id"))
+    word_id, layout = F.xxhash64(F.lit(word_seed), "word"), ("lang", "row", "column", "value")
+    of_books = SparseMatrix(cells.select("lang", "book_id", word_id, "value").toDF(*layout))
+    of_words = SparseMatrix(cells.select("lang", word_id, "book_id", "value").toDF(*layout))
+
+    draws = [F.xxhash64("id", F.lit(seed), F.lit(no)) / 2.0**64 + 0.5 for no in range(k)]
+    books = cells.select(*BOOK).distinct().toDF("lang", "id")
+    by_book = materialize(books.withColumn("loadings", F.array(*draws)))
+    (book_grams, _), best, stored = _moments(by_book, k), defaultdict(float), [cells, by_book]
+    for _ in range(max(max_iterations, 1)):
+        fitted = _least_squares(of_words.times(by_book, "loadings", k), book_grams)
+        by_word = materialize(fitted.drop("match"))
+        word_grams, _ = _moments(by_word, k)
+        by_book = materialize(_least_squares(of_books.times(by_word, "loadings", k), word_grams))
+        book_grams, matches = _moments(by_book, k)
+        release(*stored)
+        stored = [by_word, by_book]
+        # What the product of both factors explains when it is scaled at its best.
+        explained = {
+            lang: match**2 / (book_grams[lang] * word_grams[lang]).sum()
+            for lang, match in matches.items()
+        }
+        if all(now <= (1 + tolerance) * best[lang] for lang, now in explained.items()):
+            break
+        best.update({lang: max(now, best[lang]) for lang, now in explained.items()})
+    else:
+        warnings.warn(f"the topics had not converged after {max_iterations} iterations")
+    of_books.release()
+    of_words.release()
+
+    by_book = by_book.withColumnRenamed("id", "book_id")
+    named = by_word.join(vocabulary, ["id", "lang"])
+    loadings = named.select("lang", "word", F.posexplode("loadings").alias("topic_no", "loading"))
     heaviest = [F.desc("loading"), F.asc("word")]
     leading = top_rows(loadings.where("loading > 0"), ["lang", "topic_no"], heaviest, leading_words)
     masses = by_word.groupBy("lang").agg(weighted_sum("loadings", F.lit(1.0), k).alias("masses"))
@@ -93,10 +102,8 @@ def label_mixes(topics: Topics) -> DataFrame:
     return labeled.select("book_id", "lang", "topic_no", "share", "leading_words")
 
 
-def _weighted_cells(book_counts: DataFrame) -> DataFrame:
+def _weighted_cells(book_counts: DataFrame, words: DataFrame) -> DataFrame:
     """Damped counts times inverse book frequency, scaled so that a long book weighs no more."""
-    idf = F.log((F.col("lang_books") + 1) / F.col("n_books")).alias("idf")
-    words = word_spread(book_counts).select("lang", "word", idf)
     value = (F.log1p("n") * F.col("idf")).alias("value")
     cells = materialize(attach(book_counts, words, ["lang", "word"]).select(*BOOK, "word", value))
     norms = cells.groupBy("book_id").agg(norm("value").alias("norm"))
@@ -104,22 +111,22 @@ def _weighted_cells(book_counts: DataFrame) -> DataFrame:
     return materialize(scaled.select(*BOOK, "word", F.expr("value / norm AS value")))
 
 
-def _least_squares(cells: DataFrame, grams: dict[str, np.ndarray], key: str, k: int) -> DataFrame:
-    """The best ``loadings`` per ``key``, given ``cells`` joined with the factor that has ``grams``.
+def _least_squares(products: DataFrame, grams: dict[str, np.ndarray]) -> DataFrame:
+    """The best ``loadings`` per ``id``, given its ``product`` with the factor that has ``grams``.
 
-    ``match`` is the inner product of the key's cells with their approximation.
+    ``match`` is the inner product of the id's cells with their approximation.
     """
-    products = cells.groupBy("lang", key).agg(weighted_sum("loadings", "value", k).alias("product"))
     rows = [(lang, np.linalg.pinv(gram, rcond=1e-10).tolist()) for lang, gram in grams.items()]
-    inverses = local_table(cells.sparkSession, "lang string, inverse array<array<double>>", rows)
+    schema = "lang string, inverse array<array<double>>"
+    inverses = local_table(products.sparkSession, schema, rows)
 
     def loading(inverse_row: Column) -> Column:
         return F.greatest(dot(inverse_row, "product"), F.lit(0.0))
 
     return (
-        attach(products, inverses, ["lang"], spread_by=[key])
+        attach(products, inverses, ["lang"], spread_by=["id"])
         .withColumn("loadings", F.transform("inverse", loading))
-        .select("lang", key, "loadings", dot("loadings", "product").alias("match"))
+        .select("lang", "id", "loadings", dot("loadings", "product").alias("match"))
     )
 
 
