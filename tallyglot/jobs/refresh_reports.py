@@ -70,12 +70,13 @@ def refresh_book_reports(
 def refresh_summary(spark: SparkSession, output_dir: str) -> DataFrame:
     """Whether the last refresh ``added``, ``kept`` or ``dropped`` each book, with its report."""
     path = f"{output_dir}/{FREQUENCY}"
-    lines = reports.read_report(spark, path, _FILE_SCHEMA)
-    place = F.struct(reports.file_split(), F.monotonically_increasing_id())
+    lines = reports.read_numbered_report(spark, path, _FILE_SCHEMA, single_file=True)
+    # As a key, the first line leaves only numbers to aggregate, which needs no sort.
     written = (
-        lines.withColumn("place", place)
+        lines.groupBy(*FILE, F.when(F.col("pos") == 0, F.col("line")).alias("first_line"))
+        .count()
         .groupBy(*FILE)
-        .agg(F.count("*").alias("n_lines"), F.min_by("line", "place").alias("first_line"))
+        .agg(F.sum("count").alias("n_lines"), F.max("first_line").alias("first_line"))
     )
     record = Store(spark, f"{output_dir}/state").read(FILE_RECORD)
     return record.join(reports.with_full_names(written, path), list(FILE), "left").select(
