@@ -70,7 +70,8 @@ def book_frequency_reports(
     data = Dataset(spark, data_dir, output_dir)
     path = f"{data.output}/book_frequency"
     reports.write_frequency_report(data.book_counts(), path, BOOK, single_file=True)
-    lines = reports.read_numbered_report(spark, path, "lang string, book_id bigint")
+    keys = "lang string, book_id bigint"
+    lines = reports.read_numbered_report(spark, path, keys, single_file=True)
     return lines.select("book_id", "pos", "lang", "line")
 
 
