@@ -16,12 +16,13 @@ from tallyglot.operators.files import BOOK_EXTENSION, select_documents
 from tallyglot.runtime.filesystem import (
     PLAIN_LOCAL_FILES,
     absolute_uri,
+    arrow_can_open,
     exists,
     literal_path,
     make_folder,
 )
 from tallyglot.runtime.scratch import materialize, scratch_scope
-from tallyglot.sources.file_trees import list_language_folders
+from tallyglot.sources.file_trees import list_language_folders, read_listed_files
 
 # The language folders that are read unless others are named.
 DEFAULT_LANGUAGES = (
@@ -53,10 +54,20 @@ def scan_corpus(
 ) -> DataFrame:
     """``lang, file_name, modified_at, text`` for each line of the files in the language folders.
 
-    Sub-folders and hidden files are skipped, and a language without a folder has no rows. Filters
-    on any column but ``text`` reach the file listing, so files they rule out are never opened.
+    Sub-folders and hidden files are skipped, and a language without a folder has no rows. Tasks
+    list and read the files, unless the file system is one that only Spark's readers can open.
     """
     require_folder(spark, root)
+    if not arrow_can_open(spark, root):
+        return _scan_through_hadoop(spark, root, languages, extension)
+    files = select_documents(list_language_folders(spark, root, languages), languages, extension)
+    complete = files.where(~F.col("file_name").endswith("._COPYING_"))
+    return read_listed_files(materialize(complete), root, by_line=True)
+
+
+def _scan_through_hadoop(
+    spark: SparkSession, root: str, languages: Sequence[str], extension: str | None
+) -> DataFrame:
     folders = [f"{root}/{lang}" for lang in dict.fromkeys(languages)]
     present = [literal_path(folder) for folder in folders if exists(spark, folder)]
 
