@@ -1,28 +1,23 @@
 """Naming a book's likely author: the one whose word counts have the highest cosine with the book's.
 
 Every author uses the common words, so a join on words would pair each book with each author.
-Vectors are instead condensed to a fixed width and compared as dense matrices, block against block.
-Common words keep a column each, which gives a lower bound of a cosine. All other words share
-columns that hold the length of their part of the vector, which gives an upper bound. Only the
-authors who can still win are then scored on every word, so the answer is exact.
+Books and authors are instead stored once as shards. A task multiplies one shard of books with each
+shard of authors in turn, on every word, and keeps only each book's closest author.
 """
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyglot.functions.arithmetic import ceil_div, or_zero
 from tallyglot.operators.authors import AUTHOR
 from tallyglot.operators.counting import sum_counts
-from tallyglot.operators.joins import attach, finest_first
+from tallyglot.operators.joins import attach
 from tallyglot.operators.library import BOOK
-from tallyglot.operators.ordering import top_rows
-from tallyglot.operators.ranking import top_words
+from tallyglot.operators.shards import Shards, store_shards
 from tallyglot.runtime.scratch import materialize
 
 COMMON_WORDS = 1000
-SHARED_COLUMNS_PER_COMMON_WORD = 7
 VECTORS_PER_BLOCK = 1024
 
 
@@ -63,29 +58,30 @@ def predict(
 ) -> DataFrame:
     """``book_id, predicted_author`` for the books in whose language the model knows an author.
 
-    Both inputs should be stored. Of equally close authors, the first by name is chosen.
+    Both inputs should be stored. Of equally close authors, the first by name is chosen. Words that
+    many books and authors share are multiplied as dense matrices, ``common_words`` at a time.
     """
-    common = top_words(sum_counts(model, ["lang"]), ["lang"], common_words)
-    slots = materialize(common.select("lang", "word", F.col("pos").alias("slot")))
-    authors = _condense(model, AUTHOR, slots, common_words)
-    books = _condense(book_counts, BOOK, slots, common_words)
-    contenders = _contenders(books, authors, common_words, block_size)
-
-    shortlists = contenders.groupBy("book_id").agg(F.collect_list("author").alias("authors"))
-    uncommon = attach(book_counts, slots, ["lang", "word"], how="left_anti")
-    open_cases = shortlists.where(F.size("authors") > 1)
-    wanted = attach(uncommon, open_cases, ["book_id"], spread_by=["word"]).select(
-        *BOOK, "word", "n", F.explode("authors").alias("author")
-    )
-    rest = (
-        attach(wanted, model.withColumnRenamed("n", "author_n"), [*AUTHOR, "word"])
-        .groupBy("book_id", "author")
-        .agg(F.sum(F.col("n").cast("double") * F.col("author_n")).alias("rest_dot"))
-    )
-    closeness = (F.col("dot") + or_zero("rest_dot")) / F.col("norm")
-    scored = contenders.join(rest, ["book_id", "author"], "left")
-    best = top_rows(scored, ["book_id"], [closeness.desc(), F.asc("author")], 1)
-    return best.select("book_id", F.col("author").alias("predicted_author"))
+    authors, books = _shards(model, AUTHOR, block_size), _shards(book_counts, BOOK, block_size)
+    load_authors, load_books = authors.load, books.load
+
+    def closest_authors(asked, lang_no, shards):
+        best, names = np.full(len(asked.items), -1.0), np.full(len(asked.items), "", object)
+        for known in filter(None, (load_authors(lang_no, shard) for shard in range(shards))):
+            closeness, _ = asked.products(known, dense_features=common_words)
+            closeness /= np.sqrt(np.bincount(known.slots, known.weights**2))
+            highest, name = closeness.max(axis=1), known.items[closeness.argmax(axis=1)]
+            wins = (highest > best) | ((highest == best) & (name < names))
+            best[wins], names[wins] = highest[wins], name[wins]
+        return pa.record_batch({"book_id": asked.items, "predicted_author": names})
+
+    def name_authors(batches):
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            if asked := load_books(row["lang_no"], row["shard"]):
+                yield closest_authors(asked, row["lang_no"], row["shards"])
+
+    work = books.listing().join(authors.languages.select("lang", "shards"), "lang")
+    schema = f"book_id {dict(book_counts.dtypes)['book_id']}, predicted_author string"
+    return work.repartition(books.tasks).mapInArrow(name_authors, schema)
 
 
 def accuracy(predictions: DataFrame) -> DataFrame:
@@ -102,67 +98,7 @@ def accuracy(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _condense(
-    counts: DataFrame, owner: tuple[str, str], slots: DataFrame, common: int
-) -> DataFrame:
-    """Per owner, the ``norm`` of its vector and the ``lengths`` of the parts in its ``slots``."""
-    shared = common + F.pmod(F.xxhash64("word"), F.lit(common * SHARED_COLUMNS_PER_COMMON_WORD))
-    cell = F.struct("slot", F.sqrt("square").alias("length"))
-    vectors = (
-        attach(counts, slots, ["lang", "word"], how="left")
-        .groupBy(*owner, F.coalesce("slot", shared).alias("slot"))
-        .agg(F.sum(F.col("n") ** 2).alias("square"))
-        .groupBy(*finest_first(owner))
-        .agg(F.collect_list(cell).alias("cells"), F.sqrt(F.sum("square")).alias("norm"))
-    )
-    cells = {"slots": F.col("cells.slot"), "lengths": F.col("cells.length")}
-    return materialize(vectors.withColumns(cells).drop("cells"))
-
-
-def _contenders(books: DataFrame, authors: DataFrame, common: int, block_size: int) -> DataFrame:
-    """The authors who may be closest to each book, with the ``dot`` product over common words."""
-
-    def screen(book_block: pd.DataFrame, author_block: pd.DataFrame) -> pd.DataFrame:
-        def matrices(block: pd.DataFrame) -> list[np.ndarray]:
-            dense = np.zeros((len(block), common * (1 + SHARED_COLUMNS_PER_COMMON_WORD)))
-            for row, slots, lengths in zip(dense, block["slots"], block["lengths"]):
-                row[slots] = lengths
-            return np.hsplit(dense, [common])
-
-        author_block = author_block.sort_values("author")
-        norms = author_block["norm"].to_numpy()
-        dots, at_most = (a @ b.T for a, b in zip(matrices(book_block), matrices(author_block)))
-        low, high = dots / norms, (dots + at_most) / norms
-        keep = high > low.max(axis=1, keepdims=True, initial=0)
-        if keep.size:
-            keep[np.arange(len(keep)), low.argmax(axis=1)] = True
-        book, author = np.nonzero(keep)
-        return pd.DataFrame(
-            {
-                "book_id": book_block["book_id"].to_numpy()[book],
-                "author": author_block["author"].to_numpy()[author],
-                "dot": dots[keep],
-                "norm": norms[author],
-                "high": high[keep],
-            }
-        )
-
-    def blocks_of(vectors: DataFrame, name: str) -> DataFrame:
-        return vectors.groupBy("lang").agg(ceil_div(F.count("*"), block_size).alias(name))
-
-    grid = materialize(blocks_of(books, "row").join(blocks_of(authors, "column"), "lang"))
-
-    def on_grid(vectors: DataFrame, key: str, own_axis: str, other_axis: str):
-        placed = attach(vectors, grid, ["lang"], spread_by=[key])
-        placed = placed.withColumn(own_axis, F.pmod(F.xxhash64(key), F.col(own_axis)))
-        copies = F.explode(F.sequence(F.lit(0), F.col(other_axis) - 1))
-        return placed.withColumn(other_axis, copies).groupBy("lang", "row", "column")
-
-    schema = "book_id bigint, author string, dot double, norm double, high double"
-    screened = (
-        on_grid(books, "book_id", "row", "column")
-        .cogroup(on_grid(authors, "author", "column", "row"))
-        .applyInPandas(screen, schema)
-    )
-    assured = F.max(F.col("dot") / F.col("norm")).over(Window.partitionBy("book_id"))
-    return materialize(screened.withColumn("assured", assured).where("high >= assured"))
+def _shards(counts: DataFrame, owner: tuple[str, str], block_size: int) -> Shards:
+    entries = counts.select(*owner, "word", "n").toDF("lang", "item", "feature", "weight")
+    sizes = counts.groupBy(*owner).agg(F.count("*").alias("entries"))
+    return store_shards(entries, sizes, block_size)
