@@ -1,11 +1,17 @@
 """An index from each non-stop word to the books and lines that hold it."""
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyglot.functions.arithmetic import floor_div
-from tallyglot.operators.counting import split_words
+from tallyglot.functions.text import words
+from tallyglot.operators.joins import matching, not_matching
+from tallyglot.operators.library import text_portions
 from tallyglot.operators.stop_lists import remove_stop_words
+from tallyglot.runtime.scratch import materialize, scratch_scope
 from tallyglot.sources.tables import read_result, write_table
 
 LINES_PER_PAGE = 1 << 16
@@ -19,20 +25,67 @@ def write_word_index(lines: DataFrame, stop_words: DataFrame, path: str) -> None
 
     A row covers one page of a book's lines, which bounds its size however long the book is.
     """
-    page = floor_div(F.col("line_no"), LINES_PER_PAGE).alias("page")
-    postings = (
-        split_words(lines)
-        .groupBy("word", "lang", "book_id", page)
-        .agg(F.count("*").alias("n"), F.sort_array(F.collect_set("line_no")).alias("line_nos"))
-    )
-    content = remove_stop_words(postings, stop_words)
-    write_table(content.orderBy("lang", "word", "book_id", "page"), path, ["lang"])
+    with scratch_scope(lines.sparkSession):
+        content = materialize(remove_stop_words(_postings(lines), stop_words))
+        write_table(content.orderBy("lang", "word", "book_id", "page"), path, ["lang"])
 
 
 def read_word_index(spark: SparkSession, path: str) -> DataFrame:
-    """``word, book_id, lang, n, line_nos``. Filters on language and word reach the files."""
+    """``word, book_id, lang, n, line_nos``. Filters on language and word reach the files.
+
+    Only the rows of books that go beyond one page have to be put together.
+    """
     pages = read_result(spark, path, INDEX_SCHEMA, ["lang"])
-    return pages.groupBy("word", "book_id", "lang").agg(
-        F.sum("n").alias("n"),
-        F.flatten(F.sort_array(F.collect_list("line_nos"))).alias("line_nos"),
+    long_books = materialize(pages.where("page != 0").select("book_id").distinct())
+    joined = (
+        matching(pages, long_books, ["book_id"])
+        .groupBy("word", "book_id", "lang")
+        .agg(
+            F.sum("n").alias("n"),
+            F.flatten(F.sort_array(F.collect_list("line_nos"))).alias("line_nos"),
+        )
+    )
+    return not_matching(pages, long_books, ["book_id"]).select(*joined.columns).union(joined)
+
+
+def _postings(lines: DataFrame) -> DataFrame:
+    """The rows of the index. Whole pages are dealt to tasks, so no single token is shuffled."""
+
+    def invert(pages: pa.Table) -> pa.Table:
+        order = [(name, "ascending") for name in ("book_id", "lang", "line_no")]
+        pages = pages.sort_by(order).combine_chunks()
+        keys = pages.select(["lang", "book_id", "page"])
+        codes = [pc.index_in(key, pc.unique(key)).to_numpy() for key in keys.columns]
+        page_nos = np.cumsum(np.diff(codes, prepend=-1).any(axis=0))
+        found = pages["words"].chunk(0).flatten().dictionary_encode()
+        rows = pc.list_parent_indices(pages["words"]).to_numpy()
+        postings = page_nos[rows] * len(found.dictionary) + found.indices.to_numpy()
+        order = np.argsort(postings, kind="stable")
+        postings, rows = postings[order], rows[order]
+        opens = np.diff(postings, prepend=-1) > 0
+        firsts = np.flatnonzero(opens)
+        line_nos = pages["line_no"].chunk(0).take(rows)
+        line_codes = pc.index_in(pages["line_no"], pc.unique(pages["line_no"])).to_numpy()[rows]
+        is_new = opens | (np.diff(line_codes, prepend=-1) != 0)
+        listed = np.flatnonzero(is_new & line_nos.is_valid().to_numpy(False))
+        offsets = np.searchsorted(listed, np.append(firsts, len(rows))).astype(np.int32)
+        return (
+            keys.take(rows[firsts])
+            .add_column(1, "word", found.take(order[firsts]).dictionary_decode())
+            .append_column("n", pa.array(np.diff(firsts, append=len(rows))))
+            .append_column("line_nos", pa.ListArray.from_arrays(offsets, line_nos.take(listed)))
+        )
+
+    portions = text_portions(lines)
+    ids = {name: F.col(name).cast("long") for name in ("book_id", "line_no")}
+    return (
+        lines.where(F.col("text") != "")
+        .withColumns(ids)
+        .withColumn("page", floor_div(F.col("line_no"), LINES_PER_PAGE))
+        .fillna({"page": 0})
+        .withColumn("portion", F.pmod(F.xxhash64("book_id", "page"), F.lit(4 * portions)))
+        .repartition(portions, "portion")
+        .select("portion", "lang", "book_id", "page", "line_no", words("text").alias("words"))
+        .groupBy("portion")
+        .applyInArrow(invert, INDEX_SCHEMA)
     )

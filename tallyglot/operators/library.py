@@ -3,11 +3,26 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyglot.functions.arithmetic import or_zero
+from tallyglot.functions.arithmetic import floor_div, or_zero
 from tallyglot.operators.counting import measure, sum_counts
 from tallyglot.operators.joins import attach
 
 BOOK = ("lang", "book_id")
+TEXT_BYTES_PER_PORTION = 8 << 20
+_LINES_PER_RUN = 1024
+
+
+def text_portions(lines: DataFrame) -> int:
+    """Into how many portions to cut ``lines``, so that the words of each fit in a task's memory."""
+    size = lines.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return max(cores, -(-size // TEXT_BYTES_PER_PORTION))
+
+
+def in_portions(lines: DataFrame) -> DataFrame:
+    """Deal runs of a book's lines over ``text_portions`` tasks, however the files are cut."""
+    run = floor_div(F.col("line_no"), _LINES_PER_RUN)
+    return lines.repartition(text_portions(lines), "book_id", run)
 
 
 def catalogued_lines(book_lines: DataFrame, books: DataFrame, *columns: str) -> DataFrame:
