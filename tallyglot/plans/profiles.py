@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyglot.operators import authors, books
 from tallyglot.operators.counting import count_words
+from tallyglot.operators.library import in_portions
 from tallyglot.plans import sql
 from tallyglot.plans.dataset import Dataset
 from tallyglot.runtime.scratch import materialize
@@ -132,4 +133,4 @@ FROM rates WINDOW peers AS (PARTITION BY lang, word)
 
 
 def _author_counts(data: Dataset) -> DataFrame:
-    return materialize(count_words(data.lines("author"), authors.AUTHOR))
+    return materialize(count_words(in_portions(data.lines("author")), authors.AUTHOR))
