@@ -126,3 +126,11 @@ def test_a_model_of_an_empty_table_only_spells(spark):
     assert score_documents(documents_of(spark, []), model).isEmpty()
     scored = score_documents(documents_of(spark, [(1, "abc")]), model).first()
     assert scored.log_likelihood == pytest.approx(-4 * math.log(256))
+
+
+def test_training_and_scoring_leave_the_weights_out_of_the_driver(spark):
+    documents = documents_of(spark, [(no, f"a b c d{no}") for no in range(20)])
+    model = fit_masked_model(documents)
+    assert len(rows_of(score_documents(documents, model))) == 20
+    assert "weights" not in vars(model)
+    assert (model.weights != model.network.initial_weights(0)).any()
