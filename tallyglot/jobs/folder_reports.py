@@ -13,7 +13,13 @@ from tallyglot.operators.ranking import TOP_WORDS
 from tallyglot.runtime.scratch import materialize, scratch_scope
 from tallyglot.runtime.session import side_by_side
 from tallyglot.sources import reports
-from tallyglot.sources.folders import DEFAULT_LANGUAGES, FILE, scan_corpus, scan_stop_lists
+from tallyglot.sources.folders import (
+    DEFAULT_LANGUAGES,
+    FILE,
+    scan_books,
+    scan_corpus,
+    scan_stop_lists,
+)
 
 # Sub-folders of a job's output folder.
 FREQUENCY = "frequency"
@@ -32,6 +38,12 @@ class Corpus:
     languages: Sequence[str] = DEFAULT_LANGUAGES
 
 
+def count_books(spark: SparkSession, corpus: Corpus) -> DataFrame:
+    """``lang, file_name, word, n`` of every book. Only the words of long books are shuffled."""
+    lines, short_books = scan_books(spark, corpus.books_dir, corpus.languages)
+    return count_words(lines, FILE, whole_texts=short_books)
+
+
 def language_report(
     spark: SparkSession,
     corpus: Corpus,
@@ -50,10 +62,10 @@ def language_report(
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
     stop_words = scan_stop_lists(spark, corpus.stop_lists_dir, corpus.languages)
-    lines = scan_corpus(spark, corpus.books_dir, corpus.languages)
 
     def write_frequencies() -> None:
-        reports.write_frequency_report(counts, f"{output_dir}/{FREQUENCY}", FILE, single_file=True)
+        path = f"{output_dir}/{FREQUENCY}"
+        reports.write_frequency_report(counts, path, FILE, single_file=True, mostly_adjacent=True)
 
     def write_rankings() -> None:
         totals, path = sum_counts(counts, ["lang"]), f"{output_dir}/{RANKED}"
@@ -65,7 +77,7 @@ def language_report(
             reports.write_ranking(rare, path, ["lang"])
 
     with scratch_scope(spark):
-        counts = materialize(count_words(lines, FILE))
+        counts = materialize(count_books(spark, corpus))
         side_by_side(spark, write_frequencies, write_rankings)
 
 

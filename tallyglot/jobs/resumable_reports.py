@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyglot.functions.report_lines import parse_frequency_line, parse_ranked_line
-from tallyglot.jobs.folder_reports import Corpus
+from tallyglot.jobs.folder_reports import Corpus, count_books
 from tallyglot.operators import ranking
-from tallyglot.operators.counting import RARE_BELOW, count_words, sum_counts
+from tallyglot.operators.counting import RARE_BELOW, sum_counts
 from tallyglot.operators.ranking import TOP_WORDS
 from tallyglot.runtime import filesystem
 from tallyglot.sources import folders, reports
-from tallyglot.sources.folders import FILE, scan_corpus, scan_stop_lists
+from tallyglot.sources.folders import FILE, scan_stop_lists
 from tallyglot.sources.tables import write_table
 
 # For each kind of report, the columns that name its subject and the parser of its lines.
@@ -132,15 +132,15 @@ class ReportRun:
 
     @property
     def _book_counts(self) -> DataFrame:
-        books = (self.spark, self.corpus.books_dir, self.corpus.languages)
-        return self._stored("book_counts", lambda: count_words(scan_corpus(*books), FILE))
+        return self._stored("book_counts", lambda: count_books(self.spark, self.corpus))
 
     @property
     def _totals(self) -> DataFrame:
         return self._stored("totals", lambda: sum_counts(self._book_counts, ["lang"]))
 
     def _write_book(self, path: str) -> None:
-        reports.write_frequency_report(self._book_counts, path, FILE, single_file=True)
+        counts = self._book_counts
+        reports.write_frequency_report(counts, path, FILE, single_file=True, mostly_adjacent=True)
 
     def _write_top(self, path: str) -> None:
         ranked = ranking.top_content_words(self._totals, self._stop_words, self.k)

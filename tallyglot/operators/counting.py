@@ -7,6 +7,9 @@ once however often it occurs, and a huge book or language spreads over all tasks
 from collections.abc import Sequence
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,9 +35,36 @@ def split_words(texts: DataFrame) -> DataFrame:
     return normalize_case(tokenize(texts))
 
 
-def count_words(texts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Count each word per group of ``keys``, or over all texts without keys."""
-    return split_words(texts).groupBy(*keys, "word").agg(F.count("*").alias("n"))
+def count_words(
+    texts: DataFrame, keys: Sequence[str] = (), *, whole_texts: DataFrame | None = None
+) -> DataFrame:
+    """Count each word per group of ``keys``, or over all texts without keys.
+
+    ``whole_texts`` adds groups that have all their text in one row. Those are counted where they
+    lie, without a shuffle, and the counts of each stay adjacent.
+    """
+    counts = split_words(texts).groupBy(*keys, "word").agg(F.count("*").alias("n"))
+    return counts if whole_texts is None else counts.unionByName(_count_each(whole_texts, keys))
+
+
+def _count_each(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def count(batches):
+        for batch in batches:
+            split = pc.split_pattern(batch["text"], " ")
+            found = split.flatten().dictionary_encode()
+            cells = pc.list_parent_indices(split).to_numpy() << 32 | found.indices.to_numpy()
+            cells, counts = np.unique(cells, return_counts=True)
+            offsets = np.searchsorted(cells >> 32, np.arange(len(batch) + 1)).astype(np.int32)
+            columns = [found.dictionary.take(cells & 0xFFFFFFFF), counts]
+            entries = pa.StructArray.from_arrays(columns, ["word", "n"])
+            listed = pa.ListArray.from_arrays(offsets, entries)
+            yield batch.drop_columns("text").append_column("entries", listed)
+
+    # A space ends the context of a letter's case, so the joined tokens can be lower-cased at once.
+    spaced = texts.select(*keys, F.lower(F.concat_ws(" ", tokens("text"))).alias("text"))
+    entries = F.lit(None).cast("array<struct<word: string, n: bigint>>").alias("entries")
+    counted = spaced.mapInArrow(count, texts.select(*keys, entries).schema)
+    return counted.select(*keys, F.inline("entries")).where(F.col("word") != "")
 
 
 def sum_counts(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -23,7 +23,7 @@ from tallyglot.runtime.session import local_table
 # A path with an empty part, a "." or a ".." does not name a file of its own below the root.
 _ESCAPING_PATH = r"(?:\A|/)\.{0,2}(?:/|\z)"
 _FILES_PER_BATCH = 4096
-_TEXT_BYTES_PER_ROW = 1 << 20
+TEXT_BYTES_PER_ROW = 1 << 20
 _TEXT_BYTES_PER_TASK = 16 << 20
 
 
@@ -105,7 +105,7 @@ def read_listed_files(
                 stream.readline()
             while (left := start + split_bytes - stream.tell()) > 0:
                 mark = b"" if stream.tell() else codecs.BOM_UTF8
-                text = stream.read(min(left, _TEXT_BYTES_PER_ROW) - 1) + stream.readline()
+                text = stream.read(min(left, TEXT_BYTES_PER_ROW) - 1) + stream.readline()
                 if not text:
                     break
                 yield len(text), text.removeprefix(mark).splitlines() if by_line else [text]
@@ -123,7 +123,7 @@ def read_listed_files(
                 for size, rows in read_split(filesystem, f"{base}/{lang}/{name}", start):
                     owners += [owner] * len(rows)
                     texts += rows
-                    if (held := held + size) >= _TEXT_BYTES_PER_ROW:
+                    if (held := held + size) >= TEXT_BYTES_PER_ROW:
                         yield labeled(batch, owners, texts)
                         owners, texts, held = [], [], 0
             yield labeled(batch, owners, texts)

@@ -22,7 +22,11 @@ from tallyglot.runtime.filesystem import (
     make_folder,
 )
 from tallyglot.runtime.scratch import materialize, scratch_scope
-from tallyglot.sources.file_trees import list_language_folders, read_listed_files
+from tallyglot.sources.file_trees import (
+    TEXT_BYTES_PER_ROW,
+    list_language_folders,
+    read_listed_files,
+)
 
 # The language folders that are read unless others are named.
 DEFAULT_LANGUAGES = (
@@ -60,9 +64,30 @@ def scan_corpus(
     require_folder(spark, root)
     if not arrow_can_open(spark, root):
         return _scan_through_hadoop(spark, root, languages, extension)
+    return read_listed_files(_list_corpus(spark, root, languages, extension), root, by_line=True)
+
+
+def scan_books(
+    spark: SparkSession, root: str, languages: Sequence[str] = DEFAULT_LANGUAGES
+) -> tuple[DataFrame, DataFrame | None]:
+    """``scan_corpus`` in two parts: the lines of long books, and the others with one row each.
+
+    The second part is ``None`` on a file system that only Spark's readers can open, line by line.
+    """
+    require_folder(spark, root)
+    if not arrow_can_open(spark, root):
+        return scan_corpus(spark, root, languages), None
+    files = _list_corpus(spark, root, languages, BOOK_EXTENSION)
+    is_long = F.col("size_bytes") > TEXT_BYTES_PER_ROW
+    lines = read_listed_files(files.where(is_long), root, by_line=True)
+    return lines, read_listed_files(files.where(~is_long), root)
+
+
+def _list_corpus(
+    spark: SparkSession, root: str, languages: Sequence[str], extension: str | None
+) -> DataFrame:
     files = select_documents(list_language_folders(spark, root, languages), languages, extension)
-    complete = files.where(~F.col("file_name").endswith("._COPYING_"))
-    return read_listed_files(materialize(complete), root, by_line=True)
+    return materialize(files.where(~F.col("file_name").endswith("._COPYING_")))
 
 
 def _scan_through_hadoop(

@@ -10,12 +10,15 @@ table ``_long_names`` beside the reports lists the full names.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyglot.functions.report_lines import frequency_line, parse_rank, ranked_line
-from tallyglot.operators.joins import attach
+from tallyglot.operators.joins import attach, finest_first
 from tallyglot.operators.ordering import number_runs, numbered_in_order
 from tallyglot.operators.ranking import by_frequency
 from tallyglot.runtime.filesystem import (
@@ -39,15 +42,18 @@ def write_frequency_report(
     *,
     single_file: bool = False,
     keep_others: bool = False,
+    mostly_adjacent: bool = False,
 ) -> None:
     """Write ``word : n`` lines from the most to the least frequent word.
 
     All earlier reports at ``path`` are replaced, or with ``keep_others`` only those of the groups
     that occur in ``counts``. Counts by ``file_name`` are read twice and should be stored.
+    ``mostly_adjacent`` writes the same single files faster if most groups' rows lie together.
     """
     rows = counts.withColumn("file_name", _folder_name()) if "file_name" in keys else counts
     if keys and single_file and not keep_others and arrow_can_open(counts.sparkSession, path):
-        write_group_files(_grouped_lines(rows, keys), path, keys)
+        arrange = _grouped_runs if mostly_adjacent else _grouped_lines
+        write_group_files(arrange(rows, keys), path, keys)
     else:
         lines = _arrange(rows, keys, by_frequency(), single_file).select(*keys, frequency_line())
         write_lines(lines, path, keys, keep_others=keep_others)
@@ -158,6 +164,40 @@ def _grouped_lines(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return ordered.select(*keys, frequency_line())
 
 
+def _grouped_runs(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like ``_grouped_lines``, but adjacent rows of a group are sorted and shuffled as one text.
+
+    A group of one such run is thereby finished. Any other is cut into lines for Spark to sort.
+    """
+
+    def pack(batches):
+        for batch in (batch for batch in batches if len(batch)):
+            changes = [pc.not_equal(batch[k][1:], batch[k][:-1]).to_numpy(False) for k in keys]
+            is_first = np.append(True, np.any(changes, axis=0))
+            rows = batch.select(["n", "word"]).append_column("run", pa.array(np.cumsum(is_first)))
+            rows = rows.sort_by([("run", "ascending"), ("n", "descending"), ("word", "ascending")])
+            lines = pc.binary_join_element_wise(rows["word"], rows["n"].cast(pa.string()), " : ")
+            starts = np.flatnonzero(is_first)
+            runs = pa.LargeListArray.from_arrays(np.append(starts, len(batch)), lines)
+            yield batch.select(keys).take(starts).append_column("text", pc.binary_join(runs, "\n"))
+
+    names = (F.coalesce(F.col(key).cast("string"), F.lit("")).alias(key) for key in keys)
+    schema = ", ".join(f"{name} string" for name in (*keys, "text"))
+    packed = counts.select(*names, "word", "n").mapInArrow(pack, schema)
+    is_cut, line = F.col("is_cut"), F.col("line")
+    lines = F.when(is_cut, F.split("text", "\n")).otherwise(F.array("text"))
+    n = F.when(is_cut, F.substring_index(line, " ", -1).cast("long"))
+    word = F.when(is_cut, F.substring_index(line, " : ", 1))
+    return (
+        packed.repartition(task_count(counts.sparkSession), *keys)
+        .withColumn("is_cut", F.count("*").over(Window.partitionBy(*finest_first(keys))) > 1)
+        .select(*keys, is_cut, F.explode(lines).alias("line"))
+        .select(*keys, line, n.alias("n"), word.alias("word"), F.xxhash64(*keys).alias("hash"))
+        .sortWithinPartitions("hash", *keys, *by_frequency())
+        .select(*keys, line)
+    )
+
+
 def _arrange(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], single_file: bool
 ) -> DataFrame:

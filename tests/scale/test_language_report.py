@@ -1,6 +1,10 @@
 """The language report leaves all work on single files to tasks."""
 
+from tallyglot.jobs.folder_reports import Corpus, count_books
+from tallyglot.operators.counting import count_words
 from tallyglot.plans.folders import language_report
+from tallyglot.sources import folders, reports
+from tests.support.frames import rows_of
 
 
 def test_books_and_reports_do_not_pass_the_driver(spark, awkward_dir, tmp_path, written_plans):
@@ -8,3 +12,36 @@ def test_books_and_reports_do_not_pass_the_driver(spark, awkward_dir, tmp_path,
     counting = [plan for plan in written_plans if "regexp_extract_all" in plan]
     assert counting and not any("FileScan text" in plan for plan in counting)
     assert {path.name for path in (tmp_path / "book").rglob("part-*.txt")} == {"part-00000.txt"}
+
+
+def test_short_books_are_counted_whole_with_the_same_counts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "TEXT_BYTES_PER_ROW", 100)
+    # The invalid bytes are made up for the test.
+    books = {
+        "cases.txt": "\ufeffΟΔΟΣ Σ ΑΣ'Α İz ǅ ẞ\r\nοδος 1 a-A\rb".encode(),
+        "broken.txt": b"ab\xffcd \xe2\x82\nab\xd0",
+        "digits.txt": b"12 3\n",
+        "empty.txt": b"",
+        "long.txt": b"One two one\n" * 20,
+    }
+    (tmp_path / "x").mkdir()
+    for name, content in books.items():
+        (tmp_path / "x" / name).write_bytes(content)
+    lines, short_books = folders.scan_books(spark, str(tmp_path), ["x"])
+    assert (lines.count(), short_books.count()) == (20, 3)
+    by_line = count_words(folders.scan_corpus(spark, str(tmp_path), ["x"]), folders.FILE)
+    assert rows_of(count_books(spark, Corpus(str(tmp_path), "", ["x"]))) == rows_of(by_line)
+
+
+def test_reports_are_in_order_wherever_their_rows_lie(spark, tmp_path):
+    counts = spark.range(0, 300, 1, 4).selectExpr(
+        "string(if(id < 200, id div 40, 5 + id % 3)) AS book",
+        "translate(string(id * 7 % 300), '0123456789', 'zéaяbcd𐐨ｅf') AS word",
+        "1 + id % 13 AS n",
+    )
+    path = str(tmp_path / "reports")
+    reports.write_frequency_report(counts, path, ["book"], single_file=True, mostly_adjacent=True)
+    ordered = sorted(counts.collect(), key=lambda row: (-row.n, row.word))
+    for book in map(str, range(8)):
+        text = (tmp_path / "reports" / f"book={book}" / "part-00000.txt").read_text("utf-8")
+        assert text == "".join(f"{row.word} : {row.n}\n" for row in ordered if row.book == book)
