@@ -63,6 +63,19 @@ def test_a_large_network_starts_at_the_word_frequencies_and_adds_up_to_one():
     assert np.exp(network.log_probabilities(weights, *example)).sum() == pytest.approx(1)
 
 
+def test_a_batch_with_very_frequent_words_sums_the_gradients_of_its_examples(network):
+    network, weights = network
+    drawn = np.random.default_rng(3).zipf(1.5, size=(400, 5)) % 50
+    contexts, targets = drawn[:, :4], 49 - drawn[:, 4]
+    singly = sum(network.gradient(weights, contexts[[at]], targets[[at]]) for at in range(400))
+    assert network.gradient(weights, contexts, targets) == pytest.approx(singly)
+
+
+def test_the_contexts_of_a_stream_are_built_at_once_and_end_with_each_text(network):
+    found = network[0].contexts(np.array([1, 2, 3, 4]), np.array([0, 0, 0, 1]))
+    assert found.tolist() == [[50, 50, 2, 3], [50, 1, 3, 50], [1, 2, 50, 50], [50] * 4]
+
+
 def test_only_rare_words_are_spelt_out(model):
     assert set(model.vocabulary.to_pylist()) == {f"w{no}" for no in range(40)}
 
