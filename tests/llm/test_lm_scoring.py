@@ -1,13 +1,17 @@
 """The masked model against numerical checks, and on a made-up language with a known grammar."""
 
+import cProfile
 import math
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tallyglot.llm.lm_scoring import RARE, Training, fit_masked_model, score_documents
+from tallyglot.llm.lm_scoring import RARE, MaskedModel, Training, fit_masked_model, score_documents
 from tallyglot.llm.window_network import WindowNetwork
+from tallyglot.llm.words import Words
 from tests.llm.support import documents_of, with_clashing_columns, words
 from tests.support.frames import rows_of
 
@@ -147,3 +151,35 @@ def test_training_and_scoring_leave_the_weights_out_of_the_driver(spark):
     assert len(rows_of(score_documents(documents, model))) == 20
     assert "weights" not in vars(model)
     assert (model.weights != model.network.initial_weights(0)).any()
+
+
+def test_words_are_numbered_without_a_python_call_for_each():
+    known = [f"w{no}" for no in range(50_000)]
+    network = WindowNetwork(np.ones(len(known) + 1), radius=1, embedding_size=3, hidden_size=4)
+    model = MaskedModel(pa.array(known, pa.large_string()), np.zeros(1 << 16), network, 0)
+    with cProfile.Profile() as profile:
+        numbers = model.numbers(Words(pa.array([" ".join([*known, "other"])])))
+    assert numbers.tolist() == [*range(1, len(known) + 1), RARE]
+    assert sum(entry.callcount for entry in profile.getstats()) < len(known) / 10
+
+
+def test_a_training_step_works_within_three_megabytes():
+    counts = 10**6 // np.arange(1, 100_001)
+    network = WindowNetwork(counts, radius=2, embedding_size=16, hidden_size=32)
+    weights = network.initial_weights(0)
+    drawn = np.random.default_rng(4).choice(len(counts), (1024, 5), p=counts / counts.sum())
+    tracemalloc.start()
+    try:
+        network.sparse_gradient(weights, drawn[:, :4], drawn[:, 4])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 3e6
+
+
+def test_huge_weights_give_finite_scores_and_slopes(network):
+    network, weights = network
+    weights = (weights * 500).astype(np.float32)
+    example = np.tile([3, 50, 0, 49], (50, 1)), np.arange(50)
+    assert np.isfinite(network.log_probabilities(weights, *example)).all()
+    assert np.isfinite(network.gradient(weights, *example)).all()
