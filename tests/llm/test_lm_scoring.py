@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tallyglot.llm import lm_scoring
 from tallyglot.llm.lm_scoring import RARE, MaskedModel, Training, fit_masked_model, score_documents
 from tallyglot.llm.window_network import WindowNetwork
 from tallyglot.llm.words import Words
@@ -183,3 +184,43 @@ def test_huge_weights_give_finite_scores_and_slopes(network):
     example = np.tile([3, 50, 0, 49], (50, 1)), np.arange(50)
     assert np.isfinite(network.log_probabilities(weights, *example)).all()
     assert np.isfinite(network.gradient(weights, *example)).all()
+
+
+def test_a_task_sends_each_words_count_once():
+    batches = [pa.record_batch({"text": ["a B a", "", f"w{no}"]}) for no in range(3)]
+    found = pa.Table.from_batches(lm_scoring._count_words(batches)).sort_by("word")
+    assert found.to_pydict() == {"word": ["a", "b", "w0", "w1", "w2"], "n": [6, 3, 1, 1, 1]}
+
+
+def test_counts_that_outgrow_a_task_are_sent_early_and_whole(monkeypatch):
+    monkeypatch.setattr(lm_scoring, "_BYTES_OF_COUNTS", 200)
+    batches = [pa.record_batch({"text": [f"a w{no}" if no else ""]}) for no in range(100)]
+    sent = pa.Table.from_batches(lm_scoring._count_words(batches)).to_pylist()
+    assert 1 < sum(row["word"] == "a" for row in sent) < 50
+    found = sorted(row["word"] for row in sent for _ in range(row["n"]))
+    assert found == sorted(["a"] * 99 + [f"w{no}" for no in range(1, 100)])
+
+
+def test_many_words_are_scored_in_little_memory_and_keep_their_order():
+    counts = 10**6 // np.arange(1, 20_001)
+    network = WindowNetwork(counts, radius=2, embedding_size=16, hidden_size=32)
+    draws = np.random.default_rng(5)
+    weights = draws.normal(0, 0.3, len(network.initial_weights(0))).astype(np.float32)
+    drawn = draws.choice(len(counts), (50_000, 5), p=counts / counts.sum())
+    tracemalloc.start()
+    try:
+        found = network.log_probabilities(weights, drawn[:, :4], drawn[:, 4])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    singly = [network.log_probabilities(weights, row[None, :4], row[4:])[0] for row in drawn[::97]]
+    assert found[::97] == pytest.approx(singly, abs=1e-4)
+    assert peak < 10e6
+
+
+def test_averaging_many_copies_in_two_stages_gives_the_same_weights(spark, monkeypatch):
+    documents = documents_of(spark, [(no, f"a b c d{no % 7}") for no in range(60)], partitions=4)
+    at_once = fit_masked_model(documents, Training(cycles=1)).weights
+    monkeypatch.setattr(lm_scoring, "_TASKS_PER_MEAN", 1)
+    in_stages = fit_masked_model(documents, Training(cycles=1)).weights
+    assert in_stages == pytest.approx(at_once, abs=1e-4)

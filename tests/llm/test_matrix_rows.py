@@ -3,7 +3,14 @@
 import numpy as np
 import pytest
 
-from tallyglot.llm.matrix_rows import RowSums, add_to_rows, aligned_zeros, product
+from tallyglot.llm.matrix_rows import (
+    Buffer,
+    RowSums,
+    add_to_rows,
+    aligned_zeros,
+    padded_product,
+    product,
+)
 
 ROWS = {
     "none": np.arange(0),
@@ -45,3 +52,26 @@ def test_aligned_zeros_start_at_a_cache_line():
     for size in (1, 17, 100_000):
         zeros = aligned_zeros(size, np.float32)
         assert (len(zeros), zeros.ctypes.data % 64, zeros.any()) == (size, 0, False)
+
+
+@pytest.mark.parametrize("count", [2**15 - 1, 2**15, 2**17])
+def test_row_sums_take_very_long_runs(count):
+    sums = RowSums(np.append(np.full(count - 1, 9), 2))
+    assert sums.distinct.tolist() == [9, 2]
+    assert sums.add_up(np.ones((count, 1))).tolist() == [[count - 1], [1]]
+
+
+def test_changes_to_very_many_rows_all_arrive():
+    matrix, rows = np.zeros((5000, 33)), np.random.default_rng(3).permutation(5000)
+    add_to_rows(matrix, rows, np.tile(rows[:, None], 33))
+    assert (matrix == np.arange(5000)[:, None]).all()
+
+
+def test_products_of_any_height_can_follow_each_other_in_one_buffer():
+    draws, buffer = np.random.default_rng(4), Buffer(np.float64)
+    for height in (256, 5, 1024, 700, 512):
+        tall, small = draws.normal(size=(height, 7)), draws.normal(size=(3, 7))
+        assert product(tall, small.T, buffer, 2) == pytest.approx(tall @ small[:2].T)
+        padded = padded_product(small, tall, buffer)
+        assert padded[:, :height] == pytest.approx(small @ tall.T)
+        assert not padded[:, height:].any()
